@@ -1,0 +1,32 @@
+"""What the iterative operators do between two passes."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from funnelmill.operators.skew import skew_join
+from funnelmill.session import materialize
+
+# One task handles this many rows faster than a job could look for hot keys among them.
+FEW_ROWS = 50_000
+
+
+class Pass(NamedTuple):
+    """The checkpointed rows of a pass, their number, and how many of them need another pass."""
+
+    rows: DataFrame
+    size: int
+    pending: int
+
+
+def finish_pass(rows: DataFrame, pending: Column) -> Pass:
+    """Checkpoint a pass, counting its rows in the same job."""
+    observed = Observation()
+    counted = rows.observe(observed, F.count("*").alias("size"), F.count_if(pending).alias("pending"))
+    return Pass(materialize(counted), **observed.get)
+
+
+def follow(rows: DataFrame, at_most: int, targets: DataFrame, pointer: str, how: str = "inner") -> DataFrame:
+    """Join ``at_most`` rows to the one target row that each points to. Any share of them may point to the same."""
+    return skew_join(rows, targets, pointer, how, hot={} if at_most <= FEW_ROWS else None)

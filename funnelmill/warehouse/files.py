@@ -1,0 +1,78 @@
+"""The few file operations that publishing needs, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that is addressed by names relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = str(location).rstrip("/")
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path_class(self.location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._path(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last components of the paths that match a glob."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or ()]
+
+    def highest_number(self, parent: str) -> int:
+        """The highest number among the subfolders that ``numbered`` named, 0 if there are none."""
+        in_order = self._files.globStatus(self._path(f"{parent}/[0-9]*"))
+        return int(in_order[len(in_order) - 1].getPath().getName()) if in_order else 0
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._path(name), False)) as stream:
+            stream.write(text.encode())
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has yet. Only such names can be discarded."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        if name not in self._own:
+            raise ValueError(f"{name} was not made by this run")
+        self._files.delete(self._path(name), True)
+
+    def publish(self, draft: str, name: str) -> bool:
+        """Rename a finished folder in one step. If the name is taken, discard it and return False."""
+        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
+            if not self.exists(name):
+                raise OSError(f"cannot rename {self.path(draft)} to {self.path(name)}")
+            self.discard(draft)
+            return False
+        # A folder that is renamed onto one that appeared meanwhile ends up inside it.
+        stray = f"{name}/{draft.rsplit('/', 1)[-1]}"
+        if self.exists(stray):
+            self._own.add(stray)
+            self.discard(stray)
+            return False
+        return True
+
+    def _path(self, name: str):
+        return self._path_class(self.path(name))
+
+
+def numbered(parent: str, number: int) -> str:
+    """A subfolder name that sorts by its number."""
+    return f"{parent}/{number:012d}"
