@@ -62,4 +62,4 @@ def approx_leads_touched(
 ) -> DataFrame:
     """Store the daily sketches for a range, and estimate from them alone the leads touched in 1, 7 and 30 days."""
     days = Days.between(first_day, last_day)
-    return estimate_reach(TOUCH_SKETCHES.run(spark, source, days.with_lookback(max(SPANS) - 1), warehouse), days)
+    return estimate_reach(TOUCH_SKETCHES.run(spark, source, days.span(lookback=max(SPANS) - 1), warehouse), days)

@@ -59,7 +59,7 @@ def funnel_rolling_trend(
 ) -> DataFrame:
     """For each day: trailing 7- and 28-day figures, revenue to date, and the change in leads on the week before."""
     crm, days = open_crm(spark, source), Days.between(first_day, last_day)
-    history = days.with_lookback(LONGEST_QUARTER)
+    history = days.span(lookback=LONGEST_QUARTER)
     daily = sum_by(
         ["metric_date"],
         days.as_frame(spark),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.errors import InvalidParameter
+from funnelmill.session import one_row
 
 Day = date | str
 
@@ -74,24 +75,25 @@ class Days:
     def by_month(self) -> list[Days]:
         return [Days(days) for _, days in groupby(self, key=lambda day: (day.year, day.month))]
 
-    def with_lookback(self, count: int) -> Days:
-        """The whole span of these days and the ``count`` days before it."""
-        return Days.between(self.first - timedelta(days=count), self.last)
+    def span(self, lookback: int = 0) -> Days:
+        """Every day from the first of these to the last, and ``lookback`` days before."""
+        return Days.between(self.first - timedelta(days=lookback), self.last)
 
     def hold(self, column: str = "metric_date") -> Column:
         """Whether a date or time lies on one of the days. The outer bounds reach the scan."""
         if not self:
             return F.lit(False)
-        day = F.col(column).cast("date")
-        in_span = day.between(self.first, self.last)
+        condition = f"date({column}) BETWEEN DATE'{self.first}' AND DATE'{self.last}'"
         has_gaps = len(self) <= (self.last - self.first).days
-        return in_span & day.isin(self._days) if has_gaps else in_span
+        return F.expr(f"{condition} AND date({column}) IN ({self._literals()})" if has_gaps else condition)
 
     def each(self) -> Column:
         """A ``metric_date`` column that repeats its row once for each day."""
-        listed = F.from_json(F.lit(str([day.isoformat() for day in self])), "array<date>")
-        return F.explode(listed).alias("metric_date")
+        return F.expr(f"explode(CAST(array({self._literals()}) AS ARRAY<DATE>)) AS metric_date")
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
         """One row for each day, so that days without data still get a result."""
-        return spark.range(0, 1, numPartitions=1).select(self.each())
+        return one_row(spark).select(self.each())
+
+    def _literals(self) -> str:
+        return ", ".join(f"DATE'{day}'" for day in self)

@@ -7,6 +7,7 @@ from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME
 from funnelmill.ingest.export_format import REP, check_lines, is_one_of, valid_lines
 from funnelmill.operators.combine import latest_by, stack
 from funnelmill.operators.sequences import with_next, with_previous
+from funnelmill.session import one_row
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, open_warehouse
 from funnelmill.warehouse.table import REP_ID, fields
@@ -27,7 +28,7 @@ def build_rep_dimension(crm: Crm) -> DataFrame:
     roster = crm.read("reps", "rep_id", "rep_name", "team").select(
         "rep_id", _profile(F.col("rep_name"), F.col("team")).alias("profile"), F.lit(0).alias("precedence")
     )
-    unassigned = crm.spark.range(0, 1, numPartitions=1).select(
+    unassigned = one_row(crm.spark).select(
         F.lit(UNASSIGNED_REP_ID).alias("rep_id"), _profile(F.lit(UNASSIGNED_REP_NAME), F.lit(None)).alias("profile")
     )
     exported = valid_lines(check_lines(crm.read("crm_exports").where(is_one_of(REP)))).select(

@@ -1,4 +1,4 @@
-"""The few file operations that publishing needs, on any file system that Spark can write to."""
+"""The few file operations that DataFrames do not offer, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -23,6 +23,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
+    def modified_at(self, name: str) -> int:
+        """When a file or folder last changed, in milliseconds; 0 if it is absent or the store does not say."""
+        return self._files.getFileStatus(self._path(name)).getModificationTime() if self.exists(name) else 0
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
 
@@ -44,13 +48,13 @@ class Folder:
             stream.write(text.encode())
 
     def new_name(self, prefix: str) -> str:
-        """A name that nothing has yet. Only such names can be discarded."""
+        """A name that nothing has yet. Only such folders, and what lies in them, can be discarded."""
         name = f"{prefix}{uuid.uuid4().hex}"
         self._own.add(name)
         return name
 
     def discard(self, name: str) -> None:
-        if name not in self._own:
+        if not any(name == own or name.startswith(f"{own}/") for own in self._own):
             raise ValueError(f"{name} was not made by this run")
         self._files.delete(self._path(name), True)
 

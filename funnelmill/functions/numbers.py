@@ -43,5 +43,5 @@ def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: in
     """
     top, bottom = as_column(numerator).cast(WIDE_INTEGER), as_column(denominator).cast(WIDE_INTEGER)
     half = F.when(top < 0, -bottom).otherwise(bottom)
-    units = F.call_function("div", top * (2 * 10**decimals) + half, F.when(bottom > 0, bottom * 2))
-    return units * F.lit(Decimal(1).scaleb(-decimals))
+    units = F.call_function("div", top * (2 * 10**decimals) + half, bottom * 2)
+    return F.when(as_column(denominator) > 0, units * F.lit(Decimal(1).scaleb(-decimals)))

@@ -21,7 +21,7 @@ from funnelmill.ingest.quarantine import set_aside
 from funnelmill.metrics.credit import daily_opportunities
 from funnelmill.operators.combine import latest_by, stack, sum_by
 from funnelmill.operators.skew import skew_join
-from funnelmill.session import cached, materialize, side_by_side
+from funnelmill.session import cached, materialize, one_row, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
@@ -139,7 +139,7 @@ def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
     every_object = F.explode(F.lit([kind.name for kind in EXPORT_OBJECTS])).alias("object_name")
     report = sum_by(
         ["object_name"],
-        before.spark.range(0, 1, numPartitions=1).select(every_object),
+        one_row(before.spark).select(every_object),
         checked.where(is_one_of(*EXPORT_OBJECTS))
         .groupBy("object_name")
         .agg(F.count("*").alias("lines"), F.count("reason").alias("rejected")),

@@ -11,6 +11,7 @@ from funnelmill.functions.json_text import is_json
 from funnelmill.functions.times import day_of, utc_now
 from funnelmill.logs.ids import highest_id
 from funnelmill.operators.combine import stack
+from funnelmill.session import one_row
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import EVENT_TIME, FUNNEL_TABLES
 from funnelmill.warehouse import Field, Table, Target, Transaction, Warehouse, open_warehouse
@@ -37,13 +38,15 @@ def log_events(transaction: Transaction, events: DataFrame) -> int:
     Returns a number that the new ids, and only they, exceed.
     """
     highest = highest_id(transaction, SYSTEM_LOG)
-    transaction.append(SYSTEM_LOG, events.withColumn("log_id", F.monotonically_increasing_id() + highest + 1))
+    # In a fixed order, a task that is run again gives each event the id that it had the first time.
+    in_order = events.sortWithinPartitions(*events.columns)
+    transaction.append(SYSTEM_LOG, in_order.withColumn("log_id", F.monotonically_increasing_id() + highest + 1))
     return highest
 
 
 def log_event(warehouse: Warehouse, level: str, message: str, **details) -> None:
     """Append one event in a transaction of its own."""
-    event = warehouse.spark.range(0, 1, numPartitions=1).select(
+    event = one_row(warehouse.spark).select(
         F.lit(level).alias("log_level"),
         F.lit(message).alias("message"),
         F.lit(json.dumps(details, default=str)).alias("extra_json"),
@@ -59,7 +62,8 @@ def failures_logged(warehouse: Warehouse, job: str, **details) -> Iterator[None]
         yield
     except Exception as failure:
         try:
-            log_event(warehouse, "ERROR", f"{job} failed: {failure}", job=job, **details, error=_error_of(failure))
+            error = {"code": type(failure).__name__}
+            log_event(warehouse, "ERROR", f"{job} failed: {failure}", job=job, **details, error=error)
         except Exception as log_failure:
             failure.add_note(f"This failure could not be logged: {log_failure}")
         raise
@@ -77,7 +81,7 @@ def system_log_append(spark: SparkSession, source: Source, warehouse: Target = N
         F.to_json(F.struct("table_name", "load_date", "rows_loaded", "rows_undated")).alias("extra_json"),
     )
     with warehouse.transaction() as transaction:
-        if transaction.is_empty(SYSTEM_LOG):
+        if transaction.is_empty(SYSTEM_LOG) and crm.has("system_log"):
             transaction.overwrite(SYSTEM_LOG.unchecked(), crm.read("system_log"))
         last_old_id = log_events(transaction, events)
     return (
@@ -95,7 +99,3 @@ def _loads(crm: Crm, table: str) -> DataFrame:
         .agg(F.count("*").alias("rows_loaded"), F.count_if(F.col(EVENT_TIME[table]).isNull()).alias("rows_undated"))
         .withColumn("table_name", F.lit(table))
     )
-
-
-def _error_of(failure: Exception) -> dict:
-    return {"code": type(failure).__name__}

@@ -31,14 +31,16 @@ EXEC_FUNNEL_DAILY = Table(
 )
 
 
-def build_exec_funnel(crm: Crm, days: Days) -> DataFrame:
+def build_exec_funnel(crm: Crm, days: Days, touches: DataFrame | None = None) -> DataFrame:
     """One row for each day, also when nothing happened on it.
 
     A lead is engaged on the day of its first touch ever. ``lead_to_opp_conv_pct`` is a plain ratio
     of the day's opportunities to its new leads, not a percentage. The two means are signed, because
     the CRM does hold touches and deals dated before their lead.
+
+    ``touches`` gives each lead's ``first_touch_at`` where that is already known.
     """
-    touches = first_touches(crm)
+    touches = first_touches(crm) if touches is None else touches
     daily = sum_by(
         ["metric_date"],
         days.as_frame(crm.spark),

@@ -1,18 +1,24 @@
-"""A stored first touch per lead, kept current from newly loaded activities alone."""
+"""A stored first touch per lead, kept current from newly loaded activities alone.
+
+Finding first touches is the only reason why a day's executive funnel has to read every activity
+ever logged. With this table it reads those of one load.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
-from funnelmill.defaults import QUARTER_START
-from funnelmill.functions.times import time_literal
+from funnelmill.defaults import QUARTER_START, RUN_DATE
+from funnelmill.metrics.exec_funnel import EXEC_FUNNEL, build_exec_funnel
 from funnelmill.metrics.lead_facts import first_touches
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.warehouse import Table, Target, Warehouse, open_warehouse
+from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 from funnelmill.warehouse.table import LEAD_ID, fields
 
 FIRST_TOUCH = Table(
@@ -23,27 +29,43 @@ FIRST_TOUCH = Table(
 
 BATCH_STARTS = (QUARTER_START, date(2025, 12, 1))
 
+_LAST_BATCH = "first_touch_batch"
+_LAST_LOAD = "first_touch_loaded_at"
+
 
-def merge_first_touches(batch: Crm, batch_number: int, warehouse: Warehouse) -> None:
+def merge_first_touches(transaction: Transaction, batch: Crm, batch_number: int) -> None:
     """Fold one batch of activities into the table.
 
     Only leads that are new, or whose first touch moves earlier, are written. A batch that is
     applied again therefore writes nothing, and a stopped job can simply be restarted.
     """
-    with warehouse.transaction() as transaction:
-        stored = transaction.read(FIRST_TOUCH).withColumnRenamed("first_touch_at", "stored_at")
-        changed = (
-            first_touches(batch)
-            .join(stored, "lead_id", "left")
-            .where(F.col("stored_at").isNull() | (F.col("first_touch_at") < F.col("stored_at")))
-            .select(
-                "lead_id",
-                "first_touch_at",
-                F.coalesce("first_batch", F.lit(batch_number)).alias("first_batch"),
-                F.lit(batch_number).alias("changed_batch"),
-            )
+    stored = transaction.read(FIRST_TOUCH).withColumnRenamed("first_touch_at", "stored_at")
+    changed = (
+        first_touches(batch)
+        .join(stored, "lead_id", "left")
+        .where(F.col("stored_at").isNull() | (F.col("first_touch_at") < F.col("stored_at")))
+        .select(
+            "lead_id",
+            "first_touch_at",
+            F.coalesce("first_batch", F.lit(batch_number)).alias("first_batch"),
+            F.lit(batch_number).alias("changed_batch"),
         )
-        transaction.upsert(FIRST_TOUCH, changed)
+    )
+    transaction.upsert(FIRST_TOUCH, changed)
+    transaction.set_bookmark(_LAST_BATCH, max(batch_number, transaction.bookmark(_LAST_BATCH, 0)))
+
+
+def merge_new_loads(crm: Crm, warehouse: Warehouse) -> None:
+    """Fold in, as the next batch, the activities from the last load that was seen onwards.
+
+    That load is read again because it may have been under way at the time.
+    """
+    with warehouse.transaction() as transaction:
+        batch = crm.loaded_between(transaction.bookmark(_LAST_LOAD), None)
+        (newest,) = batch.read("activities", "loaded_at").agg(F.max("loaded_at").cast("string")).first()
+        merge_first_touches(transaction, batch, transaction.bookmark(_LAST_BATCH, 0) + 1)
+        if newest:
+            transaction.set_bookmark(_LAST_LOAD, newest)
 
 
 def first_touch_incremental(
@@ -56,10 +78,17 @@ def first_touch_incremental(
     """
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
     for number, (start, end) in enumerate(pairwise([None, *Days(batch_starts), None]), start=1):
-        batch = crm.read("activities", "lead_id", "activity_ts", "loaded_at")
-        if start:
-            batch = batch.where(F.col("loaded_at") >= time_literal(start))
-        if end:
-            batch = batch.where(F.col("loaded_at") < time_literal(end))
-        merge_first_touches(crm.with_tables(activities=batch), number, warehouse)
+        with warehouse.transaction() as transaction:
+            merge_first_touches(transaction, crm.loaded_between(start, end), number)
     return warehouse.read(FIRST_TOUCH)
+
+
+def exec_funnel_incremental(
+    spark: SparkSession, source: Source, run_date: Day = RUN_DATE, warehouse: Target = None
+) -> DataFrame:
+    """Upsert one day's executive funnel, reading only the activities loaded since this job last ran."""
+    days = Days([run_date])
+    crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
+    merge_new_loads(crm, warehouse)
+    touches = warehouse.read(FIRST_TOUCH).select("lead_id", "first_touch_at")
+    return replace(EXEC_FUNNEL, build=partial(build_exec_funnel, touches=touches)).run(spark, crm, days, warehouse)

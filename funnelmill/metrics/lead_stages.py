@@ -52,7 +52,7 @@ def build_stage_history(crm: Crm, days: Days) -> DataFrame:
     is_move = (F.col("change") < 0) & (F.col("day") >= days.first)
     daily = sum_by(
         ["metric_date", "stage_name"],
-        days.with_lookback(0).as_frame(crm.spark).withColumn("stage_name", F.explode(F.lit(list(LEAD_STAGES)))),
+        days.span().as_frame(crm.spark).withColumn("stage_name", F.explode(F.lit(list(LEAD_STAGES)))),
         changes.select(clamp_to(days, "day"), "stage_name", "change", F.when(is_move, -F.col("change")).alias("moves")),
     )
     return daily.select(

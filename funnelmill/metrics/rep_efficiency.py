@@ -10,6 +10,7 @@ from funnelmill.metrics.credit import credited_opportunities
 from funnelmill.metrics.metric import Metric
 from funnelmill.metrics.volumes import daily_count
 from funnelmill.operators.combine import sum_by
+from funnelmill.session import shuffle_partitions
 from funnelmill.sources import Crm, Source
 from funnelmill.warehouse import Field, Table, Target
 from funnelmill.warehouse.table import METRIC_DATE, REP_ID, UPDATED_AT, measures
@@ -34,9 +35,11 @@ def build_rep_efficiency(crm: Crm, days: Days) -> DataFrame:
 
     Work of a null or unknown rep, and opportunities of a null or unknown lead, appear nowhere.
     """
+    # The roster is about to grow by the number of days, which its few input splits should not bear alone.
+    roster = crm.read("reps", "rep_id").repartition(shuffle_partitions(crm.spark), "rep_id")
     daily = sum_by(
         ["metric_date", "rep_id"],
-        crm.read("reps", "rep_id").select(days.each(), "rep_id", F.lit(1).alias("on_roster")),
+        roster.select(days.each(), "rep_id", F.lit(1).alias("on_roster")),
         daily_count(crm, "activities", "touches", days, "rep_id"),
         daily_count(crm, "leads", "leads_created", days, "rep_id"),
         credited_opportunities(crm, days, to="rep_id"),

@@ -1,10 +1,11 @@
 """What each rep did and closed per day. Nothing is lost: work without a known rep goes to 'Unassigned'."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
-from funnelmill.functions.numbers import MONEY_TOTAL
+from funnelmill.functions.numbers import MONEY_TOTAL, total
 from funnelmill.functions.sales import activity_counts
 from funnelmill.metrics.credit import assign_reps, credited_opportunities
 from funnelmill.metrics.metric import Metric
@@ -114,4 +115,5 @@ def _opportunities(crm: Crm, days: Days | None) -> DataFrame:
 
 
 def _per_assigned_rep(crm: Crm, per_rep_and_day: DataFrame) -> DataFrame:
-    return sum_by([*REP_DAY, "rep_name"], assign_reps(per_rep_and_day, crm))
+    sums = [total(name).alias(name) for name in per_rep_and_day.columns if name not in REP_DAY]
+    return assign_reps(per_rep_and_day, crm).groupBy(*REP_DAY).agg(F.first("rep_name").alias("rep_name"), *sums)

@@ -1,10 +1,9 @@
-"""A logistic regression over numbers and categories that always yields a usable model."""
+"""A stored logistic regression over numbers and categories that always yields a usable model."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from funnelmill.functions.numbers import or_zero
 from funnelmill.operators.combine import stack
 from funnelmill.warehouse import Warehouse
 
-CATEGORY_SLOTS = 1024
+CATEGORY_SLOTS = 4096
 # How strongly weights are pulled to 0, in rows' worth of evidence. It matters less as history grows.
 PRIOR_STRENGTH = 4.0
 
@@ -28,34 +27,36 @@ class Classifier:
     numbers: Sequence[str]
     categories: Sequence[str]
 
-    def train(self, examples: DataFrame) -> PipelineModel:
-        """Fit the examples plus one blank one of each label, which keeps an empty or one-sided history learnable."""
-        blanks = examples.sparkSession.range(0, 2, numPartitions=1).select((F.col("id") == 1).alias("label"))
-        rows = self._filled(stack(examples.select(*self.numbers, *self.categories, "label"), blanks))
-        stages = [
-            FeatureHasher(inputCols=list(self.categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*self.numbers, "_categories"], outputCol="features"),
-            LogisticRegression(regParam=PRIOR_STRENGTH / rows.count(), standardization=False, family="binomial"),
-        ]
-        return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("label").cast("double")))
-
-    def predict(self, model: PipelineModel, rows: DataFrame, chance: str) -> DataFrame:
-        """The rows with the chance that their label is true."""
-        scored = model.transform(self._filled(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(chance))
+    def train(self, examples: DataFrame, warehouse: Warehouse) -> None:
+        """Fit a model and save it; only then does it become the one that ``predict`` uses.
 
-    def store(self, model: PipelineModel, warehouse: Warehouse) -> None:
-        """Save a model, and only then make it the one that ``load`` returns."""
+        One blank example of each label is added, which keeps an empty or one-sided history learnable.
+        """
+        blanks = examples.sparkSession.range(0, 2, numPartitions=1).select((F.col("id") == 1).alias("label"))
+        rows = self._with_features(stack(examples, blanks)).select("features", F.col("label").cast("double"))
+        regression = LogisticRegression(
+            family="binomial", regParam=PRIOR_STRENGTH / rows.count(), standardization=False
+        )
         folder = warehouse.root.new_name(f"_models/{self.name}/")
-        model.save(warehouse.root.path(folder))
+        regression.fit(rows).save(warehouse.root.path(folder))
         with warehouse.transaction() as transaction:
-            transaction.set_bookmark(self.name, folder)
+            transaction.set_bookmark(self.name, {"folder": folder, "inputs": self._inputs})
+
+    def predict(self, rows: DataFrame, warehouse: Warehouse, chance: str) -> DataFrame:
+        """The rows with the stored model's chance that their label is true."""
+        stored = warehouse.snapshot().bookmark(self.name)
+        if stored is None or stored["inputs"] != self._inputs:
+            raise FunnelmillError(f"{warehouse.root.location} has no {self.name} for these inputs; train one first")
+        model = LogisticRegressionModel.load(warehouse.root.path(stored["folder"]))
+        scored = model.transform(self._with_features(rows))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(chance))
 
-    def load(self, warehouse: Warehouse) -> PipelineModel:
-        folder = warehouse.snapshot().bookmark(self.name)
-        if folder is None:
-            raise FunnelmillError(f"no {self.name} is stored in {warehouse.root.location}; train one first")
-        return PipelineModel.load(warehouse.root.path(folder))
+    @property
+    def _inputs(self) -> list[str]:
+        return [*self.numbers, *self.categories]
 
-    def _filled(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: or_zero(name).cast("double") for name in self.numbers})
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        filled = rows.withColumns({name: or_zero(name).cast("double") for name in self.numbers})
+        hasher = FeatureHasher(inputCols=list(self.categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS)
+        assembler = VectorAssembler(inputCols=[*self.numbers, "_hashed"], outputCol="features")
+        return assembler.transform(hasher.transform(filled))

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.skew import skew_join
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.warehouse import Target, open_warehouse
+from funnelmill.warehouse import Target, Warehouse, open_warehouse
 
 FIRST_WEEK = timedelta(days=7)
 EVENT_COUNTS = (*TOUCH_COUNTS, "interactions")
@@ -63,19 +62,18 @@ def lead_conversion_score(
 
     ``score`` is the chance to reach an opportunity; ``converted`` tells whether the lead has so far.
     """
-    scored_from = as_day(scored_from)
+    scored_from, warehouse = as_day(scored_from), open_warehouse(spark, warehouse)
     leads = materialize(lead_features(open_crm(spark, source)))
-    model = LEAD_MODEL.train(leads.where(day_of("created_at") < scored_from).withColumnRenamed("converted", "label"))
-    LEAD_MODEL.store(model, open_warehouse(spark, warehouse))
-    return _scores(model, leads, scored_from)
+    older = leads.where(day_of("created_at") < scored_from)
+    LEAD_MODEL.train(older.withColumnRenamed("converted", "label"), warehouse)
+    return _scores(leads, scored_from, warehouse)
 
 
 def score_new_leads(spark: SparkSession, source: Source, scored_from: Day, warehouse: Target) -> DataFrame:
     """Score the leads created since a day with the stored model, without training."""
-    model = LEAD_MODEL.load(open_warehouse(spark, warehouse))
-    return _scores(model, lead_features(open_crm(spark, source)), as_day(scored_from))
+    return _scores(lead_features(open_crm(spark, source)), as_day(scored_from), open_warehouse(spark, warehouse))
 
 
-def _scores(model: PipelineModel, leads: DataFrame, scored_from: Day) -> DataFrame:
+def _scores(leads: DataFrame, scored_from: Day, warehouse: Warehouse) -> DataFrame:
     recent = leads.where(day_of("created_at") >= scored_from)
-    return LEAD_MODEL.predict(model, recent, "score").select("lead_id", "converted", "score")
+    return LEAD_MODEL.predict(recent, warehouse, "score").select("lead_id", "converted", "score")

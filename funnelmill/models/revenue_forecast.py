@@ -19,6 +19,7 @@ from funnelmill.models.win_score import OPEN, WON, outcome, with_lead_features
 from funnelmill.operators.combine import sum_by
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
+from funnelmill.warehouse import Target, open_warehouse
 
 # A deal that is still open this long after the day first promised counts as one that never closes.
 GRACE_DAYS = 30
@@ -28,7 +29,9 @@ RANGE_COVERAGE = 0.8
 CLOSING_MODEL = Classifier("closing_model", numbers=(*TOUCH_COUNTS, *AMOUNT_FEATURES), categories=("lead_source",))
 
 
-def open_revenue_forecast(spark: SparkSession, source: Source, as_of: Day = YEAR_END) -> DataFrame:
+def open_revenue_forecast(
+    spark: SparkSession, source: Source, as_of: Day = YEAR_END, warehouse: Target = None
+) -> DataFrame:
     """Per team, the revenue that the deals open on a day will bring in the next calendar quarter.
 
     A deal counts with its chance of being decided in that quarter, given how close dates have
@@ -36,17 +39,17 @@ def open_revenue_forecast(spark: SparkSession, source: Source, as_of: Day = YEAR
     past forecast can be reproduced. ``low_revenue`` and ``high_revenue`` span the middle 80% of
     outcomes if deals are decided independently. Undated deals count as open but bring nothing.
     """
-    as_of = as_day(as_of)
+    as_of, warehouse = as_day(as_of), open_warehouse(spark, warehouse)
     crm = open_crm(spark, source).loaded_before(as_of + timedelta(days=1))
     deals = materialize(with_lead_features(crm, materialize(_deals(crm)), touch_events(crm)))
     is_open = F.col("outcome") == OPEN
-    model = CLOSING_MODEL.train(deals.where(~is_open).withColumn("label", F.col("outcome") == WON))
+    CLOSING_MODEL.train(deals.where(~is_open).withColumn("label", F.col("outcome") == WON), warehouse)
 
     quarter_start = F.add_months(period_start(F.lit(as_of), "quarter"), 3)
     chance = F.col("win_chance") * _chance_to_close(deals, as_of, quarter_start, F.add_months(quarter_start, 3))
     amount = or_zero("amount").cast("double")
     per_rep = (
-        CLOSING_MODEL.predict(model, deals.where(is_open), "win_chance")
+        CLOSING_MODEL.predict(deals.where(is_open), warehouse, "win_chance")
         .groupBy("rep_id")
         .agg(
             F.count("*").alias("open_deals"),

@@ -1,6 +1,5 @@
 """Which deals will be won, judging by their size, their origin and the work done before their close day."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from funnelmill.operators.combine import stack
 from funnelmill.operators.skew import hot_keys, skew_join
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.warehouse import Target, open_warehouse
+from funnelmill.warehouse import Target, Warehouse, open_warehouse
 
 WON, LOST, OPEN = "won", "lost", "open"
 TYPICAL_AMOUNT = 5_000
@@ -67,20 +66,18 @@ def opportunity_win_score(
     spark: SparkSession, source: Source, scored_from: Day = "2025-11-01", warehouse: Target = None
 ) -> DataFrame:
     """Learn from the deals decided before a day, store the model, and give every later deal a ``win_chance``."""
-    scored_from = as_day(scored_from)
+    scored_from, warehouse = as_day(scored_from), open_warehouse(spark, warehouse)
     deals = materialize(deal_features(open_crm(spark, source)))
     decided = deals.where((F.col("metric_date") < scored_from) & (F.col("outcome") != OPEN))
-    model = WIN_MODEL.train(decided.withColumn("label", F.col("outcome") == WON))
-    WIN_MODEL.store(model, open_warehouse(spark, warehouse))
-    return _chances(model, deals, scored_from)
+    WIN_MODEL.train(decided.withColumn("label", F.col("outcome") == WON), warehouse)
+    return _chances(deals, scored_from, warehouse)
 
 
 def score_new_deals(spark: SparkSession, source: Source, scored_from: Day, warehouse: Target) -> DataFrame:
     """Score the deals that close on or after a day with the stored model, without training."""
-    model = WIN_MODEL.load(open_warehouse(spark, warehouse))
-    return _chances(model, deal_features(open_crm(spark, source)), as_day(scored_from))
+    return _chances(deal_features(open_crm(spark, source)), as_day(scored_from), open_warehouse(spark, warehouse))
 
 
-def _chances(model: PipelineModel, deals: DataFrame, scored_from: Day) -> DataFrame:
+def _chances(deals: DataFrame, scored_from: Day, warehouse: Warehouse) -> DataFrame:
     recent = deals.where(F.col("metric_date") >= scored_from)
-    return WIN_MODEL.predict(model, recent, "win_chance").select("opp_id", "outcome", "win_chance")
+    return WIN_MODEL.predict(recent, warehouse, "win_chance").select("opp_id", "outcome", "win_chance")

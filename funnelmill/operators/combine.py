@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.numbers import total
-
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
@@ -21,7 +19,8 @@ def sum_by(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     would need one for each table.
     """
     rows = stack(*frames)
-    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in rows.columns if name not in keys])
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

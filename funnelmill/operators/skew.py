@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.session import shuffle_partitions
+
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 PIECE_SIZE = 0.25
 PROBE_FRACTION = 0.01
@@ -19,7 +21,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     never what it returns. No more than ``partitions / PIECE_SIZE`` values can be hot, whatever the
     size of the table, and no more than that are fetched.
     """
-    pieces_in_all = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_SIZE)
+    if _fits_any_task(rows):
+        return {}
+    pieces_in_all = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SIZE)
     commonest = (
         rows.select(key)
         .sample(PROBE_FRACTION, seed=0)
@@ -67,6 +71,12 @@ def skew_join(
     return joined.drop("_piece", "_matched")
 
 
+def _fits_any_task(rows: DataFrame) -> bool:
+    """Whether the optimizer deems the rows so few that it would hand all of them to every task."""
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _pieces(key: Column, hot: Mapping) -> Column:
     if not hot:
         return F.lit(1)

@@ -92,7 +92,7 @@ def rerun_stale_days(
 
 
 def _adopt_run_log(crm: Crm, warehouse: Warehouse) -> None:
-    """A warehouse that has no run log yet continues that of the source."""
+    """A warehouse that has logged no run yet continues the log of the source, if that has one."""
     with warehouse.transaction() as transaction:
-        if not transaction.has(RUN_LOG):
+        if transaction.is_empty(RUN_LOG) and crm.has("run_log"):
             transaction.overwrite(RUN_LOG.unchecked(), crm.read("run_log"))

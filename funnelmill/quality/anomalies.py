@@ -32,7 +32,7 @@ def metric_anomaly_alerts(
     one earlier spike set off an alert.
     """
     crm, days = open_crm(spark, source), Days.between(first_day, last_day)
-    history = days.with_lookback(7 * BASELINE_WEEKS)
+    history = days.span(lookback=7 * BASELINE_WEEKS)
     daily = sum_by(
         ["metric_date"],
         history.as_frame(spark),

@@ -7,9 +7,11 @@ from funnelmill.days import Day, Days
 from funnelmill.defaults import HALF_YEAR_START, YEAR_END
 from funnelmill.functions.numbers import or_zero, ratio
 from funnelmill.functions.times import day_of
+from funnelmill.logs.run_log import RUN_LOG
 from funnelmill.operators.combine import stack
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import FUNNEL_TABLES
+from funnelmill.warehouse import Target, open_warehouse
 
 MISSING, STALE, FRESH = "missing", "stale", "fresh"
 
@@ -38,11 +40,19 @@ def freshness(crm: Crm, run_log: DataFrame, days: Days) -> DataFrame:
 
 
 def metrics_freshness(
-    spark: SparkSession, source: Source, first_day: Day = HALF_YEAR_START, last_day: Day = YEAR_END
+    spark: SparkSession,
+    source: Source,
+    first_day: Day = HALF_YEAR_START,
+    last_day: Day = YEAR_END,
+    warehouse: Target = None,
 ) -> DataFrame:
-    """Tell for each day whether its metrics are missing, fresh, or stale because rows came after its last run."""
+    """Tell for each day whether its metrics are missing, fresh, or stale because rows came after its last run.
+
+    The runs are those that the warehouse has logged or, without one, those in the source's run log.
+    """
     crm = open_crm(spark, source)
-    return freshness(crm, crm.read("run_log", "metric_date", "finished_at"), Days.between(first_day, last_day))
+    run_log = open_warehouse(spark, warehouse).read(RUN_LOG) if warehouse else crm.read("run_log")
+    return freshness(crm, run_log, Days.between(first_day, last_day))
 
 
 def load_delay_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql.types import DataType, DecimalType
 
 from funnelmill.days import Days
 from funnelmill.errors import MissingSetting, SourceError
-from funnelmill.functions.times import day_of, from_instant, time_literal
+from funnelmill.files import Folder
+from funnelmill.functions.times import from_instant, time_literal
 from funnelmill.sources.export_files import read_export_files
 from funnelmill.sources.jdbc import read_jdbc_table
+from funnelmill.sources.parquet import read_parquet_table
 from funnelmill.sources.schemas import AMOUNT, EVENT_DAY_PARTITION, EVENT_TIME, ID, SCHEMAS, TIME
 
 # Types that a source may use in place of the declared one, because nothing is lost on the way.
@@ -29,6 +31,13 @@ class Crm:
         self.spark = spark
         self._open_table = cache(open_table)
 
+    def has(self, table: str) -> bool:
+        try:
+            self._open(table)
+        except SourceError:
+            return False
+        return True
+
     def read(self, table: str, *columns: str) -> DataFrame:
         """The named columns (all declared ones if none are named) in their declared types."""
         return _checked(table, self._open(table), columns or tuple(SCHEMAS[table]))
@@ -40,19 +49,28 @@ class Crm:
             rows = rows.where(days.hold(EVENT_DAY_PARTITION))
         rows = _checked(table, rows, tuple(dict.fromkeys((time, *columns))))
         wanted = F.col(time).isNotNull() if days is None else days.hold(time)
-        return rows.where(wanted).select(day_of(time).alias("metric_date"), *columns)
+        return rows.where(wanted).selectExpr(f"date({time}) AS metric_date", *columns)
 
-    def loaded_before(self, cutoff: date | str) -> Crm:
-        """The mirror as it stood at a past moment. Tables that are loaded whole have no such past."""
+    def loaded_between(self, start: date | str | None, end: date | str | None) -> Crm:
+        """The rows loaded from ``start`` until before ``end``; None leaves that side open.
+
+        Tables that are loaded whole have no load times and stay as they are.
+        """
 
         def open_table(table: str) -> DataFrame:
-            if "loaded_at" not in SCHEMAS[table]:
-                return self._open(table)
             rows = self._open(table)
-            return rows.where(_declared(table, rows, "loaded_at") < time_literal(cutoff))
+            if "loaded_at" in SCHEMAS[table] and start:
+                rows = rows.where(_declared(table, rows, "loaded_at") >= time_literal(start))
+            if "loaded_at" in SCHEMAS[table] and end:
+                rows = rows.where(_declared(table, rows, "loaded_at") < time_literal(end))
+            return rows
 
         return Crm(self.spark, open_table)
 
+    def loaded_before(self, cutoff: date | str) -> Crm:
+        """The source as it stood at a past moment."""
+        return self.loaded_between(None, cutoff)
+
     def with_tables(self, **tables: DataFrame) -> Crm:
         """The same source with some tables taken from elsewhere."""
         return Crm(self.spark, lambda table: tables[table] if table in tables else self._open(table))
@@ -86,7 +104,7 @@ def open_crm(spark: SparkSession, source: Source | None) -> Crm:
         return Crm(spark, partial(read_jdbc_table, spark, location))
     if location.startswith("catalog:"):
         return Crm(spark, lambda table: spark.table(f"{location.removeprefix('catalog:')}.{table}"))
-    return Crm(spark, lambda table: spark.read.parquet(f"{location.rstrip('/')}/{table}.parquet"))
+    return Crm(spark, partial(read_parquet_table, spark, Folder(spark, location)))
 
 
 def _checked(table: str, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -99,7 +117,7 @@ def _declared(table: str, rows: DataFrame, column: str) -> Column:
         raise SourceError(f"source table {table} has no column {column}")
     declared = SCHEMAS[table][column]
     if found.simpleString() == declared:
-        return F.col(column).alias(column)
+        return F.col(column)
     if (found.simpleString(), declared) == ("timestamp", TIME):
         return from_instant(column).alias(column)
     if not _widens_to(found, declared):

@@ -12,7 +12,6 @@ from funnelmill.operators.combine import stack
 from funnelmill.session import side_by_side
 from funnelmill.sources import Source
 from funnelmill.sources.schemas import SCHEMAS
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import fields
@@ -32,10 +31,10 @@ UNIQUE_ACTIVITIES = Table(
 SET_ASIDE_ACTIVITIES = Table("late_activities", fields(**SCHEMAS["activities"], reason="string"))
 
 
-def _activities(inbox: Inbox) -> DataFrame:
+def _with_reason(activities: DataFrame) -> DataFrame:
     time = F.col("activity_ts")
     reason = F.when(time.isNull(), "undated").when(F.col("loaded_at") > time + interval(ALLOWED_DELAY), "late")
-    return inbox.stream("activities").withColumn("reason", reason)
+    return activities.withColumn("reason", reason)
 
 
 def _store(transaction: Transaction, batch: DataFrame) -> None:
@@ -62,7 +61,7 @@ def _store(transaction: Transaction, batch: DataFrame) -> None:
     )
 
 
-ACTIVITY_DEDUP_STREAM = StreamJob(UNIQUE_ACTIVITIES, ("activities",), _activities, _store)
+ACTIVITY_DEDUP_STREAM = StreamJob(UNIQUE_ACTIVITIES, {"activities": list(SCHEMAS["activities"])}, _with_reason, _store)
 
 
 def stream_activity_dedup(

@@ -6,7 +6,7 @@ is the state: each batch is reduced to differences, which are added to the days
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.days import Days
@@ -17,7 +17,6 @@ from funnelmill.metrics.rep_work import build_rep_activity
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.session import cached, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, METRIC_DATE, REP_ID, fields, measures
@@ -60,18 +59,12 @@ def rep_activity_stream(crm: Crm) -> StreamJob:
         counts = build_rep_activity(crm.with_tables(activities=batch), None)
         add_to_days(transaction, LIVE_REP_ACTIVITY, counts.drop("rep_name"))
 
-    def plan(inbox: Inbox) -> DataFrame:
-        return inbox.stream("activities", "rep_id", "activity_ts", "activity_type")
+    inputs = {"activities": ("rep_id", "activity_ts", "activity_type")}
+    return StreamJob(LIVE_REP_ACTIVITY, inputs, lambda activities: activities, store)
 
-    return StreamJob(LIVE_REP_ACTIVITY, ("activities",), plan, store)
 
-
-def _funnel_events(inbox: Inbox) -> DataFrame:
-    return stack(
-        inbox.stream("leads", "lead_id", "created_at").withColumn("is_lead", F.lit(True)),
-        inbox.stream("activities", "lead_id", "activity_ts"),
-        inbox.stream("opportunities", "close_date", "amount", "stage_name"),
-    )
+def _funnel_events(leads: DataFrame, activities: DataFrame, opportunities: DataFrame) -> DataFrame:
+    return stack(leads.withColumn("is_lead", F.lit(True)), activities, opportunities)
 
 
 def _store_funnel(transaction: Transaction, events: DataFrame) -> None:
@@ -109,11 +102,20 @@ def _store_funnel(transaction: Transaction, events: DataFrame) -> None:
         )
 
 
-def _per_day(events: DataFrame, time: str):
+def _per_day(events: DataFrame, time: str) -> GroupedData:
     return events.where(F.col(time).isNotNull()).groupBy(day_of(time).alias("metric_date"))
 
 
-EXEC_FUNNEL_STREAM = StreamJob(LIVE_EXEC_FUNNEL, ("leads", "activities", "opportunities"), _funnel_events, _store_funnel)
+EXEC_FUNNEL_STREAM = StreamJob(
+    LIVE_EXEC_FUNNEL,
+    {
+        "leads": ("lead_id", "created_at"),
+        "activities": ("lead_id", "activity_ts"),
+        "opportunities": ("close_date", "amount", "stage_name"),
+    },
+    _funnel_events,
+    _store_funnel,
+)
 
 
 def stream_rep_daily_activity(

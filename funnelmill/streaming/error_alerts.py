@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from funnelmill.functions.sales import reads_as
 from funnelmill.logs.summary import with_details
 from funnelmill.sources import Source
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import fields
@@ -22,11 +21,11 @@ ERROR_ALERTS = Table(
 )
 
 
-def period_counts(inbox: Inbox) -> DataFrame:
+def period_counts(system_log: DataFrame) -> DataFrame:
     """Events and errors per job and sliding period. There is no watermark, as no event is ever too late."""
-    events = with_details(inbox.stream("system_log", "event_time", "log_level", "extra_json"))
     return (
-        events.groupBy("job_name", F.window("event_time", PERIOD, STEP))
+        with_details(system_log)
+        .groupBy("job_name", F.window("event_time", PERIOD, STEP))
         .agg(F.count("*").alias("events"), F.count_if(reads_as("log_level", "ERROR")).alias("errors"))
         .select("job_name", F.col("window.start").alias("window_start"), "events", "errors")
     )
@@ -39,7 +38,12 @@ def _store(transaction: Transaction, changed_periods: DataFrame) -> None:
 
 
 ERROR_ALERT_STREAM = StreamJob(
-    ERROR_ALERTS, ("system_log",), period_counts, _store, output_mode="update", arrival="log_id"
+    ERROR_ALERTS,
+    {"system_log": ("event_time", "log_level", "extra_json")},
+    period_counts,
+    _store,
+    output_mode="update",
+    arrival="log_id",
 )
 
 

@@ -10,7 +10,6 @@ from funnelmill.ingest.quarantine import set_aside
 from funnelmill.operators.combine import latest_by
 from funnelmill.session import cached, side_by_side
 from funnelmill.sources import Source
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import fields
@@ -29,8 +28,8 @@ LIVE_RECORDS = Table(
 )
 
 
-def _checked_lines(inbox: Inbox) -> DataFrame:
-    return check_lines(inbox.stream("crm_exports")).drop("fields")
+def _checked_lines(crm_exports: DataFrame) -> DataFrame:
+    return check_lines(crm_exports).drop("fields")
 
 
 def _store(transaction: Transaction, checked: DataFrame) -> None:
@@ -49,7 +48,13 @@ def _store(transaction: Transaction, checked: DataFrame) -> None:
         )
 
 
-EXPORT_RECORD_STREAM = StreamJob(LIVE_RECORDS, ("crm_exports",), _checked_lines, _store, arrival="line_id")
+EXPORT_RECORD_STREAM = StreamJob(
+    LIVE_RECORDS,
+    {"crm_exports": ("line_id", "file_name", "object_name", "payload")},
+    _checked_lines,
+    _store,
+    arrival="line_id",
+)
 
 
 def stream_export_upsert(

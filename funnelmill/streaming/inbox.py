@@ -1,12 +1,13 @@
 """The folder in which new CRM rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.errors import WriteConflict
+from funnelmill.files import Folder, numbered
 from funnelmill.functions.times import time_literal
+from funnelmill.session import one_row
 from funnelmill.sources.schemas import schema_of
-from funnelmill.warehouse.files import Folder, numbered
 
 HEARTBEATS = "heartbeats"
 END_OF_TIME = "+10001-01-01"
@@ -25,26 +26,32 @@ class Inbox:
     def deliver(self, table: str, rows: DataFrame) -> None:
         draft = self._root.new_name("_drafts/")
         rows.write.parquet(self._root.path(draft))
+        self.release(table, draft)
+
+    def prepare(self, rows: DataFrame, delivery: Column, count: int) -> list[str]:
+        """Split rows in one pass into drafts, by a number from 0 to below ``count``, without delivering any."""
+        drafts = self._root.new_name("_drafts/")
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._root.path(drafts))
+        return [f"{drafts}/delivery={number}" for number in range(count)]
+
+    def release(self, table: str, draft: str) -> None:
+        """Deliver a draft. One that got no rows has no folder, and nothing happens."""
+        if not self._root.exists(draft):
+            return
         self._root.make(table)
         if not self._root.publish(draft, numbered(table, self._root.highest_number(table) + 1)):
             raise WriteConflict(f"another job delivered {table} at the same moment")
 
     def heartbeat(self, complete_until: str) -> None:
         """Promise that every row loaded before a moment has been delivered, so that quiet streams can move on."""
-        self.deliver(HEARTBEATS, self.spark.range(0, 1, numPartitions=1).select(time_literal(complete_until).alias("at")))
+        self.deliver(HEARTBEATS, one_row(self.spark).select(time_literal(complete_until).alias("loaded_at")))
 
     def close(self) -> None:
         """Promise that nothing more will come. Streams then release all that they were holding back."""
         self.heartbeat(END_OF_TIME)
 
-    def stream(self, table: str, *columns: str) -> DataFrame:
-        """A table's deliveries as a stream with the table's declared schema."""
-        return self._read(table, schema_of(table)).select(*(columns or ["*"]))
-
-    def heartbeats(self) -> DataFrame:
-        """The heartbeats as a stream of ``loaded_at``."""
-        return self._read(HEARTBEATS, "at timestamp_ntz").select(F.col("at").alias("loaded_at"))
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        self._root.make(name)
-        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self._root.path(name))
+    def stream(self, table: str) -> DataFrame:
+        """The deliveries of a table, or the heartbeats, as a stream with the declared schema."""
+        schema = "loaded_at timestamp_ntz" if table == HEARTBEATS else schema_of(table)
+        self._root.make(table)
+        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self._root.path(table))

@@ -1,20 +1,20 @@
 """Running a stream into warehouse tables exactly once, live or over the mirror's history."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.errors import InvalidParameter
+from funnelmill.functions.numbers import one_if
 from funnelmill.operators.combine import stack
 from funnelmill.session import scratch_path, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.streaming.inbox import Inbox
+from funnelmill.streaming.inbox import HEARTBEATS, Inbox
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 
 DELIVERIES = 3
@@ -24,14 +24,15 @@ DELIVERIES = 3
 class StreamJob:
     """A stream that keeps a table current.
 
-    ``plan`` builds the streaming DataFrame from an inbox, and ``store`` writes one of its
-    micro-batches. ``inputs`` names the tables that it reads, which arrive in order of
-    ``arrival``. With ``holds_back``, results wait until the input is known to be complete.
+    ``inputs`` names the tables and columns that it reads, which arrive in order of ``arrival``.
+    ``plan`` gets their streams by table name and returns one, and ``store`` writes a micro-batch
+    of that. With ``holds_back``, results wait until the input is known to be complete, and ``plan``
+    gets the stream of heartbeats too.
     """
 
     table: Table
-    inputs: tuple[str, ...]
-    plan: Callable[[Inbox], DataFrame]
+    inputs: Mapping[str, Sequence[str]]
+    plan: Callable[..., DataFrame]
     store: Callable[[Transaction, DataFrame], None]
     output_mode: str = "append"
     arrival: str = "loaded_at"
@@ -58,8 +59,11 @@ class StreamJob:
                     # Stateful operators commit their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
+        streams = {table: inbox.stream(table).select(*columns) for table, columns in self.inputs.items()}
+        if self.holds_back:
+            streams[HEARTBEATS] = inbox.stream(HEARTBEATS)
         writer = (
-            self.plan(inbox)
+            self.plan(**streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", warehouse.root.path(f"_streams/{self.name}"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -81,14 +85,18 @@ class StreamJob:
         crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
         if warehouse.snapshot().bookmark(self.name) is not None:
             raise InvalidParameter(f"{self.table.name} is already fed by a stream; replay into another warehouse")
-        inbox = Inbox(spark, scratch_path(spark, "inbox"))
-        for start, end in pairwise([None, *self._cuts(crm, deliveries), None]):
-            arriving = [partial(self._deliver, crm, inbox, table, start, end) for table in self.inputs]
-            side_by_side(spark, [*arriving, inbox.close] if self.holds_back and end is None else arriving)
+        inbox, cuts = Inbox(spark, scratch_path(spark, "inbox")), self._cuts(crm, deliveries)
+        drafts = side_by_side(spark, [partial(self._prepare, crm, inbox, table, cuts) for table in self.inputs])
+        for number, arriving in enumerate(zip(*drafts)):
+            for table, draft in zip(self.inputs, arriving):
+                inbox.release(table, draft)
+            if self.holds_back and number == len(cuts):
+                inbox.close()
             self.catch_up(inbox, warehouse)
         return warehouse.read(self.table)
 
     def _cuts(self, crm: Crm, deliveries: int) -> list[str]:
+        """The last arrival of each delivery but the final one."""
         if deliveries < 1:
             raise InvalidParameter(f"the number of deliveries must be positive, not {deliveries}")
         shares = [part / deliveries for part in range(1, deliveries + 1)]
@@ -96,14 +104,11 @@ class StreamJob:
         (ends,) = arrivals.agg(F.percentile_approx(self.arrival, shares, 100).cast("array<string>")).first()
         return (ends or [])[:-1]
 
-    def _deliver(self, crm: Crm, inbox: Inbox, table: str, start: str | None, end: str | None) -> None:
-        rows = crm.read(table)
-        arrival, kind = F.col(self.arrival), rows.schema[self.arrival].dataType
-        if start is not None:
-            rows = rows.where(arrival > F.lit(start).cast(kind))
-        if end is not None:
-            rows = rows.where(arrival <= F.lit(end).cast(kind))
-        inbox.deliver(table, rows)
+    def _prepare(self, crm: Crm, inbox: Inbox, table: str, cuts: list[str]) -> list[str]:
+        rows = crm.read(table, *dict.fromkeys((*self.inputs[table], self.arrival)))
+        kind = rows.schema[self.arrival].dataType
+        cuts_passed = sum((one_if(F.col(self.arrival) > F.lit(cut).cast(kind)) for cut in cuts), F.lit(0))
+        return inbox.prepare(rows, cuts_passed, len(cuts) + 1)
 
 
 @contextmanager

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from funnelmill.functions.sales import lead_stage
 from funnelmill.operators.combine import stack
 from funnelmill.sources import Source
-from funnelmill.sources.schemas import FUNNEL_TABLES
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, fields
@@ -19,12 +17,10 @@ LIVE_LEAD_STAGE = Table(
 )
 
 
-def lead_stages(inbox: Inbox) -> DataFrame:
+def lead_stages(leads: DataFrame, activities: DataFrame, opportunities: DataFrame) -> DataFrame:
     """The state is three small values per lead id. It has no watermark, as no row is ever too late."""
     events = stack(
-        inbox.stream("leads", "lead_id").withColumn("is_lead", F.lit(True)),
-        inbox.stream("activities", "lead_id", "activity_ts"),
-        inbox.stream("opportunities", "lead_id").withColumn("is_opportunity", F.lit(True)),
+        leads.withColumn("is_lead", F.lit(True)), activities, opportunities.withColumn("is_opportunity", F.lit(True))
     )
     return (
         events.where(F.col("lead_id").isNotNull())
@@ -44,7 +40,13 @@ def _store(transaction: Transaction, changed_leads: DataFrame) -> None:
     transaction.upsert(LIVE_LEAD_STAGE, changed_leads)
 
 
-LEAD_STAGE_STREAM = StreamJob(LIVE_LEAD_STAGE, FUNNEL_TABLES, lead_stages, _store, output_mode="update")
+LEAD_STAGE_STREAM = StreamJob(
+    LIVE_LEAD_STAGE,
+    {"leads": ("lead_id",), "activities": ("lead_id", "activity_ts"), "opportunities": ("lead_id",)},
+    lead_stages,
+    _store,
+    output_mode="update",
+)
 
 
 def stream_lead_stage(

@@ -8,14 +8,14 @@ folded together before any shuffle, and a case is answered if some span covers i
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import day_of, epoch_micros, interval, slot_of
 from funnelmill.operators.combine import stack
 from funnelmill.session import cached, side_by_side
 from funnelmill.sources import Source
-from funnelmill.streaming.inbox import HEARTBEATS, Inbox
+from funnelmill.streaming.inbox import HEARTBEATS
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, fields
@@ -24,7 +24,7 @@ RESPONSE_TARGET = timedelta(hours=24)
 # A case and its answer count only if they are loaded this soon after the lead's creation.
 LOAD_DEADLINE = timedelta(hours=72)
 
-_FEEDS = ("leads", "activities")
+_FEEDS = {"leads": ("lead_id", "created_at", "loaded_at"), "activities": ("lead_id", "activity_ts", "loaded_at")}
 _CASE = ["lead_id", "created_at"]
 _CLOCKS = "response_alert_clocks"
 
@@ -38,12 +38,8 @@ OPEN_CASES = Table("response_open_cases", [LEAD_ID, *fields(created_at="timestam
 ANSWER_SPANS = Table("response_answer_spans", [LEAD_ID, *fields(earliest="timestamp_ntz", latest="timestamp_ntz")])
 
 
-def _arrivals(inbox: Inbox) -> DataFrame:
-    return stack(
-        inbox.stream("leads", "lead_id", "created_at", "loaded_at").withColumn("feed", F.lit("leads")),
-        inbox.stream("activities", "lead_id", "activity_ts", "loaded_at").withColumn("feed", F.lit("activities")),
-        inbox.heartbeats().withColumn("feed", F.lit(HEARTBEATS)),
-    )
+def _arrivals(**feeds: DataFrame) -> DataFrame:
+    return stack(*[rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()])
 
 
 def _store(transaction: Transaction, arrivals: DataFrame) -> None:
@@ -54,7 +50,7 @@ def _store(transaction: Transaction, arrivals: DataFrame) -> None:
     cases = stack(transaction.read(OPEN_CASES), arrivals.where(in_time).select(*_CASE)).distinct()
     spans = _folded(stack(transaction.read(ANSWER_SPANS), _answer_spans(arrivals)))
 
-    def is_past_deadline(created_at: str):
+    def is_past_deadline(created_at: str) -> Column:
         return epoch_micros(F.col(created_at) + interval(LOAD_DEADLINE)) < clock
 
     with cached(spans):

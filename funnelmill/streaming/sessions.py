@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from funnelmill.functions.times import interval, to_instant
 from funnelmill.operators.combine import stack
 from funnelmill.sources import Source
-from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, fields
@@ -28,19 +27,16 @@ SESSIONS = Table(
 )
 
 
-def final_sessions(inbox: Inbox) -> DataFrame:
+def final_sessions(interactions: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Each session once, when no row that is still allowed to come could change it.
 
     The watermark must follow the loads. So interactions that are dated after their own load join
     the stream behind it, where they cannot push it ahead and have timely rows dropped.
     """
     time, loaded_at = F.col("interaction_ts"), F.col("loaded_at")
-    accepted = (
-        inbox.stream("interactions", "lead_id", "interaction_ts", "channel", "loaded_at")
-        .where(F.col("lead_id").isNotNull() & (loaded_at <= time + interval(ALLOWED_DELAY)))
-        .withColumn("instant", to_instant(time))
-    )
-    heartbeats = inbox.heartbeats().withColumn("instant", to_instant(loaded_at))
+    in_time = F.col("lead_id").isNotNull() & (loaded_at <= time + interval(ALLOWED_DELAY))
+    accepted = interactions.where(in_time).withColumn("instant", to_instant(time))
+    heartbeats = heartbeats.withColumn("instant", to_instant(loaded_at))
     # One second more keeps a session open for a row that comes at the very last moment.
     delay = f"{ALLOWED_DELAY.total_seconds() + 1:.0f} seconds"
     clocked = stack(accepted.where(time <= loaded_at), heartbeats).withWatermark("instant", delay)
@@ -64,7 +60,7 @@ def _store(transaction: Transaction, sessions: DataFrame) -> None:
 
 SESSION_STREAM = StreamJob(
     SESSIONS,
-    ("interactions",),
+    {"interactions": ("lead_id", "interaction_ts", "channel", "loaded_at")},
     final_sessions,
     _store,
     holds_back=True,

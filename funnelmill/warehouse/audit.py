@@ -8,13 +8,19 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelmill.errors import TableMismatch, WriteRefused
-from funnelmill.functions.numbers import one_if, total
-from funnelmill.functions.times import day_of
 from funnelmill.warehouse.table import Table
 
 DAY_FOLDER = "day"
 UNDATED = "undated"
 
+_AUDIT_FIGURES = (
+    "coalesce(sum(_rows), 0) AS rows",
+    "count_if(_rows > 1) AS repeated_keys",
+    "coalesce(sum(_overflows), 0) AS overflows",
+    "coalesce(sum(_invalid), 0) AS invalid_values",
+    f"sort_array(collect_set({DAY_FOLDER})) AS days",
+)
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -44,12 +50,12 @@ def write_audited(rows: DataFrame, table: Table, folder: str) -> Audit:
     """
     batch = _typed(rows, table)
     if table.key and table.unique:
-        values = [F.first(name).alias(name) for name in table.columns if name not in table.key]
-        tallies = [F.sum(name).alias(name) for name in ("_rows", "_overflows", "_invalid")]
-        batch = batch.groupBy(*table.key).agg(*values, *tallies)
+        values = [f"first({name}) AS {name}" for name in table.columns if name not in table.key]
+        tallies = [f"sum({name}) AS {name}" for name in ("_rows", "_overflows", "_invalid")]
+        batch = batch.groupBy(*table.key).agg(*map(F.expr, values + tallies))
 
-    day = F.coalesce(day_of(table.day).cast("string"), F.lit(UNDATED)) if table.day else F.lit(UNDATED)
-    batch = batch.withColumn(DAY_FOLDER, day)
+    day = f"coalesce(string(date({table.day or 'NULL'})), '{UNDATED}')"
+    batch = batch.withColumn(DAY_FOLDER, F.expr(day))
     if table.day_folders:
         # Gathers each day into few files, yet splits a day that is too large for one task.
         batch = batch.hint("rebalance", DAY_FOLDER)
@@ -57,16 +63,9 @@ def write_audited(rows: DataFrame, table: Table, folder: str) -> Audit:
         batch = batch.sortWithinPartitions(table.day)
 
     observed = Observation()
-    batch = batch.observe(
-        observed,
-        total("_rows").alias("rows"),
-        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-        total("_overflows").alias("overflows"),
-        total("_invalid").alias("invalid_values"),
-        F.sort_array(F.collect_set(DAY_FOLDER)).alias("days"),
-    )
     folders = [DAY_FOLDER] if table.day_folders else []
-    batch.select(*table.columns, *folders).write.partitionBy(*folders).parquet(folder)
+    batch = batch.observe(observed, *map(F.expr, _AUDIT_FIGURES)).selectExpr(*table.columns, *folders)
+    batch.write.partitionBy(*folders).parquet(folder)
 
     audit = Audit(**observed.get)
     if audit.faults:
@@ -80,22 +79,26 @@ def _typed(rows: DataFrame, table: Table) -> DataFrame:
     if strangers := sorted(set(given) - set(table.columns)):
         raise TableMismatch(f"table {table.name} has no column {', '.join(strangers)}")
 
-    values, overflows, invalid = [], [], []
-    for field in table.fields:
-        offered = F.col(field.name) if field.name in given else field.default_value().cast(field.type)
-        value = offered
-        if given.get(field.name, field.type) != field.type:
-            value = offered.try_cast(field.type)
-            overflows.append(offered.isNotNull() & value.isNull())
-        if field.required:
-            invalid.append(offered.isNull())
-        if field.check:
-            invalid.append(~field.check(value))
-        values.append(value.alias(field.name))
-    return rows.select(
-        *values, F.lit(1).alias("_rows"), _how_many(overflows).alias("_overflows"), _how_many(invalid).alias("_invalid")
+    defaults = {field.name: field.default_value() for field in table.fields if field.name not in given}
+    failed_checks = {f"_bad_{field.name}": ~field.check(F.col(field.name)) for field in table.fields if field.check}
+    casts = {
+        field.name: f"try_cast({field.name} AS {field.type})"
+        for field in table.fields
+        if given.get(field.name, field.type) != field.type
+    }
+    overflows = [f"{name} IS NOT NULL AND {cast} IS NULL" for name, cast in casts.items()]
+    missing = [f"{field.name} IS NULL" for field in table.fields if field.required]
+    return (
+        rows.withColumns(defaults)
+        .withColumns(failed_checks)
+        .selectExpr(
+            *[f"{casts.get(name, name)} AS {name}" for name in table.columns],
+            "1 AS _rows",
+            f"{_how_many(overflows)} AS _overflows",
+            f"{_how_many([*missing, *failed_checks])} AS _invalid",
+        )
     )
 
 
-def _how_many(conditions: list[Column]) -> Column:
-    return sum(map(one_if, conditions), F.lit(0))
+def _how_many(conditions: list[str]) -> str:
+    return " + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from funnelmill.errors import WriteConflict
-from funnelmill.warehouse.files import numbered
+from funnelmill.files import numbered
 from funnelmill.warehouse.store import Warehouse
 
 # RFC 4180 quoting, with padding and microseconds kept. Null is an empty field; empty text is "".

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
+from funnelmill.files import Folder, numbered
 from funnelmill.operators.combine import latest_by, stack, without_keys
 from funnelmill.session import scratch_path
 from funnelmill.warehouse.audit import DAY_FOLDER, UNDATED, Audit, write_audited
-from funnelmill.warehouse.files import Folder, numbered
 from funnelmill.warehouse.table import Field, Table
 
 # Readers pay a little for each patch and each partly replaced folder; beyond this many they are rewritten.
@@ -106,7 +106,7 @@ class Snapshot:
             return reader.parquet(*map(self._root.path, folders))
 
         if not parts:
-            return self.spark.range(0).select(*[F.lit(None).cast(field.type).alias(field.name) for field in table.fields])
+            return _no_rows(self.spark, table)
         if table.day_folders:
             return scan([f"{part.folder}/{DAY_FOLDER}={day}" for part in parts for day in part.days])
         whole = [part.folder for part in parts if not part.trimmed]
@@ -192,6 +192,8 @@ class Transaction(Snapshot):
         folder = self._root.new_name(f"{table.name}/")
         self._written.append(folder)
         audit = write_audited(rows, table, self._root.path(folder))
+        if not audit.rows:
+            self._root.discard(folder)
         return Part(folder, audit.days), audit
 
     def _rewrite(self, table: Table, stored_rows: DataFrame) -> Part:
@@ -279,6 +281,12 @@ def _definition(table: Table) -> dict:
     }
 
 
+def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """The optimizer knows that this is empty, and drops the joins and unions that involve it."""
+    columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+    return spark.sql(f"SELECT {columns} WHERE false")
+
+
 def _patch_of(table: Table) -> Table:
     if table.day or not table.key:
         raise TableMismatch(f"changes can only be merged into a keyed table that is not kept by day: {table.name}")

@@ -20,7 +20,7 @@ class Field:
     check: Callable[[Column], Column] | None = None
 
     def default_value(self) -> Column:
-        return self.default() if callable(self.default) else F.lit(self.default)
+        return (self.default() if callable(self.default) else F.lit(self.default)).cast(self.type)
 
 
 @dataclass(frozen=True)
