@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import money, or_zero, total
 from funnelmill.functions.sales import is_lost, is_won, won_amount
+from funnelmill.operators.checkpoints import with_group_totals
 from funnelmill.operators.hierarchy import find_roots
-from funnelmill.operators.skew import hot_keys, skew_join
-from funnelmill.session import materialize
+from funnelmill.operators.skew import colocated, skew_join, without_null
 from funnelmill.sources import Crm, Source, open_crm
 
 
@@ -18,13 +18,14 @@ def account_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     crm = open_crm(spark, source)
     leads = crm.read("leads", "lead_id", "account_id").dropna()
+    hot = without_null(crm.hot_keys("leads", "lead_id"))
     touches = (
         crm.read("activities", "lead_id", "activity_ts")
         .groupBy("lead_id")
         .agg(F.count("*").alias("touches"), F.max("activity_ts").alias("last_touch_at"))
     )
     engagement = (
-        skew_join(leads.distinct(), touches, "lead_id", hot=hot_keys(leads, "lead_id"))
+        skew_join(colocated(leads, "lead_id", hot).distinct(), touches, "lead_id", hot)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("lead_count"),
@@ -57,17 +58,15 @@ def account_hierarchy_revenue(spark: SparkSession, source: Source) -> DataFrame:
     crm = open_crm(spark, source)
     accounts = crm.read("accounts", "account_id", "parent_account_id")
     known_parents = accounts.select(F.col("account_id").alias("parent_account_id"), F.col("account_id").alias("parent"))
-    tree = skew_join(accounts, known_parents, "parent_account_id").select(F.col("account_id").alias("node"), "parent")
-    placed = materialize(
-        find_roots(tree)
+    linked = skew_join(accounts, known_parents, "parent_account_id", crm.hot_keys("accounts", "parent_account_id"))
+    placed = (
+        find_roots(linked.select(F.col("account_id").alias("node"), "parent"))
         .toDF("account_id", "root_account_id", "depth")
         .join(_business(crm), "account_id", "left")
         .select("account_id", "root_account_id", F.col("depth").cast("int"), money("revenue_won").alias("own_revenue"))
     )
-    families = placed.groupBy("root_account_id").agg(
-        F.count("*").alias("family_size"), money(F.sum("own_revenue")).alias("family_revenue")
-    )
-    return skew_join(placed, families, "root_account_id").select(*placed.columns, "family_size", "family_revenue")
+    family = [F.count("*").alias("family_size"), money(F.sum("own_revenue")).alias("family_revenue")]
+    return with_group_totals(placed, "root_account_id", *family)
 
 
 def _business(crm: Crm) -> DataFrame:

@@ -10,7 +10,7 @@ from funnelmill.functions.sales import or_unknown, won_amount
 from funnelmill.functions.times import day_of, period_start
 from funnelmill.metrics.lead_facts import lead_histories, lead_opportunities, timed_touches
 from funnelmill.operators.combine import stack
-from funnelmill.operators.skew import hot_keys, skew_join
+from funnelmill.operators.skew import skew_join
 from funnelmill.sources import Source, open_crm
 
 COHORT_WEEKS = 13
@@ -24,13 +24,13 @@ def conversion_survival_curve(spark: SparkSession, source: Source, as_of: Day =
     """
     crm, as_of = open_crm(spark, source), as_day(as_of)
     in_time = F.col("metric_date") <= as_of
-    first_opportunities = (
-        crm.dated("opportunities", "lead_id").where(in_time).groupBy("lead_id").agg(F.min("metric_date").alias("reached"))
-    )
+    leads = crm.dated("leads", "lead_id", "lead_source").where(in_time)
+    deals = crm.dated("opportunities", "lead_id").where(in_time)
+    first_deals = deals.groupBy("lead_id").agg(F.min("metric_date").alias("reached"))
     age = F.greatest(F.datediff(F.coalesce("reached", F.lit(as_of)), "metric_date"), F.lit(0))
     by_age = Window.partitionBy("lead_source").orderBy("age_days")
     return (
-        skew_join(crm.dated("leads", "lead_id", "lead_source").where(in_time), first_opportunities, "lead_id")
+        skew_join(leads, first_deals, "lead_id", crm.hot_keys("leads", "lead_id"))
         .groupBy(or_unknown("lead_source"), age.alias("age_days"))
         .agg(F.count("*").alias("at_risk"), F.count("reached").alias("conversions"))
         .withColumn("at_risk", F.sum("at_risk").over(Window.partitionBy("lead_source").orderBy(F.desc("age_days"))))
@@ -83,9 +83,10 @@ def lead_source_performance(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("revenue_won").alias("revenue_won"),
         )
     )
-    with_industry = skew_join(leads, crm.read("accounts", "account_id", "industry"), "account_id")
+    industries = crm.read("accounts", "account_id", "industry")
+    with_industry = skew_join(leads, industries, "account_id", crm.hot_keys("leads", "account_id"))
     cells = (
-        skew_join(with_industry, outcomes, "lead_id", hot=hot_keys(leads, "lead_id"))
+        skew_join(with_industry, outcomes, "lead_id", crm.hot_keys("leads", "lead_id"))
         .groupBy(or_unknown("lead_source"), or_unknown("industry"))
         .agg(
             F.count("*").alias("lead_count"),

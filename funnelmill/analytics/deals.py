@@ -14,7 +14,7 @@ from funnelmill.metrics.credit import assign_reps
 from funnelmill.operators.combine import sum_by
 from funnelmill.operators.daily import join_as_of, join_trailing_days
 from funnelmill.operators.skew import skew_join
-from funnelmill.sources import Source, open_crm
+from funnelmill.sources import Crm, Source, open_crm
 
 EFFORT_DAYS = 30
 ATTRIBUTION_DAYS = 90
@@ -45,7 +45,7 @@ def touches_before_close(spark: SparkSession, source: Source) -> DataFrame:
     crm = open_crm(spark, source)
     deals = crm.dated("opportunities", "opp_id", "lead_id", "close_date", "stage_name")
     active_days = (
-        _of_their_leads(crm.dated("activities", "lead_id", "activity_ts", "activity_type"), deals)
+        _events_of(deals, crm, "activities", "activity_ts", "activity_type")
         .groupBy(*_LEAD_DAY)
         .agg(
             F.count("*").alias("touches"),
@@ -63,7 +63,7 @@ def touches_before_close(spark: SparkSession, source: Source) -> DataFrame:
             F.max("last_touch_at").alias("last_touch_at"),
         )
     )
-    return skew_join(deals, effort, _LEAD_DAY).select(
+    return skew_join(deals, effort, _LEAD_DAY, crm.hot_keys("opportunities", "lead_id")).select(
         "opp_id",
         "lead_id",
         "close_date",
@@ -84,7 +84,7 @@ def last_touch_attribution(spark: SparkSession, source: Source) -> DataFrame:
     # Inverting the bits reverses the order of the ids and leaves null lowest.
     precedence = F.struct("activity_ts", F.bitwise_not("rep_id").alias("inverted_rep_id"))
     last_of_day = (
-        _of_their_leads(crm.dated("activities", "lead_id", "activity_ts", "rep_id"), won)
+        _events_of(won, crm, "activities", "activity_ts", "rep_id")
         .groupBy(*_LEAD_DAY)
         .agg(F.max(precedence).alias("touch"))
     )
@@ -112,7 +112,7 @@ def channel_revenue_attribution(spark: SparkSession, source: Source) -> DataFram
     crm = open_crm(spark, source)
     won = crm.dated("opportunities", "lead_id", "amount", "stage_name").where(is_won() & (F.col("amount") > 0))
     channel_days = (
-        _of_their_leads(crm.dated("interactions", "lead_id", "channel"), won)
+        _events_of(won, crm, "interactions", "channel")
         .groupBy(*_LEAD_DAY, or_unknown("channel"))
         .count()
     )
@@ -138,6 +138,7 @@ def _per_lead_and_day(deals: DataFrame) -> DataFrame:
     return deals.groupBy(*_LEAD_DAY).agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
 
 
-def _of_their_leads(events: DataFrame, deals: DataFrame) -> DataFrame:
+def _events_of(deals: DataFrame, crm: Crm, table: str, *columns: str) -> DataFrame:
     """Most leads never have a deal; dropping their events first makes every later step several times smaller."""
-    return skew_join(events, deals.select("lead_id").distinct(), "lead_id", "left_semi")
+    events, lead_ids = crm.dated(table, "lead_id", *columns), deals.select("lead_id").distinct()
+    return skew_join(events, lead_ids, "lead_id", crm.hot_keys(table, "lead_id"), "left_semi")

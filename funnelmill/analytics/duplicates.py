@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import or_zero
+from funnelmill.operators.checkpoints import checkpoint, follow, with_group_totals
 from funnelmill.operators.components import connected_components, links_by_shared_value
-from funnelmill.operators.skew import skew_join
-from funnelmill.session import materialize
+from funnelmill.session import materialize, shuffle_partitions
 from funnelmill.sources import Source, open_crm
 
 FEWEST_PHONE_DIGITS = 7
@@ -35,8 +35,8 @@ def duplicate_lead_groups(spark: SparkSession, source: Source) -> DataFrame:
     usable = F.array(F.when(email.contains("@"), email), F.when(F.length(phone) >= FEWEST_PHONE_DIGITS, phone))
     contacts = leads.select("lead_id", F.explode(usable).alias("contact")).dropna()
 
-    linked = materialize(connected_components(links_by_shared_value(contacts, "lead_id", "contact")))
-    sized = skew_join(linked, linked.groupBy("component").count(), "component").withColumnRenamed("node", "lead_id")
+    linked = connected_components(links_by_shared_value(contacts, "lead_id", "contact"))
+    sized = with_group_totals(linked, "component", F.count("*").alias("count")).withColumnRenamed("node", "lead_id")
     return (
         leads.select("lead_id")
         .distinct()
@@ -61,36 +61,39 @@ def account_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     distinct leads, and ``company_leads`` adds these up.
     """
     crm = open_crm(spark, source)
-    accounts = materialize(crm.read("accounts", "account_id", "account_name").withColumn("name_key", _name_key()))
+    accounts = checkpoint(crm.spread("accounts").select("account_id", "account_name", _name_key().alias("name_key")))
+    # Each name is about to grow into dozens of slips, so even a few names are dealt over all tasks.
     spellings = materialize(
-        accounts.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("account_id").alias("node"))
+        accounts.rows.dropna(subset="name_key")
+        .groupBy("name_key")
+        .agg(F.min("account_id").alias("node"))
+        .repartition(shuffle_partitions(spark), "node")
     )
     # Each slip of a name is looked up among the names that exist, so names are never compared in pairs.
-    by_digest = spellings.select(F.md5("name_key").alias("digest"), F.col("node").alias("other_node"))
-    links = _slips(spellings).join(by_digest, "digest").select("node", "other_node")
+    by_digest = spellings.select(*_digest("name_key"), F.col("node").alias("other_node"))
+    links = _slips(spellings).join(by_digest, ["digest", "check_digest"]).select("node", "other_node")
     companies = spellings.join(connected_components(links), "node", "left")
 
     lead_counts = (
         crm.read("leads", "account_id", "lead_id").groupBy("account_id").agg(F.count_distinct("lead_id").alias("leads"))
     )
-    matched = materialize(
-        skew_join(accounts, companies, "name_key")
+    matched = (
+        follow(accounts.rows, accounts.size, companies, "name_key", "left")
         .join(lead_counts, "account_id", "left")
         .select(
             "account_id",
             "account_name",
-            F.coalesce("component", "node", "account_id").alias("company_id"),
             or_zero("leads").alias("lead_count"),
+            F.coalesce("component", "node", "account_id").alias("company_id"),
         )
     )
-    totals = matched.groupBy("company_id").agg(
+    return with_group_totals(
+        matched,
+        "company_id",
         F.trim(F.min_by("account_name", "account_id")).alias("company_name"),
         F.count("*").alias("company_accounts"),
         F.sum("lead_count").alias("company_leads"),
     )
-    return skew_join(matched, totals, "company_id").select(
-        "account_id", "account_name", "company_id", "company_name", "company_accounts", "lead_count", "company_leads"
-    )
 
 
 def _name_key() -> Column:
@@ -102,14 +105,21 @@ def _name_key() -> Column:
 
 
 def _slips(spellings: DataFrame) -> DataFrame:
-    """A ``digest`` for every way to drop one letter of a name or swap two. Digits tell branches apart and stay."""
+    """The digest of every way to drop one letter of a name or swap two. Digits tell branches apart and stay."""
     name, at = F.col("name_key"), F.col("at")
     before, this, following = F.left(name, at - 1), F.substring(name, at, 1), F.substring(name, at + 1, 1)
-    dropped = F.when(this.rlike(r"\p{L}"), F.concat(before, F.substr(name, at + 1)))
-    swapped = F.when(F.concat(this, following).rlike(r"\p{L}{2}"), F.concat(before, following, this, F.substr(name, at + 2)))
+    dropped = F.concat(before, F.substr(name, at + 1))
+    swapped = F.concat(before, following, this, F.substr(name, at + 2))
+    # A name key holds only digits and letters, and every letter sorts after '9'.
+    slips = F.array(F.when(this > "9", dropped), F.when((this > "9") & (following > "9"), swapped))
     return (
         spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name))))
-        .select("node", F.explode(F.array(dropped, swapped)).alias("slip"))
+        .select("node", F.explode(slips).alias("slip"))
         .where(F.length("slip") >= SHORTEST_NAME_WITH_SLIPS)
-        .select("node", F.md5("slip").alias("digest"))
+        .select("node", *_digest("slip"))
     )
+
+
+def _digest(text: str) -> list[Column]:
+    """Ninety-six bits that stand in for a name of any length in a shuffle."""
+    return [F.xxhash64(text).alias("digest"), F.hash(text).alias("check_digest")]

@@ -9,7 +9,7 @@ from funnelmill.functions.numbers import total
 from funnelmill.functions.times import MICROS_PER_DAY, day_of, micros_between
 from funnelmill.metrics.lead_facts import lead_histories
 from funnelmill.operators.combine import stack
-from funnelmill.operators.skew import hot_keys, skew_join
+from funnelmill.operators.skew import skew_join
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import EVENT_TIME
@@ -31,9 +31,9 @@ def lead_interaction_counts(crm: Crm) -> DataFrame:
         .groupBy("lead_id")
         .agg(F.count("interaction_id").alias("interactions"))
     )
-    named = skew_join(leads, crm.read("reps", "rep_id", "rep_name"), "rep_id")
+    named = skew_join(leads, crm.read("reps", "rep_id", "rep_name"), "rep_id", crm.hot_keys("leads", "rep_id"))
     return (
-        skew_join(named, per_lead, "lead_id", hot=hot_keys(leads, "lead_id"))
+        skew_join(named, per_lead, "lead_id", crm.hot_keys("leads", "lead_id"))
         .groupBy("lead_id", "created_at", "rep_name")
         .agg(total("interactions").alias("interaction_count"))
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, or_unknown
 from funnelmill.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from funnelmill.metrics.lead_facts import first_touch_waits, timed_touches
+from funnelmill.operators.checkpoints import checkpoint
 from funnelmill.operators.quantiles import nearest_rank, values_at
-from funnelmill.operators.sequences import with_previous
-from funnelmill.operators.skew import hot_keys, skew_join
-from funnelmill.session import materialize
+from funnelmill.operators.sequences import Timelines
+from funnelmill.operators.skew import skew_join
 from funnelmill.sources import Source, open_crm
 
 LONG_GAP_DAYS = 7
@@ -24,14 +24,10 @@ def speed_to_lead(spark: SparkSession, source: Source) -> DataFrame:
     """
     crm = open_crm(spark, source)
     reps = crm.read("reps", "rep_id").withColumn("owner", F.col("rep_id"))
-    busy_reps = hot_keys(crm.read("leads", "rep_id"), "rep_id")
-    waits = materialize(
-        skew_join(first_touch_waits(crm, "rep_id"), reps, "rep_id", hot=busy_reps).select(
-            F.coalesce("owner", F.lit(UNASSIGNED_REP_ID)).alias("rep_id"), "wait"
-        )
-    )
+    owned = skew_join(first_touch_waits(crm, "rep_id"), reps, "rep_id", crm.hot_keys("leads", "rep_id"))
+    waits = checkpoint(owned.select(F.coalesce("owner", F.lit(UNASSIGNED_REP_ID)).alias("rep_id"), "wait"))
     wait = F.col("wait")
-    counts = waits.groupBy("rep_id").agg(
+    counts = waits.rows.groupBy("rep_id").agg(
         F.count("*").alias("lead_count"),
         F.count_if(wait.isNull()).alias("untouched"),
         F.count_if(wait <= MICROS_PER_HOUR).alias("within_1h"),
@@ -63,12 +59,12 @@ def follow_up_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
     A touch that was loaded twice counts once. Touches at the same instant are ordered by rep.
     """
-    touches = timed_touches(open_crm(spark, source), "rep_id").distinct()
-    order = ["activity_ts", "rep_id"]
+    crm, order = open_crm(spark, source), ["activity_ts", "rep_id"]
+    touches = Timelines.of(timed_touches(crm, "rep_id"), "lead_id", order, crm.hot_keys("activities", "lead_id"))
     gap = micros_between("previous.activity_ts", "activity_ts")
     return (
-        with_previous(touches, "lead_id", order, columns=order)
-        .where(F.col("previous").isNotNull())
+        touches.with_previous("previous", *order)
+        .rows.where(F.col("previous").isNotNull())
         .groupBy("lead_id")
         .agg(
             (F.count("*") + 1).alias("touches"),

@@ -8,27 +8,30 @@ from funnelmill.defaults import HALF_YEAR_START, YEAR_END
 from funnelmill.functions.numbers import ratio, total
 from funnelmill.functions.sales import or_unknown
 from funnelmill.functions.times import MICROS_PER_DAY, day_of, micros_between
-from funnelmill.operators.combine import stack
+from funnelmill.operators.checkpoints import checkpoint
+from funnelmill.operators.combine import sum_by
 from funnelmill.operators.daily import clamp_to, fill_days, running_total
 from funnelmill.operators.markov import reach_chances
 from funnelmill.operators.quantiles import nearest_rank, upper_median, values_at
-from funnelmill.operators.sequences import with_previous
-from funnelmill.operators.skew import hot_keys, skew_join
-from funnelmill.session import materialize
+from funnelmill.operators.sequences import Timelines
 from funnelmill.sources import Crm, Source, open_crm
 
 # The CRM statuses that have a rank, from lowest to highest.
 RANKED_STATUSES = ("New", "Contacted", "Qualified", "Converted")
 GOAL_STATUS = RANKED_STATUSES[-1]
 
-_ORDER = ["changed_at", "change_id"]
+
+def status_trail(crm: Crm) -> Timelines:
+    """Each lead's timed changes of ``status``, once each. Those at one instant keep the order of their ids."""
+    order = ["changed_at", "change_id"]
+    changes = crm.read("lead_status_changes").dropna(subset=["lead_id", "changed_at"])
+    changes = changes.select("lead_id", *order, or_unknown("new_status").alias("status"))
+    return Timelines.of(changes, "lead_id", order, crm.hot_keys("lead_status_changes", "lead_id"))
 
 
-def status_entries(trail: DataFrame) -> DataFrame:
-    """The changes that bring a lead into another status than it had, with that one as ``from_status``."""
-    compared = with_previous(trail.distinct(), "lead_id", _ORDER, ["status"])
-    entries = compared.withColumn("from_status", F.col("previous.status")).drop("previous")
-    return entries.where(~F.col("status").eqNullSafe(F.col("from_status")))
+def status_entries(trail: Timelines) -> Timelines:
+    """The changes that bring a lead into another status than the one ``before``."""
+    return trail.with_previous("before", "status").where(~F.col("status").eqNullSafe(F.col("before.status")))
 
 
 def lead_status_movement(
@@ -39,11 +42,8 @@ def lead_status_movement(
     An exit is forward or backward only between two ranked statuses.
     """
     days = Days.between(first_day, last_day)
-    moves = (
-        status_entries(_trail(open_crm(spark, source)))
-        .groupBy(day_of("changed_at").alias("day"), "from_status", "status")
-        .count()
-    )
+    entries = status_entries(status_trail(open_crm(spark, source))).rows
+    moves = entries.groupBy(day_of("changed_at").alias("day"), _from_status(), "status").count()
     both_sides = F.array(
         F.struct(F.col("status"), F.lit(True).alias("is_entry")),
         F.struct(F.col("from_status").alias("status"), F.lit(False).alias("is_entry")),
@@ -67,15 +67,11 @@ def lead_status_movement(
 
 def status_dwell_time(spark: SparkSession, source: Source) -> DataFrame:
     """For each move between two statuses: how often it is made, and the mean and exact median stay before it."""
-    entries = with_previous(status_entries(_trail(open_crm(spark, source))), "lead_id", _ORDER, ["changed_at"])
-    stay = micros_between("previous.changed_at", "changed_at").alias("stay")
-    moves = materialize(
-        entries.where(F.col("previous").isNotNull()).select(
-            "lead_id", "from_status", F.col("status").alias("to_status"), stay
-        )
-    )
+    entries = status_entries(status_trail(open_crm(spark, source))).with_previous("last_entry", "changed_at").rows
+    stay = micros_between("last_entry.changed_at", "changed_at").alias("stay")
+    moves = checkpoint(entries.select("lead_id", _from_status(), F.col("status").alias("to_status"), stay).dropna())
     pair = ["from_status", "to_status"]
-    summary = moves.groupBy(*pair).agg(
+    summary = moves.rows.groupBy(*pair).agg(
         F.count("*").alias("moves"),
         F.count_distinct("lead_id").alias("lead_count"),
         (F.avg("stay") / MICROS_PER_DAY).alias("avg_days"),
@@ -96,30 +92,26 @@ def status_conversion_chance(spark: SparkSession, source: Source) -> DataFrame:
 
     What a lead does after it first converts is left out.
     """
-    trail, position = _trail(open_crm(spark, source)), F.struct(*_ORDER)
-    conversions = trail.where(F.col("status") == GOAL_STATUS).groupBy("lead_id").agg(F.min(position).alias("converted"))
-    until_converted = (
-        skew_join(trail, conversions, "lead_id", hot=hot_keys(trail, "lead_id"))
-        .where(F.col("converted").isNull() | (position <= F.col("converted")))
-        .drop("converted")
-    )
-    moves = status_entries(until_converted).groupBy("from_status", "status").count()
+    trail = status_trail(open_crm(spark, source)).until_first(F.col("status") == GOAL_STATUS)
+    moves = status_entries(trail).rows.groupBy(_from_status(), "status").count()
+
+    def step(state: str, next_state: Column, count: Column) -> Column:
+        return F.struct(F.col(state).alias("state"), next_state.alias("next_state"), count.alias("count"))
 
     # A visit ends nowhere unless a move leaves it, so a status's dead ends are its entries less its exits.
-    exits = moves.toDF("state", "next_state", "count")
-    entries = moves.select(F.col("status").alias("state"), "count")
-    steps = (
-        stack(exits, entries, exits.select("state", (-F.col("count")).alias("count")))
-        .groupBy("state", "next_state")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("state").isNotNull() & (F.col("count") > 0))
+    count, nowhere = F.col("count"), F.lit(None).cast("string")
+    effects = F.array(
+        step("from_status", F.col("status"), count),
+        step("status", nowhere, count),
+        step("from_status", nowhere, -count),
     )
-    return reach_chances(steps, GOAL_STATUS).toDF("status", "visits", "conversion_chance")
+    steps = sum_by(["state", "next_state"], moves.select(F.inline(effects)))
+    chances = reach_chances(steps.where(F.col("state").isNotNull() & (count > 0)), GOAL_STATUS)
+    return chances.toDF("status", "visits", "conversion_chance")
 
 
-def _trail(crm: Crm) -> DataFrame:
-    changes = crm.read("lead_status_changes").dropna(subset=["lead_id", "changed_at"])
-    return changes.select("lead_id", *_ORDER, or_unknown("new_status").alias("status"))
+def _from_status() -> Column:
+    return F.col("before.status").alias("from_status")
 
 
 def _rank(status: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,11 +40,12 @@ class Days:
         return cls(first + timedelta(days=offset) for offset in range((last - first).days + 1))
 
     @classmethod
-    def before(cls, today: Day, count: int) -> Days:
-        """The last ``count`` finished days, which end with yesterday."""
+    def before(cls, today: Day | None, count: int) -> Days:
+        """The last ``count`` finished days, which end with yesterday. Without ``today``, the UTC clock tells it."""
         if isinstance(count, bool) or not isinstance(count, int) or count < 1:
             raise InvalidParameter(f"the number of days must be a positive whole number, not {count!r}")
-        return cls.between(as_day(today) - timedelta(days=count), as_day(today) - timedelta(days=1))
+        today = datetime.now(UTC).date() if today is None else as_day(today)
+        return cls.between(today - timedelta(days=count), today - timedelta(days=1))
 
     @classmethod
     def found_in(cls, rows: DataFrame, column: str = "metric_date") -> Days:

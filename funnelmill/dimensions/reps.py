@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME
-from funnelmill.ingest.export_format import REP, check_lines, is_one_of, valid_lines
+from funnelmill.ingest.export_format import REP, checked_exports, valid_lines
 from funnelmill.operators.combine import latest_by, stack
-from funnelmill.operators.sequences import with_next, with_previous
+from funnelmill.operators.sequences import with_neighbour
 from funnelmill.session import one_row
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, open_warehouse
@@ -31,7 +31,7 @@ def build_rep_dimension(crm: Crm) -> DataFrame:
     unassigned = one_row(crm.spark).select(
         F.lit(UNASSIGNED_REP_ID).alias("rep_id"), _profile(F.lit(UNASSIGNED_REP_NAME), F.lit(None)).alias("profile")
     )
-    exported = valid_lines(check_lines(crm.read("crm_exports").where(is_one_of(REP)))).select(
+    exported = valid_lines(checked_exports(crm, REP)).select(
         F.col("record_id").alias("rep_id"),
         F.col("modified_at").alias("valid_from"),
         F.when(~F.col("is_deleted"), _profile(REP.value("Name"), REP.value("Team"))).alias("profile"),
@@ -39,10 +39,10 @@ def build_rep_dimension(crm: Crm) -> DataFrame:
     )
     states = latest_by(stack(roster, unassigned, exported), ["rep_id", "valid_from"], ["precedence"])
 
-    compared = with_previous(states, "rep_id", ["valid_from"], ["profile"])
+    compared = with_neighbour(states, "rep_id", ["valid_from"], ["profile"], "previous", steps_back=1)
     changes = compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
     return (
-        with_next(changes, "rep_id", ["valid_from"], ["valid_from"])
+        with_neighbour(changes, "rep_id", ["valid_from"], ["valid_from"], "next", steps_back=-1)
         .where(F.col("profile").isNotNull())
         .select("rep_id", "valid_from", F.col("next.valid_from").alias("valid_to"), "profile.*")
     )

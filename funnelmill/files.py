@@ -27,6 +27,10 @@ class Folder:
         """When a file or folder last changed, in milliseconds; 0 if it is absent or the store does not say."""
         return self._files.getFileStatus(self._path(name)).getModificationTime() if self.exists(name) else 0
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a folder; 0 if it is absent."""
+        return self._files.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
 

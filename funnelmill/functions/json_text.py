@@ -11,6 +11,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*[,}}\]])'
+# Plain digits keep their spelling; a value with a minus, a point or an exponent may not.
+_FRAGILE_NUMBER = r":\s*+(?:-|\d++[.eE])"
 
 # The forms of well-formed export values.
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -30,12 +32,13 @@ def with_json_fields(rows: DataFrame, text_column: str) -> DataFrame:
 
     ``fields`` is null unless the text is exactly one complete object. Left alone, Spark's parser
     ignores whatever follows the first value and respells numbers (12345678.90 becomes 1.23456789E7).
-    So numbers are put in quotes first, and the text is parsed as the first item of a list whose
+    So such numbers are quoted first, and the text is parsed as the first item of a list whose
     second item must turn out to be a seal that the text itself cannot have supplied.
     """
     text = F.col(text_column)
     numbers_quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    sealed = F.concat(F.lit("["), numbers_quoted, F.lit(',{"seal":'), _seal(text), F.lit("}]"))
+    verbatim = F.when(text.rlike(_FRAGILE_NUMBER), numbers_quoted).otherwise(text)
+    sealed = F.concat(F.lit("["), verbatim, F.lit(',{"seal":'), _seal(text), F.lit("}]"))
     # Filters cannot be pushed through a generator, so each text is parsed once however it is used.
     parsed = F.explode(F.array(F.from_json(sealed, "array<map<string,string>>", _STRICT)))
     intact = F.get("_items", 1)["seal"] == _seal(text)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.ingest.export_format import ACTIVITY, check_lines, is_one_of, valid_lines
-from funnelmill.ingest.quarantine import set_aside
-from funnelmill.session import cached, side_by_side
+from funnelmill.ingest.export_format import ACTIVITY, checked_exports, valid_lines
+from funnelmill.ingest.quarantine import parsed_once, set_aside
+from funnelmill.session import side_by_side
 from funnelmill.sources import Source, open_crm
 from funnelmill.warehouse import Table, Target, open_warehouse
 from funnelmill.warehouse.table import fields
@@ -26,6 +26,7 @@ EXPORTED_ACTIVITIES = Table(
     key=["line_id"],
     day="activity_ts",
     day_folders=True,
+    check_key=False,
 )
 
 
@@ -49,8 +50,8 @@ def ingest_activity_exports(spark: SparkSession, source: Source, warehouse: Targ
     already stored are skipped.
     """
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
-    lines = crm.read("crm_exports").where(is_one_of(ACTIVITY))
-    with cached(check_lines(lines)) as checked, warehouse.transaction() as transaction:
+    checked = parsed_once(checked_exports(crm, ACTIVITY))
+    with warehouse.transaction() as transaction:
         new = typed_activities(valid_lines(checked)).join(transaction.read(EXPORTED_ACTIVITIES), "line_id", "left_anti")
         side_by_side(
             spark, [lambda: set_aside(transaction, checked), lambda: transaction.append(EXPORTED_ACTIVITIES, new)]

@@ -13,7 +13,7 @@ def export_field_drift(spark: SparkSession, source: Source) -> DataFrame:
 
     ``expected`` is false for a field that the mirror has no column for, and whose values are lost.
     """
-    lines = open_crm(spark, source).read("crm_exports", "object_name", "exported_at", "payload")
+    lines = open_crm(spark, source).spread("crm_exports")
     field = F.col("field_name")
     mapped = [F.when(is_one_of(kind), field.isin(*COMMON_FIELDS, *kind.columns)) for kind in EXPORT_OBJECTS]
     return (

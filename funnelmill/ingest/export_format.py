@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.json_text import parse_amount, parse_digits, parse_midnight, parse_utc_time, with_json_fields
+from funnelmill.sources import Crm
 from funnelmill.sources.schemas import AMOUNT, ID, SCHEMAS, TIME
 
 COMMON_FIELDS = ("Id", "ModifiedAt", "IsDeleted")
@@ -95,5 +96,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return with_json_fields(lines, "payload").withColumns(common).withColumn("reason", reason)
 
 
+def checked_exports(crm: Crm, *objects: ExportObject) -> DataFrame:
+    """The source's export lines after ``check_lines``: those of some objects, or all if none is named."""
+    lines = crm.spread("crm_exports")
+    return check_lines(lines.where(is_one_of(*objects)) if objects else lines)
+
+
 def valid_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())

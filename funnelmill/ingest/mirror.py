@@ -1,5 +1,6 @@
 """The CRM mirror: stored copies of the six CRM tables, into which exports are merged."""
 
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,15 +14,15 @@ from funnelmill.ingest.export_format import (
     OPPORTUNITY,
     VERSION_ORDER,
     ExportObject,
-    check_lines,
+    checked_exports,
     is_one_of,
     valid_lines,
 )
-from funnelmill.ingest.quarantine import set_aside
+from funnelmill.ingest.quarantine import parsed_once, set_aside
 from funnelmill.metrics.credit import daily_opportunities
 from funnelmill.operators.combine import latest_by, stack, sum_by
-from funnelmill.operators.skew import skew_join
-from funnelmill.session import cached, materialize, one_row, side_by_side
+from funnelmill.operators.skew import skew_join, without_null
+from funnelmill.session import one_row, side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
@@ -29,8 +30,8 @@ from funnelmill.warehouse.table import fields
 
 # Ids may repeat, as they do in the source, until an export replaces all rows of the id.
 MIRROR = {
-    table: Table(f"crm_{table}", fields(**SCHEMAS[table], from_export="boolean"), key=[id_column(table)], unique=False)
-    for table in MIRROR_TABLES
+    name: Table(f"crm_{name}", fields(**SCHEMAS[name], from_export="boolean"), key=[id_column(name)], check_key=False)
+    for name in MIRROR_TABLES
 }
 
 
@@ -42,8 +43,7 @@ def mirrored(crm: Crm, mirror: Warehouse) -> Crm:
 
 def load_exports(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject]) -> None:
     """Merge the exports of some objects into the mirror and quarantine their invalid lines."""
-    with cached(check_lines(crm.read("crm_exports").where(is_one_of(*objects)))) as checked:
-        _merge_lines(crm, mirror, objects, checked)
+    _merge_lines(crm, mirror, objects, parsed_once(checked_exports(crm, *objects)))
 
 
 def load_crm_mirror(spark: SparkSession, source: Source, mirror: Target = None) -> DataFrame:
@@ -53,10 +53,9 @@ def load_crm_mirror(spark: SparkSession, source: Source, mirror: Target = None)
     ``superseded`` counts its other lines and ``ignored`` the deletes of records that were never there.
     """
     crm, mirror = open_crm(spark, source), open_warehouse(spark, mirror)
-    before = mirrored(crm, mirror)
-    with cached(check_lines(crm.read("crm_exports"))) as checked:
-        _merge_lines(crm, mirror, EXPORT_OBJECTS, checked)
-        return materialize(_load_report(checked, before, mirrored(crm, mirror)))
+    before, checked = mirrored(crm, mirror), parsed_once(checked_exports(crm))
+    _merge_lines(crm, mirror, EXPORT_OBJECTS, checked)
+    return _load_report(checked, before, mirrored(crm, mirror))
 
 
 def merge_lead_exports(spark: SparkSession, source: Source, mirror: Target = None) -> DataFrame:
@@ -109,33 +108,12 @@ def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checke
     if transaction.has(table):
         transaction.merge(table, changes, deleted=F.col("is_deleted"))
         return
-    untouched = skew_join(crm.read(kind.table), changes.select(key), key, "left_anti")
+    untouched = skew_join(crm.read(kind.table), changes.select(key), key, crm.hot_keys(kind.table, key), "left_anti")
     added = changes.where(~F.col("is_deleted"))
     transaction.overwrite(table, stack(untouched.withColumn("from_export", F.lit(False)), added).select(*table.columns))
 
 
 def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
-    def ids(crm: Crm) -> DataFrame:
-        return stack(
-            *[
-                crm.read(kind.table, id_column(kind.table)).toDF("record_id").withColumn("object_name", F.lit(kind.name))
-                for kind in EXPORT_OBJECTS
-            ]
-        )
-
-    record, known, deleted = ["object_name", "record_id"], F.col("known").isNotNull(), F.col("is_deleted")
-    outcomes = (
-        latest_by(valid_lines(checked).select(*record, "is_deleted", *VERSION_ORDER), record, VERSION_ORDER)
-        .join(ids(before).distinct().withColumn("known", F.lit(True)), record, "left")
-        .groupBy("object_name")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(~deleted & ~known).alias("inserted"),
-            F.count_if(~deleted & known).alias("updated"),
-            F.count_if(deleted & known).alias("deleted"),
-            F.count_if(deleted & ~known).alias("ignored"),
-        )
-    )
     every_object = F.explode(F.lit([kind.name for kind in EXPORT_OBJECTS])).alias("object_name")
     report = sum_by(
         ["object_name"],
@@ -143,10 +121,37 @@ def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
         checked.where(is_one_of(*EXPORT_OBJECTS))
         .groupBy("object_name")
         .agg(F.count("*").alias("lines"), F.count("reason").alias("rejected")),
-        outcomes,
-        ids(after).groupBy("object_name").agg(F.count("*").alias("rows_after")),
+        _outcomes(valid_lines(checked), before),
+        _stored_ids(after).groupBy("object_name").agg(F.count("*").alias("rows_after")),
     )
     superseded = (F.col("lines") - F.col("rejected") - F.col("records")).alias("superseded")
     return report.select(
         "object_name", "lines", "rejected", superseded, "inserted", "updated", "deleted", "ignored", "rows_after"
     )
+
+
+def _outcomes(lines: DataFrame, before: Crm) -> DataFrame:
+    """Per object: the ``records`` that the lines name, and what their newest lines do to the mirror."""
+    record = ["record_id", "object_name"]
+    newest = written(latest_by(lines.select(*record, "is_deleted", *VERSION_ORDER), record, VERSION_ORDER))
+    hot = ChainMap(*[without_null(before.hot_keys(table, id_column(table))) for table in MIRROR_TABLES])
+    stored = skew_join(_stored_ids(before), newest.select(*record), record, hot, "left_semi").distinct()
+    known, deleted = F.col("known").isNotNull(), F.col("is_deleted")
+    return (
+        newest.join(stored.withColumn("known", F.lit(True)), record, "left")
+        .groupBy("object_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(~deleted & ~known).alias("inserted"),
+            F.count_if(~deleted & known).alias("updated"),
+            F.count_if(deleted & known).alias("deleted"),
+            F.count_if(deleted & ~known).alias("ignored"),
+        )
+    )
+
+
+def _stored_ids(crm: Crm) -> DataFrame:
+    def ids_of(kind: ExportObject) -> DataFrame:
+        return crm.read(kind.table, id_column(kind.table)).toDF("record_id").withColumn("object_name", F.lit(kind.name))
+
+    return stack(*map(ids_of, EXPORT_OBJECTS))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.ingest.export_format import check_lines, valid_lines
-from funnelmill.session import cached, side_by_side
+from funnelmill.ingest.export_format import checked_exports, valid_lines
+from funnelmill.session import materialize, side_by_side
 from funnelmill.sources import Source, open_crm
 from funnelmill.sources.schemas import SCHEMAS
 from funnelmill.warehouse import Table, Target, Transaction, open_warehouse
@@ -14,9 +14,15 @@ QUARANTINE = Table(
     "export_quarantine",
     fields(line_id="bigint", file_name="string", reason="string", payload="string"),
     key=["line_id"],
+    check_key=False,
 )
 
-ACCEPTED = Table("export_accepted", fields(**SCHEMAS["crm_exports"]), key=["line_id"])
+ACCEPTED = Table("export_accepted", fields(**SCHEMAS["crm_exports"]), key=["line_id"], check_key=False)
+
+
+def parsed_once(checked: DataFrame) -> DataFrame:
+    """Checked lines, computed once for a load and its quarantine. Only the invalid ones keep their text."""
+    return materialize(checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))))
 
 
 def set_aside(transaction: Transaction, checked: DataFrame) -> None:
@@ -31,7 +37,8 @@ def export_quarantine(spark: SparkSession, source: Source, warehouse: Target = N
     ``bad_id`` and ``bad_time``.
     """
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
-    with cached(check_lines(crm.read("crm_exports"))) as checked, warehouse.transaction() as transaction:
-        accepted = valid_lines(checked).select(*ACCEPTED.columns)
+    checked = materialize(checked_exports(crm).select(*ACCEPTED.columns, "reason"))
+    accepted = valid_lines(checked).drop("reason")
+    with warehouse.transaction() as transaction:
         side_by_side(spark, [lambda: set_aside(transaction, checked), lambda: transaction.upsert(ACCEPTED, accepted)])
     return warehouse.read(QUARANTINE)

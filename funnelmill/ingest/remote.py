@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.errors import SourceError
 from funnelmill.functions.numbers import total
+from funnelmill.operators.checkpoints import hot_keys_among
 from funnelmill.operators.combine import stack
+from funnelmill.operators.repeats import rows_with_repeated_id
 from funnelmill.session import side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
@@ -24,30 +26,36 @@ def remote_source_read(spark: SparkSession, source: Source, warehouse: Target =
     """
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
     with warehouse.transaction() as transaction:
-        side_by_side(spark, [partial(_copy, transaction, crm, table) for table in COPIES])
-    stored = warehouse.snapshot()
-    return stack(*[_profile(table, stored.read(copy)) for table, copy in COPIES.items()])
+        profiles = side_by_side(spark, [partial(_copy, transaction, crm, table) for table in COPIES])
+    return stack(*profiles)
 
 
-def _copy(transaction: Transaction, crm: Crm, table: str) -> None:
+def _copy(transaction: Transaction, crm: Crm, table: str) -> DataFrame:
+    """Copy a table, and return the profile of the copy."""
     rows = crm.read(table)
     copied, expected = transaction.overwrite(COPIES[table], rows).rows, rows.count()
     if copied != expected:
         raise SourceError(f"source table {table} has {expected} rows, but {copied} arrived")
+    return _profile(table, transaction.read(COPIES[table]), copied)
 
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    record_id = F.col(id_column(table))
-    return (
-        rows.groupBy(*rows.columns)
+def _profile(table: str, rows: DataFrame, size: int) -> DataFrame:
+    """Only rows that share an id, or have none, can be equal. So only those are compared in all columns."""
+    key = id_column(table)
+    suspects = stack(rows_with_repeated_id(rows, key, hot_keys_among(rows, size, key)), rows.where(F.isnull(key)))
+    surplus = (
+        suspects.groupBy(*rows.columns)
         .count()
-        .select(
-            F.lit(table).alias("table_name"),
-            total("count").alias("row_count"),
-            total("count", where=record_id.isNull()).alias("null_ids"),
-            F.count_distinct(record_id).alias("distinct_ids"),
-            F.min(record_id).alias("min_id"),
-            F.max(record_id).alias("max_id"),
-            F.count("*").alias("distinct_rows"),
-        )
+        .groupBy(key)
+        .agg((F.sum("count") - 1).alias("surplus_ids"), F.sum(F.col("count") - 1).alias("surplus_rows"))
+    )
+    is_row, has_id = F.isnull("surplus_rows"), F.isnotnull(key)
+    return stack(rows.select(key), surplus).select(
+        F.lit(table).alias("table_name"),
+        F.count_if(is_row).alias("row_count"),
+        F.count_if(is_row & ~has_id).alias("null_ids"),
+        (F.count_if(is_row & has_id) - total("surplus_ids", where=has_id)).alias("distinct_ids"),
+        F.min(key).alias("min_id"),
+        F.max(key).alias("max_id"),
+        (F.count_if(is_row) - total("surplus_rows")).alias("distinct_rows"),
     )

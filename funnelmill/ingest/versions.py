@@ -22,6 +22,7 @@ CURRENT_OPPORTUNITIES = Table(
         excess_revenue=MONEY_TOTAL,
     ),
     key=["opp_id"],
+    check_key=False,
 )
 
 

@@ -17,6 +17,7 @@ RUN_LOG = Table(
         Field("finished_at", "timestamp_ntz", default=utc_now),
     ],
     key=["run_id"],
+    day="metric_date",
 )
 
 

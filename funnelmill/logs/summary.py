@@ -26,7 +26,7 @@ def system_log_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     Of equally common codes the first in code-point order is named.
     """
-    events = with_details(open_crm(spark, source).read("system_log", "event_time", "log_level", "extra_json"))
+    events = with_details(open_crm(spark, source).spread("system_log"))
     per_code = events.groupBy(day_of("event_time").alias("log_date"), "job_name", "error_code").agg(
         F.count("*").alias("events"),
         F.count_if(reads_as("log_level", "ERROR")).alias("errors"),

@@ -26,6 +26,7 @@ SYSTEM_LOG = Table(
         Field("extra_json", "string", check=is_json),
     ],
     key=["log_id"],
+    check_key=False,
 )
 
 LOAD_DETAILS = "table_name string, load_date date, rows_loaded bigint, rows_undated bigint"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.functions.numbers import total
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME, is_lost, is_won, won_amount
-from funnelmill.operators.skew import hot_keys, skew_join
+from funnelmill.operators.skew import colocated, skew_join, without_null
 from funnelmill.sources import Crm
 
+REP_DAY = ["metric_date", "rep_id"]
 OPPORTUNITY_MEASURES = ("opps_created", "opps_won", "opps_lost", "pipeline_created", "revenue_won")
 
 
@@ -38,9 +39,10 @@ def credit_to(column: str, crm: Crm, deals: DataFrame, measures: Sequence[str])
     Repeated leads rows multiply the measures and never pair up with deals. The result is still to be summed.
     """
     leads = crm.read("leads", "lead_id", column).where(F.col("lead_id").isNotNull())
-    holders = leads.groupBy("lead_id", column).agg(F.count("*").alias("copies"))
+    hot = without_null(crm.hot_keys("leads", "lead_id"))
+    holders = colocated(leads, "lead_id", hot).groupBy("lead_id", column).agg(F.count("*").alias("copies"))
     return (
-        skew_join(holders, deals, "lead_id", "right", hot=hot_keys(leads, "lead_id"))
+        skew_join(holders, deals, "lead_id", hot, "right")
         .withColumns({name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in measures})
         .drop("lead_id", "copies")
     )

@@ -1,16 +1,16 @@
 """The executive funnel: one row per day with volume, outcomes, revenue, conversion and speed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
-from funnelmill.functions.numbers import WIDE_INTEGER, exact_ratio, total
+from funnelmill.functions.numbers import WIDE_INTEGER, exact_ratio, one_if
 from funnelmill.functions.times import MICROS_PER_DAY, day_of, epoch_micros
 from funnelmill.metrics.credit import OPPORTUNITY_MEASURES, opportunity_measures
 from funnelmill.metrics.lead_facts import first_touches
 from funnelmill.metrics.metric import Metric
-from funnelmill.operators.combine import sum_by
+from funnelmill.operators.combine import stack, sum_by
 from funnelmill.sources import Crm, Source
 from funnelmill.warehouse import Field, Table, Target
 from funnelmill.warehouse.table import METRIC_DATE, UPDATED_AT, measures
@@ -41,13 +41,8 @@ def build_exec_funnel(crm: Crm, days: Days, touches: DataFrame | None = None) ->
     ``touches`` gives each lead's ``first_touch_at`` where that is already known.
     """
     touches = first_touches(crm) if touches is None else touches
-    daily = sum_by(
-        ["metric_date"],
-        days.as_frame(crm.spark),
-        _new_leads(crm, days, touches),
-        engaged_leads(crm, touches.where(days.hold("first_touch_at"))),
-        _opportunities(crm, days),
-    )
+    lead_days = _with_lead_totals(_lead_days(crm, days).join(touches, "lead_id", "left"))
+    daily = sum_by(["metric_date"], days.as_frame(crm.spark), _shares_of_days(lead_days, days))
     return daily.select(
         "metric_date",
         "leads_created",
@@ -80,46 +75,61 @@ def exec_funnel_backfill(
     return EXEC_FUNNEL.run(spark, source, Days.between(first_day, last_day), warehouse)
 
 
-def engaged_leads(crm: Crm, touches: DataFrame) -> DataFrame:
-    """``leads_engaged`` per day: the known lead ids whose ``first_touch_at`` lies on it."""
-    known = touches.join(crm.read("leads", "lead_id").distinct(), "lead_id", "left_semi")
-    return known.groupBy(day_of("first_touch_at").alias("metric_date")).agg(F.count("*").alias("leads_engaged"))
-
-
-def _new_leads(crm: Crm, days: Days, touches: DataFrame) -> DataFrame:
-    copies = F.col("copies")
-    return (
-        crm.dated("leads", "lead_id", "created_at", days=days)
-        .groupBy("metric_date", "lead_id")
-        .agg(F.count("*").alias("copies"), F.sum(_micros("created_at")).alias("created_micros"))
-        .join(touches, "lead_id", "left")
-        .groupBy("metric_date")
-        .agg(
-            total(copies).alias("leads_created"),
-            total(copies, where=F.col("first_touch_at").isNotNull()).alias("touched_leads"),
-            total(_micros("first_touch_at") * copies - F.col("created_micros")).alias("micros_to_touch"),
-        )
-    )
-
+def _lead_days(crm: Crm, days: Days) -> DataFrame:
+    """Each lead id's leads rows and deals, reduced to one row per table and day, and one for all other days.
 
-def _opportunities(crm: Crm, days: Days) -> DataFrame:
-    """Over m deals and n leads rows of one id, the m * n differences add up to n * closes - m * creations."""
-    creations = (
+    From here on the calendar bounds the rows of an id, however hot it was.
+    """
+    leads = (
         crm.read("leads", "lead_id", "created_at")
-        .groupBy("lead_id")
-        .agg(F.count("created_at").alias("dated_copies"), F.sum(_micros("created_at")).alias("created_micros"))
+        .groupBy("lead_id", F.when(days.hold("created_at"), day_of("created_at")).alias("metric_date"))
+        .agg(F.count("created_at").alias("leads_created"), F.sum(_micros("created_at")).alias("created_micros"))
     )
-    deals, copies = F.col("opps_created"), F.col("dated_copies")
-    return (
+    deals = (
         crm.dated("opportunities", "lead_id", "close_date", "amount", "stage_name", days=days)
-        .groupBy("metric_date", "lead_id")
+        .groupBy("lead_id", "metric_date")
         .agg(*opportunity_measures(), F.sum(_micros("close_date")).alias("close_micros"))
-        .join(creations, "lead_id", "left")
+    )
+    return stack(leads, deals)
+
+
+def _with_lead_totals(lead_days: DataFrame) -> DataFrame:
+    """Add the totals of the id's dated leads rows, and on one row of each known id the day it was ``engaged_on``."""
+    is_lead = F.col("leads_created").isNotNull()
+    leads_first = Window.partitionBy("lead_id").orderBy(~is_lead)
+    whole_lead = leads_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lead_days.withColumns(
+        {
+            "all_rows": F.sum("leads_created").over(whole_lead),
+            "all_created_micros": F.sum("created_micros").over(whole_lead),
+            "engaged_on": F.when(is_lead & (F.row_number().over(leads_first) == 1), day_of("first_touch_at")),
+        }
+    )
+
+
+def _shares_of_days(lead_days: DataFrame, days: Days) -> DataFrame:
+    """What each row adds to its own day, and to the day on which its lead was engaged.
+
+    Deals are never paired with leads rows: over m deals and n rows of one id, the m * n differences
+    add up to n * closes - m * creations.
+    """
+    leads, all_rows = F.col("leads_created"), F.col("all_rows")
+    deals = F.when(F.col("lead_id").isNotNull(), F.col("opps_created"))
+    own_day = {
+        **{name: F.col(name) for name in ("leads_created", *OPPORTUNITY_MEASURES)},
+        "touched_leads": F.when(F.col("first_touch_at").isNotNull(), leads),
+        "micros_to_touch": _micros("first_touch_at") * leads - F.col("created_micros"),
+        "lead_opp_pairs": deals * all_rows,
+        "micros_to_opp": F.col("close_micros") * all_rows - F.col("all_created_micros") * deals,
+    }
+    is_own_day = F.col("use") == 0
+    return (
+        lead_days.select("*", F.posexplode(F.array("metric_date", "engaged_on")).alias("use", "day"))
+        .where(days.hold("day"))
         .select(
-            "metric_date",
-            *OPPORTUNITY_MEASURES,
-            (deals * copies).alias("lead_opp_pairs"),
-            (F.col("close_micros") * copies - F.col("created_micros") * deals).alias("micros_to_opp"),
+            F.col("day").alias("metric_date"),
+            one_if(~is_own_day).alias("leads_engaged"),
+            *[F.when(is_own_day, share).alias(name) for name, share in own_day.items()],
         )
     )
 

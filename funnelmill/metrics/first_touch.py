@@ -25,6 +25,7 @@ FIRST_TOUCH = Table(
     "lead_first_touch",
     [LEAD_ID, *fields(first_touch_at="timestamp_ntz", first_batch="int", changed_batch="int")],
     key=["lead_id"],
+    check_key=False,
 )
 
 BATCH_STARTS = (QUARTER_START, date(2025, 12, 1))

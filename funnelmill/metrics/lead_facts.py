@@ -27,11 +27,16 @@ def first_touches(crm: Crm) -> DataFrame:
     return timed_touches(crm).groupBy("lead_id").agg(F.min("activity_ts").alias("first_touch_at"))
 
 
+def known_first_touches(crm: Crm) -> DataFrame:
+    """``first_touches`` of the lead ids that leads holds."""
+    return first_touches(crm).join(crm.read("leads", "lead_id").distinct(), "lead_id", "left_semi")
+
+
 def first_touch_waits(crm: Crm, *columns: str) -> DataFrame:
     """Each dated leads row with ``wait``: signed microseconds to its first touch, null if untouched."""
     leads = crm.read("leads", "lead_id", "created_at", *columns).where(F.col("created_at").isNotNull())
     wait = micros_between("created_at", "first_touch_at").alias("wait")
-    return skew_join(leads, first_touches(crm), "lead_id").select(*columns, wait)
+    return skew_join(leads, first_touches(crm), "lead_id", crm.hot_keys("leads", "lead_id")).select(*columns, wait)
 
 
 def lead_histories(crm: Crm) -> DataFrame:

@@ -11,6 +11,7 @@ from funnelmill.metrics.lead_facts import lead_histories, lead_opportunities, ti
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.daily import clamp_to, running_total
+from funnelmill.operators.skew import skew_join
 from funnelmill.sources import Crm, Source
 from funnelmill.warehouse import Field, Table, Target
 from funnelmill.warehouse.table import CREATED_AT, METRIC_DATE, UPDATED_AT, measures
@@ -105,15 +106,12 @@ def _stage_changes(crm: Crm) -> DataFrame:
         ]
     )
     both_ends = F.array(
-        F.struct(F.col("entered").alias("day"), F.col("count").alias("change")),
-        F.struct(F.col("left").alias("day"), (-F.col("count")).alias("change")),
+        F.struct(F.col("entered").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("left").alias("day"), F.lit(-1).alias("change")),
     )
     return (
-        crm.dated("leads", "lead_id")
-        .groupBy("lead_id", "metric_date")
-        .count()
-        .join(milestones, "lead_id", "left")
-        .select("count", F.inline(each_stay))
+        skew_join(crm.dated("leads", "lead_id"), milestones, "lead_id", crm.hot_keys("leads", "lead_id"))
+        .select(F.inline(each_stay))
         # A stage that is entered and left on one day is never held at a day's end.
         .where(~F.col("entered").eqNullSafe(F.col("left")))
         .select("stage_name", F.inline(both_ends))

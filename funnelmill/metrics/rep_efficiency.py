@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
-from funnelmill.functions.numbers import exact_ratio
-from funnelmill.metrics.credit import credited_opportunities
+from funnelmill.functions.numbers import exact_ratio, or_zero
+from funnelmill.metrics.credit import REP_DAY, credited_opportunities
 from funnelmill.metrics.metric import Metric
-from funnelmill.metrics.volumes import daily_count
 from funnelmill.operators.combine import sum_by
 from funnelmill.session import shuffle_partitions
 from funnelmill.sources import Crm, Source
@@ -25,7 +24,7 @@ REP_EFFICIENCY_DAILY = Table(
         Field("touches_per_opp", "decimal(12,4)"),
         UPDATED_AT,
     ],
-    key=["metric_date", "rep_id"],
+    key=REP_DAY,
     day="metric_date",
 )
 
@@ -37,22 +36,20 @@ def build_rep_efficiency(crm: Crm, days: Days) -> DataFrame:
     """
     # The roster is about to grow by the number of days, which its few input splits should not bear alone.
     roster = crm.read("reps", "rep_id").repartition(shuffle_partitions(crm.spark), "rep_id")
-    daily = sum_by(
-        ["metric_date", "rep_id"],
+    effort = sum_by(
+        REP_DAY,
         roster.select(days.each(), "rep_id", F.lit(1).alias("on_roster")),
-        daily_count(crm, "activities", "touches", days, "rep_id"),
-        daily_count(crm, "leads", "leads_created", days, "rep_id"),
-        credited_opportunities(crm, days, to="rep_id"),
+        crm.dated("activities", "rep_id", days=days).withColumn("touches", F.lit(1)),
+        crm.dated("leads", "rep_id", days=days).withColumn("leads_created", F.lit(1)),
     )
-    return daily.where(F.col("on_roster") > 0).select(
-        "metric_date",
-        "rep_id",
-        "touches",
-        "leads_created",
-        "opps_created",
-        "pipeline_created",
-        "revenue_won",
-        exact_ratio("touches", "opps_created").alias("touches_per_opp"),
+    # Few rep days have deals, so the costly decimal sums are kept out of the large grouping.
+    outcomes = ("opps_created", "pipeline_created", "revenue_won")
+    deals = sum_by(REP_DAY, credited_opportunities(crm, days, to="rep_id").select(*REP_DAY, *outcomes))
+    return (
+        effort.where(F.col("on_roster") > 0)
+        .join(deals, REP_DAY, "left")
+        .select(*REP_DAY, "touches", "leads_created", *[or_zero(name).alias(name) for name in outcomes])
+        .withColumn("touches_per_opp", exact_ratio("touches", "opps_created"))
     )
 
 

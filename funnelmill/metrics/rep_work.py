@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
-from funnelmill.functions.numbers import MONEY_TOTAL, total
+from funnelmill.functions.numbers import MONEY_TOTAL
 from funnelmill.functions.sales import activity_counts
-from funnelmill.metrics.credit import assign_reps, credited_opportunities
+from funnelmill.metrics.credit import REP_DAY, assign_reps, credited_opportunities
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.sources import Crm, Source
 from funnelmill.warehouse import Field, Table, Target
 from funnelmill.warehouse.table import CREATED_AT, METRIC_DATE, REP_ID, measures
 
-REP_DAY = ["metric_date", "rep_id"]
-
 REP_DAILY_ACTIVITY = Table(
     "rep_daily_activity",
     [
@@ -26,6 +24,7 @@ REP_DAILY_ACTIVITY = Table(
     ],
     key=REP_DAY,
     day="metric_date",
+    check_key=False,
 )
 
 REP_DAILY_OPPORTUNITIES = Table(
@@ -41,6 +40,7 @@ REP_DAILY_OPPORTUNITIES = Table(
     ],
     key=REP_DAY,
     day="metric_date",
+    check_key=False,
 )
 
 REP_DAILY_METRICS = Table(
@@ -59,7 +59,7 @@ REP_DAILY_METRICS = Table(
 
 def build_rep_activity(crm: Crm, days: Days | None) -> DataFrame:
     """One row for each day and each rep with an activity that day."""
-    return _per_assigned_rep(crm, _activity(crm, days))
+    return _per_assigned_rep(crm, activity_per_rep_id(crm, days))
 
 
 def build_rep_opportunities(crm: Crm, days: Days | None) -> DataFrame:
@@ -70,7 +70,8 @@ def build_rep_opportunities(crm: Crm, days: Days | None) -> DataFrame:
 def build_rep_metrics(crm: Crm, days: Days | None) -> DataFrame:
     """One row for each day and each rep with an activity or an opportunity that day."""
     names = {"calls": "calls_made", "emails": "emails_sent", "meetings": "meetings_held", "opps_won": "deals_won"}
-    work = _per_assigned_rep(crm, stack(_activity(crm, days), _opportunities(crm, days)))
+    per_rep_id = stack(activity_per_rep_id(crm, days), _opportunities(crm, days))
+    work = sum_by(REP_DAY, assign_reps(per_rep_id, crm).drop("rep_name"))
     return work.withColumnsRenamed(names).select(*REP_DAY, *names.values(), "opps_created", "revenue_won")
 
 
@@ -106,7 +107,8 @@ def rep_daily_metrics(spark: SparkSession, source: Source, warehouse: Target = N
     return REP_METRICS.run(spark, source, None, warehouse)
 
 
-def _activity(crm: Crm, days: Days | None) -> DataFrame:
+def activity_per_rep_id(crm: Crm, days: Days | None) -> DataFrame:
+    """The counts of activities per day and ``rep_id`` as it is written, known or not."""
     return crm.dated("activities", "rep_id", "activity_type", days=days).groupBy(*REP_DAY).agg(*activity_counts())
 
 
@@ -115,5 +117,4 @@ def _opportunities(crm: Crm, days: Days | None) -> DataFrame:
 
 
 def _per_assigned_rep(crm: Crm, per_rep_and_day: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in per_rep_and_day.columns if name not in REP_DAY]
-    return assign_reps(per_rep_and_day, crm).groupBy(*REP_DAY).agg(F.first("rep_name").alias("rep_name"), *sums)
+    return sum_by([*REP_DAY, "rep_name"], assign_reps(per_rep_and_day, crm))

@@ -7,6 +7,6 @@ from funnelmill.days import Days
 from funnelmill.sources import Crm
 
 
-def daily_count(crm: Crm, table: str, name: str, days: Days | None, *keys: str) -> DataFrame:
-    """The table's rows per ``metric_date`` and further keys, repeats included, in a column called ``name``."""
-    return crm.dated(table, *keys, days=days).groupBy("metric_date", *keys).agg(F.count("*").alias(name))
+def daily_count(crm: Crm, table: str, name: str, days: Days | None) -> DataFrame:
+    """The table's rows per ``metric_date``, repeats included, in a column called ``name``."""
+    return crm.dated(table, days=days).groupBy("metric_date").agg(F.count("*").alias(name))

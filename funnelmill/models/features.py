@@ -9,9 +9,9 @@ from funnelmill.functions.numbers import one_if, or_zero
 from funnelmill.functions.sales import reads_as
 from funnelmill.functions.times import day_of
 from funnelmill.metrics.lead_facts import timed_touches
-from funnelmill.operators.combine import sum_by
+from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.daily import running_total
-from funnelmill.operators.skew import skew_join
+from funnelmill.operators.skew import HotKeys, skew_join
 from funnelmill.sources import Crm
 
 TOUCH_COUNTS = ("touches", "meetings")
@@ -52,10 +52,15 @@ def touch_events(crm: Crm) -> DataFrame:
     )
 
 
-def interaction_events(crm: Crm) -> DataFrame:
-    """Interactions as ``lead_id``, ``time`` and a count of one."""
-    interactions = crm.read("interactions", "lead_id", "interaction_ts").dropna()
-    return interactions.select("lead_id", F.col("interaction_ts").alias("time"), F.lit(1).alias("interactions"))
+def all_events(crm: Crm) -> DataFrame:
+    """``touch_events``, and in the same shape each interaction with a count of one in ``interactions``."""
+    interactions = crm.read("interactions", "lead_id", "interaction_ts").dropna().toDF("lead_id", "time")
+    return stack(touch_events(crm), interactions.withColumn("interactions", F.lit(1)))
+
+
+def busiest_leads(crm: Crm) -> HotKeys:
+    """The hot lead ids of ``all_events``."""
+    return {**crm.hot_keys("interactions", "lead_id"), **crm.hot_keys("activities", "lead_id")}
 
 
 def damped(counts: Sequence[str]) -> dict[str, Column]:
@@ -63,10 +68,10 @@ def damped(counts: Sequence[str]) -> dict[str, Column]:
     return {name: F.log1p(or_zero(name)) for name in counts}
 
 
-def counts_before(lead_days: DataFrame, events: DataFrame) -> DataFrame:
+def counts_before(lead_days: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
     """For each distinct ``lead_id`` and ``metric_date``, the counts of the lead's events on earlier days."""
     counts = [name for name in events.columns if name not in ("lead_id", "time")]
-    theirs = skew_join(events, lead_days.select("lead_id").distinct(), "lead_id", "left_semi")
+    theirs = skew_join(events, lead_days.select("lead_id").distinct(), "lead_id", hot, "left_semi")
     daily = sum_by(
         ["lead_id", "metric_date"],
         theirs.select("lead_id", day_of("time").alias("metric_date"), *counts),

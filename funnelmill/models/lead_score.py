@@ -15,12 +15,12 @@ from funnelmill.models.features import (
     SIZE_FEATURES,
     TOUCH_COUNTS,
     account_features,
+    all_events,
+    busiest_leads,
     damped,
-    interaction_events,
     lead_profiles,
-    touch_events,
 )
-from funnelmill.operators.combine import stack, sum_by
+from funnelmill.operators.combine import sum_by
 from funnelmill.operators.skew import skew_join
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
@@ -39,10 +39,10 @@ LEAD_MODEL = Classifier(
 def lead_features(crm: Crm) -> DataFrame:
     """Each dated lead with its source, its account, its first week's events and whether it ``converted``."""
     leads = materialize(lead_profiles(crm).where(F.col("created_at").isNotNull()))
-    events = skew_join(stack(touch_events(crm), interaction_events(crm)), leads.select("lead_id", "created_at"), "lead_id")
+    events = skew_join(all_events(crm), leads.select("lead_id", "created_at"), "lead_id", busiest_leads(crm), "inner")
     early = events.where(F.col("time") < F.col("created_at") + interval(FIRST_WEEK))
     return (
-        skew_join(leads, account_features(crm), "account_id")
+        skew_join(leads, account_features(crm), "account_id", crm.hot_keys("leads", "account_id"))
         .join(sum_by(["lead_id"], early.select("lead_id", *EVENT_COUNTS)), "lead_id", "left")
         .join(lead_opportunities(crm).distinct().withColumn("converted", F.lit(True)), "lead_id", "left")
         .withColumns(

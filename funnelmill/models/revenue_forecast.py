@@ -41,7 +41,8 @@ def open_revenue_forecast(
     """
     as_of, warehouse = as_day(as_of), open_warehouse(spark, warehouse)
     crm = open_crm(spark, source).loaded_before(as_of + timedelta(days=1))
-    deals = materialize(with_lead_features(crm, materialize(_deals(crm)), touch_events(crm)))
+    busiest = crm.hot_keys("activities", "lead_id")
+    deals = materialize(with_lead_features(crm, materialize(_deals(crm)), touch_events(crm), busiest))
     is_open = F.col("outcome") == OPEN
     CLOSING_MODEL.train(deals.where(~is_open).withColumn("label", F.col("outcome") == WON), warehouse)
 

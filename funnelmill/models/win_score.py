@@ -12,15 +12,14 @@ from funnelmill.models.features import (
     SIZE_FEATURES,
     TOUCH_COUNTS,
     account_features,
+    all_events,
+    busiest_leads,
     counts_before,
     damped,
-    interaction_events,
     lead_profiles,
     on_log_scale,
-    touch_events,
 )
-from funnelmill.operators.combine import stack
-from funnelmill.operators.skew import hot_keys, skew_join
+from funnelmill.operators.skew import HotKeys, skew_join
 from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Target, Warehouse, open_warehouse
@@ -40,12 +39,13 @@ def outcome(won: Column, lost: Column) -> Column:
     return F.when(won == lost, OPEN).when(won, WON).otherwise(LOST).alias("outcome")
 
 
-def with_lead_features(crm: Crm, deals: DataFrame, events: DataFrame) -> DataFrame:
-    """Add to each deal its ``AMOUNT_FEATURES``, its lead's source and rep, and the events before its ``metric_date``."""
-    counts = counts_before(deals, events)
+def with_lead_features(crm: Crm, deals: DataFrame, events: DataFrame, busiest: HotKeys) -> DataFrame:
+    """Add to each deal its ``AMOUNT_FEATURES``, its lead's source and rep, and the events before its day."""
+    counts = counts_before(deals, events, busiest)
     leads = lead_profiles(crm).select("lead_id", "lead_source", "rep_id")
     history = counts.withColumns(damped(counts.columns[2:])).join(leads, "lead_id", "left")
-    return skew_join(deals, history, ["lead_id", "metric_date"]).select("*", *on_log_scale("amount", TYPICAL_AMOUNT))
+    described = skew_join(deals, history, ["lead_id", "metric_date"], crm.hot_keys("opportunities", "lead_id"))
+    return described.select("*", *on_log_scale("amount", TYPICAL_AMOUNT))
 
 
 def deal_features(crm: Crm) -> DataFrame:
@@ -58,8 +58,8 @@ def deal_features(crm: Crm) -> DataFrame:
         .select("opp_id", "outcome", "latest.*", day_of("latest.close_date").alias("metric_date"))
         .where(F.col("metric_date").isNotNull())
     )
-    described = with_lead_features(crm, deals, stack(touch_events(crm), interaction_events(crm)))
-    return skew_join(described, account_features(crm), "account_id", hot=hot_keys(deals, "account_id"))
+    described = with_lead_features(crm, deals, all_events(crm), busiest_leads(crm))
+    return skew_join(described, account_features(crm), "account_id", crm.hot_keys("opportunities", "account_id"))
 
 
 def opportunity_win_score(

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.operators.checkpoints import checkpoint, follow, with_group_totals
 from funnelmill.operators.combine import stack
 from funnelmill.operators.hierarchy import find_roots
-from funnelmill.operators.iteration import finish_pass, follow
-from funnelmill.operators.skew import skew_join
 
 
 def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Link each node to the smallest node that has the same value: n links for n nodes, not n squared."""
-    smallest = rows.groupBy(value).agg(F.min(node).alias("_smallest"))
-    return skew_join(rows, smallest, value, "inner").select(node, "_smallest")
+    return with_group_totals(rows, value, F.min(node).alias("_smallest")).select(node, "_smallest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every two such levels at least halve the nodes, however long the chains are.
     """
     ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges, count, _ = finish_pass(ordered.where(F.col("high") != F.col("low")).distinct(), pending=F.lit(True))
+    edges, count, _ = checkpoint(ordered.where(F.col("high") != F.col("low")).distinct())
     if not count:
         return edges.toDF("node", "component")
 

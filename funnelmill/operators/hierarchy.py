@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.operators.checkpoints import Checkpoint, checkpoint, follow
 from funnelmill.operators.combine import stack, sum_by
-from funnelmill.operators.iteration import Pass, finish_pass, follow
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     Both are null for a node that lies on a loop or leads into one.
     """
     climbing = ~F.col("at_root")
-    current = finish_pass(
+    current = checkpoint(
         nodes.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
@@ -39,7 +39,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             F.col("next_at_root").alias("at_root"),
         )
         settled.append(current.rows.where("at_root"))
-        current = finish_pass(jumped, pending=climbing)
+        current = checkpoint(jumped, pending=climbing)
     if_arrived = [F.when(F.col("at_root"), F.col(name)).alias(name) for name in ("root", "depth")]
     return stack(*settled, current.rows).select("node", *if_arrived)
 
@@ -57,23 +57,21 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.lit(True).alias("reached"),
         *measures,
     )
-    current = first = finish_pass(start, pending=F.lit(True))
+    current = first = checkpoint(start)
     while current.pending:
-        current = finish_pass(_double_reach(current, measures), pending=F.col("changed"))
+        current = checkpoint(_double_reach(current, measures), pending=F.col("changed"))
 
     # Only nodes on loops are still reached, every remaining pointer ends on a loop, and there
     # ``lowest`` has become the loop's smallest node. Their sums went in circles and are made anew.
     on_loops = current.rows.where("reached").select("node", "lowest")
     feeders = current.rows.where(F.col("above").isNotNull()).select("node", "above")
     feeders = feeders.join(first.rows.select("node", *measures), "node")
-    loop_totals = sum_by(
-        ["lowest"], sum_by(["above"], feeders.drop("node")).join(on_loops.toDF("above", "lowest"), "above").drop("above")
-    )
-    looped = follow(on_loops, current.size, loop_totals, "lowest")
+    fed = sum_by(["above"], feeders.drop("node")).join(on_loops.toDF("above", "lowest"), "above")
+    looped = follow(on_loops, current.size, sum_by(["lowest"], fed.drop("above")), "lowest")
     return stack(current.rows.where(~F.col("reached")), looped).select("node", *measures)
 
 
-def _double_reach(current: Pass, measures: Sequence[str]) -> DataFrame:
+def _double_reach(current: Checkpoint, measures: Sequence[str]) -> DataFrame:
     """From reach d to reach 2d.
 
     At reach d, ``above`` is the node d steps up, ``lowest`` the smallest node on the way there,
@@ -85,6 +83,7 @@ def _double_reach(current: Pass, measures: Sequence[str]) -> DataFrame:
         F.struct(*[F.try_sum(name).alias(name) for name in measures]).alias("below")
     )
     lowest, reached = F.least("lowest", "next_lowest"), F.col("below").isNotNull()
+    sums = [F.when(reached, F.try_add(name, f"below.{name}")).otherwise(F.col(name)).alias(name) for name in measures]
     return (
         follow(nodes, current.size, from_above, "above", "left")
         .join(from_below, "node", "left")
@@ -93,7 +92,7 @@ def _double_reach(current: Pass, measures: Sequence[str]) -> DataFrame:
             F.col("next_above").alias("above"),
             lowest.alias("lowest"),
             reached.alias("reached"),
-            *[F.when(reached, F.try_add(name, f"below.{name}")).otherwise(F.col(name)).alias(name) for name in measures],
+            *sums,
             ((reached != F.col("reached")) | (reached & (lowest != F.col("lowest")))).alias("changed"),
         )
     )

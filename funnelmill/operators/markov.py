@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import total
-from funnelmill.operators.iteration import finish_pass, follow
+from funnelmill.operators.checkpoints import checkpoint, follow
 
 # Up to this many distinct steps, the table of steps is a small matrix, whatever data it was counted from.
 MOST_STEPS_IN_A_MATRIX = 1_000
@@ -19,7 +19,7 @@ def reach_chances(steps: DataFrame, goal: str, most_in_a_matrix: int = MOST_STEP
     ``steps`` has the ``count`` of each ``state`` and ``next_state``, which is null for a dead end
     and after the goal. As the steps were observed in finite sequences, every walk ends.
     """
-    steps, count, _ = finish_pass(steps, pending=F.lit(True))
+    steps, count, _ = checkpoint(steps)
     return _by_matrix(steps, goal) if count <= most_in_a_matrix else _by_joins(steps, count, goal)
 
 
@@ -57,5 +57,5 @@ def _by_joins(steps: DataFrame, count: int, goal: str) -> DataFrame:
             )
             .withColumn("chance", F.when(F.col("state") == goal, 1.0).otherwise(F.col("chance")))
         )
-        walks, _, pending = finish_pass(longer, pending=F.col("under_way") > TOLERANCE)
+        walks, _, pending = checkpoint(longer, pending=F.col("under_way") > TOLERANCE)
     return walks.drop("under_way")

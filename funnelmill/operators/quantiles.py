@@ -5,8 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bin spans 2**26 whole numbers, about a minute of microseconds.
-BIN_BITS = 26
+from funnelmill.operators.checkpoints import Checkpoint
+from funnelmill.operators.combine import stack
+from funnelmill.operators.skew import split_hot
+
+# A bin spans 2**28 whole numbers, about four and a half minutes of microseconds.
+BIN_BITS = 28
 
 Position = Callable[[Column], Column]
 
@@ -21,20 +25,35 @@ def upper_median(size: Column) -> Column:
     return F.call_function("div", size, F.lit(2)) + 1
 
 
-def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
+def values_at(source: Checkpoint, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
     """For each group, the values at given positions of its ascending order, counted from 1.
 
     ``positions`` maps a result column to a function of the group's size. Keys are not null, and
-    ``value`` is a whole number; rows where it is null are left out. ``rows`` is read twice.
-
-    No group is ever sorted whole. A histogram tells which bin holds each position, and only the
-    distinct values of those bins are put in order. Both the bins of a group and the values of a bin
-    are bounded by the range of the values, not by the number of rows.
+    ``value`` is a whole number; rows where it is null are left out.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, F.shiftright(value, BIN_BITS).alias("_bin"))
-    count, rank = F.col("count"), F.col("_rank")
+    group = F.xxhash64(*keys)
+    hot = source.hot_keys(group)
+    ordinary, crowded = split_hot(source.rows.where(F.col(value).isNotNull()).select(*keys, value), group, hot)
+    by_sorting = _by_sorting(ordinary, keys, value, positions)
+    return stack(by_sorting, _by_histogram(crowded, keys, value, positions)) if hot else by_sorting
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns({"_rank": F.row_number().over(in_order), "_size": F.count("*").over(whole_group)})
+    is_wanted = {name: F.col("_rank") == position(F.col("_size")) for name, position in positions.items()}
+    return _lowest_where(ranked, keys, value, is_wanted)
+
 
-    group = Window.partitionBy(*keys)
+def _by_histogram(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
+    """A histogram tells which bin holds each position, and only the distinct values of those bins are sorted.
+
+    Both the bins of a group and the values of a bin are bounded by the range of the values, not by
+    the number of rows.
+    """
+    binned = rows.withColumn("_bin", F.shiftright(value, BIN_BITS))
+    count, rank, group = F.col("count"), F.col("_rank"), Window.partitionBy(*keys)
     wanted = [
         F.struct(F.lit(name).alias("_name"), (position(F.col("_size")) - F.col("_below")).alias("_rank"))
         for name, position in positions.items()
@@ -47,14 +66,17 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mappi
         .where(rank.between(1, count))
         .drop("count")
     )
-
-    reached = F.sum(count).over(Window.partitionBy(*keys, "_name").orderBy(value))
-    return (
-        binned.groupBy(*keys, "_bin", value)
+    # There is one target bin per position and hot group, and the number of partitions bounds those.
+    reached = (
+        binned.join(F.broadcast(target_bins), [*keys, "_bin"])
+        .groupBy(*keys, "_name", "_rank", value)
         .count()
-        .join(target_bins, [*keys, "_bin"])
-        .withColumn("_reached", reached)
+        .withColumn("_reached", F.sum(count).over(Window.partitionBy(*keys, "_name").orderBy(value)))
         .where(F.col("_reached") >= rank)
-        .groupBy(*keys)
-        .agg(*[F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in positions])
     )
+    return _lowest_where(reached, keys, value, {name: F.col("_name") == name for name in positions})
+
+
+def _lowest_where(rows: DataFrame, keys: Sequence[str], value: str, conditions: Mapping[str, Column]) -> DataFrame:
+    lowest = [F.min(F.when(condition, F.col(value))).alias(name) for name, condition in conditions.items()]
+    return rows.groupBy(*keys).agg(*lowest)

@@ -1,35 +1,88 @@
 """Neighbours in time within a key, without sorting a hot key's rows in one task."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelmill.functions.times import slot_of
+from funnelmill.operators.combine import stack
+from funnelmill.operators.skew import HotKeys, split_hot, without_null
 
 SLOT = timedelta(hours=1)
 
+Step = Callable[[DataFrame], DataFrame]
+
 
-def with_previous(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the columns of the key's preceding row, null for its first.
+@dataclass(frozen=True)
+class Timelines:
+    """Each key's rows in ``order``, which starts with a time column. Neither key nor time is null.
 
-    ``order`` starts with a time column and must tell all rows of a key apart.
+    Ordinary keys are shuffled and sorted once, however many steps follow. The rows of hot keys take
+    a longer way, on which no task sees more than an hour of them.
     """
-    return _with_neighbour(rows, key, order, columns, "previous", 1)
 
+    key: str
+    order: Sequence[str]
+    ordinary: DataFrame
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> Timelines:
+        """The timelines of distinct rows. Rows that agree in key and order must be exact copies."""
+        hot = without_null(hot)
+        ordinary, crowded = split_hot(rows, key, hot) if hot else (rows, None)
+        timelines = cls(key, order, ordinary, crowded)
+        is_first_copy = F.rank().over(timelines._in_order) == F.row_number().over(timelines._in_order)
+        return timelines._then(lambda part: _where_window(part, is_first_copy), lambda part: part.distinct())
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.crowded is None else stack(self.ordinary, self.crowded)
+
+    def where(self, condition: Column) -> Timelines:
+        return self._then(lambda part: part.where(condition), lambda part: part.where(condition))
+
+    def with_previous(self, name: str, *columns: str) -> Timelines:
+        """Add, under a name, a struct of the columns of the key's preceding row; null for its first."""
+        return self._then(
+            lambda part: part.withColumn(name, F.lag(F.struct(*columns)).over(self._in_order)),
+            lambda part: with_neighbour(part, self.key, self.order, columns, name, steps_back=1),
+        )
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``next``: a struct of the columns of the key's following row, null for its last."""
-    return _with_neighbour(rows, key, order, columns, "next", -1)
+    def until_first(self, condition: Column) -> Timelines:
+        """End each timeline with its first row that meets a condition."""
+        earlier_rows = self._in_order.rowsBetween(Window.unboundedPreceding, -1)
+        position = F.struct(*self.order)
 
+        def cut_by_join(part: DataFrame) -> DataFrame:
+            # One row for each hot key, and the number of partitions bounds those.
+            ends = F.broadcast(part.where(condition).groupBy(self.key).agg(F.min(position).alias("_end")))
+            return part.join(ends, self.key, "left").where(position <= F.coalesce("_end", position)).drop("_end")
 
-def _with_neighbour(
+        return self._then(lambda part: _where_window(part, F.count_if(condition).over(earlier_rows) == 0), cut_by_join)
+
+    @property
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(self.key).orderBy(*self.order)
+
+    def _then(self, for_ordinary: Step, for_crowded: Step) -> Timelines:
+        crowded = None if self.crowded is None else for_crowded(self.crowded)
+        return replace(self, ordinary=for_ordinary(self.ordinary), crowded=crowded)
+
+
+def with_neighbour(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], name: str, steps_back: int
 ) -> DataFrame:
-    """Rows first look within their own hour. Then only the first and last row of each hour meet.
+    """Add, under a name, a struct of the columns of the key's preceding (1) or following (-1) row, if any.
 
-    So a window holds either one hour of a key or two rows for each of its hours.
+    ``order`` starts with a time column and must tell all rows of a key apart. Rows first look within
+    their own hour, and then only the first and last row of each hour meet. So a window holds either
+    one hour of a key or two rows for each of its hours.
     """
     values = F.struct(*columns)
     within_slot = Window.partitionBy(key, "_slot").orderBy(*order)
@@ -42,3 +95,7 @@ def _with_neighbour(
         .withColumn(name, F.coalesce(name, F.lag(values, steps_back).over(among_ends)))
         .drop("_slot", "_is_inner", "_inner_slot")
     )
+
+
+def _where_window(rows: DataFrame, condition: Column) -> DataFrame:
+    return rows.withColumn("_kept", condition).where("_kept").drop("_kept")

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a catch-all lead, holds a large share of the rows."""
+"""Staying balanced when one key, such as a catch-all lead, holds a large share of the rows."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions import ColumnOrName, as_column
 from funnelmill.session import shuffle_partitions
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
@@ -13,22 +14,23 @@ PIECE_SIZE = 0.25
 PROBE_FRACTION = 0.01
 FEWEST_PROBED_ROWS = 10
 
+# The values of a key, None included, that would overload a task, each with its number of pieces.
+HotKeys = Mapping[object, int]
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The values of a column, null included, that would overload a task, each with its number of pieces.
 
-    Shares are estimated from a probe of the one column. They only steer how a join is spread,
-    never what it returns. No more than ``partitions / PIECE_SIZE`` values can be hot, whatever the
-    size of the table, and no more than that are fetched.
+def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> HotKeys:
+    """Estimate from a probe of the key alone which of its values are hot.
+
+    The estimate only steers how work is spread, never what it returns. No more than
+    ``partitions / PIECE_SIZE`` values can be hot, whatever the size of the table, and no more than
+    that are fetched.
     """
-    if _fits_any_task(rows):
-        return {}
     pieces_in_all = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SIZE)
     commonest = (
-        rows.select(key)
+        rows.select(as_column(key).alias("value"))
         .sample(PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .rollup("value")
+        .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(pieces_in_all + 1)
     )
@@ -40,44 +42,58 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return {value: count for value, count in pieces.items() if count > 1}
 
 
+def without_null(hot: HotKeys) -> HotKeys:
+    """The hot keys that remain once the rows with a null key are left out."""
+    return {value: pieces for value, pieces in hot.items() if value is not None}
+
+
+def split_hot(rows: DataFrame, key: ColumnOrName, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and those of hot ones, for work that needs another method for the latter."""
+    value = as_column(key)
+    is_hot = F.coalesce(value.isin(list(without_null(hot))), F.lit(False))
+    if None in hot:
+        is_hot |= value.isNull()
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def colocated(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Bring each key's rows together, so that the groupings, windows and joins that follow share one shuffle.
+
+    If a key is hot the rows stay where they are, and the first grouping shrinks it before any shuffle.
+    """
+    return rows if hot else rows.repartition(key)
+
+
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", hot: Mapping | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], hot: HotKeys, how: str = "left"
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for a ``lookup`` that has few rows per key, however many ``rows`` has.
 
-    Rows of a hot value of the first key are dealt over several pieces, and the lookup rows of that
-    value are copied to each piece. All other keys join as usual. Pass ``hot`` when it is cheaper to
-    find in the table that ``rows`` comes from; in a right join, each of its values must be in ``rows``.
+    Rows with a ``hot`` value in the first key are dealt over several pieces, and the lookup rows of
+    that value are copied to each piece. All other keys join as usual. In a right join, each hot
+    value must occur in ``rows``.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(rows, keys[0]) if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
 
     key = F.col(keys[0])
-    pieces = _pieces(key, {value: count for value, count in hot.items() if value is not None})
+    copies = _pieces(key, without_null(hot))
+    pieces = F.when(key.isNull(), hot.get(None, 1)).otherwise(copies)
     # The partition number spreads exact copies too. Unlike a random salt, both inputs come out the
     # same when a lost task is run again.
-    salt = F.pmod(
-        F.xxhash64(F.spark_partition_id(), *rows.columns), F.when(key.isNull(), hot.get(None, 1)).otherwise(pieces)
-    )
-    dealt = rows.withColumns({"_piece": salt.cast("int"), "_matched": F.lit(True)})
-    copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salt = F.when(pieces > 1, F.pmod(F.hash(F.col("_task"), *rows.columns), pieces)).otherwise(0)
+    dealt = rows.withColumn("_task", F.spark_partition_id()).withColumn("_piece", salt)
+    copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), copies - 1)))
     joined = dealt.join(copied, [*keys, "_piece"], how)
     if how == "right":
-        joined = joined.where(F.col("_matched").isNotNull() | (pieces == 1))
-    return joined.drop("_piece", "_matched")
-
-
-def _fits_any_task(rows: DataFrame) -> bool:
-    """Whether the optimizer deems the rows so few that it would hand all of them to every task."""
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        joined = joined.where(F.col("_task").isNotNull() | (copies == 1))
+    return joined.drop("_piece", "_task")
 
 
-def _pieces(key: Column, hot: Mapping) -> Column:
+def _pieces(key: Column, hot: HotKeys) -> Column:
     if not hot:
         return F.lit(1)
     by_value = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

@@ -62,14 +62,14 @@ def run_daily_metrics(
     spark: SparkSession,
     source: Source,
     days_back: int = 1,
-    today: Day = TODAY,
+    today: Day | None = None,
     warehouse: Target = None,
     executive: bool = False,
 ) -> DataFrame:
     """The scheduled entry point: recompute yesterday, or the last ``days_back`` days, and return the totals.
 
-    Repeating it changes no metric and logs one more run. With ``executive``, the three executive
-    tables are upserted in the same transaction.
+    ``today`` is by default the date in UTC. Repeating a run changes no metric and logs one more run.
+    With ``executive``, the three executive tables are upserted in the same transaction.
     """
     days = Days.before(today, days_back)
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)

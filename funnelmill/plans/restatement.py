@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from funnelmill.days import Day, as_day
 from funnelmill.defaults import TODAY
 from funnelmill.functions.numbers import MONEY_TOTAL, money
+from funnelmill.functions.times import day_of
 from funnelmill.metrics.credit import daily_opportunities
-from funnelmill.metrics.exec_funnel import engaged_leads
-from funnelmill.metrics.lead_facts import first_touches
+from funnelmill.metrics.lead_facts import known_first_touches
 from funnelmill.metrics.volumes import daily_count
 from funnelmill.operators.combine import sum_by
 from funnelmill.session import materialize
@@ -29,10 +29,11 @@ REPORTED_FIGURES = Table(
 
 def funnel_figures(crm: Crm, before: Day) -> DataFrame:
     """The four headline figures of every day before a date on which one of them has a source row."""
+    engaged = known_first_touches(crm).groupBy(day_of("first_touch_at").alias("metric_date"))
     figures = sum_by(
         ["metric_date"],
         daily_count(crm, "leads", "leads_created", None),
-        engaged_leads(crm, first_touches(crm)),
+        engaged.agg(F.count("*").alias("leads_engaged")),
         daily_opportunities(crm, None),
     )
     return figures.where(F.col("metric_date") < as_day(before)).select("metric_date", *FIGURES)

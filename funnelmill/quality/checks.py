@@ -37,7 +37,8 @@ def check_sources(crm: Crm) -> DataFrame:
     }
 
     activities = crm.read("activities", "lead_id", "rep_id", "activity_ts", "activity_type")
-    activities = skew_join(activities, creations.withColumn("has_lead", F.lit(True)), "lead_id")
+    known_leads = creations.withColumn("has_lead", F.lit(True))
+    activities = skew_join(activities, known_leads, "lead_id", crm.hot_keys("activities", "lead_id"))
     activity_checks = {
         "null_time": F.col("activity_ts").isNull(),
         "no_lead": F.col("has_lead").isNull(),

@@ -1,9 +1,13 @@
 """Ids that the mirror holds too often, and ids that it lacks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators.combine import stack
+from funnelmill.operators.repeats import rows_with_repeated_id
+from funnelmill.session import side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import EVENT_TIME, id_column
 
@@ -21,7 +25,7 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
     ``versions`` is 1 when the rows are harmless copies that differ at most in their load time.
     """
     crm = open_crm(spark, source)
-    return stack(*[_repeated_ids(crm, table) for table in EVENT_TIME])
+    return stack(*side_by_side(spark, [partial(_repeated_ids, crm, table) for table in EVENT_TIME]))
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,7 +35,8 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeated_ids(crm: Crm, table: str) -> DataFrame:
-    rows = crm.read(table).withColumnRenamed(id_column(table), "record_id").where(F.col("record_id").isNotNull())
+    key = id_column(table)
+    rows = rows_with_repeated_id(crm.read(table), key, crm.hot_keys(table, key)).withColumnRenamed(key, "record_id")
     return (
         rows.groupBy(*[name for name in rows.columns if name != "loaded_at"])
         .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
@@ -48,14 +53,20 @@ def _repeated_ids(crm: Crm, table: str) -> DataFrame:
 
 def _missing_ids(crm: Crm, target: str) -> DataFrame:
     column = id_column(target)
-    pointers = [
-        crm.read(table, column, "loaded_at").withColumn("table_name", F.lit(table)) for table in POINTED_TO_BY[target]
+    tables = POINTED_TO_BY[target]
+    # Each table's load times get a column of their own, so that one grouping by id serves all tables.
+    pointers = [crm.read(table, column, "loaded_at").toDF(column, table) for table in tables]
+    usage = [
+        F.struct(F.lit(table).alias("table_name"), F.count(table).alias("row_count"), F.min(table).alias("first"))
+        for table in tables
     ]
     return (
-        stack(*pointers)
+        stack(crm.read(target, column).withColumn("is_target", F.lit(True)), *pointers)
         .where(F.col(column).isNotNull())
-        .groupBy("table_name", F.col(column).alias("missing_id"))
-        .agg(F.count("*").alias("row_count"), F.min("loaded_at").alias("first_loaded_at"))
-        .join(crm.read(target, column).toDF("missing_id").distinct(), "missing_id", "left_anti")
+        .groupBy(F.col(column).alias("missing_id"))
+        .agg(F.count("is_target").alias("targets"), F.array(*usage).alias("usage"))
+        .where(F.col("targets") == 0)
+        .select("missing_id", F.inline("usage").alias("table_name", "row_count", "first_loaded_at"))
+        .where(F.col("row_count") > 0)
         .select("table_name", F.lit(column).alias("column_name"), "missing_id", "row_count", "first_loaded_at")
     )

@@ -18,7 +18,7 @@ def exec_rep_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     crm = open_crm(spark, source)
     reps = crm.read("reps", "rep_id").withColumn("known_rep", F.lit(True))
-    leads = skew_join(crm.read("leads", "lead_id", "rep_id"), reps, "rep_id")
+    leads = skew_join(crm.read("leads", "lead_id", "rep_id"), reps, "rep_id", crm.hot_keys("leads", "rep_id"))
     credits_per_lead = leads.groupBy("lead_id").agg(F.count("known_rep").alias("credits"))
 
     opps, credits = F.col("opps_created"), F.col("credits")

@@ -2,34 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import date
 from functools import cache, partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from funnelmill.days import Days
 from funnelmill.errors import MissingSetting, SourceError
 from funnelmill.files import Folder
+from funnelmill.functions import ColumnOrName, as_column
 from funnelmill.functions.times import from_instant, time_literal
+from funnelmill.operators.skew import HotKeys, find_hot_keys
 from funnelmill.sources.export_files import read_export_files
 from funnelmill.sources.jdbc import read_jdbc_table
-from funnelmill.sources.parquet import read_parquet_table
-from funnelmill.sources.schemas import AMOUNT, EVENT_DAY_PARTITION, EVENT_TIME, ID, SCHEMAS, TIME
+from funnelmill.sources.parquet import parquet_table_bytes, read_parquet_table
+from funnelmill.sources.schemas import AMOUNT, EVENT_DAY_PARTITION, EVENT_TIME, ID, SCHEMAS, TIME, id_column
+
+SOURCE_SETTING = "spark.funnelmill.source"
+
+# One task handles a table of this size faster than a job could look for hot keys in it.
+SMALL_TABLE_BYTES = 5 * 2**20
+# Parquet cannot be split within a row group, which is usually up to this large.
+ROW_GROUP_BYTES = 128 * 2**20
 
 # Types that a source may use in place of the declared one, because nothing is lost on the way.
 _NARROWER_TYPES = {ID: {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}, TIME: {"date"}}
 
 
 class Crm:
-    """The source tables. Each is opened when a job first asks for it, and never written."""
+    """The source tables. Each is opened when a job first asks for it, and never written.
+
+    ``stored_bytes`` gives an upper bound on a table's size, where the store can tell one cheaply.
+    """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        stored_bytes: Callable[[str], float] = lambda table: math.inf,
+    ):
         self.spark = spark
         self._open_table = cache(open_table)
+        self._stored_bytes = cache(stored_bytes)
+        self._probe = cache(lambda table, column: find_hot_keys(self.read(table, column), column))
 
     def has(self, table: str) -> bool:
         try:
@@ -51,6 +71,16 @@ class Crm:
         wanted = F.col(time).isNotNull() if days is None else days.hold(time)
         return rows.where(wanted).selectExpr(f"date({time}) AS metric_date", *columns)
 
+    def spread(self, table: str) -> DataFrame:
+        """A table for costly work on each row. One that is too small to give each core a split is dealt out first."""
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        has_splits = self._stored_bytes(table) >= cores * ROW_GROUP_BYTES
+        return rows if has_splits else rows.repartition(cores, id_column(table))
+
+    def hot_keys(self, table: str, column: str) -> HotKeys:
+        """The values of a column that would overload a task. They are looked for once, and not in a small table."""
+        return self._probe(table, column) if self._stored_bytes(table) > SMALL_TABLE_BYTES else {}
+
     def loaded_between(self, start: date | str | None, end: date | str | None) -> Crm:
         """The rows loaded from ``start`` until before ``end``; None leaves that side open.
 
@@ -59,13 +89,16 @@ class Crm:
 
         def open_table(table: str) -> DataFrame:
             rows = self._open(table)
-            if "loaded_at" in SCHEMAS[table] and start:
-                rows = rows.where(_declared(table, rows, "loaded_at") >= time_literal(start))
-            if "loaded_at" in SCHEMAS[table] and end:
-                rows = rows.where(_declared(table, rows, "loaded_at") < time_literal(end))
+            if "loaded_at" not in SCHEMAS[table]:
+                return rows
+            loaded_at = as_column(_declared(table, rows, "loaded_at"))
+            if start:
+                rows = rows.where(loaded_at >= time_literal(start))
+            if end:
+                rows = rows.where(loaded_at < time_literal(end))
             return rows
 
-        return Crm(self.spark, open_table)
+        return Crm(self.spark, open_table, self._stored_bytes)
 
     def loaded_before(self, cutoff: date | str) -> Crm:
         """The source as it stood at a past moment."""
@@ -73,7 +106,11 @@ class Crm:
 
     def with_tables(self, **tables: DataFrame) -> Crm:
         """The same source with some tables taken from elsewhere."""
-        return Crm(self.spark, lambda table: tables[table] if table in tables else self._open(table))
+        return Crm(
+            self.spark,
+            lambda table: tables[table] if table in tables else self._open(table),
+            lambda table: math.inf if table in tables else self._stored_bytes(table),
+        )
 
     def with_export_files(self, folder: str) -> Crm:
         """The same source with ``crm_exports`` read from a folder of JSON-lines files."""
@@ -86,38 +123,39 @@ class Crm:
             raise SourceError(f"cannot read source table {table}: {error.getMessage()}") from error
 
 
-Source = Crm | str
+Source = Crm | str | None
 
 
-def open_crm(spark: SparkSession, source: Source | None) -> Crm:
-    """Open the CRM tables at a location.
+def open_crm(spark: SparkSession, source: Source = None) -> Crm:
+    """Open the CRM tables at a location, by default the one in the session's ``spark.funnelmill.source``.
 
     The location is a folder of ``<table>.parquet``, ``catalog:<database>`` or a ``jdbc:`` URL.
     An open ``Crm`` is returned as it is.
     """
     if isinstance(source, Crm):
         return source
-    location = str(source or "").strip()
+    location = str(source or spark.conf.get(SOURCE_SETTING, "")).strip()
     if not location:
-        raise MissingSetting("no source location is given: name a folder, catalog:<database> or a jdbc: URL")
+        raise MissingSetting(f"no source location is given: pass one or set {SOURCE_SETTING}")
     if location.startswith("jdbc:"):
         return Crm(spark, partial(read_jdbc_table, spark, location))
     if location.startswith("catalog:"):
         return Crm(spark, lambda table: spark.table(f"{location.removeprefix('catalog:')}.{table}"))
-    return Crm(spark, partial(read_parquet_table, spark, Folder(spark, location)))
+    folder = Folder(spark, location)
+    return Crm(spark, partial(read_parquet_table, spark, folder), partial(parquet_table_bytes, folder))
 
 
 def _checked(table: str, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.select(*[_declared(table, rows, column) for column in columns])
 
 
-def _declared(table: str, rows: DataFrame, column: str) -> Column:
+def _declared(table: str, rows: DataFrame, column: str) -> ColumnOrName:
     found = {field.name.lower(): field.dataType for field in rows.schema}.get(column)
     if found is None:
         raise SourceError(f"source table {table} has no column {column}")
     declared = SCHEMAS[table][column]
     if found.simpleString() == declared:
-        return F.col(column)
+        return column
     if (found.simpleString(), declared) == ("timestamp", TIME):
         return from_instant(column).alias(column)
     if not _widens_to(found, declared):

@@ -14,18 +14,22 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str) -> DataFrame:
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, connections: int = CONNECTIONS) -> DataFrame:
-    """A whole table, read in parallel by ranges of its id.
+    """A whole table, read in parallel by ranges of its id."""
+    key = id_column(table)
+    bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
+    lowest, highest = read_jdbc_query(spark, url, bounds).first()
+    return _reader(spark, url).options(dbtable=table, **range_options(key, lowest, highest, connections)).load()
+
+
+def range_options(key: str, lowest: int | None, highest: int | None, connections: int) -> dict:
+    """The reader's options for cutting a table into ranges of an id; none if the table has no ids.
 
     The bounds only place the cuts: the outer ranges are open and the first also takes null ids,
     so no row is lost or read twice.
     """
-    key = id_column(table)
-    bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
-    lowest, highest = read_jdbc_query(spark, url, bounds).first()
-    reader = _reader(spark, url).option("dbtable", table)
-    if lowest is not None:
-        reader = reader.options(partitionColumn=key, lowerBound=lowest, upperBound=highest, numPartitions=connections)
-    return reader.load()
+    if lowest is None:
+        return {}
+    return {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": connections}
 
 
 def _reader(spark: SparkSession, url: str) -> DataFrameReader:

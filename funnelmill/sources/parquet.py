@@ -21,3 +21,7 @@ def read_parquet_table(spark: SparkSession, folder: Folder, table: str) -> DataF
     rows = spark.read.parquet(path)
     _schemas[path] = modified_at, rows.schema
     return rows
+
+
+def parquet_table_bytes(folder: Folder, table: str) -> int:
+    return folder.size(f"{table}.parquet")

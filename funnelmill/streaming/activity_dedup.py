@@ -26,6 +26,7 @@ UNIQUE_ACTIVITIES = Table(
     fields(**{name: SCHEMAS["activities"][name] for name in IDENTITY}),
     key=IDENTITY,
     day="activity_ts",
+    check_key=False,
 )
 
 SET_ASIDE_ACTIVITIES = Table("late_activities", fields(**SCHEMAS["activities"], reason="string"))

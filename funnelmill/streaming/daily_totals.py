@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.functions.numbers import MONEY_TOTAL
 from funnelmill.functions.times import day_of
-from funnelmill.metrics.credit import opportunity_measures
-from funnelmill.metrics.rep_work import build_rep_activity
+from funnelmill.metrics.credit import REP_DAY, assign_reps, opportunity_measures
+from funnelmill.metrics.rep_work import activity_per_rep_id
 from funnelmill.operators.combine import stack, sum_by
-from funnelmill.session import cached, side_by_side
+from funnelmill.session import materialize, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
@@ -24,8 +24,9 @@ from funnelmill.warehouse.table import LEAD_ID, METRIC_DATE, REP_ID, fields, mea
 LIVE_REP_ACTIVITY = Table(
     "live_rep_daily_activity",
     [METRIC_DATE, REP_ID, *measures("bigint", "calls", "emails", "meetings", "total_activities")],
-    key=["metric_date", "rep_id"],
+    key=REP_DAY,
     day="metric_date",
+    check_key=False,
 )
 
 LIVE_EXEC_FUNNEL = Table(
@@ -40,24 +41,27 @@ LIVE_EXEC_FUNNEL = Table(
 )
 
 # Per lead id: whether its lead has arrived, and the day of its earliest touch so far.
-ENGAGEMENT = Table("live_lead_engagement", [LEAD_ID, *fields(is_known="boolean", touched_on="date")], key=["lead_id"])
+ENGAGEMENT = Table(
+    "live_lead_engagement",
+    [LEAD_ID, *fields(is_known="boolean", touched_on="date")],
+    key=["lead_id"],
+    check_key=False,
+)
 
 
-def add_to_days(transaction: Transaction, table: Table, differences: DataFrame) -> None:
-    """Add differences to the stored measures of their keys. A row whose measures all come to 0 is removed."""
-    with cached(differences):
-        days = Days.found_in(differences)
-        totals = sum_by(table.key, transaction.read(table, days), differences)
-        is_filled = F.array_contains(F.array(*[F.col(name) != 0 for name in totals.drop(*table.key).columns]), True)
-        transaction.replace_days(table, totals.where(is_filled), days)
+def add_to_days(transaction: Transaction, table: Table, differences: DataFrame, days: Days) -> None:
+    """Add differences, which lie on the days, to the stored measures. A row that comes to all zeros is removed."""
+    totals = sum_by(table.key, transaction.read(table, days), differences)
+    is_filled = " OR ".join(f"{name} <> 0" for name in table.columns if name not in table.key)
+    transaction.replace_days(table, totals.where(is_filled), days)
 
 
 def rep_activity_stream(crm: Crm) -> StreamJob:
     """The stream of activities into per-rep daily counts, with the reps of ``crm`` as a fixed table."""
 
     def store(transaction: Transaction, batch: DataFrame) -> None:
-        counts = build_rep_activity(crm.with_tables(activities=batch), None)
-        add_to_days(transaction, LIVE_REP_ACTIVITY, counts.drop("rep_name"))
+        counts = assign_reps(activity_per_rep_id(crm.with_tables(activities=batch), None), crm).drop("rep_name")
+        add_to_days(transaction, LIVE_REP_ACTIVITY, counts, Days.found_in(batch, "activity_ts"))
 
     inputs = {"activities": ("rep_id", "activity_ts", "activity_type")}
     return StreamJob(LIVE_REP_ACTIVITY, inputs, lambda activities: activities, store)
@@ -74,7 +78,7 @@ def _store_funnel(transaction: Transaction, events: DataFrame) -> None:
         .agg((F.count("is_lead") > 0).alias("is_known"), day_of(F.min("activity_ts")).alias("touched_on"))
     )
     stored = transaction.read(ENGAGEMENT).toDF("lead_id", "was_known", "was_touched_on")
-    changed = (
+    changed = materialize(
         news.join(stored, "lead_id", "left")
         .withColumns(
             {"is_known": F.greatest("is_known", "was_known"), "touched_on": F.least("touched_on", "was_touched_on")}
@@ -86,20 +90,19 @@ def _store_funnel(transaction: Transaction, events: DataFrame) -> None:
         F.struct(F.when(F.col("was_known"), F.col("was_touched_on")).alias("metric_date"), F.lit(-1).alias("leads")),
         F.struct(F.when(F.col("is_known"), F.col("touched_on")).alias("metric_date"), F.lit(1).alias("leads")),
     )
-    with cached(changed):
-        differences = sum_by(
-            ["metric_date"],
-            changed.select(F.inline(shifts)).withColumnRenamed("leads", "leads_engaged"),
-            _per_day(events, "created_at").agg(F.count("*").alias("leads_created")),
-            _per_day(events, "close_date").agg(*opportunity_measures()).drop("pipeline_created"),
-        ).where(F.col("metric_date").isNotNull())
-        side_by_side(
-            transaction.spark,
-            [
-                partial(add_to_days, transaction, LIVE_EXEC_FUNNEL, differences),
-                partial(transaction.upsert, ENGAGEMENT, changed.select(*ENGAGEMENT.columns)),
-            ],
-        )
+    differences = sum_by(
+        ["metric_date"],
+        changed.select(F.inline(shifts)).withColumnRenamed("leads", "leads_engaged"),
+        _per_day(events, "created_at").agg(F.count("*").alias("leads_created")),
+        _per_day(events, "close_date").agg(*opportunity_measures()).drop("pipeline_created"),
+    )
+
+    def update_days() -> None:
+        per_day = materialize(differences.where(F.col("metric_date").isNotNull()))
+        add_to_days(transaction, LIVE_EXEC_FUNNEL, per_day, Days.found_in(per_day))
+
+    update_leads = partial(transaction.upsert, ENGAGEMENT, changed.select(*ENGAGEMENT.columns))
+    side_by_side(transaction.spark, [update_days, update_leads])
 
 
 def _per_day(events: DataFrame, time: str) -> GroupedData:

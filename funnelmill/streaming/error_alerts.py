@@ -18,6 +18,7 @@ ERROR_ALERTS = Table(
     "error_alerts",
     fields(job_name="string", window_start="timestamp_ntz", events="bigint", errors="bigint"),
     key=["job_name", "window_start"],
+    check_key=False,
 )
 
 
@@ -50,5 +51,5 @@ ERROR_ALERT_STREAM = StreamJob(
 def stream_error_alerts(
     spark: SparkSession, source: Source, deliveries: int = DELIVERIES, warehouse: Target = None
 ) -> DataFrame:
-    """Stream the system log into the periods in which a job has three or more errors, and no fewer than other events."""
+    """Stream the system log into the periods in which a job logs three or more errors and mostly errors."""
     return ERROR_ALERT_STREAM.replay(spark, source, deliveries, warehouse)

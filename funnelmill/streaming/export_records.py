@@ -25,6 +25,7 @@ LIVE_RECORDS = Table(
         payload="string",
     ),
     key=["object_name", "record_id"],
+    check_key=False,
 )
 
 
@@ -54,6 +55,7 @@ EXPORT_RECORD_STREAM = StreamJob(
     _checked_lines,
     _store,
     arrival="line_id",
+    rows_per_task=25_000,
 )
 
 

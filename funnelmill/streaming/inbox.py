@@ -28,10 +28,11 @@ class Inbox:
         rows.write.parquet(self._root.path(draft))
         self.release(table, draft)
 
-    def prepare(self, rows: DataFrame, delivery: Column, count: int) -> list[str]:
+    def prepare(self, rows: DataFrame, delivery: Column, count: int, rows_per_file: int) -> list[str]:
         """Split rows in one pass into drafts, by a number from 0 to below ``count``, without delivering any."""
         drafts = self._root.new_name("_drafts/")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._root.path(drafts))
+        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(self._root.path(drafts))
         return [f"{drafts}/delivery={number}" for number in range(count)]
 
     def release(self, table: str, draft: str) -> None:

@@ -27,7 +27,7 @@ class StreamJob:
     ``inputs`` names the tables and columns that it reads, which arrive in order of ``arrival``.
     ``plan`` gets their streams by table name and returns one, and ``store`` writes a micro-batch
     of that. With ``holds_back``, results wait until the input is known to be complete, and ``plan``
-    gets the stream of heartbeats too.
+    gets the stream of heartbeats too. A replay delivers files of ``rows_per_task`` rows.
     """
 
     table: Table
@@ -37,6 +37,7 @@ class StreamJob:
     output_mode: str = "append"
     arrival: str = "loaded_at"
     holds_back: bool = False
+    rows_per_task: int = 250_000
     settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -108,7 +109,7 @@ class StreamJob:
         rows = crm.read(table, *dict.fromkeys((*self.inputs[table], self.arrival)))
         kind = rows.schema[self.arrival].dataType
         cuts_passed = sum((one_if(F.col(self.arrival) > F.lit(cut).cast(kind)) for cut in cuts), F.lit(0))
-        return inbox.prepare(rows, cuts_passed, len(cuts) + 1)
+        return inbox.prepare(rows, cuts_passed, len(cuts) + 1, self.rows_per_task)
 
 
 @contextmanager

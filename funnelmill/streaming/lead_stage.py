@@ -14,6 +14,7 @@ LIVE_LEAD_STAGE = Table(
     "live_lead_stage",
     [LEAD_ID, *fields(first_touch_at="timestamp_ntz", has_opp="boolean", lead_stage="string")],
     key=["lead_id"],
+    check_key=False,
 )
 
 

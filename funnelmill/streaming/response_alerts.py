@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmill.functions.times import day_of, epoch_micros, interval, slot_of
+from funnelmill.functions.times import epoch_micros, from_epoch_micros, interval, period_start, slot_of
 from funnelmill.operators.combine import stack
-from funnelmill.session import cached, side_by_side
+from funnelmill.session import side_by_side
 from funnelmill.sources import Source
 from funnelmill.streaming.inbox import HEARTBEATS
 from funnelmill.streaming.job import DELIVERIES, StreamJob
@@ -27,12 +27,14 @@ LOAD_DEADLINE = timedelta(hours=72)
 _FEEDS = {"leads": ("lead_id", "created_at", "loaded_at"), "activities": ("lead_id", "activity_ts", "loaded_at")}
 _CASE = ["lead_id", "created_at"]
 _CLOCKS = "response_alert_clocks"
+_BEFORE_ALL_LOADS = -(2**56)
 
 RESPONSE_ALERTS = Table(
     "response_alerts",
     [LEAD_ID, *fields(created_at="timestamp_ntz", due_at="timestamp_ntz")],
     key=_CASE,
     day="created_at",
+    check_key=False,
 )
 OPEN_CASES = Table("response_open_cases", [LEAD_ID, *fields(created_at="timestamp_ntz")])
 ANSWER_SPANS = Table("response_answer_spans", [LEAD_ID, *fields(earliest="timestamp_ntz", latest="timestamp_ntz")])
@@ -48,27 +50,26 @@ def _store(transaction: Transaction, arrivals: DataFrame) -> None:
     arrivals = arrivals.where(F.col("lead_id").isNotNull())
     in_time = F.col("loaded_at") <= F.col("created_at") + interval(LOAD_DEADLINE)
     cases = stack(transaction.read(OPEN_CASES), arrivals.where(in_time).select(*_CASE)).distinct()
-    spans = _folded(stack(transaction.read(ANSWER_SPANS), _answer_spans(arrivals)))
+    spans = stack(transaction.read(ANSWER_SPANS), _answer_spans(arrivals))
 
     def is_past_deadline(created_at: str) -> Column:
-        return epoch_micros(F.col(created_at) + interval(LOAD_DEADLINE)) < clock
-
-    with cached(spans):
-        alerts = _uncovered(cases.where(is_past_deadline("created_at")), spans)
-        alerts = alerts.withColumn("due_at", F.col("created_at") + interval(RESPONSE_TARGET))
-        side_by_side(
-            transaction.spark,
-            [
-                partial(transaction.append, RESPONSE_ALERTS, alerts),
-                partial(transaction.overwrite, OPEN_CASES, cases.where(~is_past_deadline("created_at"))),
-                partial(transaction.overwrite, ANSWER_SPANS, spans.where(~is_past_deadline("latest"))),
-            ],
-        )
+        return F.col(created_at) < from_epoch_micros(F.lit(clock)) - interval(LOAD_DEADLINE)
+
+    alerts = _uncovered(cases.where(is_past_deadline("created_at")), _folded(spans))
+    alerts = alerts.withColumn("due_at", F.col("created_at") + interval(RESPONSE_TARGET))
+    side_by_side(
+        transaction.spark,
+        [
+            partial(transaction.append, RESPONSE_ALERTS, alerts),
+            partial(transaction.overwrite, OPEN_CASES, cases.where(~is_past_deadline("created_at"))),
+            partial(transaction.overwrite, ANSWER_SPANS, _folded(spans.where(~is_past_deadline("latest")))),
+        ],
+    )
 
 
 def _advance_clock(transaction: Transaction, arrivals: DataFrame) -> int:
     """The moment, in microseconds, before which both feeds have delivered every load."""
-    clocks = dict(transaction.bookmark(_CLOCKS, dict.fromkeys((*_FEEDS, HEARTBEATS), -(2**62))))
+    clocks = dict(transaction.bookmark(_CLOCKS, dict.fromkeys((*_FEEDS, HEARTBEATS), _BEFORE_ALL_LOADS)))
     for feed, newest in arrivals.groupBy("feed").agg(epoch_micros(F.max("loaded_at"))).collect():
         clocks[feed] = max(clocks[feed], newest)
     transaction.set_bookmark(_CLOCKS, clocks)
@@ -93,11 +94,12 @@ def _folded(spans: DataFrame) -> DataFrame:
 
 
 def _uncovered(cases: DataFrame, spans: DataFrame) -> DataFrame:
-    """Sweep each lead's day in time order, remembering how far the spans that have begun reach."""
-    days_of_span = F.explode(F.array_distinct(F.array(day_of("earliest"), day_of("latest"))))
-    sweep = Window.partitionBy("lead_id", "day").orderBy(F.coalesce("created_at", "earliest"))
+    """Sweep each lead's week in time order, remembering how far the spans that have begun reach."""
+    first_week, last_week, own_week = (period_start(time, "week") for time in ("earliest", "latest", "created_at"))
+    weeks_of_span = F.explode(F.array_distinct(F.array(first_week, last_week)))
+    sweep = Window.partitionBy("lead_id", "week").orderBy(F.coalesce("created_at", "earliest"))
     return (
-        stack(cases.withColumn("day", day_of("created_at")), spans.withColumn("day", days_of_span))
+        stack(cases.withColumn("week", own_week), spans.withColumn("week", weeks_of_span))
         .withColumn("reach", F.max("latest").over(sweep))
         .where(F.col("created_at").isNotNull() & (F.col("reach").isNull() | (F.col("reach") < F.col("created_at"))))
         .select(*_CASE)

@@ -24,6 +24,7 @@ SESSIONS = Table(
     ],
     key=["lead_id", "session_start"],
     day="session_start",
+    check_key=False,
 )
 
 

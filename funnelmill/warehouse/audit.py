@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelmill.errors import TableMismatch, WriteRefused
@@ -18,19 +18,26 @@ _AUDIT_FIGURES = (
     "count_if(_rows > 1) AS repeated_keys",
     "coalesce(sum(_overflows), 0) AS overflows",
     "coalesce(sum(_invalid), 0) AS invalid_values",
-    f"sort_array(collect_set({DAY_FOLDER})) AS days",
+    "CAST(sort_array(collect_set(_day)) AS ARRAY<STRING>) AS dates",
+    "count(_day) < count(*) AS has_undated_rows",
 )
 
 
 @dataclass(frozen=True)
 class Audit:
-    """What a batch held. ``days`` are ISO dates, or 'undated'."""
+    """What a batch held."""
 
     rows: int
     repeated_keys: int
     overflows: int
     invalid_values: int
-    days: list[str]
+    dates: list[str]
+    has_undated_rows: bool
+
+    @property
+    def days(self) -> list[str]:
+        """The ISO dates on which rows lie, and 'undated' if some lie on none."""
+        return [*self.dates, UNDATED] if self.has_undated_rows else self.dates
 
     @property
     def faults(self) -> list[str]:
@@ -49,16 +56,15 @@ def write_audited(rows: DataFrame, table: Table, folder: str) -> Audit:
     key. The counts are observed in the writing stage, where a retried task is counted once.
     """
     batch = _typed(rows, table)
-    if table.key and table.unique:
+    if table.key and table.check_key:
         values = [f"first({name}) AS {name}" for name in table.columns if name not in table.key]
         tallies = [f"sum({name}) AS {name}" for name in ("_rows", "_overflows", "_invalid")]
         batch = batch.groupBy(*table.key).agg(*map(F.expr, values + tallies))
 
-    day = f"coalesce(string(date({table.day or 'NULL'})), '{UNDATED}')"
-    batch = batch.withColumn(DAY_FOLDER, F.expr(day))
+    batch = batch.selectExpr("*", f"date({table.day or 'NULL'}) AS _day")
     if table.day_folders:
         # Gathers each day into few files, yet splits a day that is too large for one task.
-        batch = batch.hint("rebalance", DAY_FOLDER)
+        batch = batch.hint("rebalance", "_day").withColumn(DAY_FOLDER, F.expr(f"nvl(string(_day), '{UNDATED}')"))
     elif table.day:
         batch = batch.sortWithinPartitions(table.day)
 

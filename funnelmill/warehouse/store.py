@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder, numbered
-from funnelmill.operators.combine import latest_by, stack, without_keys
+from funnelmill.operators.combine import stack, without_keys
 from funnelmill.session import scratch_path
 from funnelmill.warehouse.audit import DAY_FOLDER, UNDATED, Audit, write_audited
 from funnelmill.warehouse.table import Field, Table
@@ -97,8 +97,9 @@ class Snapshot:
         if not patches:
             return rows
         changes = stack(*[patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)])
-        latest = latest_by(changes, table.key, ["_patch"]).where(~F.col(_DELETED))
-        return stack(without_keys(rows, changes, table.key), latest.select(*table.columns))
+        newest = [F.max_by(name, "_patch").alias(name) for name in patches[0].columns if name not in table.key]
+        latest = changes.groupBy(*table.key).agg(*newest) if len(patches) > 1 else changes
+        return stack(without_keys(rows, changes, table.key), latest.where(~F.col(_DELETED)).select(*table.columns))
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         def scan(folders: list[str]) -> DataFrame:
@@ -290,7 +291,7 @@ def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
 def _patch_of(table: Table) -> Table:
     if table.day or not table.key:
         raise TableMismatch(f"changes can only be merged into a keyed table that is not kept by day: {table.name}")
-    return replace(table, fields=[*table.fields, Field(_DELETED, "boolean", required=True)], unique=True)
+    return replace(table, fields=[*table.fields, Field(_DELETED, "boolean", required=True)])
 
 
 def _labels(days: Days) -> set[str]:

@@ -27,7 +27,8 @@ class Field:
 class Table:
     """A stored table.
 
-    ``key`` identifies a row, and no write may hold a key twice unless ``unique`` is off.
+    ``key`` identifies a row. With ``check_key``, a write that holds a key twice is refused; a table
+    that is only fed from a grouping by its key can save the check.
     ``day`` names the date or time column by whose calendar day rows are replaced and looked up.
     ``day_folders`` gives each day its own folder, which suits event rows; a few rows per day are
     better off sharing files.
@@ -38,7 +39,7 @@ class Table:
     key: Sequence[str] = ()
     day: str | None = None
     day_folders: bool = False
-    unique: bool = True
+    check_key: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -50,7 +51,7 @@ class Table:
 
     def unchecked(self) -> Table:
         """The same table without its rules, for taking over rows that are already on record."""
-        return replace(self, fields=[Field(field.name, field.type) for field in self.fields], unique=False)
+        return replace(self, fields=[Field(field.name, field.type) for field in self.fields], check_key=False)
 
 
 def fields(**types: str) -> list[Field]:
