@@ -6,7 +6,6 @@ import inspect
 import os
 import sys
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,6 +107,11 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job(spark, _crm(spark, options), **stores, **dict(options.parameters))
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put the source rows loaded from one UTC time until before another into the inbox of the streams."""
+    Inbox(spark, _location(options, "inbox")).deliver_loads(_crm(spark, options), options.since, options.until)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process what has arrived in the inbox, once or at an interval."""
     job = STREAMS.get(options.name) or rep_activity_stream(_crm(spark, options))
@@ -119,6 +123,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(_store(spark, options), options.query, dict(options.parameters))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small writes have scattered, such as a log, into one folder."""
+    with _store(spark, options).transaction() as transaction:
+        tables = {table.name: table for table in transaction.tables()}
+        if options.table not in tables:
+            raise InvalidParameter(f"there is no table {options.table}")
+        transaction.compact(tables[options.table])
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the table folders that the current version no longer reads."""
     for folder in _store(spark, options).snapshot().unused_folders():
@@ -141,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily", _daily)
     daily.add_argument("days_back", nargs="?", type=int, default=1)
-    daily.add_argument("--today", default=datetime.now(timezone.utc).date(), help="by default the date in UTC")
+    daily.add_argument("--today", help="by default the date in UTC")
     daily.add_argument("--executive", action="store_true", help="also upsert the three executive tables")
     command("backfill", _backfill, "first_day", "last_day").add_argument(
         "--resume-since", metavar="UTC_TIME", help="go month by month, and skip the days that were run since then"
@@ -150,10 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", _setup)
     command("load", _load)
     command("job", _job, "name").add_argument("parameters", nargs="*", type=_parameter)
+    command("deliver", _deliver, "since", "until")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=["rep-activity", *STREAMS])
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     command("sql", _sql, "query").add_argument("parameters", nargs="*", type=_parameter)
+    command("compact", _compact, "table")
     command("unused", _unused)
     return parser
 

@@ -30,7 +30,7 @@ def log_run(transaction: Transaction, days: Days) -> None:
 
 def unlogged_days(snapshot: Snapshot, days: Days, since: datetime | None = None) -> Days:
     """Those of the days that have no run, or none that finished at or after ``since`` (UTC)."""
-    runs = snapshot.read(RUN_LOG).where(days.hold())
+    runs = snapshot.read(RUN_LOG, days)
     if since is not None:
         runs = runs.where(F.col("finished_at") >= time_literal(since))
     return days - Days.found_in(runs)

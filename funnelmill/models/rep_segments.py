@@ -39,7 +39,9 @@ def rep_activity_segments(spark: SparkSession, source: Source) -> DataFrame:
         return mixes.withColumn("segment", F.lit(0))
 
     points = mixes.withColumn("features", array_to_vector(F.array(*SHARES)))
-    starts = [partial(KMeans(k=SEGMENTS, seed=seed, maxIter=200, tol=1e-9).fit, points) for seed in range(STARTS)]
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=SEGMENTS, maxIter=200, tol=1e-9, solver="row")
+    starts = [partial(k_means(seed=seed).fit, points) for seed in range(STARTS)]
     best = min(side_by_side(spark, starts), key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])

@@ -51,7 +51,7 @@ def run_totals(warehouse: Warehouse, days: Days) -> DataFrame:
         stored.read(REP_ACTIVITY.table, days).select("metric_date", "total_activities"),
         stored.read(REP_OPPORTUNITIES.table, days).select("metric_date", "revenue_won"),
         stored.read(STATUS_SNAPSHOT.table, days).select("metric_date", "leads_in_status"),
-        stored.read(RUN_LOG).where(days.hold()).select("metric_date", F.lit(1).alias("runs_logged")),
+        stored.read(RUN_LOG, days).select("metric_date", F.lit(1).alias("runs_logged")),
     )
     return totals.withColumn("revenue_won", money("revenue_won")).withColumnRenamed(
         "leads_in_status", "leads_in_snapshot"

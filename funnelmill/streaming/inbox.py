@@ -1,13 +1,16 @@
 """The folder in which new CRM rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.errors import WriteConflict
 from funnelmill.files import Folder, numbered
 from funnelmill.functions.times import time_literal
-from funnelmill.session import one_row
-from funnelmill.sources.schemas import schema_of
+from funnelmill.session import one_row, side_by_side
+from funnelmill.sources import Crm
+from funnelmill.sources.schemas import EVENT_TIME, schema_of
 
 HEARTBEATS = "heartbeats"
 END_OF_TIME = "+10001-01-01"
@@ -28,6 +31,12 @@ class Inbox:
         rows.write.parquet(self._root.path(draft))
         self.release(table, draft)
 
+    def deliver_loads(self, crm: Crm, since: str, until: str) -> None:
+        """Deliver the rows that the appended tables received from one moment until before another."""
+        loads = crm.loaded_between(since, until)
+        side_by_side(self.spark, [partial(self.deliver, table, loads.read(table)) for table in EVENT_TIME])
+        self.heartbeat(until)
+
     def prepare(self, rows: DataFrame, delivery: Column, count: int, rows_per_file: int) -> list[str]:
         """Split rows in one pass into drafts, by a number from 0 to below ``count``, without delivering any."""
         drafts = self._root.new_name("_drafts/")

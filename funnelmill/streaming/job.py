@@ -1,7 +1,6 @@
 """Running a stream into warehouse tables exactly once, live or over the mirror's history."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelmill.errors import InvalidParameter
 from funnelmill.functions.numbers import one_if
 from funnelmill.operators.combine import stack
-from funnelmill.session import scratch_path, side_by_side
+from funnelmill.session import scratch_path, settings_changed, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.streaming.inbox import HEARTBEATS, Inbox
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
@@ -70,7 +69,8 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(store_once)
         )
-        with _while_starting(inbox.spark, self.settings):
+        # A query copies the session's settings when it starts, so they need only hold until then.
+        with settings_changed(inbox.spark, self.settings):
             return writer.start()
 
     def catch_up(self, inbox: Inbox, warehouse: Warehouse) -> None:
@@ -110,16 +110,3 @@ class StreamJob:
         kind = rows.schema[self.arrival].dataType
         cuts_passed = sum((one_if(F.col(self.arrival) > F.lit(cut).cast(kind)) for cut in cuts), F.lit(0))
         return inbox.prepare(rows, cuts_passed, len(cuts) + 1, self.rows_per_task)
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold until then."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

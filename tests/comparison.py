@@ -20,6 +20,16 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    with duck(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order with nulls last."""
+    return sorted(map(tuple, result.select(*columns or result.columns).collect()), key=_sort_key)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows, in any order; floats may differ in their last digits."""
     with duck(folder) as connection:
