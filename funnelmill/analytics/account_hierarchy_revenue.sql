@@ -10,6 +10,7 @@ WITH RECURSIVE placed(account_id, root_account_id, depth) AS (
          WHERE account_id = a.account_id AND stage_name ILIKE '%won%')::DECIMAL(24, 2) AS own_revenue
     FROM accounts AS a LEFT JOIN placed USING (account_id)
 ), families AS (
-    SELECT root_account_id, count(*) AS family_size, sum(own_revenue)::DECIMAL(24, 2) AS family_revenue FROM own GROUP BY 1
+    SELECT root_account_id, count(*) AS family_size, sum(own_revenue)::DECIMAL(24, 2) AS family_revenue
+        FROM own GROUP BY 1
 )
 SELECT * FROM own LEFT JOIN families USING (root_account_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import money, or_zero, total
-from funnelmill.functions.sales import is_lost, is_won, won_amount
+from funnelmill.functions.sales import is_open, won_amount
 from funnelmill.operators.checkpoints import with_group_totals
 from funnelmill.operators.hierarchy import find_roots
 from funnelmill.operators.skew import colocated, skew_join, without_null
@@ -76,6 +76,6 @@ def _business(crm: Crm) -> DataFrame:
         .agg(
             F.count("*").alias("opps"),
             total(won_amount()).alias("revenue_won"),
-            total("amount", where=~is_won() & ~is_lost()).alias("open_amount"),
+            total("amount", where=is_open()).alias("open_amount"),
         )
     )

@@ -1,7 +1,8 @@
 WITH last_touches AS (
     SELECT close_date, amount, activity_ts, rep_id
     FROM (
-        SELECT *, row_number() OVER () AS deal FROM opportunities WHERE close_date IS NOT NULL AND stage_name ILIKE '%won%'
+        SELECT *, row_number() OVER () AS deal FROM opportunities WHERE close_date IS NOT NULL
+            AND stage_name ILIKE '%won%'
     ) AS o LEFT JOIN activities AS a ON a.lead_id = o.lead_id AND activity_ts::DATE <= close_date::DATE
     QUALIFY row_number() OVER (PARTITION BY deal ORDER BY activity_ts DESC, rep_id NULLS LAST) = 1
 )

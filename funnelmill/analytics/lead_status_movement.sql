@@ -1,7 +1,8 @@
 WITH stays AS (
     SELECT status, changed_at::DATE AS entered_on, (lead(changed_at) OVER history)::DATE AS left_on,
         lead(place) OVER history - place AS climb
-    FROM (SELECT *, list_position(['New', 'Contacted', 'Qualified', 'Converted'], status) AS place FROM (${status_entries}))
+    FROM (SELECT *, list_position(['New', 'Contacted', 'Qualified', 'Converted'], status) AS place
+        FROM (${status_entries}))
     WINDOW history AS (PARTITION BY lead_id ORDER BY changed_at, change_id)
 )
 SELECT d AS metric_date, status,

@@ -47,7 +47,7 @@ def lead_interaction_export(spark: SparkSession, source: Source, warehouse: Targ
     in_order = counts.orderBy(*[F.asc_nulls_last(name) for name in ("lead_id", "created_at", "rep_name")])
     export_csv(in_order, warehouse, INTERACTION_EXPORT)
     in_order.show(PREVIEW_ROWS, truncate=False)
-    return in_order
+    return counts
 
 
 def lead_stage_detail(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH waits AS (
     SELECT coalesce((SELECT rep_id FROM reps WHERE rep_id = l.rep_id), -1) AS rep_id,
-        ((SELECT epoch_us(min(activity_ts)) FROM activities WHERE lead_id = l.lead_id) - epoch_us(created_at)) / 3600e6 AS wait
+        ((SELECT epoch_us(min(activity_ts)) FROM activities WHERE lead_id = l.lead_id) - epoch_us(created_at)) / 3600e6
+            AS wait
     FROM leads AS l
     WHERE created_at IS NOT NULL
 )

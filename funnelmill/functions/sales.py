@@ -36,6 +36,11 @@ def is_lost() -> Column:
     return _stage_name_says("lost")
 
 
+def is_open() -> Column:
+    """A deal whose stage name, if it has one, says neither."""
+    return ~is_won() & ~is_lost()
+
+
 def won_amount() -> Column:
     """The amount of a won deal, null for any other."""
     return F.when(is_won(), F.col("amount"))
@@ -57,4 +62,4 @@ def activity_counts() -> list[Column]:
 
 
 def _stage_name_says(word: str) -> Column:
-    return F.coalesce(F.col("stage_name").ilike(f"%{word}%"), F.lit(False))
+    return F.expr(f"coalesce(stage_name ILIKE '%{word}%', false)")

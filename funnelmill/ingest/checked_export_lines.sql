@@ -1,6 +1,7 @@
 -- Every export line with its typed fields and the reason, if any, why it cannot be loaded.
 WITH objects AS (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body FROM crm_exports
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+        FROM crm_exports
 ), typed AS (
     SELECT *,
         [if(regexp_full_match(v, '[0-9]{1,18}'), try_cast(v AS BIGINT), NULL)

@@ -13,7 +13,8 @@ WITH checked AS (${checked_export_lines}), stored AS (
 SELECT kind AS object_name,
     (SELECT count(*) FROM checked WHERE object_name = kind) AS lines,
     (SELECT count(reason) FROM checked WHERE object_name = kind) AS rejected,
-    (SELECT count(*) - count(DISTINCT record_id) FROM checked WHERE object_name = kind AND reason IS NULL) AS superseded,
+    (SELECT count(*) - count(DISTINCT record_id) FROM checked WHERE object_name = kind AND reason IS NULL)
+        AS superseded,
     (SELECT count(*) FROM records WHERE object_name = kind AND NOT is_deleted AND NOT known) AS inserted,
     (SELECT count(*) FROM records WHERE object_name = kind AND NOT is_deleted AND known) AS updated,
     (SELECT count(*) FROM records WHERE object_name = kind AND is_deleted AND known) AS deleted,

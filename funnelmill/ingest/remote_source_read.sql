@@ -6,7 +6,8 @@ WITH source_rows AS (
     UNION ALL SELECT 'reps', rep_id, to_json(t) FROM reps AS t
     UNION ALL SELECT 'accounts', account_id, to_json(t) FROM accounts AS t
 )
-SELECT table_name, count(content) AS row_count, count(content) - count(id) AS null_ids, count(DISTINCT id) AS distinct_ids,
+SELECT table_name, count(content) AS row_count, count(content) - count(id) AS null_ids,
+    count(DISTINCT id) AS distinct_ids,
     min(id) AS min_id, max(id) AS max_id, count(DISTINCT content) AS distinct_rows
 FROM unnest(['leads', 'opportunities', 'activities', 'interactions', 'reps', 'accounts']) AS names(table_name)
     LEFT JOIN source_rows USING (table_name)

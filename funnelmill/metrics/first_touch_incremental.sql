@@ -4,6 +4,7 @@ WITH touches AS (
     FROM activities
     WHERE lead_id IS NOT NULL AND activity_ts IS NOT NULL
 )
-SELECT lead_id, first_touch_at, min(batch) AS first_batch, min(batch) FILTER (activity_ts = first_touch_at) AS changed_batch
+SELECT lead_id, first_touch_at, min(batch) AS first_batch,
+    min(batch) FILTER (activity_ts = first_touch_at) AS changed_batch
 FROM touches
 GROUP BY lead_id, first_touch_at

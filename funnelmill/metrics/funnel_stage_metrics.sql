@@ -6,7 +6,8 @@ WITH days AS (${half_year_days}), milestones AS (
 ), standings AS (
     SELECT d,
         CASE WHEN touched <= d AND first_opp <= d THEN 2 WHEN touched <= d THEN 1 ELSE 0 END AS today,
-        CASE WHEN created = d THEN NULL WHEN touched < d AND first_opp < d THEN 2 WHEN touched < d THEN 1 ELSE 0 END AS yesterday,
+        CASE WHEN created = d THEN NULL
+            WHEN touched < d AND first_opp < d THEN 2 WHEN touched < d THEN 1 ELSE 0 END AS yesterday,
         count(*) AS leads
     FROM days JOIN milestones ON created <= d
     GROUP BY ALL

@@ -11,7 +11,8 @@ WITH credits AS (
          WHERE rep_id = r.rep_id AND closed_on = d AND contains(lower(stage_name), 'won')) AS revenue
     FROM reps AS r, days
 )
-SELECT d AS metric_date, rep_id, touches::INT AS touches, leads_created::INT AS leads_created, opps::INT AS opps_created,
+SELECT d AS metric_date, rep_id, touches::INT AS touches, leads_created::INT AS leads_created,
+    opps::INT AS opps_created,
     coalesce(amount, 0)::DECIMAL(14, 2) AS pipeline_created, coalesce(revenue, 0)::DECIMAL(14, 2) AS revenue_won,
     (touches * 100000 // nullif(opps, 0) * 0.00001)::DECIMAL(12, 4) AS touches_per_opp
 FROM figures

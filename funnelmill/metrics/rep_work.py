@@ -1,7 +1,6 @@
 """What each rep did and closed per day. Nothing is lost: work without a known rep goes to 'Unassigned'."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE

@@ -86,7 +86,8 @@ def _deals(crm: Crm) -> DataFrame:
     return (
         current_opportunities(crm)
         .join(promises, "opp_id", "left")
-        .select("lead_id", "amount", "promised", day_of("close_date").alias("metric_date"), outcome(is_won(), is_lost()))
+        .withColumn("metric_date", day_of("close_date"))
+        .select("lead_id", "amount", "promised", "metric_date", outcome(is_won(), is_lost()))
     )
 
 

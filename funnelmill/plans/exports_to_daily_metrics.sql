@@ -6,7 +6,9 @@ merged_activities AS (
     SELECT activity_ts FROM activity_records WHERE NOT is_deleted
 )
 SELECT * FROM (
-    WITH leads AS (FROM merged_leads), activities AS (FROM merged_activities), opportunities AS (FROM merged_opportunities),
-        days AS (SELECT d::DATE AS d FROM generate_series(DATE '2025-12-01', DATE '2026-01-14', INTERVAL 1 DAY) AS days(d))
+    WITH leads AS (FROM merged_leads), activities AS (FROM merged_activities),
+        opportunities AS (FROM merged_opportunities),
+        days AS (SELECT d::DATE AS d
+            FROM generate_series(DATE '2025-12-01', DATE '2026-01-14', INTERVAL 1 DAY) AS days(d))
     ${control_totals_of_days}
 )

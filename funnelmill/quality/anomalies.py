@@ -15,7 +15,12 @@ WATCHED_COUNTS = {"leads_created": "leads", "touches": "activities", "opps_creat
 BASELINE_WEEKS = 8
 ALERT_FACTOR = 2
 
-WATCHED_IDS = (("activities", "lead_id"), ("activities", "rep_id"), ("interactions", "lead_id"), ("leads", "account_id"))
+WATCHED_IDS = (
+    ("activities", "lead_id"),
+    ("activities", "rep_id"),
+    ("interactions", "lead_id"),
+    ("leads", "account_id"),
+)
 # Halfway between a share that is surely harmless (0.1%) and one that surely is not (0.2%).
 CATCH_ALL_SHARE = 0.0015
 # A sketch that tracks this many ids miscounts none by more than 0.03% of the rows.
@@ -40,6 +45,7 @@ def metric_anomaly_alerts(
     ).unpivot("metric_date", list(WATCHED_COUNTS), "metric_name", "value")
 
     is_past, value, baseline = F.col("days_back") > 0, F.col("metric_value"), F.col("baseline")
+    alert = F.when(value > baseline * ALERT_FACTOR, "high").when(value * ALERT_FACTOR < baseline, "low")
     return (
         look_back(daily, days, most=7 * BASELINE_WEEKS, step=7)
         .groupBy("metric_date", "metric_name")
@@ -47,7 +53,7 @@ def metric_anomaly_alerts(
             total("value", where=~is_past).alias("metric_value"),
             F.median(F.when(is_past, F.col("value"))).alias("baseline"),
         )
-        .withColumn("alert", F.when(value > baseline * ALERT_FACTOR, "high").when(value * ALERT_FACTOR < baseline, "low"))
+        .withColumn("alert", alert)
     )
 
 
@@ -64,7 +70,9 @@ def approx_catch_all_ids(spark: SparkSession, source: Source) -> DataFrame:
             for table, column in WATCHED_IDS
         ]
     )
-    tracked, most_reported = F.lit(TRACKED_IDS), F.lit(int(2 / CATCH_ALL_SHARE))
+    tracked = F.lit(TRACKED_IDS)
+    # Only 1 / CATCH_ALL_SHARE ids can hold that share each, so twice as many leave none of them out.
+    commonest = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / CATCH_ALL_SHARE)))
     return (
         ids.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("column_name", "merger")
@@ -77,7 +85,7 @@ def approx_catch_all_ids(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("rows").alias("total_rows"),
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         )
-        .select("column_name", "total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)))
+        .select("column_name", "total_rows", F.inline(commonest))
         .where(F.col("count") >= F.col("total_rows") * CATCH_ALL_SHARE)
         .select("column_name", F.col("item").alias("record_id"), "total_rows", F.col("count").alias("estimated_rows"))
     )

@@ -8,7 +8,8 @@ FROM (
     SELECT 'activities', activity_id, loaded_at, json_array(lead_id, rep_id, activity_ts, activity_type, notes)
     FROM activities
     UNION ALL
-    SELECT 'opportunities', opp_id, loaded_at, json_array(lead_id, amount, close_date, stage, stage_name, status, account_id)
+    SELECT 'opportunities', opp_id, loaded_at,
+        json_array(lead_id, amount, close_date, stage, stage_name, status, account_id)
     FROM opportunities
     UNION ALL
     SELECT 'interactions', interaction_id, loaded_at, json_array(lead_id, interaction_ts, channel) FROM interactions

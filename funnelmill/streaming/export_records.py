@@ -55,7 +55,6 @@ EXPORT_RECORD_STREAM = StreamJob(
     _checked_lines,
     _store,
     arrival="line_id",
-    rows_per_task=25_000,
 )
 
 

@@ -1,19 +1,23 @@
 """The folder in which new CRM rows arrive."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.errors import WriteConflict
+from funnelmill.errors import InvalidParameter, WriteConflict
 from funnelmill.files import Folder, numbered
+from funnelmill.functions.numbers import one_if
 from funnelmill.functions.times import time_literal
+from funnelmill.operators.combine import stack
 from funnelmill.session import one_row, side_by_side
 from funnelmill.sources import Crm
 from funnelmill.sources.schemas import EVENT_TIME, schema_of
 
 HEARTBEATS = "heartbeats"
 END_OF_TIME = "+10001-01-01"
+FEWEST_ROWS_PER_FILE = 25_000
 
 
 class Inbox:
@@ -37,12 +41,27 @@ class Inbox:
         side_by_side(self.spark, [partial(self.deliver, table, loads.read(table)) for table in EVENT_TIME])
         self.heartbeat(until)
 
-    def prepare(self, rows: DataFrame, delivery: Column, count: int, rows_per_file: int) -> list[str]:
-        """Split rows in one pass into drafts, by a number from 0 to below ``count``, without delivering any."""
+    def prepare(self, tables: Mapping[str, DataFrame], arrival: str, parts: int) -> list[dict[str, str]]:
+        """Cut tables, in order of a common column, into parts of about equal size, without delivering any.
+
+        Returns each part's draft of each table. A part gets enough files to keep all cores busy.
+        """
+        if parts < 1:
+            raise InvalidParameter(f"the number of deliveries must be positive, not {parts}")
+        arrivals = stack(*[rows.select(arrival) for rows in tables.values()])
+        part_ends = F.percentile_approx(arrival, [part / parts for part in range(1, parts + 1)], accuracy=100)
+        size, ends = arrivals.agg(F.count("*"), part_ends.cast("array<string>")).first()
+        cuts = [F.lit(end).cast(arrivals.schema[arrival].dataType) for end in (ends or [])[:-1]]
+        part_number = sum((one_if(F.col(arrival) > cut) for cut in cuts), F.lit(0))
+        rows_per_file = max(FEWEST_ROWS_PER_FILE, size // (parts * self.spark.sparkContext.defaultParallelism))
         drafts = self._root.new_name("_drafts/")
-        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("delivery").parquet(self._root.path(drafts))
-        return [f"{drafts}/delivery={number}" for number in range(count)]
+
+        def write(table: str) -> None:
+            writer = tables[table].withColumn("part", part_number).write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy("part").parquet(self._root.path(f"{drafts}/{table}"))
+
+        side_by_side(self.spark, [partial(write, table) for table in tables])
+        return [{table: f"{drafts}/{table}/part={part}" for table in tables} for part in range(len(cuts) + 1)]
 
     def release(self, table: str, draft: str) -> None:
         """Deliver a draft. One that got no rows has no folder, and nothing happens."""

@@ -2,17 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.errors import InvalidParameter
-from funnelmill.functions.numbers import one_if
-from funnelmill.operators.combine import stack
-from funnelmill.session import scratch_path, settings_changed, side_by_side
-from funnelmill.sources import Crm, Source, open_crm
+from funnelmill.session import scratch_path, settings_changed
+from funnelmill.sources import Source, open_crm
 from funnelmill.streaming.inbox import HEARTBEATS, Inbox
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 
@@ -26,7 +22,7 @@ class StreamJob:
     ``inputs`` names the tables and columns that it reads, which arrive in order of ``arrival``.
     ``plan`` gets their streams by table name and returns one, and ``store`` writes a micro-batch
     of that. With ``holds_back``, results wait until the input is known to be complete, and ``plan``
-    gets the stream of heartbeats too. A replay delivers files of ``rows_per_task`` rows.
+    gets the stream of heartbeats too.
     """
 
     table: Table
@@ -36,7 +32,6 @@ class StreamJob:
     output_mode: str = "append"
     arrival: str = "loaded_at"
     holds_back: bool = False
-    rows_per_task: int = 250_000
     settings: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -86,27 +81,13 @@ class StreamJob:
         crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
         if warehouse.snapshot().bookmark(self.name) is not None:
             raise InvalidParameter(f"{self.table.name} is already fed by a stream; replay into another warehouse")
-        inbox, cuts = Inbox(spark, scratch_path(spark, "inbox")), self._cuts(crm, deliveries)
-        drafts = side_by_side(spark, [partial(self._prepare, crm, inbox, table, cuts) for table in self.inputs])
-        for number, arriving in enumerate(zip(*drafts)):
-            for table, draft in zip(self.inputs, arriving):
+        inbox = Inbox(spark, scratch_path(spark, "inbox"))
+        history = {name: crm.read(name, *dict.fromkeys((*read, self.arrival))) for name, read in self.inputs.items()}
+        parts = inbox.prepare(history, self.arrival, deliveries)
+        for drafts in parts:
+            for table, draft in drafts.items():
                 inbox.release(table, draft)
-            if self.holds_back and number == len(cuts):
+            if self.holds_back and drafts is parts[-1]:
                 inbox.close()
             self.catch_up(inbox, warehouse)
         return warehouse.read(self.table)
-
-    def _cuts(self, crm: Crm, deliveries: int) -> list[str]:
-        """The last arrival of each delivery but the final one."""
-        if deliveries < 1:
-            raise InvalidParameter(f"the number of deliveries must be positive, not {deliveries}")
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        arrivals = stack(*[crm.read(table, self.arrival) for table in self.inputs])
-        (ends,) = arrivals.agg(F.percentile_approx(self.arrival, shares, 100).cast("array<string>")).first()
-        return (ends or [])[:-1]
-
-    def _prepare(self, crm: Crm, inbox: Inbox, table: str, cuts: list[str]) -> list[str]:
-        rows = crm.read(table, *dict.fromkeys((*self.inputs[table], self.arrival)))
-        kind = rows.schema[self.arrival].dataType
-        cuts_passed = sum((one_if(F.col(self.arrival) > F.lit(cut).cast(kind)) for cut in cuts), F.lit(0))
-        return inbox.prepare(rows, cuts_passed, len(cuts) + 1, self.rows_per_task)

@@ -1,6 +1,8 @@
 """Where results are kept: Parquet tables that are written, audited and only then published."""
 
-from funnelmill.warehouse.store import Snapshot, Target, Transaction, Warehouse, open_warehouse
+from funnelmill.warehouse.snapshot import Snapshot
+from funnelmill.warehouse.store import Target, Warehouse, open_warehouse
 from funnelmill.warehouse.table import Field, Table
+from funnelmill.warehouse.transaction import Transaction
 
 __all__ = ["Field", "Snapshot", "Table", "Target", "Transaction", "Warehouse", "open_warehouse"]

@@ -1,233 +1,22 @@
-"""All-or-nothing writes to several Parquet tables.
+"""All-or-nothing runs over several Parquet tables, by write, audit, publish.
 
 Plain Parquet has no MERGE and no transaction, and overwriting in place shows readers half a run.
-So every write goes to a new folder, and a transaction ends by publishing one small numbered
-manifest that lists the folders that count. Readers follow the newest manifest: they see all of a
-run or none of it, and a job that dies leaves the tables as they were.
+So every write goes to a new folder, and a run ends by publishing one small numbered manifest that
+lists the folders that count. Readers follow the newest manifest: they see all of a run or none of
+it, and a job that dies leaves the tables as they were.
 """
 
-from __future__ import annotations
-
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.days import Days
-from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
-from funnelmill.files import Folder, numbered
-from funnelmill.operators.combine import stack, without_keys
+from funnelmill.files import Folder
 from funnelmill.session import scratch_path
-from funnelmill.warehouse.audit import DAY_FOLDER, UNDATED, Audit, write_audited
-from funnelmill.warehouse.table import Field, Table
-
-# Readers pay a little for each patch and each partly replaced folder; beyond this many they are rewritten.
-MOST_LOOSE_PARTS = 16
-
-_VERSIONS = "_versions"
-_DELETED = "_deleted"
-
-
-class Part(NamedTuple):
-    """A written folder and those of its days that still count.
-
-    ``trimmed`` says that it also holds days that were replaced since. The rows of a ``patch``
-    replace or delete earlier rows with their key.
-    """
-
-    folder: str
-    days: list[str]
-    trimmed: bool = False
-    patch: bool = False
-
-    def narrowed(self, days: set[str]) -> Part:
-        kept = [day for day in self.days if day in days]
-        return self._replace(days=kept, trimmed=self.trimmed or kept != self.days)
-
-
-class Snapshot:
-    """All tables as of one published version."""
-
-    def __init__(self, spark: SparkSession, root: Folder):
-        self.spark = spark
-        self._root = root
-        self.version = root.highest_number(_VERSIONS)
-        manifest = f"{numbered(_VERSIONS, self.version)}/manifest.json"
-        self._entries: dict = json.loads(root.read_text(manifest)) if self.version else {}
-
-    def has(self, table: Table) -> bool:
-        return f"table:{table.name}" in self._entries
-
-    def is_empty(self, table: Table) -> bool:
-        return not self._parts(table)
-
-    def tables(self) -> list[Table]:
-        """The stored tables, with all that is needed to read them."""
-        stored = (entry["definition"] for name, entry in sorted(self._entries.items()) if name.startswith("table:"))
-        return [Table(**{**table, "fields": [Field(*field) for field in table["fields"]]}) for table in stored]
-
-    def bookmark(self, name: str, default=None):
-        """A small value that a job stored together with its rows, such as how far it has read."""
-        return self._entries.get(f"bookmark:{name}", default)
-
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """A table, or only some of its days. Folders without such a day are not opened."""
-        parts = self._parts(table)
-        return self._read(table, parts if days is None else _narrowed(parts, _labels(days)))
-
-    def unused_folders(self) -> list[str]:
-        """Folders that this version does not read: replaced, left by a killed job, or being written now."""
-        used = {part.folder for table in self.tables() for part in self._parts(table)}
-        written = (f"{table.name}/{name}" for table in self.tables() for name in self._root.names(f"{table.name}/*"))
-        return [self._root.path(folder) for folder in written if folder not in used]
-
-    def _parts(self, table: Table) -> list[Part]:
-        entry = self._entries.get(f"table:{table.name}")
-        if entry and entry["definition"] != _definition(table):
-            raise TableMismatch(f"table {table.name} is stored as {entry['definition']}, not as {_definition(table)}")
-        return [Part(*part) for part in entry["parts"]] if entry else []
-
-    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
-        rows = self._scan(table, [part for part in parts if not part.patch])
-        patches = [self._scan(_patch_of(table), [part]) for part in parts if part.patch]
-        if not patches:
-            return rows
-        changes = stack(*[patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)])
-        newest = [F.max_by(name, "_patch").alias(name) for name in patches[0].columns if name not in table.key]
-        latest = changes.groupBy(*table.key).agg(*newest) if len(patches) > 1 else changes
-        return stack(without_keys(rows, changes, table.key), latest.where(~F.col(_DELETED)).select(*table.columns))
-
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        def scan(folders: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-            return reader.parquet(*map(self._root.path, folders))
-
-        if not parts:
-            return _no_rows(self.spark, table)
-        if table.day_folders:
-            return scan([f"{part.folder}/{DAY_FOLDER}={day}" for part in parts for day in part.days])
-        whole = [part.folder for part in parts if not part.trimmed]
-        trimmed = [scan([part.folder]).where(_lies_on(table, part.days)) for part in parts if part.trimmed]
-        return stack(scan(whole), *trimmed) if whole else stack(*trimmed)
-
-
-class Transaction(Snapshot):
-    """Writes that become visible together. It reads its own writes; threads may write different tables.
-
-    Every write creates its table if absent, fills omitted columns with their defaults and raises
-    ``WriteRefused`` for a repeated key, an overflow or an invalid value.
-    """
-
-    def __init__(self, spark: SparkSession, root: Folder):
-        super().__init__(spark, root)
-        self._at_start = dict(self._entries)
-        self._written: list[str] = []
-
-    def create(self, table: Table) -> None:
-        """Create the table if it is absent. An existing one keeps its rows."""
-        self._set_parts(table, self._parts(table))
-
-    def set_bookmark(self, name: str, value) -> None:
-        self._entries[f"bookmark:{name}"] = value
-
-    def append(self, table: Table, rows: DataFrame) -> Audit:
-        """Add rows whose keys the caller knows to be new."""
-        part, audit = self._write(table, rows)
-        self._set_parts(table, [*self._parts(table), part])
-        return audit
-
-    def overwrite(self, table: Table, rows: DataFrame) -> Audit:
-        """Replace all rows."""
-        part, audit = self._write(table, rows)
-        self._set_parts(table, [part])
-        return audit
-
-    def replace_days(self, table: Table, rows: DataFrame, days: Days) -> Audit:
-        """Delete the days and insert the rows. A day without new rows ends up empty."""
-        part, audit = self._write(table, rows)
-        if outside := sorted(set(part.days) - _labels(days)):
-            raise WriteRefused(f"rows for {table.name} lie outside the days to replace, first on {outside[0]}", audit)
-        self._swap_days(table, _labels(days), [part])
-        return audit
-
-    def upsert(self, table: Table, rows: DataFrame) -> Audit:
-        """Update stored rows that have a key of ``rows``, insert the rest, and delete nothing.
-
-        In a table by day, only the days that ``rows`` touch are read and written again.
-        """
-        if table.day not in table.key:
-            return self.merge(table, rows, deleted=F.lit(False))
-        part, audit = self._write(table, rows)
-        same_days = _narrowed(self._parts(table), set(part.days))
-        parts = [part]
-        if same_days and len(table.key) > 1:
-            untouched = without_keys(self._read(table, same_days), self._read(table, parts), table.key)
-            parts.append(self._rewrite(table, untouched))
-        self._swap_days(table, set(part.days), parts)
-        return audit
-
-    def merge(self, table: Table, changes: DataFrame, deleted: Column) -> Audit:
-        """For each change, remove the stored rows with its key and add it unless it is ``deleted``.
-
-        Only the changes are written, as a patch, so the cost follows their number and not the
-        size of the table.
-        """
-        columns = [name for name in changes.columns if name in table.columns]
-        if self.is_empty(table):
-            return self.overwrite(table, changes.where(~deleted).select(*columns))
-        part, audit = self._write(_patch_of(table), changes.select(*columns, deleted.alias(_DELETED)))
-        self._set_parts(table, [*self._parts(table), part._replace(patch=True)])
-        if sum(part.patch for part in self._parts(table)) > MOST_LOOSE_PARTS:
-            self.compact(table)
-        return audit
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table's rows, unchanged, into one folder."""
-        self._set_parts(table, [self._rewrite(table, self.read(table))])
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[Part, Audit]:
-        folder = self._root.new_name(f"{table.name}/")
-        self._written.append(folder)
-        audit = write_audited(rows, table, self._root.path(folder))
-        if not audit.rows:
-            self._root.discard(folder)
-        return Part(folder, audit.days), audit
-
-    def _rewrite(self, table: Table, stored_rows: DataFrame) -> Part:
-        return self._write(table.unchecked(), stored_rows)[0]
-
-    def _swap_days(self, table: Table, days: set[str], new_parts: list[Part]) -> None:
-        parts = self._parts(table)
-        kept = _narrowed(parts, {day for part in parts for day in part.days} - days)
-        trimmed = [part for part in kept if part.trimmed]
-        if len(trimmed) > MOST_LOOSE_PARTS and not table.day_folders:
-            kept = [part for part in kept if not part.trimmed] + [self._rewrite(table, self._read(table, trimmed))]
-        self._set_parts(table, kept + new_parts)
-
-    def _set_parts(self, table: Table, parts: list[Part]) -> None:
-        filled = [list(part) for part in parts if part.days]
-        self._entries[f"table:{table.name}"] = {"definition": _definition(table), "parts": filled}
-
-    def _publish(self) -> None:
-        """Publish the next version, on top of whatever other jobs have published to other tables."""
-        changed = {name: entry for name, entry in self._entries.items() if entry != self._at_start.get(name)}
-        while changed:
-            newest = Snapshot(self.spark, self._root)
-            if clashes := [name for name in changed if newest._entries.get(name) != self._at_start.get(name)]:
-                self._roll_back()
-                raise WriteConflict(f"another job changed {', '.join(clashes)} meanwhile")
-            draft = self._root.new_name(f"{_VERSIONS}/_draft-")
-            self._root.write_text(f"{draft}/manifest.json", json.dumps(newest._entries | changed))
-            if self._root.publish(draft, numbered(_VERSIONS, newest.version + 1)):
-                return
-
-    def _roll_back(self) -> None:
-        for folder in self._written:
-            self._root.discard(folder)
+from funnelmill.warehouse.snapshot import Snapshot
+from funnelmill.warehouse.table import Table
+from funnelmill.warehouse.transaction import Transaction
 
 
 class Warehouse:
@@ -257,9 +46,9 @@ class Warehouse:
         try:
             yield transaction
         except BaseException:
-            transaction._roll_back()
+            transaction.roll_back()
             raise
-        transaction._publish()
+        transaction.publish()
 
 
 Target = Warehouse | str | None
@@ -270,38 +59,3 @@ def open_warehouse(spark: SparkSession, warehouse: Target = None) -> Warehouse:
     if isinstance(warehouse, Warehouse):
         return warehouse
     return Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
-
-
-def _definition(table: Table) -> dict:
-    return {
-        "name": table.name,
-        "fields": [[field.name, field.type] for field in table.fields],
-        "key": list(table.key),
-        "day": table.day,
-        "day_folders": table.day_folders,
-    }
-
-
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """The optimizer knows that this is empty, and drops the joins and unions that involve it."""
-    columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-    return spark.sql(f"SELECT {columns} WHERE false")
-
-
-def _patch_of(table: Table) -> Table:
-    if table.day or not table.key:
-        raise TableMismatch(f"changes can only be merged into a keyed table that is not kept by day: {table.name}")
-    return replace(table, fields=[*table.fields, Field(_DELETED, "boolean", required=True)])
-
-
-def _labels(days: Days) -> set[str]:
-    return {day.isoformat() for day in days}
-
-
-def _narrowed(parts: list[Part], days: set[str]) -> list[Part]:
-    return [part.narrowed(days) for part in parts if days.intersection(part.days)]
-
-
-def _lies_on(table: Table, days: list[str]) -> Column:
-    on_a_day = Days(day for day in days if day != UNDATED).hold(table.day)
-    return on_a_day | F.col(table.day).isNull() if UNDATED in days else on_a_day

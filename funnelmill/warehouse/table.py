@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelmill.errors import TableMismatch
+
 
 @dataclass(frozen=True)
 class Field:
@@ -49,6 +51,27 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def layout(self) -> dict:
+        """What a reader must know about the table, as plain values."""
+        return {
+            "name": self.name,
+            "fields": [[field.name, field.type] for field in self.fields],
+            "key": list(self.key),
+            "day": self.day,
+            "day_folders": self.day_folders,
+        }
+
+    @classmethod
+    def from_layout(cls, layout: dict) -> Table:
+        return cls(**layout | {"fields": [Field(name, kind) for name, kind in layout["fields"]]})
+
+    def of_changes(self) -> Table:
+        """The shape of changes to this table: its rows, each with a flag that makes it a delete."""
+        if self.day or not self.key:
+            raise TableMismatch(f"changes can only be merged into a keyed table that is not kept by day: {self.name}")
+        return replace(self, fields=[*self.fields, DELETED])
+
     def unchecked(self) -> Table:
         """The same table without its rules, for taking over rows that are already on record."""
         return replace(self, fields=[Field(field.name, field.type) for field in self.fields], check_key=False)
@@ -67,5 +90,6 @@ def measures(kind: str, *names: str) -> list[Field]:
 METRIC_DATE = Field("metric_date", "date", required=True)
 REP_ID = Field("rep_id", "bigint", required=True)
 LEAD_ID = Field("lead_id", "bigint", required=True)
+DELETED = Field("_deleted", "boolean", required=True)
 CREATED_AT = Field("created_at", "timestamp", default=F.current_timestamp)
 UPDATED_AT = Field("updated_at", "timestamp", default=F.current_timestamp)

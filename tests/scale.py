@@ -33,5 +33,6 @@ def busiest_task_share(rows: DataFrame) -> float:
     """The largest share of the rows that one task of the last stage makes, on a cluster of 32 partitions."""
     cluster = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with settings_changed(rows.sparkSession, cluster):
-        sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        tasks = rows.select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)

@@ -41,7 +41,8 @@ ODD_TIMES = [
     "2026-01-01",
     "2027-02-28",
 ]
-STATUSES = ["New", "New", "Contacted", "Qualified", "Converted", "Disqualified", "QUALIFIED", "New ", "Unknown", "", None]
+STATUSES = ["New", "New", "Contacted", "Qualified", "Converted", "Disqualified"]
+STATUSES += ["QUALIFIED", "New ", "Unknown", "", None]
 SOURCES = ["Web Form", "Web Form", "web form", "Referral", "Unknown", "", "Empfehlung 紹介", None]
 STAGES = ["Closed Won", "CLOSED WON", "Closed Lost", "Won back / Lost", "Won't Renew", "Proposal", "Gagné", "", None]
 TYPES = ["Call", "call", "Call ", "Email", "EMAIL", "Meeting", "Task", "Demo", "", None]
@@ -138,7 +139,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "leads": [row for row in loaded("leads", 120) if row["lead_id"] not in range(38, 45)],
         "activities": [row for row in loaded("activities", 400) if row["lead_id"] not in range(30, 38)],
         "opportunities": loaded("opportunities", 120),
-        "interactions": loaded("interactions", 300) + [row | {"interaction_id": None} for row in loaded("interactions", 20)],
+        "interactions": [
+            *loaded("interactions", 300),
+            *[row | {"interaction_id": None} for row in loaded("interactions", 20)],
+        ],
         "reps": rows("reps", 14),
         "accounts": rows("accounts", 20),
         "lead_status_changes": changes + random.choices(changes, k=30),
@@ -158,7 +162,8 @@ def _odd_export_line(random: Random) -> dict:
         TEXT: [*STAGES, "North", 'a "quoted" \\ text'],
     }
     fields = {field: pick(values[SCHEMAS[kind.table][column]]) for field, column in kind.columns.items()}
-    fields |= {"CloseDate": pick(["2025-12-11", "2026-01-02", "2025-13-01", None]), "IsDeleted": pick([True, False, False])}
+    fields["CloseDate"] = pick(["2025-12-11", "2026-01-02", "2025-13-01", None])
+    fields["IsDeleted"] = pick([True, False, False])
     fields = {field: value for field, value in fields.items() if random.random() < 0.9}
     payload = export_line(kind.name, pick(values[ID]), pick(values[TIME]), **fields, Extra={"Id": 5})["payload"]
     broken = [None, "", "null", payload[:-4], f"[{payload}]", f"{payload} trailing", f" {payload}\n"]
@@ -189,9 +194,8 @@ def _arrow_table(columns: dict[str, str], rows: list[dict]) -> pa.Table:
     def typed(value, kind: str):
         return FROM_TEXT[kind](value) if kind in FROM_TEXT and isinstance(value, str) else value
 
-    return pa.table(
-        {name: pa.array([typed(row.get(name), kind) for row in rows], ARROW_TYPES[kind]) for name, kind in columns.items()}
-    )
+    values = {name: [typed(row.get(name), kind) for row in rows] for name, kind in columns.items()}
+    return pa.table(values, schema=pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
 def _ddl(columns: dict[str, str]) -> str:

@@ -67,9 +67,9 @@ def test_catch_all_ids_are_reported_and_rare_ones_are_not(spark, source):
 
 
 def test_conversion_chances_solve_the_chain_of_observed_moves(spark, source):
-    entries = query(source, f"SELECT lead_id, status FROM ({sql_spec('status_entries')}) ORDER BY 1, changed_at, change_id")
+    entries = f"SELECT lead_id, status FROM ({sql_spec('status_entries')}) ORDER BY lead_id, changed_at, change_id"
     steps = defaultdict(Counter)
-    for _, trail in groupby(entries, key=lambda entry: entry[0]):
+    for _, trail in groupby(query(source, entries), key=lambda entry: entry[0]):
         path = [status for _, status in trail]
         path = path[: path.index(GOAL_STATUS) + 1] if GOAL_STATUS in path else path
         for status, next_status in pairwise([*path, None]):

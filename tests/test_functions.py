@@ -37,7 +37,7 @@ def test_exact_ratio_rounds_once_and_half_away_from_zero(spark):
 
 
 def test_a_stage_name_may_be_won_and_lost_at_once(spark):
-    outcomes = {"Closed WON": (True, False), "Won back / Lost": (True, True), "Open": (False, False), None: (False, False)}
+    outcomes = {"Closed WON": (True, False), "Won / Lost": (True, True), "Open": (False, False), None: (False, False)}
     rows = frame(spark, {"stage_name": "string"}, [(name,) for name in outcomes])
     assert dict(rows.select("stage_name", F.struct(is_won(), is_lost())).collect()) == outcomes
 

@@ -35,7 +35,8 @@ def test_every_line_is_accepted_or_quarantined_for_its_first_fault(spark, crm_of
 def test_the_newest_line_decides_in_the_first_load_and_in_later_ones(spark, crm_of, warehouse):
     def merged(*lines: dict) -> list[tuple]:
         leads = [{"lead_id": lead_id, "status": "old"} for lead_id in (1, 1, 2, 3, 3, None)]
-        return rows_of(merge_lead_exports(spark, crm_of(leads=leads, crm_exports=lines), warehouse), "lead_id", "status")
+        source = crm_of(leads=leads, crm_exports=lines)
+        return rows_of(merge_lead_exports(spark, source, warehouse), "lead_id", "status")
 
     assert merged(
         export_line("Lead", "001", "2026-01-05T10:00:00Z", Status="newest"),

@@ -80,8 +80,8 @@ def test_the_lead_forecast_beats_the_recent_mean(spark, request, tables, most_er
                 WHERE created_at::DATE BETWEEN '2025-11-06' AND '2025-12-03' GROUP BY 1"""
     forecast = daily_leads_forecast(spark, source).toPandas()
     baseline = forecast.lead_source.map(dict(query(source, recent))).fillna(0)
-    error, baseline_error = ((guess - forecast.actual_leads).abs().sum() for guess in (forecast.forecast_leads, baseline))
-    assert error <= most_error * baseline_error
+    actual = forecast.actual_leads
+    assert (forecast.forecast_leads - actual).abs().sum() <= most_error * (baseline - actual).abs().sum()
 
 
 def test_the_lead_forecast_does_not_see_later_leads(spark, odd_crm):

@@ -29,7 +29,8 @@ def numbers(spark, names: str, rows):
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows are copies with key 1, a third have no key, and the rest have a key of their own."""
-    return spark.range(0, 30_000, numPartitions=32).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id + 1 END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id + 1 END AS key"
+    return spark.range(0, 30_000, numPartitions=32).selectExpr(key)
 
 
 def test_hot_keys_are_found_from_a_probe(lopsided):

@@ -10,7 +10,12 @@ from funnelmill.days import Days
 from funnelmill.errors import InvalidParameter
 from funnelmill.logs.run_log import RUN_LOG
 from funnelmill.logs.system_log import SYSTEM_LOG
-from funnelmill.plans.backfill import backfill_date_range, backfill_last_n_days, catch_up_missed_runs, resumable_backfill
+from funnelmill.plans.backfill import (
+    backfill_date_range,
+    backfill_last_n_days,
+    catch_up_missed_runs,
+    resumable_backfill,
+)
 from funnelmill.plans.daily_run import DAILY_METRICS, EXECUTIVE_METRICS, run_daily_metrics, run_days, run_totals
 from funnelmill.plans.restatement import REPORTED_FIGURES, late_rows_restatement
 from funnelmill.plans.setup import METRICS_SCHEMA, create_metrics_schema
@@ -83,7 +88,8 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_month(spark, leads_per_d
 
 def test_catching_up_runs_the_missed_days_once(spark, leads_per_day, warehouse):
     source = leads_per_day(1, run_log=[{"run_id": 50, "metric_date": NOV_1}])
-    assert rows_of(catch_up_missed_runs(spark, source, OCT_31, NOV_2, warehouse), "metric_date") == [(OCT_31,), (NOV_2,)]
+    caught_up = catch_up_missed_runs(spark, source, OCT_31, NOV_2, warehouse)
+    assert rows_of(caught_up, "metric_date") == [(OCT_31,), (NOV_2,)]
     assert catch_up_missed_runs(spark, source, OCT_31, NOV_2, warehouse).isEmpty()
     assert rows_of(warehouse.read(RUN_LOG), "run_id", "metric_date") == [(50, NOV_1), (51, OCT_31), (53, NOV_2)]
     assert all(warehouse.read(metric.table, Days([NOV_1])).isEmpty() for metric in DAILY_METRICS)

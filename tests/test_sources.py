@@ -66,9 +66,10 @@ def test_a_table_that_is_written_anew_is_checked_anew(spark, tmp_path):
 
 
 def test_a_catalog_table_is_pruned_to_the_days(spark, crm_of):
-    leads = open_crm(spark, crm_of(leads=[{"created_at": "2025-12-10"}, {"created_at": "2025-12-11 08:00"}])).read("leads")
+    source = crm_of(leads=[{"created_at": "2025-12-10"}, {"created_at": "2025-12-11 08:00"}])
+    leads = open_crm(spark, source).read("leads").selectExpr("*", "date(created_at) AS event_day")
     spark.sql("CREATE DATABASE by_day")
-    leads.withColumn("event_day", leads.created_at.cast("date")).write.saveAsTable("by_day.leads", partitionBy="event_day")
+    leads.write.saveAsTable("by_day.leads", partitionBy="event_day")
     one_day = open_crm(spark, "catalog:by_day").dated("leads", "lead_id", days=Days(["2025-12-11"]))
     assert rows_of(one_day) == [(date(2025, 12, 11), 2)]
     assert "PartitionFilters: [isnotnull(event_day" in physical_plan(one_day)

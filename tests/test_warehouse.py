@@ -11,7 +11,7 @@ from funnelmill.analytics.leads import INTERACTION_EXPORT, lead_interaction_expo
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder
-from funnelmill.warehouse import Field, Table, store
+from funnelmill.warehouse import Field, Table
 from funnelmill.warehouse.csv_export import current_export
 from funnelmill.warehouse.table import METRIC_DATE, fields
 from funnelmill.warehouse.views import run_sql
@@ -118,7 +118,7 @@ def test_jobs_may_overlap_unless_they_write_the_same_table(stocked, sales, shops
 
 
 def test_merged_changes_apply_in_order_also_across_a_compaction(warehouse, shops, monkeypatch):
-    monkeypatch.setattr(store, "MOST_LOOSE_PARTS", 2)
+    monkeypatch.setattr("funnelmill.warehouse.transaction.MOST_LOOSE_PARTS", 2)
     batches = [{"a": 1, "b": 2, "z": 0}, {"a": 0, None: 3}, {"a": 4, "b": 0}, {None: 5}, {"c": 6, None: 0}]
     expected = {}
     for batch in batches:
@@ -130,7 +130,7 @@ def test_merged_changes_apply_in_order_also_across_a_compaction(warehouse, shops
 
 
 def test_overlapping_backfills_keep_the_newest_rows_of_each_day(warehouse, sales, monkeypatch):
-    monkeypatch.setattr(store, "MOST_LOOSE_PARTS", 2)
+    monkeypatch.setattr("funnelmill.warehouse.transaction.MOST_LOOSE_PARTS", 2)
     for run in range(1, 6):
         days = Days.between(date(2025, 1, run), date(2025, 1, run + 1))
         with warehouse.transaction() as transaction:
