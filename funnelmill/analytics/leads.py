@@ -45,7 +45,8 @@ def lead_interaction_export(spark: SparkSession, source: Source, warehouse: Targ
     counts = materialize(lead_interaction_counts(crm))
     # The later columns let the sort split the rows of one id over several tasks.
     in_order = counts.orderBy(*[F.asc_nulls_last(name) for name in ("lead_id", "created_at", "rep_name")])
-    export_csv(in_order, warehouse, INTERACTION_EXPORT)
+    folder = export_csv(in_order, warehouse, INTERACTION_EXPORT)
+    print(f"Exported to {folder}")
     in_order.show(PREVIEW_ROWS, truncate=False)
     return counts
 

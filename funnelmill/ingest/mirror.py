@@ -1,6 +1,5 @@
 """The CRM mirror: stored copies of the six CRM tables, into which exports are merged."""
 
-from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -21,7 +20,7 @@ from funnelmill.ingest.export_format import (
 from funnelmill.ingest.quarantine import parsed_once, set_aside
 from funnelmill.metrics.credit import daily_opportunities
 from funnelmill.operators.combine import latest_by, stack, sum_by
-from funnelmill.operators.skew import skew_join, without_null
+from funnelmill.operators.skew import skew_join
 from funnelmill.session import one_row, side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
@@ -134,8 +133,8 @@ def _outcomes(lines: DataFrame, before: Crm) -> DataFrame:
     """Per object: the ``records`` that the lines name, and what their newest lines do to the mirror."""
     record = ["record_id", "object_name"]
     newest = written(latest_by(lines.select(*record, "is_deleted", *VERSION_ORDER), record, VERSION_ORDER))
-    hot = ChainMap(*[without_null(before.hot_keys(table, id_column(table))) for table in MIRROR_TABLES])
-    stored = skew_join(_stored_ids(before), newest.select(*record), record, hot, "left_semi").distinct()
+    # If the exported ids fit a broadcast, Spark applies them before the grouping, and few ids are shuffled.
+    stored = _stored_ids(before).distinct().join(newest, record, "left_semi")
     known, deleted = F.col("known").isNotNull(), F.col("is_deleted")
     return (
         newest.join(stored.withColumn("known", F.lit(True)), record, "left")

@@ -11,6 +11,7 @@ from funnelmill.metrics.credit import OPPORTUNITY_MEASURES, opportunity_measures
 from funnelmill.metrics.lead_facts import first_touches
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
+from funnelmill.operators.skew import colocated
 from funnelmill.sources import Crm, Source
 from funnelmill.warehouse import Field, Table, Target
 from funnelmill.warehouse.table import METRIC_DATE, UPDATED_AT, measures
@@ -80,8 +81,9 @@ def _lead_days(crm: Crm, days: Days) -> DataFrame:
 
     From here on the calendar bounds the rows of an id, however hot it was.
     """
+    hot = crm.hot_keys("leads", "lead_id")
     leads = (
-        crm.read("leads", "lead_id", "created_at")
+        colocated(crm.read("leads", "lead_id", "created_at"), "lead_id", hot)
         .groupBy("lead_id", F.when(days.hold("created_at"), day_of("created_at")).alias("metric_date"))
         .agg(F.count("created_at").alias("leads_created"), F.sum(_micros("created_at")).alias("created_micros"))
     )
@@ -90,7 +92,7 @@ def _lead_days(crm: Crm, days: Days) -> DataFrame:
         .groupBy("lead_id", "metric_date")
         .agg(*opportunity_measures(), F.sum(_micros("close_date")).alias("close_micros"))
     )
-    return stack(leads, deals)
+    return stack(leads, colocated(deals, "lead_id", hot))
 
 
 def _with_lead_totals(lead_days: DataFrame) -> DataFrame:

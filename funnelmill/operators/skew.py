@@ -1,6 +1,7 @@
 """Staying balanced when one key, such as a catch-all lead, holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from funnelmill.functions import ColumnOrName, as_column
 from funnelmill.session import shuffle_partitions
 
-# A hot key is cut into pieces of at most this share of an average shuffle partition.
-PIECE_SIZE = 0.25
+# As shares of an average shuffle partition: from what size a key is hot, and how large its pieces may be.
+# Pieces land in partitions by their hash, so only small ones fill them evenly.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 16
 PROBE_FRACTION = 0.01
 FEWEST_PROBED_ROWS = 10
 
@@ -22,24 +25,24 @@ def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> HotKeys:
     """Estimate from a probe of the key alone which of its values are hot.
 
     The estimate only steers how work is spread, never what it returns. No more than
-    ``partitions / PIECE_SIZE`` values can be hot, whatever the size of the table, and no more than
+    ``partitions / HOT_SIZE`` values can be hot, whatever the size of the table, and no more than
     that are fetched.
     """
-    pieces_in_all = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SIZE)
+    partitions = shuffle_partitions(rows.sparkSession)
     commonest = (
         rows.select(as_column(key).alias("value"))
         .sample(PROBE_FRACTION, seed=0)
         .rollup("value")
         .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(pieces_in_all + 1)
+        .take(math.ceil(partitions / HOT_SIZE) + 1)
     )
-    pieces = {
-        value: math.ceil(pieces_in_all * count / commonest[0].rows)
+    sizes = {
+        value: partitions * count / commonest[0].rows
         for value, count, _ in commonest[1:]
         if count >= FEWEST_PROBED_ROWS
     }
-    return {value: count for value, count in pieces.items() if count > 1}
+    return {value: 2 ** math.ceil(math.log2(size / PIECE_SIZE)) for value, size in sizes.items() if size > HOT_SIZE}
 
 
 def without_null(hot: HotKeys) -> HotKeys:
@@ -94,7 +97,8 @@ def skew_join(
 
 
 def _pieces(key: Column, hot: HotKeys) -> Column:
-    if not hot:
-        return F.lit(1)
-    by_value = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), F.try_element_at(by_value, key)).otherwise(1)
+    """Numbers of pieces are powers of two, so a row costs a few set lookups even if thousands of keys are hot."""
+    values_by_pieces = defaultdict(list)
+    for value, pieces in hot.items():
+        values_by_pieces[pieces].append(value)
+    return F.coalesce(*[F.when(key.isin(values), pieces) for pieces, values in values_by_pieces.items()], F.lit(1))

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.errors import MissingSetting
+from funnelmill.files import Folder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -81,6 +82,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name(f"{label}-")
+    try:
+        yield shared.path(name)
+    finally:
+        shared.discard(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cache, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +122,8 @@ class Crm:
             return self._open_table(table)
         except AnalysisException as error:
             raise SourceError(f"cannot read source table {table}: {error.getMessage()}") from error
+        except Py4JJavaError as error:
+            raise SourceError(f"cannot read source table {table}: {error.java_exception.getMessage()}") from error
 
 
 Source = Crm | str | None

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.errors import InvalidParameter
-from funnelmill.session import scratch_path, settings_changed
+from funnelmill.session import scratch_folder, settings_changed
 from funnelmill.sources import Source, open_crm
 from funnelmill.streaming.inbox import HEARTBEATS, Inbox
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
@@ -81,13 +81,14 @@ class StreamJob:
         crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
         if warehouse.snapshot().bookmark(self.name) is not None:
             raise InvalidParameter(f"{self.table.name} is already fed by a stream; replay into another warehouse")
-        inbox = Inbox(spark, scratch_path(spark, "inbox"))
         history = {name: crm.read(name, *dict.fromkeys((*read, self.arrival))) for name, read in self.inputs.items()}
-        parts = inbox.prepare(history, self.arrival, deliveries)
-        for drafts in parts:
-            for table, draft in drafts.items():
-                inbox.release(table, draft)
-            if self.holds_back and drafts is parts[-1]:
-                inbox.close()
-            self.catch_up(inbox, warehouse)
+        with scratch_folder(spark, "inbox") as folder:
+            inbox = Inbox(spark, folder)
+            parts = inbox.prepare(history, self.arrival, deliveries)
+            for drafts in parts:
+                for table, draft in drafts.items():
+                    inbox.release(table, draft)
+                if self.holds_back and drafts is parts[-1]:
+                    inbox.close()
+                self.catch_up(inbox, warehouse)
         return warehouse.read(self.table)

@@ -39,8 +39,8 @@ def test_the_days_and_columns_reach_the_scan(crm):
     assert "ReadSchema: struct<rep_id:bigint,activity_ts:timestamp_ntz,activity_type:string>" in plan
 
 
-def test_the_executive_funnel_reads_each_table_once(crm, at_scale):
-    assert scans_and_shuffles(physical_plan(build_exec_funnel(crm, ONE_YEAR)))[0] == 3
+def test_the_executive_funnel_reads_each_table_once_and_shuffles_the_large_ones_once(crm, at_scale):
+    assert scans_and_shuffles(physical_plan(build_exec_funnel(crm, ONE_YEAR))) == (3, 5)
 
 
 def test_the_stage_snapshot_needs_no_join(crm, at_scale):

@@ -101,6 +101,11 @@ def test_export_files_are_numbered_in_order_of_time_and_position(spark, empty_cr
     }
 
 
+def test_a_database_that_cannot_be_reached_is_a_source_error(spark):
+    with pytest.raises(SourceError, match="source table reps"):
+        open_crm(spark, "jdbc:nothing:here").read("reps")
+
+
 def test_a_database_table_is_cut_into_id_ranges_unless_it_has_no_ids():
     cut = {"partitionColumn": "lead_id", "lowerBound": 0, "upperBound": 90, "numPartitions": 8}
     assert range_options("lead_id", 0, 90, 8) == cut
