@@ -49,4 +49,4 @@ def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
 
 def hot_keys_among(rows: DataFrame, at_most: int, key: ColumnOrName) -> HotKeys:
     """The hot keys of ``at_most`` rows; none if they are few."""
-    return find_hot_keys(rows, key) if at_most > FEW_ROWS else {}
+    return find_hot_keys(rows, key, at_most) if at_most > FEW_ROWS else {}

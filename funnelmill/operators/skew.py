@@ -14,35 +14,30 @@ from funnelmill.session import shuffle_partitions
 # Pieces land in partitions by their hash, so only small ones fill them evenly.
 HOT_SIZE = 1 / 4
 PIECE_SIZE = 1 / 16
-PROBE_FRACTION = 0.01
-FEWEST_PROBED_ROWS = 10
+# Enough for a key at the threshold to be seen a hundred times.
+PROBED_ROWS_PER_PARTITION = 400
 
 # The values of a key, None included, that would overload a task, each with its number of pieces.
 HotKeys = Mapping[object, int]
 
 
-def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> HotKeys:
-    """Estimate from a probe of the key alone which of its values are hot.
+def find_hot_keys(rows: DataFrame, key: ColumnOrName, row_count: int) -> HotKeys:
+    """Estimate which values of a key are hot, from a probe whose size does not grow with the rows.
 
-    The estimate only steers how work is spread, never what it returns. No more than
-    ``partitions / HOT_SIZE`` values can be hot, whatever the size of the table, and no more than
-    that are fetched.
+    The estimate only steers how work is spread, never what it returns. No more than about
+    ``partitions / HOT_SIZE`` values can be hot, and no others are fetched.
     """
+    if not row_count:
+        return {}
     partitions = shuffle_partitions(rows.sparkSession)
-    commonest = (
-        rows.select(as_column(key).alias("value"))
-        .sample(PROBE_FRACTION, seed=0)
-        .rollup("value")
-        .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(math.ceil(partitions / HOT_SIZE) + 1)
+    probed_rows = min(row_count, partitions * PROBED_ROWS_PER_PARTITION)
+    sizes = (
+        rows.sample(probed_rows / row_count, seed=0)
+        .groupBy(as_column(key).alias("value"))
+        .agg((F.count("*") * partitions / probed_rows).alias("size"))
+        .where(F.col("size") > HOT_SIZE)
     )
-    sizes = {
-        value: partitions * count / commonest[0].rows
-        for value, count, _ in commonest[1:]
-        if count >= FEWEST_PROBED_ROWS
-    }
-    return {value: 2 ** math.ceil(math.log2(size / PIECE_SIZE)) for value, size in sizes.items() if size > HOT_SIZE}
+    return {value: 2 ** math.ceil(math.log2(size / PIECE_SIZE)) for value, size in sizes.collect()}
 
 
 def without_null(hot: HotKeys) -> HotKeys:

@@ -50,7 +50,8 @@ class Crm:
         self.spark = spark
         self._open_table = cache(open_table)
         self._stored_bytes = cache(stored_bytes)
-        self._probe = cache(lambda table, column: find_hot_keys(self.read(table, column), column))
+        self._row_count = cache(lambda table: self._open(table).count())
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     def has(self, table: str) -> bool:
         try:
@@ -80,7 +81,11 @@ class Crm:
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
         """The values of a column that would overload a task. They are looked for once, and not in a small table."""
-        return self._probe(table, column) if self._stored_bytes(table) > SMALL_TABLE_BYTES else {}
+        if self._stored_bytes(table) <= SMALL_TABLE_BYTES:
+            return {}
+        if (table, column) not in self._hot_keys:
+            self._hot_keys[table, column] = find_hot_keys(self.read(table, column), column, self._row_count(table))
+        return self._hot_keys[table, column]
 
     def loaded_between(self, start: date | str | None, end: date | str | None) -> Crm:
         """The rows loaded from ``start`` until before ``end``; None leaves that side open.

@@ -1,20 +1,27 @@
 """Folders of raw JSON-lines exports, named ``<object>_<YYYY-MM-DD>T<HH>_<MM>.jsonl``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelmill.functions.numbers import or_zero
+from funnelmill.functions.times import slot_of
 from funnelmill.session import materialize
 
 _FILE_NAME = r"^([A-Za-z]+)_(\d{4}-\d{2}-\d{2}T\d{2})_(\d{2})"
 
+# The line ids that are reserved for the files of one minute.
+IDS_PER_EXPORT = 2**36
+
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the folder, untouched, in the shape of the ``crm_exports`` table.
 
-    The file's name gives the object and the time of the export. ``line_id`` counts the lines in
-    order of that time, the file's path and the position in the file, so a later line has a higher
-    id, and ids stay the same while newer files are added. Large files are read in blocks by many
-    tasks; only one summary row per block is needed to number them.
+    The file's name gives the object and the time of the export. ``line_id`` rises with that time,
+    the file's path and the position in the file. It depends on no file of another export, so a line
+    keeps its id from load to load. Large files are read in blocks by many tasks; only one summary
+    row per block is needed to number them.
     """
     block = ["file_path", "file_block_start"]
     text = spark.read.options(pathGlobFilter="*.jsonl*", recursiveFileLookup=True).text(folder)
@@ -29,8 +36,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     object_name, hour, minute = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
-    earlier_blocks = Window.orderBy("exported_at", *block).rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
+    earlier_blocks = Window.partitionBy("exported_at").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    export_number = or_zero(slot_of("exported_at", timedelta(minutes=1)))
+    first_id = export_number * IDS_PER_EXPORT + or_zero(F.sum("lines").over(earlier_blocks))
     blocks = (
         lines.groupBy(*block, "file_name")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
@@ -39,7 +47,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
             *block,
             F.nullif(F.initcap(object_name), F.lit("")).alias("object_name"),
             "exported_at",
-            (lines_before + 1 - F.col("first_position")).alias("shift"),
+            (first_id - F.col("first_position")).alias("shift"),
         )
     )
     line_id = (F.col("position") + F.col("shift")).alias("line_id")

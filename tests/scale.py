@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.operators import checkpoints, skew
+from funnelmill.operators import checkpoints
 from funnelmill.session import settings_changed
 from funnelmill.sources import crm
 
@@ -19,7 +19,6 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(crm, "SMALL_TABLE_BYTES", 0)
         patch.setattr(checkpoints, "FEW_ROWS", 0)
-        patch.setattr(skew, "PROBE_FRACTION", 1.0)
         yield
 
 

@@ -34,7 +34,7 @@ def lopsided(spark):
 
 
 def test_hot_keys_are_found_from_a_probe(lopsided):
-    assert set(find_hot_keys(lopsided, "key")) == {1, None}
+    assert set(find_hot_keys(lopsided, "key", lopsided.count())) == {1, None}
 
 
 def test_splitting_by_hot_keys_loses_no_row(lopsided):

@@ -9,6 +9,7 @@ from funnelmill.errors import MissingSetting, SourceError
 from funnelmill.session import settings_changed
 from funnelmill.sources import open_crm
 from funnelmill.sources.crm import SOURCE_SETTING
+from funnelmill.sources.export_files import read_export_files
 from funnelmill.sources.jdbc import range_options
 from tests.comparison import rows_of
 from tests.scale import physical_plan
@@ -94,13 +95,22 @@ def test_export_files_are_numbered_in_order_of_time_and_position(spark, empty_cr
     (tmp_path / "lead_2026-01-03T00_00.jsonl.gz").write_bytes(gzip.compress("\n".join(late).encode()))
     with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = open_crm(spark, empty_crm).with_export_files(str(tmp_path)).read("crm_exports")
-    assert rows_of(lines, "line_id", "payload") == list(enumerate(early + late, start=1))
+    assert list(dict(rows_of(lines, "line_id", "payload")).values()) == early + late
     assert set(rows_of(lines, "object_name", "exported_at")) == {
         ("Rep", datetime(2026, 1, 2, 6, 30)),
         ("Lead", datetime(2026, 1, 3)),
     }
 
 
+def test_an_export_line_has_the_same_id_whichever_other_exports_are_read(spark, tmp_path):
+    for day in ("2026-01-02", "2026-01-03"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / f"lead_{day}T06_00.jsonl").write_text("{}\n{}")
+    folders = (tmp_path / "2026-01-02", tmp_path / "2026-01-03", tmp_path)
+    first, second, both = (rows_of(read_export_files(spark, str(folder)), "line_id", "file_name") for folder in folders)
+    assert first + second == both and len(dict(both)) == 4
+
+
 def test_a_database_that_cannot_be_reached_is_a_source_error(spark):
     with pytest.raises(SourceError, match="source table reps"):
         open_crm(spark, "jdbc:nothing:here").read("reps")
