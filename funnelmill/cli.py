@@ -7,12 +7,13 @@ import os
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.errors import FunnelmillError, InvalidParameter, MissingSetting
 from funnelmill.ingest.mirror import load_crm_mirror, mirrored
 from funnelmill.plans.backfill import backfill_date_range, catch_up_missed_runs, resumable_backfill
-from funnelmill.plans.daily_run import run_daily_metrics
+from funnelmill.plans.daily_run import run_daily_metrics, scheduled_metrics
 from funnelmill.plans.setup import create_metrics_schema
 from funnelmill.session import build_session
 from funnelmill.sources import Crm, open_crm
@@ -36,6 +37,8 @@ LOCATIONS = {
     "inbox": "the folder in which rows arrive for the streams",
 }
 
+WIDEST_SHOWN_VALUE = 40
+
 STREAMS = {
     "exec-funnel": EXEC_FUNNEL_STREAM,
     "lead-stage": LEAD_STAGE_STREAM,
@@ -54,13 +57,13 @@ def main(arguments: Sequence[str]) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    except FunnelmillError as error:
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(truncate=WIDEST_SHOWN_VALUE)
+    except (FunnelmillError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=False)
     return 0
 
 
@@ -74,15 +77,17 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Recompute a range of days in the daily tables."""
     crm, warehouse = _crm(spark, options), _store(spark, options)
+    days, metrics = (options.first_day, options.last_day), scheduled_metrics(options.executive)
     if options.resume_since:
-        return resumable_backfill(spark, crm, options.first_day, options.last_day, options.resume_since, warehouse)
-    return backfill_date_range(spark, crm, options.first_day, options.last_day, warehouse)
+        return resumable_backfill(spark, crm, *days, options.resume_since, warehouse, metrics)
+    return backfill_date_range(spark, crm, *days, warehouse, metrics)
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the days of a range that were never run."""
     crm, warehouse = _crm(spark, options), _store(spark, options)
-    return catch_up_missed_runs(spark, crm, options.first_day, options.last_day, warehouse)
+    metrics = scheduled_metrics(options.executive)
+    return catch_up_missed_runs(spark, crm, options.first_day, options.last_day, warehouse, metrics)
 
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,6 +108,8 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     except (ModuleNotFoundError, AttributeError):
         raise InvalidParameter(f"there is no job {options.name}") from None
     accepted = inspect.signature(job).parameters
+    if unknown := [name for name, _ in options.parameters if name not in accepted]:
+        raise InvalidParameter(f"{options.name} has no parameter {', '.join(unknown)}")
     stores = {name: _store(spark, options, name) for name in ("warehouse", "mirror") if name in accepted}
     return job(spark, _crm(spark, options), **stores, **dict(options.parameters))
 
@@ -155,11 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily)
     daily.add_argument("days_back", nargs="?", type=int, default=1)
     daily.add_argument("--today", help="by default the date in UTC")
-    daily.add_argument("--executive", action="store_true", help="also upsert the three executive tables")
-    command("backfill", _backfill, "first_day", "last_day").add_argument(
-        "--resume-since", metavar="UTC_TIME", help="go month by month, and skip the days that were run since then"
-    )
-    command("catch-up", _catch_up, "first_day", "last_day")
+    backfill = command("backfill", _backfill, "first_day", "last_day")
+    backfill.add_argument("--resume-since", metavar="UTC_TIME", help="go by month, and skip the days run since then")
+    for run in (daily, backfill, command("catch-up", _catch_up, "first_day", "last_day")):
+        run.add_argument("--executive", action="store_true", help="also upsert the three executive tables")
     command("setup", _setup)
     command("load", _load)
     command("job", _job, "name").add_argument("parameters", nargs="*", type=_parameter)

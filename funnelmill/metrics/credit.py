@@ -41,6 +41,8 @@ def credit_to(column: str, crm: Crm, deals: DataFrame, measures: Sequence[str])
     leads = crm.read("leads", "lead_id", column).where(F.col("lead_id").isNotNull())
     hot = without_null(crm.hot_keys("leads", "lead_id"))
     holders = colocated(leads, "lead_id", hot).groupBy("lead_id", column).agg(F.count("*").alias("copies"))
+    # If the deals' lead ids fit a broadcast, Spark moves this to the scan and shuffles no other leads.
+    holders = holders.join(deals, "lead_id", "left_semi")
     return (
         skew_join(holders, deals, "lead_id", hot, "right")
         .withColumns({name: F.col(name) * F.coalesce("copies", F.lit(1)) for name in measures})

@@ -28,11 +28,12 @@ def backfill_date_range(
     first_day: Day = QUARTER_START,
     last_day: Day = RUN_DATE,
     warehouse: Target = None,
+    metrics: Sequence[Metric] = DAILY_METRICS,
 ) -> DataFrame:
     """Recompute a range in the four daily tables, as one run, and return its totals. Other days stay."""
     days = Days.between(first_day, last_day)
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
-    run_days(crm, warehouse, days)
+    run_days(crm, warehouse, days, metrics)
     return run_totals(warehouse, days)
 
 
@@ -64,13 +65,14 @@ def catch_up_missed_runs(
     first_day: Day = HALF_YEAR_START,
     last_day: Day = YEAR_END,
     warehouse: Target = None,
+    metrics: Sequence[Metric] = DAILY_METRICS,
 ) -> DataFrame:
     """Run exactly those days of a range that the run log lacks, in one pass, and return their totals."""
     days = Days.between(first_day, last_day)
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
     _adopt_run_log(crm, warehouse)
     missed = unlogged_days(warehouse.snapshot(), days)
-    run_days(crm, warehouse, missed)
+    run_days(crm, warehouse, missed, metrics)
     return run_totals(warehouse, missed)
 
 

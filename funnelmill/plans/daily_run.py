@@ -27,6 +27,11 @@ DAILY_METRICS = (LEAD_FUNNEL, REP_ACTIVITY, REP_OPPORTUNITIES, STATUS_SNAPSHOT)
 EXECUTIVE_METRICS = (EXEC_FUNNEL, STAGE_SNAPSHOT, REP_EFFICIENCY)
 
 
+def scheduled_metrics(executive: bool) -> Sequence[Metric]:
+    """The four daily tables, and on request the three executive ones."""
+    return DAILY_METRICS + EXECUTIVE_METRICS if executive else DAILY_METRICS
+
+
 def run_days(crm: Crm, warehouse: Warehouse, days: Days, metrics: Sequence[Metric] = DAILY_METRICS) -> None:
     """Recompute the days in every table, then add one run-log row for each.
 
@@ -73,7 +78,7 @@ def run_daily_metrics(
     """
     days = Days.before(today, days_back)
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
-    run_days(crm, warehouse, days, DAILY_METRICS + EXECUTIVE_METRICS if executive else DAILY_METRICS)
+    run_days(crm, warehouse, days, scheduled_metrics(executive))
     return run_totals(warehouse, days)
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from funnelmill.cli import main
 from funnelmill.logs.run_log import RUN_LOG
+from funnelmill.metrics.exec_funnel import EXEC_FUNNEL_DAILY
 from funnelmill.metrics.lead_status import LEAD_STAGE_SNAPSHOT
 from funnelmill.streaming.activity_dedup import UNIQUE_ACTIVITIES
 from tests.comparison import rows_of
@@ -29,6 +30,12 @@ def test_a_number_backfills_that_many_days(warehouse):
     assert rows_of(warehouse.read(RUN_LOG), "metric_date") == [(date(2025, 12, 10),), (date(2025, 12, 11),)]
 
 
+@pytest.mark.parametrize("command", [["backfill"], ["backfill", "--resume-since", "2026-01-05 08:00"], ["catch-up"]])
+def test_a_range_can_include_the_executive_tables(warehouse, command):
+    assert main([*command, "2025-12-11", "2025-12-11", "--executive"]) == 0
+    assert rows_of(warehouse.read(EXEC_FUNNEL_DAILY), "metric_date") == [(date(2025, 12, 11),)]
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
@@ -36,6 +43,8 @@ def test_a_number_backfills_that_many_days(warehouse):
         (["backfill", "2025-12-02", "2025-12-01"], "before it starts"),
         (["--source", ""], "set FUNNELMILL_SOURCE"),
         (["job", "analytics.teams.nothing"], "there is no job"),
+        (["job", "analytics.teams.rep_leaderboard", "colour=red"], "has no parameter colour"),
+        (["sql", "SELECT * FROM nothing"], "cannot be found"),
         (["compact", "nothing"], "there is no table"),
     ],
 )

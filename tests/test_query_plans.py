@@ -9,7 +9,7 @@ from funnelmill.analytics.teams import rep_leaderboard
 from funnelmill.days import Days
 from funnelmill.metrics.exec_funnel import build_exec_funnel
 from funnelmill.metrics.lead_stages import build_stage_snapshot
-from funnelmill.metrics.rep_work import build_rep_activity
+from funnelmill.metrics.rep_work import build_rep_activity, build_rep_opportunities
 from funnelmill.plans.setup import ALL_METRICS
 from funnelmill.sources import open_crm
 from tests.scale import physical_plan
@@ -43,6 +43,11 @@ def test_the_executive_funnel_reads_each_table_once_and_shuffles_the_large_ones_
     assert scans_and_shuffles(physical_plan(build_exec_funnel(crm, ONE_YEAR))) == (3, 5)
 
 
+def test_leads_without_a_deal_are_dropped_at_their_scan_when_the_deals_are_few(crm):
+    plan = physical_plan(build_rep_opportunities(crm, ONE_DAY))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Filter .*\n.*FileScan parquet \[lead_id#\d+L,rep_id", plan)
+
+
 def test_the_stage_snapshot_needs_no_join(crm, at_scale):
     plan = physical_plan(build_stage_snapshot(crm, ONE_DAY))
     assert scans_and_shuffles(plan) == (3, 2) and "Join" not in plan
