@@ -15,13 +15,14 @@ from funnelmill.ingest.export_format import (
     ExportObject,
     checked_exports,
     is_one_of,
+    newer_versions,
     valid_lines,
 )
 from funnelmill.ingest.quarantine import parsed_once, set_aside
 from funnelmill.metrics.credit import daily_opportunities
 from funnelmill.operators.combine import latest_by, stack, sum_by
 from funnelmill.operators.skew import skew_join
-from funnelmill.session import one_row, side_by_side, written
+from funnelmill.session import materialize, one_row, side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
@@ -33,6 +34,18 @@ MIRROR = {
     for name in MIRROR_TABLES
 }
 
+# The line that was last applied to each record, deleted ones included. It keeps an older line that is
+# loaded later from undoing a newer one.
+APPLIED_LINES = {
+    name: Table(
+        f"crm_{name}_applied_lines",
+        fields(record_id="bigint", modified_at="timestamp_ntz", line_id="bigint"),
+        key=["record_id"],
+        check_key=False,
+    )
+    for name in MIRROR_TABLES
+}
+
 
 def mirrored(crm: Crm, mirror: Warehouse) -> Crm:
     """The source with every table that the mirror holds taken from the mirror's current version."""
@@ -93,21 +106,23 @@ def _merge_lines(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject], c
 
 
 def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checked: DataFrame) -> None:
-    """The first load copies the source table with the changes applied; later ones write the changes alone."""
-    table, key = MIRROR[kind.table], id_column(kind.table)
+    applied = APPLIED_LINES[kind.table]
     versions = valid_lines(checked.where(is_one_of(kind))).select(
-        F.col("record_id").alias(key),
-        *kind.values(),
-        F.coalesce("exported_at", "modified_at").alias("loaded_at"),
-        F.lit(True).alias("from_export"),
-        "is_deleted",
-        *VERSION_ORDER,
+        *applied.columns, *kind.values(), F.coalesce("exported_at", "modified_at").alias("loaded_at"), "is_deleted"
     )
-    changes = latest_by(versions, [key], VERSION_ORDER)
+    changes = materialize(newer_versions(versions, transaction.read(applied), applied.key))
+    remember = partial(transaction.upsert, applied, changes.select(*applied.columns))
+    side_by_side(crm.spark, [partial(_apply_changes, transaction, crm, kind.table, changes), remember])
+
+
+def _apply_changes(transaction: Transaction, crm: Crm, name: str, changes: DataFrame) -> None:
+    """The first load copies the source table with the changes applied; later ones write the changes alone."""
+    table, key = MIRROR[name], id_column(name)
+    changes = changes.withColumnRenamed("record_id", key).withColumn("from_export", F.lit(True))
     if transaction.has(table):
         transaction.merge(table, changes, deleted=F.col("is_deleted"))
         return
-    untouched = skew_join(crm.read(kind.table), changes.select(key), key, crm.hot_keys(kind.table, key), "left_anti")
+    untouched = skew_join(crm.read(name), changes.select(key), key, crm.hot_keys(name, key), "left_anti")
     added = changes.where(~F.col("is_deleted"))
     transaction.overwrite(table, stack(untouched.withColumn("from_export", F.lit(False)), added).select(*table.columns))
 

@@ -47,7 +47,6 @@ def _repeated_ids(crm: Crm, table: str) -> DataFrame:
             F.min("first").alias("first_loaded_at"),
             F.max("last").alias("last_loaded_at"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -3,11 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelmill.ingest.export_format import VERSION_ORDER, check_lines, valid_lines
+from funnelmill.ingest.export_format import check_lines, newer_versions, valid_lines
 from funnelmill.ingest.quarantine import set_aside
-from funnelmill.operators.combine import latest_by
 from funnelmill.session import cached, side_by_side
 from funnelmill.sources import Source
 from funnelmill.streaming.job import DELIVERIES, StreamJob
@@ -34,15 +32,9 @@ def _checked_lines(crm_exports: DataFrame) -> DataFrame:
 
 
 def _store(transaction: Transaction, checked: DataFrame) -> None:
-    record, version = list(LIVE_RECORDS.key), F.struct(*VERSION_ORDER)
-    stored = transaction.read(LIVE_RECORDS).select(*record, version.alias("stored_version"))
     with cached(checked):
-        newer = (
-            latest_by(valid_lines(checked).select(*LIVE_RECORDS.columns), record, VERSION_ORDER)
-            .join(stored, record, "left")
-            .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
-            .drop("stored_version")
-        )
+        versions = valid_lines(checked).select(*LIVE_RECORDS.columns)
+        newer = newer_versions(versions, transaction.read(LIVE_RECORDS), LIVE_RECORDS.key)
         side_by_side(
             transaction.spark,
             [partial(transaction.upsert, LIVE_RECORDS, newer), partial(set_aside, transaction, checked)],

@@ -54,9 +54,9 @@ class StreamJob:
                     # Stateful operators commit their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        streams = {table: inbox.stream(table).select(*columns) for table, columns in self.inputs.items()}
-        if self.holds_back:
-            streams[HEARTBEATS] = inbox.stream(HEARTBEATS)
+        # Heartbeats come first, so that they are listed before the deliveries that they vouch for.
+        streams = {HEARTBEATS: inbox.stream(HEARTBEATS)} if self.holds_back else {}
+        streams |= {table: inbox.stream(table).select(*columns) for table, columns in self.inputs.items()}
         writer = (
             self.plan(**streams)
             .writeStream.outputMode(self.output_mode)

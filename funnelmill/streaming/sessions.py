@@ -40,7 +40,7 @@ def final_sessions(interactions: DataFrame, heartbeats: DataFrame) -> DataFrame:
     heartbeats = heartbeats.withColumn("instant", to_instant(loaded_at))
     # One second more keeps a session open for a row that comes at the very last moment.
     delay = f"{ALLOWED_DELAY.total_seconds() + 1:.0f} seconds"
-    clocked = stack(accepted.where(time <= loaded_at), heartbeats).withWatermark("instant", delay)
+    clocked = stack(heartbeats, accepted.where(time <= loaded_at)).withWatermark("instant", delay)
     return (
         stack(clocked, accepted.where(time > loaded_at))
         .groupBy("lead_id", F.session_window("instant", LONGEST_SILENCE))

@@ -45,7 +45,12 @@ def test_the_newest_line_decides_in_the_first_load_and_in_later_ones(spark, crm_
         export_line("Lead", 2, IsDeleted=True),
         export_line("Lead", 4),
     ) == [(1, "newest"), (3, "old"), (3, "old"), (4, None), (None, "old")]
-    later = [export_line("Lead", 3, Status="changed"), export_line("Lead", 4, IsDeleted=True)]
+    later = [
+        export_line("Lead", 1, "2026-01-01T00:00:00Z", Status="outdated"),
+        export_line("Lead", 2, "2026-01-01T00:00:00Z", Status="revived"),
+        export_line("Lead", 3, Status="changed"),
+        export_line("Lead", 4, "2026-01-06T00:00:00Z", IsDeleted=True),
+    ]
     assert merged(*later) == merged(*later) == [(1, "newest"), (3, "changed"), (None, "old")]
 
 
@@ -56,12 +61,15 @@ def test_merging_opportunities_again_restates_nothing(spark, crm_of, warehouse):
     assert merge_opportunity_exports(spark, source, warehouse).isEmpty()
 
 
-def test_loading_the_same_exports_again_leaves_the_same_records(spark, odd_crm, warehouse):
+def test_loading_the_same_exports_again_writes_no_record(spark, odd_crm, warehouse):
     def loaded() -> list:
         load_crm_mirror(spark, odd_crm, warehouse)
         return [rows_of(warehouse.read(table)) for table in (*MIRROR.values(), QUARANTINE)]
 
-    assert loaded() == loaded()
+    def mirror_files() -> list:
+        return [sorted(warehouse.read(table).inputFiles()) for table in MIRROR.values()]
+
+    assert (loaded(), mirror_files()) == (loaded(), mirror_files())
 
 
 def test_activities_are_stored_once_in_folders_by_utc_day(spark, crm_of, warehouse):
