@@ -1,9 +1,12 @@
 """The rep dimension, with a new version for every change of name or team."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME
+from funnelmill.functions.times import slot_of
 from funnelmill.ingest.export_format import REP, checked_exports, valid_lines
 from funnelmill.operators.combine import latest_by, stack
 from funnelmill.operators.sequences import with_neighbour
@@ -39,10 +42,12 @@ def build_rep_dimension(crm: Crm) -> DataFrame:
     )
     states = latest_by(stack(roster, unassigned, exported), ["rep_id", "valid_from"], ["precedence"])
 
-    compared = with_neighbour(states, "rep_id", ["valid_from"], ["profile"], "previous", steps_back=1)
+    # Export times are whole seconds, so an hour holds at most 3,600 states of even the busiest rep.
+    states = states.withColumn("hour", slot_of("valid_from", timedelta(hours=1)))
+    compared = with_neighbour(states, "rep_id", "hour", ["valid_from"], ["profile"], "previous", steps_back=1)
     changes = compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
     return (
-        with_neighbour(changes, "rep_id", ["valid_from"], ["valid_from"], "next", steps_back=-1)
+        with_neighbour(changes, "rep_id", "hour", ["valid_from"], ["valid_from"], "next", steps_back=-1)
         .where(F.col("profile").isNotNull())
         .select("rep_id", "valid_from", F.col("next.valid_from").alias("valid_to"), "profile.*")
     )

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelmill.functions.times import slot_of
 from funnelmill.operators.combine import stack
 from funnelmill.operators.skew import HotKeys, split_hot, without_null
+from funnelmill.session import shuffle_partitions
 
-SLOT = timedelta(hours=1)
+# Slots land in partitions by their hash, so only several for each partition fill them evenly.
+SLOTS_PER_PARTITION = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """Each key's rows in ``order``, which starts with a time column. Neither key nor time is null.
+    """Each key's rows in ``order``. No key is null.
 
-    Ordinary keys are shuffled and sorted once, however many steps follow. The rows of hot keys take
-    a longer way, on which no task sees more than an hour of them.
+    Ordinary keys are shuffled and sorted once, however many steps follow. The timelines of hot keys
+    are cut into slots with about equally many rows, even where these all share one instant.
     """
 
     key: str
@@ -38,11 +38,11 @@ class Timelines:
         ordinary, crowded = split_hot(rows, key, hot) if hot else (rows, None)
         timelines = cls(key, order, ordinary, crowded)
         is_first_copy = F.rank().over(timelines._in_order) == F.row_number().over(timelines._in_order)
-        return timelines._then(lambda part: _where_window(part, is_first_copy), lambda part: part.distinct())
+        return timelines._then(lambda part: _where_window(part, is_first_copy), timelines._distinct_in_slots)
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary if self.crowded is None else stack(self.ordinary, self.crowded)
+        return self.ordinary if self.crowded is None else stack(self.ordinary, self.crowded.drop("_slot"))
 
     def where(self, condition: Column) -> Timelines:
         return self._then(lambda part: part.where(condition), lambda part: part.where(condition))
@@ -51,7 +51,7 @@ class Timelines:
         """Add, under a name, a struct of the columns of the key's preceding row; null for its first."""
         return self._then(
             lambda part: part.withColumn(name, F.lag(F.struct(*columns)).over(self._in_order)),
-            lambda part: with_neighbour(part, self.key, self.order, columns, name, steps_back=1),
+            lambda part: with_neighbour(part, self.key, "_slot", self.order, columns, name, steps_back=1),
         )
 
     def until_first(self, condition: Column) -> Timelines:
@@ -70,30 +70,34 @@ class Timelines:
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)
 
+    def _distinct_in_slots(self, rows: DataFrame) -> DataFrame:
+        slots = SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        in_ranges = rows.distinct().repartitionByRange(slots, self.key, *self.order)
+        return in_ranges.withColumn("_slot", F.spark_partition_id())
+
     def _then(self, for_ordinary: Step, for_crowded: Step) -> Timelines:
         crowded = None if self.crowded is None else for_crowded(self.crowded)
         return replace(self, ordinary=for_ordinary(self.ordinary), crowded=crowded)
 
 
 def with_neighbour(
-    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], name: str, steps_back: int
+    rows: DataFrame, key: str, slot: str, order: Sequence[str], columns: Sequence[str], name: str, steps_back: int
 ) -> DataFrame:
     """Add, under a name, a struct of the columns of the key's preceding (1) or following (-1) row, if any.
 
-    ``order`` starts with a time column and must tell all rows of a key apart. Rows first look within
-    their own hour, and then only the first and last row of each hour meet. So a window holds either
-    one hour of a key or two rows for each of its hours.
+    ``order`` must tell all rows of a key apart, and the ``slot`` column must cut them into unbroken
+    stretches. Rows first look within their own slot, and then only the first and last row of each
+    slot meet. So a window holds either one slot of a key or two rows for each of its slots.
     """
     values = F.struct(*columns)
-    within_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    within_slot = Window.partitionBy(key, slot).orderBy(*order)
     is_inner = F.lag(F.lit(True), 1, False).over(within_slot) & F.lead(F.lit(True), 1, False).over(within_slot)
     among_ends = Window.partitionBy(key, "_is_inner", "_inner_slot").orderBy(*order)
     return (
-        rows.withColumn("_slot", slot_of(order[0], SLOT))
-        .withColumns({name: F.lag(values, steps_back).over(within_slot), "_is_inner": is_inner})
-        .withColumn("_inner_slot", F.when(F.col("_is_inner"), F.col("_slot")))
+        rows.withColumns({name: F.lag(values, steps_back).over(within_slot), "_is_inner": is_inner})
+        .withColumn("_inner_slot", F.when(F.col("_is_inner"), F.col(slot)))
         .withColumn(name, F.coalesce(name, F.lag(values, steps_back).over(among_ends)))
-        .drop("_slot", "_is_inner", "_inner_slot")
+        .drop("_is_inner", "_inner_slot")
     )
 
 

@@ -80,12 +80,17 @@ def test_timelines_are_the_same_whichever_keys_are_hot(spark, hot):
     assert rows_of(timelines.rows, "key", "at", "n", "before.n") == expected
 
 
-def test_a_hot_timeline_is_not_sorted_in_one_task(spark):
+@pytest.mark.parametrize("step", [MICROS_PER_MINUTE, 0], ids=["over weeks", "at one instant"])
+def test_a_hot_timeline_is_not_sorted_in_one_task(spark, step):
     rows = spark.range(30_000).select(F.expr("if(id % 3 = 0, 1, id)").alias("key"), F.col("id").alias("n"))
-    rows = rows.withColumn("at", from_epoch_micros(F.col("n") * MICROS_PER_MINUTE))
-    whole, cut = (Timelines.of(rows, "key", ["at"], hot).with_previous("before", "n").rows for hot in ({}, {1: 64}))
-    assert busiest_task_share(whole.where("n > nvl(before.n, -1)")) > 0.3
-    assert busiest_task_share(cut.where("n > nvl(before.n, -1)")) < 0.12
+    rows = rows.withColumn("at", from_epoch_micros(F.col("n") * step))
+
+    def share(hot: dict) -> float:
+        linked = Timelines.of(rows, "key", ["at", "n"], hot).with_previous("before", "n").rows
+        return busiest_task_share(linked.where("n > nvl(before.n, -1)"))
+
+    assert share({}) > 0.3
+    assert share({1: 64}) < 0.12
 
 
 def test_exact_percentiles_of_hot_and_ordinary_groups(spark, at_scale):
