@@ -48,8 +48,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._path(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def new_name(self, prefix: str) -> str:
         """A name that nothing has yet. Only such folders, and what lies in them, can be discarded."""
