@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.errors import SourceError
 from funnelmill.functions.numbers import total
-from funnelmill.operators.checkpoints import hot_keys_among
 from funnelmill.operators.combine import stack
 from funnelmill.operators.repeats import rows_with_repeated_id
+from funnelmill.operators.skew import find_hot_keys
 from funnelmill.session import side_by_side
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
@@ -42,7 +42,7 @@ def _copy(transaction: Transaction, crm: Crm, table: str) -> DataFrame:
 def _profile(table: str, rows: DataFrame, size: int) -> DataFrame:
     """Only rows that share an id, or have none, can be equal. So only those are compared in all columns."""
     key = id_column(table)
-    suspects = stack(rows_with_repeated_id(rows, key, hot_keys_among(rows, size, key)), rows.where(F.isnull(key)))
+    suspects = stack(rows_with_repeated_id(rows, key, find_hot_keys(rows, key, size)), rows.where(F.isnull(key)))
     surplus = (
         suspects.groupBy(*rows.columns)
         .count()

@@ -1,4 +1,4 @@
-"""Checkpoints that know their size, so that later steps can pick a method without another job."""
+"""Checkpoints that know their size, so that loops and probes for hot keys need no job to count rows."""
 
 from typing import NamedTuple
 
@@ -9,9 +9,6 @@ from funnelmill.functions import ColumnOrName
 from funnelmill.operators.skew import HotKeys, find_hot_keys, skew_join
 from funnelmill.session import materialize
 
-# One task handles this many rows faster than a job could look for hot keys among them.
-FEW_ROWS = 200_000
-
 
 class Checkpoint(NamedTuple):
     """Rows in the shared folder, their number, and how many of them an iteration still has to work on."""
@@ -21,7 +18,7 @@ class Checkpoint(NamedTuple):
     pending: int
 
     def hot_keys(self, key: ColumnOrName) -> HotKeys:
-        return hot_keys_among(self.rows, self.size, key)
+        return find_hot_keys(self.rows, key, self.size)
 
 
 def checkpoint(rows: DataFrame, pending: Column | None = None) -> Checkpoint:
@@ -34,7 +31,7 @@ def checkpoint(rows: DataFrame, pending: Column | None = None) -> Checkpoint:
 
 def follow(rows: DataFrame, at_most: int, targets: DataFrame, pointer: str, how: str = "inner") -> DataFrame:
     """Join ``at_most`` rows to the one target row that each points to. Any share of them may point to the same."""
-    return skew_join(rows, targets, pointer, hot_keys_among(rows, at_most, pointer), how)
+    return skew_join(rows, targets, pointer, find_hot_keys(rows, pointer, at_most), how)
 
 
 def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -45,8 +42,3 @@ def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
     members = checkpoint(rows)
     totals = members.rows.groupBy(key).agg(*aggregates)
     return follow(members.rows, members.size, totals, key, "left").select(*rows.columns, *totals.columns[1:])
-
-
-def hot_keys_among(rows: DataFrame, at_most: int, key: ColumnOrName) -> HotKeys:
-    """The hot keys of ``at_most`` rows; none if they are few."""
-    return find_hot_keys(rows, key, at_most) if at_most > FEW_ROWS else {}

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.operators import checkpoints
 from funnelmill.session import settings_changed
 from funnelmill.sources import crm
 
@@ -18,7 +17,6 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Within the block, hot keys are split in tables of any size, and Spark broadcasts nothing unasked."""
     with pytest.MonkeyPatch.context() as patch, settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(crm, "SMALL_TABLE_BYTES", 0)
-        patch.setattr(checkpoints, "FEW_ROWS", 0)
         yield
 
 
