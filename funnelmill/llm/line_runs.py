@@ -70,15 +70,16 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
 
 def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
     deleted = find_repeated_lines(documents, min_chars).groupBy(*DOCUMENT).agg(F.collect_list("position").alias("gone"))
-    changes = F.col("gone").isNotNull()
-    return (
-        with_findings(boxed(documents), written(deleted))
-        .withColumn("lines", F.when(changes, F.split("row.text", LINE_BREAK)))
-        .withColumn("text", F.when(changes, _without(F.col("lines"), F.col("gone"))).otherwise(F.col("row.text")))
-        .withColumn("n_deleted", F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"))
+    # As an argument of the lambda the lines are split once, wherever the optimizer moves this expression.
+    shortened = F.transform(F.array(F.split("row.text", LINE_BREAK)), _remaining_text)[0]
+    return with_findings(boxed(documents), written(deleted)).withColumns(
+        {
+            "text": F.when(F.col("gone").isNotNull(), shortened).otherwise(F.col("row.text")),
+            "n_deleted": F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
+        }
     )
 
 
-def _without(lines: Column, gone: Column) -> Column:
-    remaining = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
+def _remaining_text(lines: Column) -> Column:
+    remaining = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "gone")
     return F.array_join(F.transform(remaining, lambda position: lines[position]), "\n")
