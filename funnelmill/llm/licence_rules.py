@@ -28,6 +28,7 @@ EQUIVALENT_PHRASES = (
     (r"\bnon ?commercial\b", "nc"),
     (r"\bshare ?alike\b", "sa"),
     (r"\bno ?deriv(?:ative)?s\b", "nd"),
+    (r" as published by the free software foundation(?: either)?", ""),
     (r"\bgnu |\b(?:version |v ?)(?=\d)", ""),
     (r"(?<=gpl)v(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
@@ -59,7 +60,7 @@ _NAMED = {
 def _granted(licence: str) -> str:
     """A sentence that grants a licence by its name and does not deny doing so."""
     name = "(?: license)? ".join(licence.lower().removesuffix(".0").replace(".", r"\.").split("-"))
-    return rf"(?<!not |never |no longer )\bgrant\b.{{0,80}}? {name}(?![\w.])"
+    return rf"grant\b(?<!\wgrant|not grant|never grant|no longer grant).{{0,80}}? {name}(?![\w.])"
 
 
 SENTENCES = {
