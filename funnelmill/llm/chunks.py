@@ -20,6 +20,7 @@ from funnelmill.session import shared_folder
 
 # The arrays made from a chunk take some twenty times its size.
 CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -49,6 +50,9 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch]
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    # By default a batch of texts grows to 64 MB, which the JVM and the worker each hold outside the heap.
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES * 7 // 8)
     if spark.sparkContext not in _equipped:
         _send_library(spark)
         _equipped.add(spark.sparkContext)
