@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from funnelmill.functions.numbers import total
 from funnelmill.llm.arrays import as_lists, bounds_of, owners_of
 from funnelmill.llm.bloom import BloomFilter
 from funnelmill.llm.chunks import Columns, map_chunks, map_groups
@@ -57,8 +58,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     groups = written(connected_components(stack(copies, _links_to_pivots(members, shingles, similarity))))
     undecided = _members_of_mixed_buckets(members, groups)
     if undecided.size:
-        tiled = _tiled(_with_slack(undecided, shingles, similarity), shingles)
-        links = map_groups(tiled, ["bucket", "tile"], partial(_link_tile, similarity), "node long, component long")
+        tiled = _tiled(_gathered(_with_slack(undecided, shingles, similarity)), shingles)
+        links = map_groups(tiled, ["heaviest", "tile"], partial(_link_tile, similarity), "node long, component long")
         groups = _merged(groups, connected_components(links))
 
     component = F.coalesce("component", "doc_id")
@@ -155,39 +156,43 @@ def _with_slack(members: Checkpoint, shingles: DataFrame, similarity: Similarity
     return stored(members.rows.join(possible, "doc_id"))
 
 
+def _gathered(members: Checkpoint) -> Checkpoint:
+    """Unite the buckets whose ``heaviest`` component is the same, so that a family is compared once, not in each band."""
+    components = members.rows.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    buckets = components.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("heaviest"), F.count("*").alias("components")
+    )
+    mixed = follow(members.rows, members.size, buckets.where(F.col("components") > 1), "bucket")
+    return stored(mixed.drop("bucket", "components").distinct())
+
+
 def _tiled(members: Checkpoint, shingles: DataFrame) -> DataFrame:
-    """Deal each bucket into blocks, and copy each member's set to every ``tile`` that its block is part of.
+    """Deal the members into blocks, and copy each one's set to every ``tile`` that its block is part of.
 
     The heaviest component has blocks of its own, which need not meet each other. So a huge group of copies
-    with a few strays costs only as much as the group. Of buckets with the same members, one is enough.
+    with a few strays costs only as much as the group.
     """
-    components = members.rows.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.max("slack").alias("slack"), F.bit_xor(F.xxhash64("doc_id")).alias("ids")
-    )
-    buckets = components.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("heavy_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("stray_blocks"),
+    is_stray = F.col("component") != F.col("heaviest")
+    totals = members.rows.groupBy("heaviest").agg(
+        F.ceil(total("weight", where=is_stray) / BLOCK_SHINGLES).alias("stray_blocks"),
+        F.ceil(total("weight", where=~is_stray) / BLOCK_SHINGLES).alias("heavy_blocks"),
+        F.max(F.when(is_stray, F.col("slack"))).alias("stray_slack"),
         F.max("slack").alias("most_slack"),
-        F.bit_xor("ids").alias("ids"),
     )
-    needed = buckets.where(F.col("stray_blocks") > 0).groupBy(*buckets.columns[1:]).agg(F.min("bucket").alias("bucket"))
-
     dealt, strays = F.hash("doc_id"), F.col("stray_blocks")
-    block = F.when(F.col("component") == F.col("heaviest"), strays + F.pmod(dealt, "heavy_blocks"))
     places = (
-        follow(members.rows, members.size, needed, "bucket")
-        .where(F.col("slack") + F.col("most_slack") >= 0)
-        .withColumn("block", block.otherwise(F.pmod(dealt, strays)))
-        .withColumn("partners", F.when(F.col("block") < strays, strays + F.col("heavy_blocks")).otherwise(strays))
+        follow(members.rows, members.size, totals, "heaviest")
+        .where(F.col("slack") + F.when(is_stray, F.col("most_slack")).otherwise(F.col("stray_slack")) >= 0)
+        .withColumn("block", F.when(is_stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, "heavy_blocks")))
+        .withColumn("partners", strays + F.when(is_stray, F.col("heavy_blocks")).otherwise(0))
         .groupBy("doc_id", "component")
-        .agg(F.collect_list(F.struct("bucket", "block", "partners")).alias("places"))
+        .agg(F.collect_list(F.struct("heaviest", "block", "partners")).alias("places"))
     )
     return (
         places.join(shingles, "doc_id")
         .select("component", "shingles", F.inline("places"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .select("bucket", _tile(F.col("block"), F.col("partner")).alias("tile"), "component", "shingles")
+        .select("heaviest", _tile(F.col("block"), F.col("partner")).alias("tile"), "component", "shingles")
     )
 
 
