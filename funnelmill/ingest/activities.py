@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.ingest.export_format import ACTIVITY, checked_exports, valid_lines
-from funnelmill.ingest.quarantine import parsed_once, set_aside
+from funnelmill.ingest.quarantine import LINE, parsed_once, set_aside
+from funnelmill.operators.combine import without_keys
 from funnelmill.session import side_by_side
 from funnelmill.sources import Source, open_crm
 from funnelmill.warehouse import Table, Target, open_warehouse
@@ -22,8 +23,9 @@ EXPORTED_ACTIVITIES = Table(
         modified_at="timestamp_ntz",
         is_deleted="boolean",
         bad_fields="int",
+        file_name="string",
     ),
-    key=["line_id"],
+    key=LINE,
     day="activity_ts",
     day_folders=True,
     check_key=False,
@@ -52,8 +54,8 @@ def ingest_activity_exports(spark: SparkSession, source: Source, warehouse: Targ
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
     checked = parsed_once(checked_exports(crm, ACTIVITY))
     with warehouse.transaction() as transaction:
-        new = typed_activities(valid_lines(checked)).join(transaction.read(EXPORTED_ACTIVITIES), "line_id", "left_anti")
+        new = without_keys(typed_activities(valid_lines(checked)), transaction.read(EXPORTED_ACTIVITIES), LINE)
         side_by_side(
             spark, [lambda: set_aside(transaction, checked), lambda: transaction.append(EXPORTED_ACTIVITIES, new)]
         )
-    return warehouse.read(EXPORTED_ACTIVITIES)
+    return warehouse.read(EXPORTED_ACTIVITIES).drop("file_name")

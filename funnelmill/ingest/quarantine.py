@@ -10,14 +10,17 @@ from funnelmill.sources.schemas import SCHEMAS
 from funnelmill.warehouse import Table, Target, Transaction, open_warehouse
 from funnelmill.warehouse.table import fields
 
+# What tells one export line from all others.
+LINE = ["line_id", "file_name"]
+
 QUARANTINE = Table(
     "export_quarantine",
     fields(line_id="bigint", file_name="string", reason="string", payload="string"),
-    key=["line_id"],
+    key=LINE,
     check_key=False,
 )
 
-ACCEPTED = Table("export_accepted", fields(**SCHEMAS["crm_exports"]), key=["line_id"], check_key=False)
+ACCEPTED = Table("export_accepted", fields(**SCHEMAS["crm_exports"]), key=LINE, check_key=False)
 
 
 def parsed_once(checked: DataFrame) -> DataFrame:

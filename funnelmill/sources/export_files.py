@@ -11,20 +11,23 @@ from funnelmill.session import materialize
 
 _FILE_NAME = r"^([A-Za-z]+)_(\d{4}-\d{2}-\d{2}T\d{2})_(\d{2})"
 
-# The line ids that are reserved for the files of one minute.
+# The line ids that are reserved for the files of one minute. Each file begins somewhere in their lower half.
 IDS_PER_EXPORT = 2**36
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder, untouched, in the shape of the ``crm_exports`` table.
+    """Every line of every visible file below the folder, untouched, in the shape of the ``crm_exports`` table.
 
-    The file's name gives the object and the time of the export. ``line_id`` rises with that time,
-    the file's path and the position in the file. It depends on no file of another export, so a line
-    keeps its id from load to load. Large files are read in blocks by many tasks; only one summary
-    row per block is needed to number them.
+    The file's name gives the object and the time of the export; lines under any other name have neither
+    and end up in the quarantine. ``line_id`` rises with that time and with the position in the file.
+    Where a file's ids begin follows from its name and lines alone, so a line keeps its id however the
+    files are grouped into loads, and two copies of a file are one. In the rare case that the ids of two
+    files of one minute overlap, ``file_name`` tells their lines apart.
+
+    Large files are read in blocks by many tasks; only one summary row per block is needed to number them.
     """
     block = ["file_path", "file_block_start"]
-    text = spark.read.options(pathGlobFilter="*.jsonl*", recursiveFileLookup=True).text(folder)
+    text = spark.read.options(recursiveFileLookup=True).text(folder)
     lines = materialize(
         text.select(
             "_metadata.file_path",
@@ -36,18 +39,31 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     object_name, hour, minute = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
-    earlier_blocks = Window.partitionBy("exported_at").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy("file_path")
+    earlier_blocks = whole_file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     export_number = or_zero(slot_of("exported_at", timedelta(minutes=1)))
-    first_id = export_number * IDS_PER_EXPORT + or_zero(F.sum("lines").over(earlier_blocks))
+    first_of_file = export_number * IDS_PER_EXPORT + F.pmod("file_hash", IDS_PER_EXPORT // 2)
     blocks = (
         lines.groupBy(*block, "file_name")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .withColumn("exported_at", F.concat_ws(":", hour, minute).try_cast("timestamp_ntz"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("first_position"),
+            F.sum(F.hash("payload")).alias("checksum"),
+        )
+        .withColumns(
+            {
+                "exported_at": F.concat_ws(":", hour, minute).try_cast("timestamp_ntz"),
+                "file_hash": F.xxhash64("file_name", F.sum("checksum").over(whole_file)),
+                "lines_before": or_zero(F.sum("lines").over(earlier_blocks)),
+            }
+        )
+        .withColumn("first_copy", F.min("file_path").over(Window.partitionBy("file_name", "file_hash")))
+        .where(F.col("file_path") == F.col("first_copy"))
         .select(
             *block,
             F.nullif(F.initcap(object_name), F.lit("")).alias("object_name"),
             "exported_at",
-            (first_id - F.col("first_position")).alias("shift"),
+            (first_of_file + F.col("lines_before") - F.col("first_position")).alias("shift"),
         )
     )
     line_id = (F.col("position") + F.col("shift")).alias("line_id")

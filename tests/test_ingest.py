@@ -13,6 +13,7 @@ from funnelmill.ingest.mirror import MIRROR, load_crm_mirror, merge_lead_exports
 from funnelmill.ingest.quarantine import ACCEPTED, QUARANTINE, export_quarantine
 from funnelmill.ingest.remote import COPIES, remote_source_read
 from funnelmill.sources import open_crm
+from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.tables import export_line
 
@@ -114,3 +115,30 @@ def test_no_copy_is_published_if_one_table_lacks_a_column(spark, empty_crm, ware
     with pytest.raises(SourceError, match="reps has no column team"):
         remote_source_read(spark, crm.with_tables(reps=crm.read("reps").drop("team")), warehouse)
     assert warehouse.snapshot().tables() == []
+
+
+def test_files_of_one_minute_give_the_same_rows_however_they_are_grouped_into_loads(spark, empty_crm, tmp_path):
+    def lines(*ids) -> str:
+        return "\n".join(export_line("Activity", record_id)["payload"] for record_id in ids)
+
+    def load(folder: Path, warehouse: Warehouse) -> list[list[tuple]]:
+        crm = open_crm(spark, empty_crm).with_export_files(str(folder))
+        stored = [job(spark, crm, warehouse) for job in (ingest_activity_exports, export_quarantine)]
+        return list(map(rows_of, [*stored, warehouse.read(ACCEPTED)]))
+
+    files = {
+        "first/activity_2026-01-02T06_00.jsonl": lines(1, "broken"),
+        "first/lead_2026-01-02T06_00.jsonl": lines(2),
+        "late/activity_2026-01-02T06_00.jsonl": lines(3, 3),
+        "late/activity_2026-01-02T06_00_b.json": lines(4),
+        "late/lead_2026-01-02T06_00.jsonl": lines(2),
+        "late/readme.txt": "no export",
+    }
+    for name, text in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "exports" / name).write_text(text)
+    at_once, in_turn = (Warehouse(spark, str(tmp_path / name)) for name in ("at_once", "in_turn"))
+    load(tmp_path / "exports/late", in_turn)
+    typed, quarantined, accepted = load(tmp_path / "exports/first", in_turn)
+    assert [typed, quarantined, accepted] == load(tmp_path / "exports", at_once)
+    assert (len(typed), len(quarantined), len({line_id for line_id, *_ in quarantined + accepted})) == (4, 2, 7)
