@@ -49,12 +49,15 @@ def duplicate_lead_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def account_name_matching(spark: SparkSession, source: Source) -> DataFrame:
+def account_name_matching(
+    spark: SparkSession, source: Source, shortest_with_slips: int = SHORTEST_NAME_WITH_SLIPS
+) -> DataFrame:
     """Assign every account to a company, so that accounts with respelled names can be reported together.
 
     Names match when they differ only in case, accents, punctuation, spacing or legal form, or
     beyond that by one slip: a letter left out, or two neighbouring letters swapped. A replaced
-    letter is no slip, since that is how the names of different companies differ. Matches chain, and
+    letter is no slip, since that is how the names of different companies differ. Slips count only
+    where both spellings have at least ``shortest_with_slips`` letters and digits. Matches chain, and
     an account without a name matches nothing.
 
     ``company_id`` is the company's smallest account id. ``lead_count`` counts the account's
@@ -71,7 +74,8 @@ def account_name_matching(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Each slip of a name is looked up among the names that exist, so names are never compared in pairs.
     by_digest = spellings.select(*_digest("name_key"), F.col("node").alias("other_node"))
-    links = _slips(spellings).join(by_digest, ["digest", "check_digest"]).select("node", "other_node")
+    slips = _slips(spellings, shortest_with_slips)
+    links = slips.join(by_digest, ["digest", "check_digest"]).select("node", "other_node")
     companies = spellings.join(connected_components(links), "node", "left")
 
     lead_counts = (
@@ -104,7 +108,7 @@ def _name_key() -> Column:
     return F.nullif(F.replace(without_legal_form, F.lit(" ")), F.lit(""))
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
+def _slips(spellings: DataFrame, shortest: int) -> DataFrame:
     """The digest of every way to drop one letter of a name or swap two. Digits tell branches apart and stay."""
     name, at = F.col("name_key"), F.col("at")
     before, this, following = F.left(name, at - 1), F.substring(name, at, 1), F.substring(name, at + 1, 1)
@@ -115,7 +119,7 @@ def _slips(spellings: DataFrame) -> DataFrame:
     return (
         spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name))))
         .select("node", F.explode(slips).alias("slip"))
-        .where(F.length("slip") >= SHORTEST_NAME_WITH_SLIPS)
+        .where(F.length("slip") >= shortest)
         .select("node", *_digest("slip"))
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
 from funnelmill.defaults import HALF_YEAR_START
+from funnelmill.errors import InvalidParameter
 from funnelmill.functions.sales import or_unknown
 from funnelmill.operators.combine import sum_by
 from funnelmill.session import materialize
@@ -18,6 +19,7 @@ SHARE_HALF_LIFE_DAYS = 90
 # A day that misses the fit by more than this many typical errors counts as if it missed by that many.
 OUTLIER_ERRORS = 2.0
 FIT_STEPS = 30
+SHORTEST_HISTORY_DAYS = 14
 
 
 def daily_leads_forecast(
@@ -30,9 +32,12 @@ def daily_leads_forecast(
     """Forecast each source's new leads for the days after the history, beside the number that came.
 
     Most sources are too small to show their own rhythm. So the weekly pattern and the trend are
-    learned from all leads together, and each source gets its recent share of that total.
+    learned from all leads together, and each source gets its recent share of that total. That takes
+    two weeks of history; a shorter one is refused.
     """
     history = Days.between(history_start, history_end)
+    if len(history) < SHORTEST_HISTORY_DAYS:
+        raise InvalidParameter(f"a forecast needs {SHORTEST_HISTORY_DAYS} days of history, not {len(history)}")
     future = Days.between(history.last + timedelta(days=1), history.last + timedelta(days=horizon))
     leads = open_crm(spark, source).dated("leads", "lead_source", days=Days.between(history.first, future.last))
     counts = materialize(leads.groupBy("metric_date", or_unknown("lead_source")).count())
@@ -61,8 +66,8 @@ def extend_weekly_series(counts: np.ndarray, horizon: int) -> np.ndarray:
     Line and factors are fitted in turns. Between turns, campaign days and outages are pulled in
     towards the fit, so that they shape neither.
     """
-    if len(counts) < 14 or not counts.any():
-        return np.full(horizon, counts.mean())
+    if not counts.any():
+        return np.zeros(horizon)
     day = np.arange(len(counts) + horizon)
     known, weekday = day < len(counts), day % 7
     tamed, level = counts, np.ones(len(day))

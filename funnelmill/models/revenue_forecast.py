@@ -1,5 +1,6 @@
 """Next quarter's won revenue from the deals that are open now."""
 
+from collections import Counter
 from datetime import date, timedelta
 from statistics import NormalDist
 
@@ -21,16 +22,14 @@ from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Target, open_warehouse
 
-# A deal that is still open this long after the day first promised counts as one that never closes.
 GRACE_DAYS = 30
-LONGEST_SLIP_DAYS = 365
 RANGE_COVERAGE = 0.8
 
 CLOSING_MODEL = Classifier("closing_model", numbers=(*TOUCH_COUNTS, *AMOUNT_FEATURES), categories=("lead_source",))
 
 
 def open_revenue_forecast(
-    spark: SparkSession, source: Source, as_of: Day = YEAR_END, warehouse: Target = None
+    spark: SparkSession, source: Source, as_of: Day = YEAR_END, warehouse: Target = None, grace_days: int = GRACE_DAYS
 ) -> DataFrame:
     """Per team, the revenue that the deals open on a day will bring in the next calendar quarter.
 
@@ -38,6 +37,9 @@ def open_revenue_forecast(
     slipped so far, times its chance of then being won. Only rows loaded by ``as_of`` are used, so a
     past forecast can be reproduced. ``low_revenue`` and ``high_revenue`` span the middle 80% of
     outcomes if deals are decided independently. Undated deals count as open but bring nothing.
+
+    Slips are learned from the deals first promised at least ``grace_days`` ago. Those of them that are
+    still open count as never closing.
     """
     as_of, warehouse = as_day(as_of), open_warehouse(spark, warehouse)
     crm = open_crm(spark, source).loaded_before(as_of + timedelta(days=1))
@@ -47,7 +49,8 @@ def open_revenue_forecast(
     CLOSING_MODEL.train(deals.where(~is_open).withColumn("label", F.col("outcome") == WON), warehouse)
 
     quarter_start = F.add_months(period_start(F.lit(as_of), "quarter"), 3)
-    chance = F.col("win_chance") * _chance_to_close(deals, as_of, quarter_start, F.add_months(quarter_start, 3))
+    matured = deals.where(F.col("promised") <= as_of - timedelta(days=grace_days))
+    chance = F.col("win_chance") * _chance_to_close(matured, as_of, quarter_start, F.add_months(quarter_start, 3))
     amount = or_zero("amount").cast("double")
     per_rep = (
         CLOSING_MODEL.predict(deals.where(is_open), warehouse, "win_chance")
@@ -91,25 +94,18 @@ def _deals(crm: Crm) -> DataFrame:
     )
 
 
-def _chance_to_close(deals: DataFrame, as_of: date, start: Column, end: Column) -> Column:
+def _chance_to_close(matured: DataFrame, as_of: date, start: Column, end: Column) -> Column:
     """The chance that a deal which is still open on ``as_of`` is decided on or after ``start`` and before ``end``."""
-    never = LONGEST_SLIP_DAYS + 1
-    slip = F.when(F.col("outcome") == OPEN, never).otherwise(_slip_to("metric_date", "promised"))
-    matured = deals.where(F.col("promised") <= as_of - timedelta(days=GRACE_DAYS))
-
-    # One made-up punctual deal lets close dates be taken at their word when there is no history.
-    histogram = np.zeros(LONGEST_SLIP_DAYS + never + 1)
-    histogram[LONGEST_SLIP_DAYS] = 1
-    for days, count in matured.groupBy(slip).count().collect():
-        histogram[days + LONGEST_SLIP_DAYS] += count
+    slip = F.when(F.col("outcome") != OPEN, F.datediff(F.coalesce("metric_date", "promised"), "promised"))
+    # The calendar bounds the slips. A made-up punctual deal lets close dates be believed when there is no history.
+    slips = Counter(dict(matured.groupBy(slip).count().collect())) + Counter([0])
+    never, lowest = slips.pop(None, 0), min(slips)
+    histogram = np.array([*[slips[days] for days in range(lowest, max(slips) + 1)], never])
     at_least = F.from_json(F.lit(str(histogram[::-1].cumsum()[::-1].tolist())), "array<double>")
 
     def undecided_on(day: Column) -> Column:
-        return at_least[_slip_to(day, "metric_date") + LONGEST_SLIP_DAYS]
+        place = F.datediff(day, "metric_date") - lowest
+        return F.coalesce(F.get(at_least, F.greatest(place, F.lit(0))), F.lit(never))
 
     within = ratio(undecided_on(start) - undecided_on(end), undecided_on(F.lit(as_of + timedelta(days=1))))
     return F.when(F.col("metric_date").isNotNull(), or_zero(within)).otherwise(0.0)
-
-
-def _slip_to(day: Column | str, planned: str) -> Column:
-    return F.least(F.greatest(F.datediff(day, planned), F.lit(-LONGEST_SLIP_DAYS)), F.lit(LONGEST_SLIP_DAYS + 1))

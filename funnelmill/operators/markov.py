@@ -1,61 +1,37 @@
 """The chance that a random walk over observed steps ever reaches a goal."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.numbers import total
 from funnelmill.operators.checkpoints import checkpoint, follow
+from funnelmill.operators.combine import sum_by
 
-# Up to this many distinct steps, the table of steps is a small matrix, whatever data it was counted from.
-MOST_STEPS_IN_A_MATRIX = 1_000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-15
 
 
-def reach_chances(steps: DataFrame, goal: str, most_in_a_matrix: int = MOST_STEPS_IN_A_MATRIX) -> DataFrame:
+def reach_chances(steps: DataFrame, goal: str) -> DataFrame:
     """For each ``state``: its ``visits``, and the ``chance`` that a walk from it reaches the goal.
 
     ``steps`` has the ``count`` of each ``state`` and ``next_state``, which is null for a dead end
     and after the goal. As the steps were observed in finite sequences, every walk ends.
+
+    Each pass joins the walks to themselves and so doubles their length, until the share of those
+    still under way is negligible. A walk that has reached the goal stays there.
     """
     steps, count, _ = checkpoint(steps)
-    return _by_matrix(steps, goal) if count <= most_in_a_matrix else _by_joins(steps, count, goal)
-
-
-def _by_matrix(steps: DataFrame, goal: str) -> DataFrame:
-    """Squaring the matrix doubles the length of the walks that are accounted for."""
-    counted = steps.select("state", "next_state", "count").collect()
-    index = {state: position for position, state in enumerate(sorted({row.state for row in counted}))}
-    visits, moves = np.zeros(len(index), dtype="int64"), np.zeros((len(index), len(index)))
-    for state, next_state, count in counted:
-        visits[index[state]] += count
-        if next_state is not None:
-            moves[index[state], index[next_state]] = count
-
-    moves /= visits[:, None]
-    chance = np.array([state == goal for state in index], dtype="float64")
-    while moves.sum() > TOLERANCE:
-        chance, moves = chance + moves @ chance, moves @ moves
-    result = {"state": pa.array(list(index), pa.string()), "visits": visits, "chance": chance.clip(max=1.0)}
-    return steps.sparkSession.createDataFrame(pa.table(result))
-
-
-def _by_joins(steps: DataFrame, count: int, goal: str) -> DataFrame:
-    """Each pass lengthens all walks by one step, until the share of those still under way is negligible."""
-    visits = F.sum("count")
-    walks = steps.select("state").distinct().withColumns({"chance": F.lit(0.0), "under_way": F.lit(1.0)})
-    pending = True
-    while pending:
-        onward = walks.select(F.col("state").alias("next_state"), "chance", "under_way")
-        longer = (
-            follow(steps, count, onward, "next_state", "left")
-            .groupBy("state")
-            .agg(
-                visits.alias("visits"),
-                *[(total(F.col("count") * F.col(name)) / visits).alias(name) for name in ("chance", "under_way")],
-            )
-            .withColumn("chance", F.when(F.col("state") == goal, 1.0).otherwise(F.col("chance")))
+    visits = steps.groupBy("state").agg(F.sum("count").alias("visits"))
+    end = F.when(F.col("state") == goal, goal).otherwise(F.col("next_state"))
+    first_steps = follow(steps, count, visits, "state").select(
+        "state", end.alias("end"), (F.col("count") / F.col("visits")).alias("chance")
+    )
+    under_way = (F.col("end") != goal) & (F.col("chance") > TOLERANCE)
+    walks = checkpoint(first_steps.where(F.col("end").isNotNull()), pending=under_way)
+    while walks.pending:
+        doubled = (
+            follow(walks.rows, walks.size, walks.rows.toDF("end", "next_end", "next_chance"), "end")
+            .groupBy("state", F.col("next_end").alias("end"))
+            .agg(F.sum(F.col("chance") * F.col("next_chance")).alias("chance"))
         )
-        walks, _, pending = checkpoint(longer, pending=F.col("under_way") > TOLERANCE)
-    return walks.drop("under_way")
+        walks = checkpoint(doubled, pending=under_way)
+    arrived = walks.rows.where(F.col("end") == goal).select("state", F.least("chance", F.lit(1.0)).alias("chance"))
+    return sum_by(["state"], visits, arrived)

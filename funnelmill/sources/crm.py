@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 from datetime import date
 from functools import cache, partial
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -26,8 +27,6 @@ from funnelmill.sources.schemas import AMOUNT, EVENT_DAY_PARTITION, EVENT_TIME,
 
 SOURCE_SETTING = "spark.funnelmill.source"
 
-# One task handles a table of this size faster than a job could look for hot keys in it.
-SMALL_TABLE_BYTES = 5 * 2**20
 # Parquet cannot be split within a row group, which is usually up to this large.
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -52,6 +51,7 @@ class Crm:
         self._stored_bytes = cache(stored_bytes)
         self._row_count = cache(lambda table: self._open(table).count())
         self._hot_keys: dict[tuple[str, str], HotKeys] = {}
+        self._probing = Lock()
 
     def has(self, table: str) -> bool:
         try:
@@ -80,11 +80,10 @@ class Crm:
         return rows if has_splits else rows.repartition(cores, id_column(table))
 
     def hot_keys(self, table: str, column: str) -> HotKeys:
-        """The values of a column that would overload a task. They are looked for once, and not in a small table."""
-        if self._stored_bytes(table) <= SMALL_TABLE_BYTES:
-            return {}
-        if (table, column) not in self._hot_keys:
-            self._hot_keys[table, column] = find_hot_keys(self.read(table, column), column, self._row_count(table))
+        """The values of a column that would overload a task. Jobs that share this source look for them once."""
+        with self._probing:
+            if (table, column) not in self._hot_keys:
+                self._hot_keys[table, column] = find_hot_keys(self.read(table, column), column, self._row_count(table))
         return self._hot_keys[table, column]
 
     def loaded_between(self, start: date | str | None, end: date | str | None) -> Crm:

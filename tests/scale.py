@@ -4,19 +4,16 @@ import io
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.session import settings_changed
-from funnelmill.sources import crm
 
 
 @contextmanager
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Within the block, hot keys are split in tables of any size, and Spark broadcasts nothing unasked."""
-    with pytest.MonkeyPatch.context() as patch, settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        patch.setattr(crm, "SMALL_TABLE_BYTES", 0)
+    """Within the block, Spark broadcasts nothing unasked."""
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmill.errors import FunnelmillError
+from funnelmill.errors import FunnelmillError, InvalidParameter
 from funnelmill.models.lead_forecast import daily_leads_forecast, extend_weekly_series
 from funnelmill.models.lead_score import lead_conversion_score, score_new_leads
 from funnelmill.models.rep_segments import SHARES, rep_activity_segments
@@ -60,6 +60,11 @@ def test_win_chances_rank_unseen_deals_without_their_stage_names(spark, medium_c
     assert dict(from_stored_model) == pytest.approx(chances.win_chance.to_dict())
 
 
+def test_win_chances_rank_better_when_there_are_more_deals_to_learn_from(spark, large_crm):
+    decided = opportunity_win_score(spark, large_crm).where("outcome <> 'open'").toPandas()
+    assert area_under_curve(decided.outcome == "won", decided.win_chance) >= 0.67
+
+
 @pytest.mark.parametrize("job", [lead_conversion_score, opportunity_win_score])
 @pytest.mark.parametrize("scored_from", ["2025-10-01", "1900-01-01"], ids=["with history", "with nothing to learn"])
 def test_odd_rows_get_one_chance_each(spark, odd_crm, at_scale, job, scored_from):
@@ -93,6 +98,11 @@ def test_the_lead_forecast_does_not_see_later_leads(spark, odd_crm):
     assert all(0 <= leads < np.inf for leads in forecasts.values())
 
 
+def test_a_history_of_less_than_two_weeks_is_refused(spark, empty_crm):
+    with pytest.raises(InvalidParameter, match="14 days of history"):
+        daily_leads_forecast(spark, empty_crm, "2025-12-01", "2025-12-13")
+
+
 def test_a_spike_bends_neither_trend_nor_weekly_rhythm():
     truth = np.tile([1.0, 1.2, 1.1, 1.0, 0.9, 0.2, 0.0], 12) * np.linspace(100, 180, 84)
     observed = truth[:70].copy()
@@ -133,6 +143,17 @@ def test_the_revenue_range_covers_what_a_known_process_goes_on_to_win(spark, crm
     assert float(forecast.forecast_revenue) == pytest.approx(won_next_quarter, rel=0.1)
 
 
+def test_slips_of_more_than_a_year_count_in_full(spark, crm_of):
+    def deal(opp_id: int, promised: str, **later) -> list[dict]:
+        first = {"opp_id": opp_id, "amount": "1000", "close_date": promised, "loaded_at": "2022-01-01"}
+        return [first, first | later]
+
+    won_late = {"close_date": "2025-06-01", "stage_name": "Won", "loaded_at": "2025-06-01"}
+    history = [row for opp_id in range(9) for row in deal(opp_id, "2024-01-01", **won_late)]
+    (forecast,) = open_revenue_forecast(spark, crm_of(opportunities=history + deal(9, "2024-09-01"))).collect()
+    assert forecast.expected_wins > 0.7
+
+
 def test_every_open_deal_is_in_one_teams_forecast(spark, odd_crm, at_scale):
     open_business = f"""
         WITH every_deal AS (FROM opportunities), owners AS (

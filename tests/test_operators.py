@@ -150,8 +150,7 @@ def test_components_of_long_shuffled_chains(spark):
     assert_same_rows(found.collect(), [(node, min(chain)) for chain in chains for node in chain])
 
 
-@pytest.mark.parametrize("most_in_a_matrix", [1_000, 0])
-def test_reach_chances_solve_the_linear_system(spark, most_in_a_matrix):
+def test_reach_chances_solve_the_linear_system(spark):
     steps = [("a", "b", 50), ("a", None, 950), ("b", "a", 1), ("b", "goal", 400), ("b", "lost", 599)]
     steps += [("goal", None, 400), ("lost", None, 599)]
     states, visits = ["a", "b", "goal", "lost"], defaultdict(int)
@@ -163,4 +162,10 @@ def test_reach_chances_solve_the_linear_system(spark, most_in_a_matrix):
     chances = np.linalg.solve(np.eye(4) - moves, [0, 0, 1, 0])
 
     rows = frame(spark, {"state": "string", "next_state": "string", "count": "bigint"}, steps)
-    assert_same_rows(reach_chances(rows, "goal", most_in_a_matrix).collect(), zip(states, visits.values(), chances))
+    assert_same_rows(reach_chances(rows, "goal").collect(), zip(states, visits.values(), chances))
+
+
+def test_walks_of_a_thousand_steps_are_followed_to_their_end(spark):
+    steps = [("a", "b", 998), ("a", "goal", 1), ("a", None, 1), ("b", "a", 998), ("goal", None, 1)]
+    rows = frame(spark, {"state": "string", "next_state": "string", "count": "bigint"}, steps)
+    assert_same_rows(reach_chances(rows, "goal").collect(), [("a", 1000, 0.5), ("b", 998, 0.5), ("goal", 1, 1.0)])

@@ -53,8 +53,9 @@ def test_the_stage_snapshot_needs_no_join(crm, at_scale):
     assert scans_and_shuffles(plan) == (3, 2) and "Join" not in plan
 
 
-def test_timelines_without_a_hot_key_take_one_shuffle(spark, crm):
-    assert scans_and_shuffles(physical_plan(follow_up_gaps(spark, crm))) == (1, 1)
+def test_timelines_without_a_hot_key_take_one_shuffle(spark, crm_of):
+    evenly_touched = crm_of(activities=[{"lead_id": lead} for lead in range(100)])
+    assert scans_and_shuffles(physical_plan(follow_up_gaps(spark, evenly_touched))) == (1, 1)
 
 
 def test_the_leaderboard_is_cut_down_before_its_shuffle(spark, crm):
