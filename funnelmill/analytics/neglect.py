@@ -10,10 +10,11 @@ from funnelmill.defaults import RUN_DATE
 from funnelmill.functions.numbers import money, total
 from funnelmill.functions.sales import is_open, reads_as
 from funnelmill.functions.times import day_of
-from funnelmill.ingest.versions import current_opportunities
-from funnelmill.metrics.credit import REP_DAY, credit_to
+from funnelmill.ingest.versions import current_leads, current_opportunities
+from funnelmill.metrics.credit import REP_DAY
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.skew import skew_join
+from funnelmill.session import materialize
 from funnelmill.sources import Source, open_crm
 
 STALLED_AFTER_DAYS = 14
@@ -51,15 +52,14 @@ def stalled_opportunities(
 def departed_rep_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """For each rep who has left: what needs a new owner, and what was filed under them after their last day.
 
-    A lead is open unless its status is 'Converted' or 'Disqualified'. Leads rows and the credit for
-    deals are counted as in the rep tables, but each deal is judged by its current row.
+    Each lead and each deal counts once, as its last loaded row has it, and a deal belongs to the present
+    owner of its lead. A lead is open unless its status is 'Converted' or 'Disqualified'.
     """
     crm = open_crm(spark, source)
+    current = materialize(current_leads(crm))
     is_settled = reads_as("status", "Converted") | reads_as("status", "Disqualified")
-    leads = (
-        crm.read("leads", "rep_id", "created_at", "status")
-        .groupBy(day_of("created_at").alias("metric_date"), "rep_id")
-        .agg(F.count("*").alias("leads"), F.count_if(~is_settled).alias("open_leads"))
+    leads = current.groupBy(day_of("created_at").alias("metric_date"), "rep_id").agg(
+        F.count("*").alias("leads"), F.count_if(~is_settled).alias("open_leads")
     )
     touches = crm.dated("activities", "rep_id").groupBy(*REP_DAY).agg(F.count("*").alias("touches"))
     deals_per_lead = (
@@ -68,7 +68,7 @@ def departed_rep_backlog(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("lead_id")
         .agg(F.count("*").alias("open_deals"), F.sum("amount").alias("open_amount"))
     )
-    deals = sum_by(["rep_id"], credit_to("rep_id", crm, deals_per_lead, ["open_deals", "open_amount"]))
+    deals = sum_by(["rep_id"], deals_per_lead.join(current, "lead_id").select("rep_id", "open_deals", "open_amount"))
 
     departed = crm.read("reps", "rep_id", "rep_name", "left_on").where(F.col("left_on").isNotNull())
     after_leaving = F.col("metric_date") > F.col("left_on")

@@ -1,10 +1,11 @@
-"""One current row for each opportunity, out of all that were loaded for it."""
+"""One current row for each lead or opportunity, out of all that were loaded for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import MONEY_TOTAL, money, or_zero, total
 from funnelmill.functions.sales import won_amount
+from funnelmill.operators.combine import latest_by
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, open_warehouse
 from funnelmill.warehouse.table import fields
@@ -26,6 +27,12 @@ CURRENT_OPPORTUNITIES = Table(
 )
 
 
+def current_leads(crm: Crm) -> DataFrame:
+    """The owner, status and creation time in each lead's last loaded row. Rows without an id are no lead."""
+    precedence = ("loaded_at", "rep_id", "status", "created_at")
+    return latest_by(crm.read("leads", "lead_id", *precedence).dropna(subset="lead_id"), ["lead_id"], precedence)
+
+
 def current_opportunities(crm: Crm) -> DataFrame:
     """Each opportunity's last loaded row. Rows loaded together are told apart by their values, greatest first."""
     precedence = ("loaded_at", "amount", "close_date", "stage_name", "lead_id")
