@@ -10,7 +10,7 @@ from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack
 from funnelmill.operators.daily import look_back
 from funnelmill.sources import Crm, Source
-from funnelmill.warehouse import Table, Target
+from funnelmill.warehouse import Table, Target, open_warehouse
 from funnelmill.warehouse.table import METRIC_DATE, fields
 
 # 2**14 registers take 8 KB per day and give a standard error of 0.8%.
@@ -60,6 +60,12 @@ def approx_leads_touched(
     last_day: Day = YEAR_END,
     warehouse: Target = None,
 ) -> DataFrame:
-    """Store the daily sketches for a range, and estimate from them alone the leads touched in 1, 7 and 30 days."""
-    days = Days.between(first_day, last_day)
-    return estimate_reach(TOUCH_SKETCHES.run(spark, source, days.span(lookback=max(SPANS) - 1), warehouse), days)
+    """Store the daily sketches for a range, and estimate from them alone the leads touched in 1, 7 and 30 days.
+
+    The days before the range are sketched only if they are not stored yet.
+    """
+    days, warehouse = Days.between(first_day, last_day), open_warehouse(spark, warehouse)
+    needed = days.span(lookback=max(SPANS) - 1)
+    stored = Days.found_in(warehouse.read(DAILY_TOUCH_SKETCHES, needed - days))
+    TOUCH_SKETCHES.run(spark, source, needed - stored, warehouse)
+    return estimate_reach(warehouse.read(DAILY_TOUCH_SKETCHES, needed), days)

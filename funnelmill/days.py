@@ -82,11 +82,15 @@ class Days:
 
     def hold(self, column: str = "metric_date") -> Column:
         """Whether a date or time lies on one of the days. The outer bounds reach the scan."""
+        return F.expr(self.condition(column))
+
+    def condition(self, column: str) -> str:
+        """What ``hold`` tests, in SQL."""
         if not self:
-            return F.lit(False)
-        condition = f"date({column}) BETWEEN DATE'{self.first}' AND DATE'{self.last}'"
+            return "false"
+        in_span = f"date({column}) BETWEEN DATE'{self.first}' AND DATE'{self.last}'"
         has_gaps = len(self) <= (self.last - self.first).days
-        return F.expr(f"{condition} AND date({column}) IN ({self._literals()})" if has_gaps else condition)
+        return f"{in_span} AND date({column}) IN ({self._literals()})" if has_gaps else in_span
 
     def each(self) -> Column:
         """A ``metric_date`` column that repeats its row once for each day."""

@@ -60,8 +60,12 @@ class Folder:
         self._own.add(name)
         return name
 
+    def is_own(self, name: str) -> bool:
+        """Whether ``new_name`` gave this name, or that of a folder above it."""
+        return any(f"{name}/".startswith(f"{own}/") for own in tuple(self._own))
+
     def discard(self, name: str) -> None:
-        if not any(name == own or name.startswith(f"{own}/") for own in self._own):
+        if not self.is_own(name):
             raise ValueError(f"{name} was not made by this run")
         self._files.delete(self._path(name), True)
 

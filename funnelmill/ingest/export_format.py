@@ -1,15 +1,17 @@
 """The format of CRM exports: which objects there are, how their fields map to columns, what a valid line is."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.json_text import parse_amount, parse_digits, parse_midnight, parse_utc_time, with_json_fields
+from funnelmill.operators.checkpoints import checkpoint
 from funnelmill.operators.combine import latest_by
 from funnelmill.sources import Crm
 from funnelmill.sources.schemas import AMOUNT, ID, SCHEMAS, TIME
+from funnelmill.warehouse import Snapshot, Table
 
 COMMON_FIELDS = ("Id", "ModifiedAt", "IsDeleted")
 
@@ -107,12 +109,12 @@ def valid_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 
 
-def newer_versions(versions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each record's newest version, if that is newer than the record's one row in ``stored``."""
-    version = F.struct(*VERSION_ORDER)
+def newer_versions(versions: DataFrame, snapshot: Snapshot, table: Table) -> DataFrame:
+    """Each record's newest version, if that is newer than the record's one row in the table."""
+    newest, version = checkpoint(latest_by(versions, table.key, VERSION_ORDER)), F.struct(*VERSION_ORDER)
+    stored = snapshot.look_up(table, newest).select(*table.key, version.alias("stored_version"))
     return (
-        latest_by(versions, key, VERSION_ORDER)
-        .join(stored.select(*key, version.alias("stored_version")), list(key), "left")
+        newest.rows.join(stored, list(table.key), "left")
         .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
         .drop("stored_version")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.functions.numbers import money
@@ -11,7 +11,6 @@ from funnelmill.ingest.export_format import (
     EXPORT_OBJECTS,
     LEAD,
     OPPORTUNITY,
-    VERSION_ORDER,
     ExportObject,
     checked_exports,
     is_one_of,
@@ -20,20 +19,34 @@ from funnelmill.ingest.export_format import (
 )
 from funnelmill.ingest.quarantine import parsed_once, set_aside
 from funnelmill.metrics.credit import daily_opportunities
-from funnelmill.operators.combine import latest_by, stack, sum_by
+from funnelmill.operators.checkpoints import Checkpoint, checkpoint
+from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.skew import skew_join
-from funnelmill.session import materialize, one_row, side_by_side, written
+from funnelmill.session import one_row, side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
-from funnelmill.sources.schemas import MIRROR_TABLES, SCHEMAS, id_column
+from funnelmill.sources.schemas import EVENT_DAY_PARTITION, EVENT_TIME, MIRROR_TABLES, SCHEMAS, id_column
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 from funnelmill.warehouse.table import fields
 
 # Ids may repeat, as they do in the source, until an export replaces all rows of the id.
 MIRROR = {
-    name: Table(f"crm_{name}", fields(**SCHEMAS[name], from_export="boolean"), key=[id_column(name)], check_key=False)
+    name: Table(
+        f"crm_{name}",
+        fields(**SCHEMAS[name], from_export="boolean"),
+        key=[id_column(name)],
+        day=EVENT_TIME.get(name),
+        day_folders=name in EVENT_TIME,
+        check_key=False,
+    )
     for name in MIRROR_TABLES
 }
 
+# The touches that each load after the first added or removed, for jobs that keep something derived from them.
+TOUCH_CHANGES = Table(
+    "crm_touch_changes", fields(load_number="int", lead_id="bigint", activity_ts="timestamp_ntz", removed="boolean")
+)
+_LAST_LOAD = "activity_load_number"
+
 # The line that was last applied to each record, deleted ones included. It keeps an older line that is
 # loaded later from undoing a newer one.
 APPLIED_LINES = {
@@ -50,7 +63,34 @@ APPLIED_LINES = {
 def mirrored(crm: Crm, mirror: Warehouse) -> Crm:
     """The source with every table that the mirror holds taken from the mirror's current version."""
     snapshot = mirror.snapshot()
-    return crm.with_tables(**{name: snapshot.read(table) for name, table in MIRROR.items() if snapshot.has(table)})
+
+    def open_table(name: str) -> DataFrame:
+        table = MIRROR[name]
+        return snapshot.read_partitioned(table, EVENT_DAY_PARTITION) if table.day_folders else snapshot.read(table)
+
+    held = [name for name, table in MIRROR.items() if snapshot.has(table)]
+    return crm.overlaid(held, open_table, snapshot.read(TOUCH_CHANGES))
+
+
+def replace_records(transaction: Transaction, name: str, changes: Checkpoint, deleted: Column) -> None:
+    """Remove the mirror's rows with an id of the changes, on whatever day they lie, and add those not ``deleted``."""
+    table = MIRROR[name]
+    if name == "activities" and changes.size and transaction.has(table):
+        number = transaction.bookmark(_LAST_LOAD, 0) + 1
+        removed = transaction.look_up(table, changes).join(changes.rows, list(table.key), "left_semi")
+        added = changes.rows.where(~deleted)
+        touches = stack(removed.withColumn("removed", F.lit(True)), added.withColumn("removed", F.lit(False)))
+        logged = touches.withColumn("load_number", F.lit(number)).select(*TOUCH_CHANGES.columns).dropna()
+        transaction.append(TOUCH_CHANGES, logged)
+        transaction.set_bookmark(_LAST_LOAD, number)
+    transaction.merge(table, changes.rows, deleted)
+
+
+def load_rows(crm: Crm, mirror: Warehouse, name: str) -> None:
+    """Store a load of typed rows. Each id keeps exactly the rows, repeats included, of the last load that held it."""
+    rows = checkpoint(crm.read(name).withColumn("from_export", F.lit(False)))
+    with mirror.transaction() as transaction:
+        replace_records(transaction, name, rows, deleted=F.lit(False))
 
 
 def load_exports(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject]) -> None:
@@ -62,12 +102,13 @@ def load_crm_mirror(spark: SparkSession, source: Source, mirror: Target = None)
     """Merge the exports into all six mirror tables at once, and report per object what became of its lines.
 
     Each record's newest line decides: it deletes the record, or replaces all its rows by one.
-    ``superseded`` counts its other lines and ``ignored`` the deletes of records that were never there.
+    ``superseded`` counts its other lines, and all that are no newer than one of an earlier load.
+    ``ignored`` counts the deletes of records that were not there.
     """
     crm, mirror = open_crm(spark, source), open_warehouse(spark, mirror)
     before, checked = mirrored(crm, mirror), parsed_once(checked_exports(crm))
-    _merge_lines(crm, mirror, EXPORT_OBJECTS, checked)
-    return _load_report(checked, before, mirrored(crm, mirror))
+    applied = _merge_lines(crm, mirror, EXPORT_OBJECTS, checked)
+    return _load_report(checked, applied, before, mirrored(crm, mirror))
 
 
 def merge_lead_exports(spark: SparkSession, source: Source, mirror: Target = None) -> DataFrame:
@@ -99,35 +140,38 @@ def merge_opportunity_exports(spark: SparkSession, source: Source, mirror: Targe
     )
 
 
-def _merge_lines(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject], checked: DataFrame) -> None:
+def _merge_lines(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject], checked: DataFrame) -> DataFrame:
+    """Returns the ``object_name``, ``record_id`` and ``is_deleted`` of each line that was applied."""
     with mirror.transaction() as transaction:
         merges = [partial(_merge_object, transaction, crm, kind, checked) for kind in objects]
-        side_by_side(crm.spark, [*merges, partial(set_aside, transaction, checked)])
+        *applied, _ = side_by_side(crm.spark, [*merges, partial(set_aside, transaction, checked)])
+    return stack(*applied)
 
 
-def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checked: DataFrame) -> None:
+def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checked: DataFrame) -> DataFrame:
     applied = APPLIED_LINES[kind.table]
     versions = valid_lines(checked.where(is_one_of(kind))).select(
         *applied.columns, *kind.values(), F.coalesce("exported_at", "modified_at").alias("loaded_at"), "is_deleted"
     )
-    changes = materialize(newer_versions(versions, transaction.read(applied), applied.key))
-    remember = partial(transaction.upsert, applied, changes.select(*applied.columns))
+    as_stored = {id_column(kind.table): F.col("record_id"), "from_export": F.lit(True)}
+    changes = checkpoint(newer_versions(versions, transaction, applied).withColumns(as_stored))
+    remember = partial(transaction.upsert, applied, changes.rows.select(*applied.columns))
     side_by_side(crm.spark, [partial(_apply_changes, transaction, crm, kind.table, changes), remember])
+    return changes.rows.select(F.lit(kind.name).alias("object_name"), "record_id", "is_deleted")
 
 
-def _apply_changes(transaction: Transaction, crm: Crm, name: str, changes: DataFrame) -> None:
+def _apply_changes(transaction: Transaction, crm: Crm, name: str, changes: Checkpoint) -> None:
     """The first load copies the source table with the changes applied; later ones write the changes alone."""
     table, key = MIRROR[name], id_column(name)
-    changes = changes.withColumnRenamed("record_id", key).withColumn("from_export", F.lit(True))
     if transaction.has(table):
-        transaction.merge(table, changes, deleted=F.col("is_deleted"))
+        replace_records(transaction, name, changes, deleted=F.col("is_deleted"))
         return
-    untouched = skew_join(crm.read(name), changes.select(key), key, crm.hot_keys(name, key), "left_anti")
-    added = changes.where(~F.col("is_deleted"))
+    untouched = skew_join(crm.read(name), changes.rows.select(key), key, crm.hot_keys(name, key), "left_anti")
+    added = changes.rows.where(~F.col("is_deleted"))
     transaction.overwrite(table, stack(untouched.withColumn("from_export", F.lit(False)), added).select(*table.columns))
 
 
-def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
+def _load_report(checked: DataFrame, applied: DataFrame, before: Crm, after: Crm) -> DataFrame:
     every_object = F.explode(F.lit([kind.name for kind in EXPORT_OBJECTS])).alias("object_name")
     report = sum_by(
         ["object_name"],
@@ -135,7 +179,7 @@ def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
         checked.where(is_one_of(*EXPORT_OBJECTS))
         .groupBy("object_name")
         .agg(F.count("*").alias("lines"), F.count("reason").alias("rejected")),
-        _outcomes(valid_lines(checked), before),
+        _outcomes(applied, before),
         _stored_ids(after).groupBy("object_name").agg(F.count("*").alias("rows_after")),
     )
     superseded = (F.col("lines") - F.col("rejected") - F.col("records")).alias("superseded")
@@ -144,10 +188,9 @@ def _load_report(checked: DataFrame, before: Crm, after: Crm) -> DataFrame:
     )
 
 
-def _outcomes(lines: DataFrame, before: Crm) -> DataFrame:
-    """Per object: the ``records`` that the lines name, and what their newest lines do to the mirror."""
-    record = ["record_id", "object_name"]
-    newest = written(latest_by(lines.select(*record, "is_deleted", *VERSION_ORDER), record, VERSION_ORDER))
+def _outcomes(applied: DataFrame, before: Crm) -> DataFrame:
+    """Per object: the ``records`` to which a line was applied, and what that did to the mirror."""
+    record, newest = ["record_id", "object_name"], written(applied)
     # If the exported ids fit a broadcast, Spark applies them before the grouping, and few ids are shuffled.
     stored = _stored_ids(before).distinct().join(newest, record, "left_semi")
     known, deleted = F.col("known").isNotNull(), F.col("is_deleted")

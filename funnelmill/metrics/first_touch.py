@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
 from funnelmill.metrics.exec_funnel import EXEC_FUNNEL, build_exec_funnel
-from funnelmill.metrics.lead_facts import first_touches
+from funnelmill.metrics.lead_facts import first_touches, timed_touches
+from funnelmill.operators.checkpoints import checkpoint
+from funnelmill.operators.combine import stack
+from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 from funnelmill.warehouse.table import LEAD_ID, fields
@@ -32,6 +35,7 @@ BATCH_STARTS = (QUARTER_START, date(2025, 12, 1))
 
 _LAST_BATCH = "first_touch_batch"
 _LAST_LOAD = "first_touch_loaded_at"
+_LAST_LOGGED_LOAD = "first_touch_load_number"
 
 
 def merge_first_touches(transaction: Transaction, batch: Crm, batch_number: int) -> None:
@@ -40,33 +44,15 @@ def merge_first_touches(transaction: Transaction, batch: Crm, batch_number: int)
     Only leads that are new, or whose first touch moves earlier, are written. A batch that is
     applied again therefore writes nothing, and a stopped job can simply be restarted.
     """
-    stored = transaction.read(FIRST_TOUCH).withColumnRenamed("first_touch_at", "stored_at")
-    changed = (
-        first_touches(batch)
-        .join(stored, "lead_id", "left")
-        .where(F.col("stored_at").isNull() | (F.col("first_touch_at") < F.col("stored_at")))
-        .select(
-            "lead_id",
-            "first_touch_at",
-            F.coalesce("first_batch", F.lit(batch_number)).alias("first_batch"),
-            F.lit(batch_number).alias("changed_batch"),
-        )
-    )
-    transaction.upsert(FIRST_TOUCH, changed)
-    transaction.set_bookmark(_LAST_BATCH, max(batch_number, transaction.bookmark(_LAST_BATCH, 0)))
+    touches = _beside_stored(transaction, first_touches(batch))
+    _store(transaction, touches.withColumn("first_touch_at", F.least("first_touch_at", "stored_at")), batch_number)
 
 
 def merge_new_loads(crm: Crm, warehouse: Warehouse) -> None:
-    """Fold in, as the next batch, the activities from the last load that was seen onwards.
-
-    That load is read again because it may have been under way at the time.
-    """
+    """Fold in, as the next batch, what the source's activities have gained or lost since the last call."""
     with warehouse.transaction() as transaction:
-        batch = crm.loaded_between(transaction.bookmark(_LAST_LOAD), None)
-        (newest,) = batch.read("activities", "loaded_at").agg(F.max("loaded_at").cast("string")).first()
-        merge_first_touches(transaction, batch, transaction.bookmark(_LAST_BATCH, 0) + 1)
-        if newest:
-            transaction.set_bookmark(_LAST_LOAD, newest)
+        merge = _merge_appended if crm.touch_changes is None else _merge_logged
+        merge(transaction, crm, transaction.bookmark(_LAST_BATCH, 0) + 1)
 
 
 def first_touch_incremental(
@@ -87,9 +73,62 @@ def first_touch_incremental(
 def exec_funnel_incremental(
     spark: SparkSession, source: Source, run_date: Day = RUN_DATE, warehouse: Target = None
 ) -> DataFrame:
-    """Upsert one day's executive funnel, reading only the activities loaded since this job last ran."""
+    """Upsert one day's executive funnel, reading only the activities loaded since this job last ran.
+
+    It equals ``exec_funnel_daily`` on a source that is appended to in order of ``loaded_at``, and on the mirror.
+    """
     days = Days([run_date])
     crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
     merge_new_loads(crm, warehouse)
     touches = warehouse.read(FIRST_TOUCH).select("lead_id", "first_touch_at")
     return replace(EXEC_FUNNEL, build=partial(build_exec_funnel, touches=touches)).run(spark, crm, days, warehouse)
+
+
+def _merge_appended(transaction: Transaction, crm: Crm, batch_number: int) -> None:
+    """The last load that was seen is read again, because it may have been under way at the time."""
+    batch = crm.loaded_between(transaction.bookmark(_LAST_LOAD), None)
+    (newest,) = batch.read("activities", "loaded_at").agg(F.max("loaded_at").cast("string")).first()
+    merge_first_touches(transaction, batch, batch_number)
+    if newest:
+        transaction.set_bookmark(_LAST_LOAD, newest)
+
+
+def _merge_logged(transaction: Transaction, crm: Crm, batch_number: int) -> None:
+    """Follow the mirror's numbered loads. Old activities are read only for leads that lost their first touch."""
+    seen = transaction.bookmark(_LAST_LOGGED_LOAD)
+    news = crm.touch_changes.where(F.col("load_number") > (seen or 0))
+    transaction.set_bookmark(_LAST_LOGGED_LOAD, news.agg(F.max("load_number")).first()[0] or seen or 0)
+    if seen is None:
+        batches = dict.fromkeys(("first_batch", "changed_batch"), F.lit(batch_number))
+        transaction.overwrite(FIRST_TOUCH, first_touches(crm).withColumns(batches))
+        transaction.set_bookmark(_LAST_BATCH, batch_number)
+        return
+
+    time, removed = F.col("activity_ts"), F.col("removed")
+    earliest = news.groupBy("lead_id").agg(
+        F.min(F.when(~removed, time)).alias("added_at"), F.min(F.when(removed, time)).alias("removed_at")
+    )
+    touches = materialize(_beside_stored(transaction, earliest))
+    touches = touches.withColumn("first_touch_at", F.least("added_at", "stored_at"))
+    has_lost = F.coalesce(F.col("removed_at") <= F.col("first_touch_at"), F.lit(False))
+    doubtful, touches = checkpoint(touches.where(has_lost).drop("first_touch_at")), touches.where(~has_lost)
+    if doubtful.size:
+        theirs = crm.with_tables(activities=doubtful.sieve(timed_touches(crm), ["lead_id"]))
+        touches = stack(touches, doubtful.rows.join(first_touches(theirs), "lead_id", "left"))
+    _store(transaction, touches, batch_number)
+
+
+def _beside_stored(transaction: Transaction, leads: DataFrame) -> DataFrame:
+    """Add to one row per lead its stored row, with the first touch as ``stored_at``."""
+    batch = checkpoint(leads)
+    stored = transaction.look_up(FIRST_TOUCH, batch).withColumnRenamed("first_touch_at", "stored_at")
+    return batch.rows.join(stored, "lead_id", "left")
+
+
+def _store(transaction: Transaction, touches: DataFrame, batch_number: int) -> None:
+    """Write the leads whose ``first_touch_at`` is not the stored one. A lead that has none any more loses its row."""
+    changed = touches.where(~F.col("first_touch_at").eqNullSafe(F.col("stored_at"))).withColumns(
+        {"first_batch": F.coalesce("first_batch", F.lit(batch_number)), "changed_batch": F.lit(batch_number)}
+    )
+    transaction.merge(FIRST_TOUCH, changed, deleted=F.col("first_touch_at").isNull())
+    transaction.set_bookmark(_LAST_BATCH, max(batch_number, transaction.bookmark(_LAST_BATCH, 0)))

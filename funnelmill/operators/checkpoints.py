@@ -1,5 +1,6 @@
 """Checkpoints that know their size, so that loops and probes for hot keys need no job to count rows."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,6 +10,9 @@ from funnelmill.functions import ColumnOrName
 from funnelmill.operators.skew import HotKeys, find_hot_keys, skew_join
 from funnelmill.session import materialize
 
+# The hashes of this many keys take some 30 MB on each executor.
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 class Checkpoint(NamedTuple):
     """Rows in the shared folder, their number, and how many of them an iteration still has to work on."""
@@ -20,6 +24,16 @@ class Checkpoint(NamedTuple):
     def hot_keys(self, key: ColumnOrName) -> HotKeys:
         return find_hot_keys(self.rows, key, self.size)
 
+    def sieve(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Thin out a large table to the rows whose key may be among these, before any shuffle moves it.
+
+        Keys that are too many to broadcast thin out nothing, and the join that follows does all the work.
+        """
+        if self.size > MOST_BROADCAST_KEYS:
+            return others
+        wanted = self.rows.select(F.xxhash64(*keys).alias("_wanted"))
+        return others.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
 
 def checkpoint(rows: DataFrame, pending: Column | None = None) -> Checkpoint:
     """Checkpoint rows and count them in the same job. Without a condition, all are pending."""

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.session import shuffle_partitions
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
@@ -30,6 +33,14 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Nulls are equal to each other."""
-    taken = others.select(*[F.col(key).alias(f"_taken_{key}") for key in keys])
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
+    """The rows whose key does not occur in ``others``. Nulls are equal to each other.
+
+    Any share of a table may have no key at all. Such rows are dealt over all tasks, and each task is
+    told if ``others`` has one too.
+    """
+    pieces, keyless = shuffle_partitions(rows.sparkSession), reduce(and_, map(F.isnull, keys))
+    dealt = rows.withColumn("_piece", F.when(keyless, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
+    told = others.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.when(keyless, pieces - 1).otherwise(0))))
+    taken = told.select(*[F.col(key).alias(f"_taken_{key}") for key in (*keys, "_piece")])
+    same = [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in (*keys, "_piece")]
+    return dealt.join(taken, same, "left_anti").drop("_piece")

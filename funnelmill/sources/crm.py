@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import cache, partial
 from threading import Lock
@@ -38,6 +38,7 @@ class Crm:
     """The source tables. Each is opened when a job first asks for it, and never written.
 
     ``stored_bytes`` gives an upper bound on a table's size, where the store can tell one cheaply.
+    ``touch_changes`` is the log of a source whose activities are not only appended but also replaced.
     """
 
     def __init__(
@@ -45,8 +46,10 @@ class Crm:
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
         stored_bytes: Callable[[str], float] = lambda table: math.inf,
+        touch_changes: DataFrame | None = None,
     ):
         self.spark = spark
+        self.touch_changes = touch_changes
         self._open_table = cache(open_table)
         self._stored_bytes = cache(stored_bytes)
         self._row_count = cache(lambda table: self._open(table).count())
@@ -111,10 +114,17 @@ class Crm:
 
     def with_tables(self, **tables: DataFrame) -> Crm:
         """The same source with some tables taken from elsewhere."""
+        return self.overlaid(tables, tables.get)
+
+    def overlaid(
+        self, tables: Collection[str], open_table: Callable[[str], DataFrame], touch_changes: DataFrame | None = None
+    ) -> Crm:
+        """Like ``with_tables``, but each is opened only when a job asks for it. The log goes with the activities."""
         return Crm(
             self.spark,
-            lambda table: tables[table] if table in tables else self._open(table),
+            lambda table: open_table(table) if table in tables else self._open(table),
             lambda table: math.inf if table in tables else self._stored_bytes(table),
+            touch_changes if "activities" in tables else self.touch_changes,
         )
 
     def with_export_files(self, folder: str) -> Crm:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from funnelmill.days import Days
 from funnelmill.functions.times import interval
-from funnelmill.operators.combine import stack
+from funnelmill.operators.checkpoints import checkpoint
+from funnelmill.operators.combine import without_keys
 from funnelmill.session import side_by_side
 from funnelmill.sources import Source
 from funnelmill.sources.schemas import SCHEMAS
@@ -39,20 +40,14 @@ def _with_reason(activities: DataFrame) -> DataFrame:
 
 
 def _store(transaction: Transaction, batch: DataFrame) -> None:
-    """Copies share their day, so a batch is compared only with the few stored days that it touches.
+    """Copies share their day, so a batch is compared only with its own ids on the few stored days that it touches.
 
     State that a watermark expires would not do: an activity dated in the future may be sent again
     at any time until then.
     """
-    accepted = batch.where(F.col("reason").isNull()).select(*IDENTITY)
-    stored = transaction.read(UNIQUE_ACTIVITIES, Days.found_in(accepted, "activity_ts"))
-    new = (
-        stack(accepted, stored.withColumn("is_stored", F.lit(True)))
-        .groupBy(*IDENTITY)
-        .agg(F.count("is_stored").alias("times_stored"))
-        .where(F.col("times_stored") == 0)
-        .drop("times_stored")
-    )
+    accepted = checkpoint(batch.where(F.col("reason").isNull()).select(*IDENTITY).distinct())
+    stored = transaction.read(UNIQUE_ACTIVITIES, Days.found_in(accepted.rows, "activity_ts"))
+    new = without_keys(accepted.rows, accepted.sieve(stored, ["activity_id"]), IDENTITY)
     side_by_side(
         transaction.spark,
         [

@@ -14,6 +14,7 @@ from funnelmill.functions.numbers import MONEY_TOTAL
 from funnelmill.functions.times import day_of
 from funnelmill.metrics.credit import REP_DAY, assign_reps, opportunity_measures
 from funnelmill.metrics.rep_work import activity_per_rep_id
+from funnelmill.operators.checkpoints import checkpoint
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.session import materialize, side_by_side
 from funnelmill.sources import Crm, Source, open_crm
@@ -72,14 +73,14 @@ def _funnel_events(leads: DataFrame, activities: DataFrame, opportunities: DataF
 
 
 def _store_funnel(transaction: Transaction, events: DataFrame) -> None:
-    news = (
+    news = checkpoint(
         events.where(F.col("lead_id").isNotNull())
         .groupBy("lead_id")
         .agg((F.count("is_lead") > 0).alias("is_known"), day_of(F.min("activity_ts")).alias("touched_on"))
     )
-    stored = transaction.read(ENGAGEMENT).toDF("lead_id", "was_known", "was_touched_on")
+    stored = transaction.look_up(ENGAGEMENT, news).toDF("lead_id", "was_known", "was_touched_on")
     changed = materialize(
-        news.join(stored, "lead_id", "left")
+        news.rows.join(stored, "lead_id", "left")
         .withColumns(
             {"is_known": F.greatest("is_known", "was_known"), "touched_on": F.least("touched_on", "was_touched_on")}
         )

@@ -34,7 +34,7 @@ def _checked_lines(crm_exports: DataFrame) -> DataFrame:
 def _store(transaction: Transaction, checked: DataFrame) -> None:
     with cached(checked):
         versions = valid_lines(checked).select(*LIVE_RECORDS.columns)
-        newer = newer_versions(versions, transaction.read(LIVE_RECORDS), LIVE_RECORDS.key)
+        newer = newer_versions(versions, transaction, LIVE_RECORDS)
         side_by_side(
             transaction.spark,
             [partial(transaction.upsert, LIVE_RECORDS, newer), partial(set_aside, transaction, checked)],

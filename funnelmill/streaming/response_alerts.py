@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmill.functions.times import epoch_micros, from_epoch_micros, interval, period_start, slot_of
+from funnelmill.functions.times import epoch_micros, from_epoch_micros, interval, slot_of
 from funnelmill.operators.combine import stack
 from funnelmill.session import side_by_side
 from funnelmill.sources import Source
@@ -20,6 +20,7 @@ from funnelmill.streaming.job import DELIVERIES, StreamJob
 from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, fields
 
+HOUR = timedelta(hours=1)
 RESPONSE_TARGET = timedelta(hours=24)
 # A case and its answer count only if they are loaded this soon after the lead's creation.
 LOAD_DEADLINE = timedelta(hours=72)
@@ -84,7 +85,7 @@ def _answer_spans(arrivals: DataFrame) -> DataFrame:
 
 def _folded(spans: DataFrame) -> DataFrame:
     """Spans that start in one hour and end in one later hour all overlap, so together they are one span."""
-    first_hour, last_hour = (slot_of(end, timedelta(hours=1)) for end in ("earliest", "latest"))
+    first_hour, last_hour = (slot_of(end, HOUR) for end in ("earliest", "latest"))
     apart_within_an_hour = F.when(first_hour == last_hour, F.col("earliest"))
     return (
         spans.groupBy("lead_id", first_hour, apart_within_an_hour)
@@ -94,12 +95,16 @@ def _folded(spans: DataFrame) -> DataFrame:
 
 
 def _uncovered(cases: DataFrame, spans: DataFrame) -> DataFrame:
-    """Sweep each lead's week in time order, remembering how far the spans that have begun reach."""
-    first_week, last_week, own_week = (period_start(time, "week") for time in ("earliest", "latest", "created_at"))
-    weeks_of_span = F.explode(F.array_distinct(F.array(first_week, last_week)))
-    sweep = Window.partitionBy("lead_id", "week").orderBy(F.coalesce("created_at", "earliest"))
+    """Sweep each lead's hour in time order, remembering how far the spans that have begun reach.
+
+    A span is copied to the hours that it covers, if any case was created in them. The calendar bounds those hours.
+    """
+    first_hour, last_hour, own_hour = (slot_of(time, HOUR) for time in ("earliest", "latest", "created_at"))
+    cases = cases.withColumn("hour", own_hour)
+    spans = spans.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+    sweep = Window.partitionBy("lead_id", "hour").orderBy(F.coalesce("created_at", "earliest"))
     return (
-        stack(cases.withColumn("week", own_week), spans.withColumn("week", weeks_of_span))
+        stack(cases, spans.join(F.broadcast(cases.select("hour").distinct()), "hour", "left_semi"))
         .withColumn("reach", F.max("latest").over(sweep))
         .where(F.col("created_at").isNotNull() & (F.col("reach").isNull() | (F.col("reach") < F.col("created_at"))))
         .select(*_CASE)

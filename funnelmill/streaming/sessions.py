@@ -48,8 +48,8 @@ def final_sessions(interactions: DataFrame, heartbeats: DataFrame) -> DataFrame:
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
             F.count(time).alias("interaction_count"),
-            # A stream cannot count distinct values. The set grows with the CRM's few channels, not with rows.
-            F.size(F.collect_set("channel")).alias("channel_count"),
+            # A stream cannot count distinct values. The set takes eight bytes for each channel, whatever its text.
+            F.size(F.collect_set(F.when(F.col("channel").isNotNull(), F.xxhash64("channel")))).alias("channel_count"),
         )
         .where(F.col("interaction_count") > 0)
         .select(*SESSIONS.columns)

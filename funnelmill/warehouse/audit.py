@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelmill.errors import TableMismatch, WriteRefused
@@ -49,11 +49,17 @@ class Audit:
         return [f"{fault}: {count}" for fault, count in counts.items() if count]
 
 
-def write_audited(rows: DataFrame, table: Table, folder: str) -> Audit:
+def day_name(time: str) -> Column:
+    """What a row's day is called in folders and manifests."""
+    return F.expr(f"nvl(string(date({time})), '{UNDATED}')")
+
+
+def write_audited(rows: DataFrame, table: Table, folder: str, file_of_day: Column | None = None) -> Audit:
     """Write rows in the table's types to a folder that must not exist; raise if they break its rules.
 
     Keys are counted by grouping, which adds no shuffle when the rows were just aggregated by the same
     key. The counts are observed in the writing stage, where a retried task is counted once.
+    ``file_of_day`` says into which of its day's files a row goes, where Spark is not to decide that.
     """
     batch = _typed(rows, table)
     if table.key and table.check_key:
@@ -63,8 +69,9 @@ def write_audited(rows: DataFrame, table: Table, folder: str) -> Audit:
 
     batch = batch.selectExpr("*", f"date({table.day or 'NULL'}) AS _day")
     if table.day_folders:
-        # Gathers each day into few files, yet splits a day that is too large for one task.
-        batch = batch.hint("rebalance", "_day").withColumn(DAY_FOLDER, F.expr(f"nvl(string(_day), '{UNDATED}')"))
+        # Rebalancing gathers each day into few files, yet splits a day that is too large for one task.
+        batch = batch.hint("rebalance", "_day") if file_of_day is None else batch.repartition("_day", file_of_day)
+        batch = batch.withColumn(DAY_FOLDER, day_name("_day"))
     elif table.day:
         batch = batch.sortWithinPartitions(table.day)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch
 from funnelmill.files import Folder, numbered
+from funnelmill.operators.checkpoints import Checkpoint
 from funnelmill.operators.combine import stack, without_keys
-from funnelmill.warehouse.audit import DAY_FOLDER, UNDATED
+from funnelmill.warehouse.audit import DAY_FOLDER, UNDATED, day_name
 from funnelmill.warehouse.table import DELETED, Table
 
 VERSIONS = "_versions"
 MANIFEST = "manifest.json"
+WRITE_FOLDER = "write"
+
+Sieve = Callable[[DataFrame], DataFrame]
 
 
 class Part(NamedTuple):
@@ -34,21 +39,34 @@ class Part(NamedTuple):
 
 
 def narrowed(parts: list[Part], days: Iterable) -> list[Part]:
-    """The parts that hold some of the days, each cut down to those."""
+    """The parts that hold some of the days, each cut down to those, and the patches, which may concern any day."""
     wanted = set(map(str, days))
     return [
         part._replace(days=kept, trimmed=part.trimmed or kept != part.days)
         for part in parts
-        if (kept := [day for day in part.days if day in wanted])
+        if (kept := [day for day in part.days if part.patch or day in wanted])
     ]
 
 
+def folders_of(table: Table, parts: list[Part]) -> list[str]:
+    """The folders that hold the files of some parts."""
+    if table.day_folders:
+        return [f"{part.folder}/{DAY_FOLDER}={day}" for part in parts for day in part.days]
+    return [part.folder for part in parts]
+
+
+def lies_on(table: Table, days: Iterable[str]) -> str:
+    """Whether a row lies on one of the days of a manifest, in SQL."""
+    on_a_day = Days(day for day in days if day != UNDATED).condition(table.day)
+    return f"({on_a_day} OR {table.day} IS NULL)" if UNDATED in days else on_a_day
+
+
 class Snapshot:
     """All tables as of one published version."""
 
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
-        self._root = root
+        self.root = root
         self.version = root.highest_number(VERSIONS)
         manifest = f"{numbered(VERSIONS, self.version)}/{MANIFEST}"
         self.manifest: dict = json.loads(root.read_text(manifest)) if self.version else {}
@@ -57,7 +75,7 @@ class Snapshot:
         return f"table:{table.name}" in self.manifest
 
     def is_empty(self, table: Table) -> bool:
-        return not self._parts(table)
+        return not self.parts(table)
 
     def tables(self) -> list[Table]:
         """The stored tables, with all that is needed to read them."""
@@ -68,54 +86,89 @@ class Snapshot:
         """A small value that a job stored together with its rows, such as how far it has read."""
         return self.manifest.get(f"bookmark:{name}", default)
 
+    def parts(self, table: Table) -> list[Part]:
+        entry = self.manifest.get(f"table:{table.name}")
+        if entry and entry["layout"] != table.layout:
+            raise TableMismatch(f"table {table.name} is stored as {entry['layout']}, not as {table.layout}")
+        return [Part(*part) for part in entry["parts"]] if entry else []
+
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """A table, or only some of its days. Folders without such a day are not opened."""
-        parts = self._parts(table)
-        return self._read(table, parts if days is None else narrowed(parts, days))
+        if days is None:
+            return self._read(table, self.parts(table))
+        return self._read(table, narrowed(self.parts(table), days)).where(days.hold(table.day))
+
+    def read_partitioned(self, table: Table, day_column: str) -> DataFrame:
+        """A table that has day folders, with a column for the day. A filter on that column prunes the folders."""
+        rows = self._patched(table, self.parts(table))
+        return rows.select(*table.columns, F.col(DAY_FOLDER).try_cast("date").alias(day_column))
+
+    def look_up(self, table: Table, batch: Checkpoint) -> DataFrame:
+        """The rows with a key of the batch, and perhaps others. The rest is dropped where it is read."""
+        return self._patched(table, self.parts(table), partial(batch.sieve, keys=table.key)).select(*table.columns)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced, left by a killed job, or being written now."""
-        used = {part.folder for table in self.tables() for part in self._parts(table)}
-        written = (f"{table.name}/{name}" for table in self.tables() for name in self._root.names(f"{table.name}/*"))
-        return [self._root.path(folder) for folder in written if folder not in used]
+        return [self.root.path(folder) for table in self.tables() for folder in self.unused_by(table)]
 
-    def _parts(self, table: Table) -> list[Part]:
-        entry = self.manifest.get(f"table:{table.name}")
-        if entry and entry["layout"] != table.layout:
-            raise TableMismatch(f"table {table.name} is stored as {entry['layout']}, not as {table.layout}")
-        return [Part(*part) for part in entry["parts"]] if entry else []
+    def unused_by(self, table: Table) -> list[str]:
+        parts = self.parts(table)
+        trimmed = [part for part in parts if part.trimmed and table.day_folders]
+        written = [f"{table.name}/{name}" for name in self.root.names(f"{table.name}/*")]
+        written += [f"{part.folder}/{name}" for part in trimmed for name in self.root.names(f"{part.folder}/*=*")]
+        return sorted(set(written) - {part.folder for part in parts} - set(folders_of(table, trimmed)))
 
     def _read(self, table: Table, parts: list[Part]) -> DataFrame:
-        rows = self._scan(table, [part for part in parts if not part.patch])
-        patches = [self._scan(table.of_changes(), [part]) for part in parts if part.patch]
+        return self._patched(table, parts).select(*table.columns)
+
+    def _patched(self, table: Table, parts: list[Part], sieve: Sieve = lambda rows: rows) -> DataFrame:
+        rows = sieve(self._scan(table, [part for part in parts if not part.patch]))
+        patches = [part for part in parts if part.patch]
         if not patches:
             return rows
-        changes = stack(*[patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)])
-        newest = [F.max_by(name, "_patch").alias(name) for name in patches[0].columns if name not in table.key]
-        latest = changes.groupBy(*table.key).agg(*newest) if len(patches) > 1 else changes
-        kept = latest.where(~F.col(DELETED.name)).select(*table.columns)
-        return stack(without_keys(rows, changes, table.key), kept)
+        kept = self._newest_changes(table, patches, sieve).where(~F.col(DELETED.name)).drop(DELETED.name)
+        if table.day_folders:
+            kept = kept.withColumn(DAY_FOLDER, day_name(table.day))
+        return stack(without_keys(rows, sieve(self._scan(table.of_changes(), patches)), table.key), kept)
+
+    def _newest_changes(self, table: Table, patches: list[Part], sieve: Sieve = lambda rows: rows) -> DataFrame:
+        """For each key, its rows in the last patch that has any."""
+        changes = self._scan(table.of_changes(), patches)
+        if len(patches) == 1:
+            return sieve(changes)
+        numbers = [F.when(_read_from(part), number) for number, part in enumerate(patches)]
+        changes = sieve(changes.withColumn("_patch", F.coalesce(*numbers)))
+        outdated = (
+            changes.groupBy(*table.key)
+            .agg(F.min("_patch").alias("_first"), F.max("_patch").alias("_last"))
+            .where("_first < _last")
+            .withColumn("_patch", F.expr("explode(sequence(_first, _last - 1))"))
+        )
+        return without_keys(changes, outdated, [*table.key, "_patch"]).drop("_patch")
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        def scan(folders: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-            return reader.parquet(*map(self._root.path, folders))
-
+        """One scan of all the parts, however many they are. A table with day folders has their name as a column."""
         if not parts:
-            return _no_rows(self.spark, table)
+            nothing = self.spark.sql(no_rows(table))
+            return nothing.withColumn(DAY_FOLDER, F.lit(UNDATED)) if table.day_folders else nothing
+        reader = self.spark.read.schema(table.schema)
         if table.day_folders:
-            return scan([f"{part.folder}/{DAY_FOLDER}={day}" for part in parts for day in part.days])
-        whole = [part.folder for part in parts if not part.trimmed]
-        trimmed = [scan([part.folder]).where(_lies_on(table, part.days)) for part in parts if part.trimmed]
-        return stack(scan(whole), *trimmed) if whole else stack(*trimmed)
+            reader = reader.schema(f"{table.schema}, {WRITE_FOLDER} string, {DAY_FOLDER} string")
+            reader = reader.option("basePath", self.root.path(table.name))
+        rows = reader.parquet(*map(self.root.path, folders_of(table, parts)))
+        if table.day_folders or not any(part.trimmed for part in parts):
+            return rows
+        # The first condition reaches the files. The others hide the days that one part has lost and another holds.
+        all_days = {day for part in parts for day in part.days}
+        lost = [_read_from(part) & ~F.expr(f"({lies_on(table, part.days)}) IS TRUE") for part in parts if part.trimmed]
+        return rows.where(lies_on(table, all_days)).where(~F.array_contains(F.array(*lost), True))
 
 
-def _no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    """The optimizer knows that this is empty, and drops the joins and unions that involve it."""
+def no_rows(table: Table) -> str:
+    """The optimizer knows that this query is empty, and drops the joins and unions that involve it."""
     columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-    return spark.sql(f"SELECT {columns} WHERE false")
+    return f"SELECT {columns} WHERE false"
 
 
-def _lies_on(table: Table, days: list[str]) -> Column:
-    on_a_day = Days(day for day in days if day != UNDATED).hold(table.day)
-    return on_a_day | F.col(table.day).isNull() if UNDATED in days else on_a_day
+def _read_from(part: Part) -> Column:
+    return F.col("_metadata.file_path").contains(part.folder)

@@ -39,6 +39,16 @@ class Warehouse:
             transaction.overwrite(table, rows)
         return transaction.read(table)
 
+    def free_unused(self, table: Table) -> list[str]:
+        """Remove the folders that this run wrote and the table no longer reads. Nobody may still be using them.
+
+        Returns the unused folders of other runs, which are not a job's to remove.
+        """
+        unused = self.snapshot().unused_by(table)
+        for folder in filter(self.root.is_own, unused):
+            self.root.discard(folder)
+        return [self.root.path(folder) for folder in unused if not self.root.is_own(folder)]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's writes when it ends; on an error, discard them."""

@@ -68,9 +68,9 @@ class Table:
 
     def of_changes(self) -> Table:
         """The shape of changes to this table: its rows, each with a flag that makes it a delete."""
-        if self.day or not self.key:
-            raise TableMismatch(f"changes can only be merged into a keyed table that is not kept by day: {self.name}")
-        return replace(self, fields=[*self.fields, DELETED])
+        if self.day in self.key or not self.key:
+            raise TableMismatch(f"changes can only be merged into a table whose key is not by day: {self.name}")
+        return replace(self, fields=[*self.fields, DELETED], day=None, day_folders=False)
 
     def unchecked(self) -> Table:
         """The same table without its rules, for taking over rows that are already on record."""

@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.days import Days
-from funnelmill.errors import WriteConflict, WriteRefused
+from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder, numbered
-from funnelmill.operators.combine import without_keys
-from funnelmill.warehouse.audit import Audit, write_audited
-from funnelmill.warehouse.snapshot import MANIFEST, VERSIONS, Part, Snapshot, narrowed
+from funnelmill.operators.combine import stack, without_keys
+from funnelmill.warehouse.audit import DAY_FOLDER, Audit, day_name, write_audited
+from funnelmill.warehouse.snapshot import MANIFEST, VERSIONS, WRITE_FOLDER, Part, Snapshot, narrowed
 from funnelmill.warehouse.table import DELETED, Table
 
 # Readers pay a little for each patch and each partly replaced folder; beyond this many they are rewritten.
 MOST_LOOSE_PARTS = 16
+ROWS_PER_FILE = 5_000_000
 
 
 class Transaction(Snapshot):
@@ -32,15 +33,20 @@ class Transaction(Snapshot):
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
-        self._set_parts(table, self._parts(table))
+        self._set_parts(table, self.parts(table))
 
     def set_bookmark(self, name: str, value) -> None:
         self.manifest[f"bookmark:{name}"] = value
 
     def append(self, table: Table, rows: DataFrame) -> Audit:
-        """Add rows whose keys the caller knows to be new."""
-        part, audit = self._write(table, rows)
-        self._set_parts(table, [*self._parts(table), part])
+        """Add rows. A table that checks its key refuses one that it holds already."""
+        stored, (part, audit) = self._unpatched_parts(table), self._write(table, rows)
+        rivals = narrowed(stored, part.days) if table.day in table.key else stored
+        if table.key and table.check_key and rivals and audit.rows:
+            new = without_keys(self._read(table, [part]), self._read(table, rivals), table.key).count()
+            if new < audit.rows:
+                raise WriteRefused(f"{table.name} already holds the keys of {audit.rows - new} rows", audit)
+        self._set_parts(table, [*stored, part])
         return audit
 
     def overwrite(self, table: Table, rows: DataFrame) -> Audit:
@@ -65,7 +71,7 @@ class Transaction(Snapshot):
         if table.day not in table.key:
             return self.merge(table, rows, deleted=F.lit(False))
         part, audit = self._write(table, rows)
-        same_days = narrowed(self._parts(table), part.days)
+        same_days = narrowed(self.parts(table), part.days)
         parts = [part]
         if same_days and len(table.key) > 1:
             untouched = without_keys(self._read(table, same_days), self._read(table, parts), table.key)
@@ -74,55 +80,93 @@ class Transaction(Snapshot):
         return audit
 
     def merge(self, table: Table, changes: DataFrame, deleted: Column) -> Audit:
-        """For each change, remove the stored rows with its key and add it unless it is ``deleted``.
+        """Remove the stored rows that have a key of the changes, and add the changes that are not ``deleted``.
 
-        There is at most one change per key. Only the changes are written, as a patch, so the cost
-        follows their number and not the size of the table.
+        Only the changes are written, as a patch, so the cost follows their number and not the size of
+        the table. Patches that pile up are folded into each other; the rest is left to ``compact``.
         """
         columns = [name for name in changes.columns if name in table.columns]
         if self.is_empty(table):
             return self.overwrite(table, changes.where(~deleted).select(*columns))
         part, audit = self._write(table.of_changes(), changes.select(*columns, deleted.alias(DELETED.name)))
-        self._set_parts(table, [*self._parts(table), part._replace(patch=True)])
-        if sum(part.patch for part in self._parts(table)) > MOST_LOOSE_PARTS:
-            self.compact(table)
+        self._set_parts(table, [*self.parts(table), part._replace(patch=True)])
+        base, patches = _base_and_patches(self.parts(table))
+        if len(patches) > MOST_LOOSE_PARTS:
+            folded = self._rewrite(table.of_changes(), self._newest_changes(table, patches))
+            self._set_parts(table, [*base, folded._replace(patch=True)])
         return audit
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table's rows, unchanged, into one folder."""
-        self._set_parts(table, [self._rewrite(table, self.read(table))])
+        """Rewrite the table's rows, unchanged, into few files. What is compact already stays where it is.
+
+        A table with day folders is judged day by day, any other as a whole.
+        """
+        parts = self.parts(table)
+        if not table.day_folders:
+            if len(parts) > 1 or any(part.trimmed for part in parts):
+                self._set_parts(table, [self._rewrite(table, self.read(table))])
+            return
+        base, patches = _base_and_patches(parts)
+        files = self._untidy_days(table, base, patches) if base else {}
+        self._set_parts(table, base)
+        if files:
+            rows = self._patched(table, narrowed(parts, files)).where(F.col(DAY_FOLDER).isin(*files))
+            files_of_day = F.from_json(F.lit(json.dumps(files)), "map<string, int>")[day_name(table.day)]
+            file_of_day = F.pmod(F.hash(*table.columns), files_of_day)
+            part, _ = self._write(table.unchecked(), rows.select(*table.columns), file_of_day)
+            self._swap_days(table, files, [part])
 
     def publish(self) -> None:
         """Publish the next version, on top of whatever other jobs have published to other tables."""
         changed = {name: entry for name, entry in self.manifest.items() if entry != self._at_start.get(name)}
         while changed:
-            newest = Snapshot(self.spark, self._root)
+            newest = Snapshot(self.spark, self.root)
             if clashes := [name for name in changed if newest.manifest.get(name) != self._at_start.get(name)]:
                 self.roll_back()
                 raise WriteConflict(f"another job changed {', '.join(clashes)} meanwhile")
-            draft = self._root.new_name(f"{VERSIONS}/_draft-")
-            self._root.write_text(f"{draft}/{MANIFEST}", json.dumps(newest.manifest | changed))
-            if self._root.publish(draft, numbered(VERSIONS, newest.version + 1)):
+            draft = self.root.new_name(f"{VERSIONS}/_draft-")
+            self.root.write_text(f"{draft}/{MANIFEST}", json.dumps(newest.manifest | changed))
+            if self.root.publish(draft, numbered(VERSIONS, newest.version + 1)):
                 return
 
     def roll_back(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._written:
-            self._root.discard(folder)
+            self.root.discard(folder)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[Part, Audit]:
-        folder = self._root.new_name(f"{table.name}/")
+    def _write(self, table: Table, rows: DataFrame, file_of_day: Column | None = None) -> tuple[Part, Audit]:
+        folder = self.root.new_name(f"{table.name}/{WRITE_FOLDER}=")
         self._written.append(folder)
-        audit = write_audited(rows, table, self._root.path(folder))
+        audit = write_audited(rows, table, self.root.path(folder), file_of_day)
         if not audit.rows:
-            self._root.discard(folder)
+            self.root.discard(folder)
         return Part(folder, audit.days), audit
 
     def _rewrite(self, table: Table, stored_rows: DataFrame) -> Part:
         return self._write(table.unchecked(), stored_rows)[0]
 
+    def _unpatched_parts(self, table: Table) -> list[Part]:
+        if any(part.patch for part in self.parts(table)):
+            raise TableMismatch(f"changes were merged into {table.name}; compact it before writing it in another way")
+        return self.parts(table)
+
+    def _untidy_days(self, table: Table, base: list[Part], patches: list[Part]) -> dict[str, int]:
+        """The days that a patch concerns or that have too many files, each with the files that it should have."""
+        stored = self._scan(table, base).select(*table.key, DAY_FOLDER, F.col("_metadata.file_path").alias("file"))
+        sizes = stored.groupBy(DAY_FOLDER, "file").count().withColumn("patched", F.lit(False))
+        if patches:
+            changes = self._scan(table.of_changes(), patches)
+            added = changes.where(~F.col(DELETED.name)).groupBy(day_name(table.day).alias(DAY_FOLDER)).count()
+            untouched = without_keys(stored, changes, table.key).groupBy("file").agg(F.count("*").alias("untouched"))
+            sizes = sizes.join(untouched, "file", "left").withColumn("patched", F.expr("NOT untouched <=> count"))
+            sizes = stack(sizes, added.withColumn("patched", F.lit(True)))
+        needed = F.ceil(F.sum("count") / ROWS_PER_FILE)
+        untidy = F.bool_or("patched") | (F.count("file") > needed)
+        days = sizes.groupBy(DAY_FOLDER).agg(needed.alias("needed"), untidy.alias("untidy"))
+        return dict(days.where("untidy").drop("untidy").collect())
+
     def _swap_days(self, table: Table, days: Iterable, new_parts: list[Part]) -> None:
-        parts = self._parts(table)
+        parts = self._unpatched_parts(table)
         kept = narrowed(parts, {day for part in parts for day in part.days} - set(map(str, days)))
         trimmed = [part for part in kept if part.trimmed]
         if len(trimmed) > MOST_LOOSE_PARTS and not table.day_folders:
@@ -132,3 +176,7 @@ class Transaction(Snapshot):
     def _set_parts(self, table: Table, parts: list[Part]) -> None:
         filled = [list(part) for part in parts if part.days]
         self.manifest[f"table:{table.name}"] = {"layout": table.layout, "parts": filled}
+
+
+def _base_and_patches(parts: list[Part]) -> tuple[list[Part], list[Part]]:
+    return [part for part in parts if not part.patch], [part for part in parts if part.patch]

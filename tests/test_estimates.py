@@ -38,6 +38,8 @@ def test_stored_sketches_answer_later_questions_without_the_activities(spark, cr
     approx_leads_touched(spark, crm_of(activities=touches), "2025-08-01", "2025-08-03", warehouse)
     later = estimate_reach(warehouse.read(DAILY_TOUCH_SKETCHES), Days(["2025-08-09"]))
     assert rows_of(later, "leads_1d", "leads_7d", "leads_30d") == [(0, 1, 3)]
+    next_day = approx_leads_touched(spark, crm_of(), "2025-08-04", "2025-08-04", warehouse)
+    assert rows_of(next_day, "leads_1d", "leads_7d") == [(0, 3)]
 
 
 def test_wait_quantiles_are_within_half_a_percent_of_their_rank(spark, source):

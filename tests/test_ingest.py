@@ -1,20 +1,34 @@
 """Loading exports and copying a source. The broken export lines in here are made up for the tests."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from funnelmill.days import Days
 from funnelmill.dimensions.reps import rep_dimension_history
 from funnelmill.errors import SourceError
 from funnelmill.ingest.activities import ingest_activity_exports
-from funnelmill.ingest.mirror import MIRROR, load_crm_mirror, merge_lead_exports, merge_opportunity_exports
+from funnelmill.ingest.export_format import ACTIVITY
+from funnelmill.ingest.mirror import (
+    MIRROR,
+    load_crm_mirror,
+    load_exports,
+    merge_lead_exports,
+    merge_opportunity_exports,
+    mirrored,
+)
 from funnelmill.ingest.quarantine import ACCEPTED, QUARANTINE, export_quarantine
 from funnelmill.ingest.remote import COPIES, remote_source_read
+from funnelmill.metrics.exec_funnel import exec_funnel_daily
+from funnelmill.metrics.first_touch import exec_funnel_incremental
 from funnelmill.sources import open_crm
 from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
+from tests.scale import physical_plan
 from tests.tables import export_line
 
 
@@ -142,3 +156,37 @@ def test_files_of_one_minute_give_the_same_rows_however_they_are_grouped_into_lo
     typed, quarantined, accepted = load(tmp_path / "exports/first", in_turn)
     assert [typed, quarantined, accepted] == load(tmp_path / "exports", at_once)
     assert (len(typed), len(quarantined), len({line_id for line_id, *_ in quarantined + accepted})) == (4, 2, 7)
+
+
+def test_an_outdated_line_is_reported_as_superseded(spark, crm_of, warehouse):
+    def report(line: dict) -> tuple:
+        loaded = load_crm_mirror(spark, crm_of(crm_exports=[line]), warehouse).where("object_name = 'Rep'")
+        return tuple(loaded.select("superseded", "inserted", "deleted", "rows_after").first())
+
+    assert report(export_line("Rep", 1)) == (0, 1, 0, 1)
+    assert report(export_line("Rep", 1, "2026-01-01T00:00:00Z", IsDeleted=True)) == (1, 0, 0, 1)
+
+
+def test_the_incremental_funnel_follows_late_redated_and_deleted_activities(spark, crm_of, warehouse, tmp_path):
+    mirror, versions = Warehouse(spark, str(tmp_path / "mirror")), count(10)
+
+    def touch(activity_id: int, lead_id: int, day: int = 11, **fields) -> dict:
+        version, fields = next(versions), {"LeadId": lead_id, "ActivityTime": f"2025-12-{day}T08:00:00Z", **fields}
+        line = export_line("Activity", activity_id, f"2026-01-{version}T00:00:00Z", **fields)
+        return line | {"exported_at": f"2026-03-{40 - version}"}
+
+    def engaged_after(*lines: dict) -> int:
+        crm = open_crm(spark, crm_of(leads=[{"created_at": "2025-12-11"}] * 3, crm_exports=lines))
+        load_exports(crm, mirror, [ACTIVITY])
+        funnel = exec_funnel_incremental(spark, mirrored(crm, mirror), "2025-12-11", warehouse).first()
+        assert funnel == exec_funnel_daily(spark, mirrored(crm, mirror), "2025-12-11").first()
+        return funnel.leads_engaged
+
+    assert engaged_after(touch(1, 1), touch(2, 3, day=10), touch(3, 3)) == 1
+    assert engaged_after(touch(4, 2), touch(2, 3, day=12)) == 3
+    assert engaged_after(touch(1, 1, IsDeleted=True), touch(4, 3)) == 1
+
+    one_day = mirrored(open_crm(spark, crm_of()), mirror).dated("activities", "activity_id", days=Days(["2025-12-12"]))
+    assert re.search(r"PartitionFilters: \[[^]]*day#[^]]*2025-12-12", physical_plan(one_day, "formatted"))
+    assert rows_of(one_day, "activity_id") == [(2,)]
+    assert mirror.read(MIRROR["activities"], Days(["2025-12-10"])).isEmpty()

@@ -1,4 +1,5 @@
 import csv
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -11,11 +12,13 @@ from funnelmill.analytics.leads import INTERACTION_EXPORT, lead_interaction_expo
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder
+from funnelmill.operators.checkpoints import checkpoint
 from funnelmill.warehouse import Field, Table
 from funnelmill.warehouse.csv_export import current_export
 from funnelmill.warehouse.table import METRIC_DATE, fields
 from funnelmill.warehouse.views import run_sql
 from tests.comparison import rows_of
+from tests.scale import physical_plan
 from tests.tables import NAMES, frame
 
 FIRST, SECOND, THIRD = Days.between("2025-01-01", "2025-01-03")
@@ -129,6 +132,35 @@ def test_merged_changes_apply_in_order_also_across_a_compaction(warehouse, shops
         assert dict(stored) == expected and len(stored) == len(expected)
 
 
+def test_forty_merges_leave_the_base_alone_and_add_no_scans(warehouse, shops, at_scale):
+    base_files, scans = set(warehouse.rebuild(SHOPS, shops(("base", 1), ("0", 1))).inputFiles()), []
+    for number in range(40):
+        with warehouse.transaction() as transaction:
+            transaction.upsert(SHOPS, shops((str(number % 3), number)))
+        scans.append(physical_plan(warehouse.read(SHOPS)).count("FileScan"))
+    assert base_files < set(warehouse.read(SHOPS).inputFiles()) and max(scans) == scans[1]
+    assert rows_of(warehouse.read(SHOPS)) == [("0", 39), ("1", 37), ("2", 38), ("base", 1)]
+
+    looked_up = warehouse.snapshot().look_up(SHOPS, checkpoint(shops(("1", 0), ("base", 0))))
+    sieved_scan = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*- (?:Project|Filter) .*\n)*.*FileScan"
+    assert len(re.findall(sieved_scan, physical_plan(looked_up))) == scans[1]
+    assert rows_of(looked_up) == [("1", 37), ("base", 1)]
+
+
+def test_a_day_of_many_appends_is_one_scan(warehouse, sales):
+    with warehouse.transaction() as transaction:
+        for shop in "abcd":
+            transaction.append(SALES, sales((FIRST, shop, 1), (SECOND, shop, 2)))
+    day = warehouse.read(SALES, Days([SECOND]))
+    assert physical_plan(day).count("FileScan") == 1 and rows_of(day, "amount") == [(2,)] * 4
+
+
+def test_an_append_refuses_a_key_that_is_stored(stocked, sales):
+    with pytest.raises(WriteRefused, match="already holds"), stocked.transaction() as transaction:
+        transaction.append(SALES, sales((SECOND, None, 9), (THIRD, "a", 9)))
+    assert stocked.read(SALES).count() == 3
+
+
 def test_overlapping_backfills_keep_the_newest_rows_of_each_day(warehouse, sales, monkeypatch):
     monkeypatch.setattr("funnelmill.warehouse.transaction.MOST_LOOSE_PARTS", 2)
     for run in range(1, 6):
