@@ -31,3 +31,11 @@ class WriteRefused(FunnelmillError):
 
 class WriteConflict(FunnelmillError):
     """Another job changed the same table first. Nothing was published; run the job again."""
+
+
+class ErasureIncomplete(FunnelmillError):
+    """Something of an erased person is still stored."""
+
+
+class StreamClosed(FunnelmillError):
+    """A stream that was told that nothing more would come has been given more."""

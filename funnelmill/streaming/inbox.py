@@ -1,6 +1,6 @@
 """The folder in which new CRM rows arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from funnelmill.sources import Crm
 from funnelmill.sources.schemas import EVENT_TIME, schema_of
 
 HEARTBEATS = "heartbeats"
+CLOSED = "_closed"
 END_OF_TIME = "+10001-01-01"
 FEWEST_ROWS_PER_FILE = 25_000
 
@@ -77,8 +78,13 @@ class Inbox:
 
     def close(self) -> None:
         """Promise that nothing more will come. Streams then release all that they were holding back."""
+        self._root.make(CLOSED)
         self.heartbeat(END_OF_TIME)
 
+    def final_state(self, tables: Iterable[str]) -> list | None:
+        """The location of a closed inbox and the number of each table's last delivery; None while it is open."""
+        return [self._root.location, *map(self._root.highest_number, tables)] if self._root.exists(CLOSED) else None
+
     def stream(self, table: str) -> DataFrame:
         """The deliveries of a table, or the heartbeats, as a stream with the declared schema."""
         schema = "loaded_at timestamp_ntz" if table == HEARTBEATS else schema_of(table)

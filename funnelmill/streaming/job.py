@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmill.errors import InvalidParameter
+from funnelmill.errors import InvalidParameter, StreamClosed
 from funnelmill.session import scratch_folder, settings_changed
 from funnelmill.sources import Source, open_crm
 from funnelmill.streaming.inbox import HEARTBEATS, Inbox
@@ -43,13 +43,20 @@ class StreamJob:
 
         A batch's number is published together with its rows. So a batch that Spark hands over
         again after a crash is recognized, and nothing is counted twice.
+
+        Once a stream that holds results back has read a closed inbox, later rows could only be lost or
+        judged too early. ``StreamClosed`` is raised if it is given any.
         """
+        final_state = inbox.final_state(self.inputs) if self.holds_back else None
+        if warehouse.snapshot().bookmark(f"{self.name}_closed") not in (None, final_state):
+            raise StreamClosed(f"the stream into {self.table.name} was closed; start it in another warehouse")
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             with warehouse.transaction() as transaction:
                 if batch_id > transaction.bookmark(self.name, -1):
                     self.store(transaction, batch)
                     transaction.set_bookmark(self.name, batch_id)
+                    transaction.set_bookmark(f"{self.name}_closed", final_state)
                 else:
                     # Stateful operators commit their state only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
@@ -72,12 +79,18 @@ class StreamJob:
         """Process all that has arrived, then stop."""
         self.start(inbox, warehouse).awaitTermination()
 
-    def replay(self, spark: SparkSession, source: Source, deliveries: int, warehouse: Target) -> DataFrame:
+    def replay(
+        self, spark: SparkSession, source: Source, deliveries: int, warehouse: Target, close: bool = False
+    ) -> DataFrame:
         """Build the table from the source's whole history, and return it.
 
         The history is delivered in order of arrival, in parts of about equal size. The stream is
         stopped after each and resumed from its checkpoint, as under an hourly schedule.
+
+        The stream stays open, so that ``start`` can take it on with live rows. With ``close``, or in a trial
+        without a warehouse, the history is all that will ever come, and what was held back is released.
         """
+        close = close or warehouse is None
         crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
         if warehouse.snapshot().bookmark(self.name) is not None:
             raise InvalidParameter(f"{self.table.name} is already fed by a stream; replay into another warehouse")
@@ -88,7 +101,7 @@ class StreamJob:
             for drafts in parts:
                 for table, draft in drafts.items():
                     inbox.release(table, draft)
-                if self.holds_back and drafts is parts[-1]:
+                if close and self.holds_back and drafts is parts[-1]:
                     inbox.close()
                 self.catch_up(inbox, warehouse)
         return warehouse.read(self.table)

@@ -115,10 +115,10 @@ RESPONSE_ALERT_STREAM = StreamJob(RESPONSE_ALERTS, _FEEDS, _arrivals, _store, ho
 
 
 def stream_response_alerts(
-    spark: SparkSession, source: Source, deliveries: int = DELIVERIES, warehouse: Target = None
+    spark: SparkSession, source: Source, deliveries: int = DELIVERIES, warehouse: Target = None, close: bool = False
 ) -> DataFrame:
     """Stream leads and activities into one alert for each new lead that got no touch within 24 hours.
 
     An alert is raised only when no answer can arrive any more, so none is ever taken back.
     """
-    return RESPONSE_ALERT_STREAM.replay(spark, source, deliveries, warehouse)
+    return RESPONSE_ALERT_STREAM.replay(spark, source, deliveries, warehouse, close)

@@ -72,7 +72,7 @@ SESSION_STREAM = StreamJob(
 
 
 def stream_interaction_sessions(
-    spark: SparkSession, source: Source, deliveries: int = DELIVERIES, warehouse: Target = None
+    spark: SparkSession, source: Source, deliveries: int = DELIVERIES, warehouse: Target = None, close: bool = False
 ) -> DataFrame:
     """Stream all interactions into visits. A row up to a week late may still extend a visit or unite two."""
-    return SESSION_STREAM.replay(spark, source, deliveries, warehouse)
+    return SESSION_STREAM.replay(spark, source, deliveries, warehouse, close)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from funnelmill.errors import InvalidParameter
+from funnelmill.errors import InvalidParameter, StreamClosed
 from funnelmill.ingest.quarantine import QUARANTINE
 from funnelmill.sources import open_crm
 from funnelmill.streaming.activity_dedup import ACTIVITY_DEDUP_STREAM, SET_ASIDE_ACTIVITIES
@@ -16,8 +16,8 @@ from funnelmill.streaming.error_alerts import ERROR_ALERT_STREAM, stream_error_a
 from funnelmill.streaming.export_records import EXPORT_RECORD_STREAM
 from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.lead_stage import LEAD_STAGE_STREAM
-from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM
-from funnelmill.streaming.sessions import SESSION_STREAM
+from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM, stream_response_alerts
+from funnelmill.streaming.sessions import SESSION_STREAM, stream_interaction_sessions
 from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.tables import export_line
@@ -144,6 +144,31 @@ def test_a_late_row_unites_two_visits_and_a_future_one_hurries_nothing(feed, inb
     ]
 
 
+def test_a_replayed_stream_of_visits_goes_live(spark, crm_of, warehouse, feed, inbox):
+    def seen(at: str) -> dict:
+        return {"lead_id": 1, "interaction_ts": at, "loaded_at": at}
+
+    assert stream_interaction_sessions(spark, crm_of(interactions=[seen("2025-12-01 10:00")]), 1, warehouse).isEmpty()
+    inbox.heartbeat("2026-01-01")
+    visits = feed(SESSION_STREAM, interactions=[seen("2025-12-01 10:20"), seen("2025-12-03")])
+    assert [(start.day, count) for _, start, _, count, _ in visits] == [(1, 2), (3, 1)]
+
+
+def test_a_replayed_stream_raises_no_early_alert_when_it_goes_live(spark, crm_of, warehouse, feed, inbox):
+    new = {"created_at": "2025-12-01", "loaded_at": "2025-12-01"}
+    assert stream_response_alerts(spark, crm_of(leads=[new]), 1, warehouse).isEmpty()
+    assert feed(RESPONSE_ALERT_STREAM, leads=[new | {"lead_id": 2}]) == []
+    inbox.heartbeat("2026-01-01")
+    answer = {"lead_id": 1, "activity_ts": "2025-12-01 09:00", "loaded_at": "2025-12-02"}
+    assert [lead_id for lead_id, *_ in feed(RESPONSE_ALERT_STREAM, activities=[answer])] == [2]
+
+
+def test_a_closed_stream_refuses_more_rows(spark, empty_crm, warehouse, feed):
+    stream_interaction_sessions(spark, empty_crm, 1, warehouse, close=True)
+    with pytest.raises(StreamClosed):
+        feed(SESSION_STREAM, interactions=[{"lead_id": 1}])
+
+
 def test_late_successes_withdraw_an_error_alert(spark, feed, warehouse, empty_crm):
     def events(level: str, count: int) -> list[dict]:
         return [{"event_time": "2025-12-01 02:05", "log_level": level, "extra_json": '{"job": "load"}'}] * count
