@@ -25,7 +25,7 @@ def rep_leaderboard(spark: SparkSession, source: Source, places: int = LEADERBOA
         .agg(F.count("*").alias("deals_won"), F.sum("amount").alias("revenue_won"))
     )
     monthly = materialize(
-        credit_to("rep_id", crm, wins, ["deals_won", "revenue_won"])
+        credit_to(["rep_id"], crm, wins, ["deals_won", "revenue_won"])
         .groupBy("month_start", "rep_id")
         .agg(F.sum("deals_won").alias("deals_won"), money(F.sum("revenue_won")).alias("revenue_won"))
         .join(crm.read("reps", "rep_id", "rep_name", "team"), "rep_id")
@@ -60,7 +60,7 @@ def manager_rollup(spark: SparkSession, source: Source) -> DataFrame:
     work = (
         stack(
             crm.read("activities", "rep_id").groupBy("rep_id").agg(F.count("*").alias("touches")),
-            credit_to("rep_id", crm, wins, ["revenue"]),
+            credit_to(["rep_id"], crm, wins, ["revenue"]),
         )
         .groupBy("rep_id")
         .agg(total("touches").alias("touches"), total("revenue").alias("revenue"))

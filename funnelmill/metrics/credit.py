@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.functions.numbers import total
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME, is_lost, is_won, won_amount
+from funnelmill.operators.combine import sum_by
 from funnelmill.operators.skew import colocated, skew_join, without_null
 from funnelmill.sources import Crm
 
@@ -32,15 +33,15 @@ def daily_opportunities(crm: Crm, days: Days | None, *keys: str) -> DataFrame:
     return deals.groupBy("metric_date", *keys).agg(*opportunity_measures())
 
 
-def credit_to(column: str, crm: Crm, deals: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Replace ``lead_id`` by a column of leads, in deals that were reduced to a few rows per lead.
+def credit_to(columns: Sequence[str], crm: Crm, deals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Replace ``lead_id`` by columns of leads, in deals that were reduced to a few rows per lead.
 
     A deal counts once for each leads row with its lead id, and once under null if there is none.
     Repeated leads rows multiply the measures and never pair up with deals. The result is still to be summed.
     """
-    leads = crm.read("leads", "lead_id", column).where(F.col("lead_id").isNotNull())
+    leads = crm.read("leads", "lead_id", *columns).where(F.col("lead_id").isNotNull())
     hot = without_null(crm.hot_keys("leads", "lead_id"))
-    holders = colocated(leads, "lead_id", hot).groupBy("lead_id", column).agg(F.count("*").alias("copies"))
+    holders = colocated(leads, "lead_id", hot).groupBy("lead_id", *columns).agg(F.count("*").alias("copies"))
     # If the deals' lead ids fit a broadcast, Spark moves this to the scan and shuffles no other leads.
     holders = holders.join(deals, "lead_id", "left_semi")
     return (
@@ -50,11 +51,16 @@ def credit_to(column: str, crm: Crm, deals: DataFrame, measures: Sequence[str])
     )
 
 
-def credited_opportunities(crm: Crm, days: Days | None, to: str) -> DataFrame:
-    """The opportunity measures by close day, credited to a column of leads; still to be summed."""
+def credited_opportunities(crm: Crm, days: Days | None, *to: str) -> DataFrame:
+    """The opportunity measures by close day, credited to some columns of leads; still to be summed."""
     return credit_to(to, crm, daily_opportunities(crm, days, "lead_id"), OPPORTUNITY_MEASURES)
 
 
+def credits_by_source_and_rep(crm: Crm, days: Days) -> DataFrame:
+    """The credited opportunities from which the tables by source and those by rep can all be summed."""
+    return sum_by([*REP_DAY, "lead_source"], credited_opportunities(crm, days, "rep_id", "lead_source"))
+
+
 def assign_reps(rows: DataFrame, crm: Crm) -> DataFrame:
     """Add ``rep_name``, and move rows of a null or unknown rep to the one unassigned rep.
 

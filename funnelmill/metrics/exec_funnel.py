@@ -8,7 +8,7 @@ from funnelmill.defaults import QUARTER_START, RUN_DATE
 from funnelmill.functions.numbers import WIDE_INTEGER, exact_ratio, one_if
 from funnelmill.functions.times import MICROS_PER_DAY, day_of, epoch_micros
 from funnelmill.metrics.credit import OPPORTUNITY_MEASURES, opportunity_measures
-from funnelmill.metrics.lead_facts import first_touches
+from funnelmill.metrics.lead_facts import first_touches, first_touches_of_run
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.skew import colocated
@@ -55,7 +55,7 @@ def build_exec_funnel(crm: Crm, days: Days, touches: DataFrame | None = None) ->
     )
 
 
-EXEC_FUNNEL = Metric(EXEC_FUNNEL_DAILY, build_exec_funnel, upserts=True)
+EXEC_FUNNEL = Metric(EXEC_FUNNEL_DAILY, build_exec_funnel, upserts=True, basis=first_touches_of_run)
 
 
 def exec_funnel_daily(

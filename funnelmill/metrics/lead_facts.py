@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.days import Days
 from funnelmill.functions.sales import is_won, lead_stage
 from funnelmill.functions.times import micros_between
 from funnelmill.operators.combine import stack
@@ -27,6 +28,11 @@ def first_touches(crm: Crm) -> DataFrame:
     return timed_touches(crm).groupBy("lead_id").agg(F.min("activity_ts").alias("first_touch_at"))
 
 
+def first_touches_of_run(crm: Crm, days: Days) -> DataFrame:
+    """``first_touches`` as the basis of a run. They take all history, whichever days are run."""
+    return first_touches(crm)
+
+
 def known_first_touches(crm: Crm) -> DataFrame:
     """``first_touches`` of the lead ids that leads holds."""
     return first_touches(crm).join(crm.read("leads", "lead_id").distinct(), "lead_id", "left_semi")

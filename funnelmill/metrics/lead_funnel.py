@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
 from funnelmill.functions.sales import or_unknown, reads_as
-from funnelmill.metrics.credit import credited_opportunities
+from funnelmill.metrics.credit import credited_opportunities, credits_by_source_and_rep
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import sum_by
 from funnelmill.operators.daily import clamp_to, fill_days, running_total
@@ -26,7 +26,7 @@ DAILY_LEAD_FUNNEL = Table(
 )
 
 
-def build_lead_funnel(crm: Crm, days: Days) -> DataFrame:
+def build_lead_funnel(crm: Crm, days: Days, credits: DataFrame | None = None) -> DataFrame:
     """One row for each day and each source that has leads to date or opportunities that day.
 
     ``sqls`` are the day's new leads whose status is now 'Qualified'. A null source, and the source
@@ -43,7 +43,7 @@ def build_lead_funnel(crm: Crm, days: Days) -> DataFrame:
             F.count_if(is_new & reads_as("status", "Qualified")).alias("sqls"),
         )
     )
-    deals = credited_opportunities(crm, days, to="lead_source")
+    deals = credited_opportunities(crm, days, "lead_source") if credits is None else credits
     daily = sum_by(
         ["metric_date", "lead_source"], leads, deals.select("metric_date", or_unknown("lead_source"), "opps_created")
     )
@@ -55,7 +55,7 @@ def build_lead_funnel(crm: Crm, days: Days) -> DataFrame:
     )
 
 
-LEAD_FUNNEL = Metric(DAILY_LEAD_FUNNEL, build_lead_funnel)
+LEAD_FUNNEL = Metric(DAILY_LEAD_FUNNEL, build_lead_funnel, basis=credits_by_source_and_rep)
 
 
 def daily_lead_funnel(

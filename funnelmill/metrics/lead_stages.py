@@ -7,7 +7,7 @@ from funnelmill.days import Day, Days
 from funnelmill.defaults import HALF_YEAR_START, RUN_DATE, YEAR_END
 from funnelmill.functions.sales import CONVERTED, ENGAGED, LEAD_STAGES, UNENGAGED
 from funnelmill.functions.times import day_of
-from funnelmill.metrics.lead_facts import lead_histories, lead_opportunities, timed_touches
+from funnelmill.metrics.lead_facts import first_touches_of_run, lead_histories, lead_opportunities, timed_touches
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.operators.daily import clamp_to, running_total
@@ -36,8 +36,13 @@ FUNNEL_STAGE_METRICS = Table(
 )
 
 
-def build_stage_snapshot(crm: Crm, days: Days) -> DataFrame:
-    """Leads rows per stage that occurs. All history counts, also what came later: days only label the rows."""
+def build_stage_snapshot(crm: Crm, days: Days, touches: DataFrame | None = None) -> DataFrame:
+    """Leads rows per stage that occurs. All history counts, also what came later: days only label the rows.
+
+    ``touches`` gives each lead's ``first_touch_at`` where that is already known; no other activity matters.
+    """
+    if touches is not None:
+        crm = crm.with_tables(activities=touches.withColumnRenamed("first_touch_at", "activity_ts"))
     stages = lead_histories(crm).groupBy("lead_stage").agg(F.sum("lead_rows").alias("leads_in_stage"))
     return stages.select(days.each(), "lead_stage", "leads_in_stage")
 
@@ -66,7 +71,7 @@ def build_stage_history(crm: Crm, days: Days) -> DataFrame:
     ).where(days.hold())
 
 
-STAGE_SNAPSHOT = Metric(LEAD_STAGE_SNAPSHOT_DAILY, build_stage_snapshot, upserts=True)
+STAGE_SNAPSHOT = Metric(LEAD_STAGE_SNAPSHOT_DAILY, build_stage_snapshot, upserts=True, basis=first_touches_of_run)
 STAGE_HISTORY = Metric(FUNNEL_STAGE_METRICS, build_stage_history)
 
 

@@ -1,11 +1,13 @@
 """What all fact tables share: a definition, a builder, and a way to store what was built."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.days import Days
+from funnelmill.session import written
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, Transaction, open_warehouse
 from funnelmill.warehouse.table import CREATED_AT, UPDATED_AT
@@ -17,11 +19,15 @@ class Metric:
 
     With ``upserts``, a stored row whose key is no longer computed stays. Otherwise the days are
     deleted and recomputed, and such a row goes.
+
+    ``basis`` computes a costly step that other tables need too. ``build`` takes its result as a third
+    argument, and computes it itself if that is left out.
     """
 
     table: Table
-    build: Callable[[Crm, Days | None], DataFrame]
+    build: Callable[..., DataFrame]
     upserts: bool = False
+    basis: Callable[[Crm, Days], DataFrame] | None = None
 
     def refresh(self, transaction: Transaction, crm: Crm, days: Days | None) -> None:
         """Recompute the days, or all history if there are none, as part of a transaction."""
@@ -39,3 +45,14 @@ class Metric:
         with warehouse.transaction() as transaction:
             self.refresh(transaction, crm, days)
         return warehouse.read(self.table, days).drop(CREATED_AT.name, UPDATED_AT.name)
+
+
+def sharing_bases(metrics: Sequence[Metric], crm: Crm, days: Days) -> list[Metric]:
+    """The metrics of one run, with each basis that several of them have computed once for all."""
+    users = Counter(metric.basis for metric in metrics if metric.basis)
+    shared = {basis: written(basis(crm, days)) for basis, count in users.items() if count > 1}
+
+    def on_shared_basis(metric: Metric) -> Metric:
+        return replace(metric, build=lambda crm, days: metric.build(crm, days, shared[metric.basis]))
+
+    return [on_shared_basis(metric) if metric.basis in shared else metric for metric in metrics]

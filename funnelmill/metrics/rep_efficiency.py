@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
 from funnelmill.functions.numbers import exact_ratio, or_zero
-from funnelmill.metrics.credit import REP_DAY, credited_opportunities
+from funnelmill.metrics.credit import REP_DAY, credited_opportunities, credits_by_source_and_rep
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import sum_by
 from funnelmill.session import shuffle_partitions
@@ -29,7 +29,7 @@ REP_EFFICIENCY_DAILY = Table(
 )
 
 
-def build_rep_efficiency(crm: Crm, days: Days) -> DataFrame:
+def build_rep_efficiency(crm: Crm, days: Days, credits: DataFrame | None = None) -> DataFrame:
     """One row for each day and each rep on the roster, with zeros for idle days.
 
     Work of a null or unknown rep, and opportunities of a null or unknown lead, appear nowhere.
@@ -44,7 +44,8 @@ def build_rep_efficiency(crm: Crm, days: Days) -> DataFrame:
     )
     # Few rep days have deals, so the costly decimal sums are kept out of the large grouping.
     outcomes = ("opps_created", "pipeline_created", "revenue_won")
-    deals = sum_by(REP_DAY, credited_opportunities(crm, days, to="rep_id").select(*REP_DAY, *outcomes))
+    credits = credited_opportunities(crm, days, "rep_id") if credits is None else credits
+    deals = sum_by(REP_DAY, credits.select(*REP_DAY, *outcomes))
     return (
         effort.where(F.col("on_roster") > 0)
         .join(deals, REP_DAY, "left")
@@ -53,7 +54,7 @@ def build_rep_efficiency(crm: Crm, days: Days) -> DataFrame:
     )
 
 
-REP_EFFICIENCY = Metric(REP_EFFICIENCY_DAILY, build_rep_efficiency, upserts=True)
+REP_EFFICIENCY = Metric(REP_EFFICIENCY_DAILY, build_rep_efficiency, upserts=True, basis=credits_by_source_and_rep)
 
 
 def rep_efficiency_daily(

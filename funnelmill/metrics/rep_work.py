@@ -6,7 +6,7 @@ from funnelmill.days import Day, Days
 from funnelmill.defaults import QUARTER_START, RUN_DATE
 from funnelmill.functions.numbers import MONEY_TOTAL
 from funnelmill.functions.sales import activity_counts
-from funnelmill.metrics.credit import REP_DAY, assign_reps, credited_opportunities
+from funnelmill.metrics.credit import REP_DAY, assign_reps, credited_opportunities, credits_by_source_and_rep
 from funnelmill.metrics.metric import Metric
 from funnelmill.operators.combine import stack, sum_by
 from funnelmill.sources import Crm, Source
@@ -61,9 +61,9 @@ def build_rep_activity(crm: Crm, days: Days | None) -> DataFrame:
     return _per_assigned_rep(crm, activity_per_rep_id(crm, days))
 
 
-def build_rep_opportunities(crm: Crm, days: Days | None) -> DataFrame:
+def build_rep_opportunities(crm: Crm, days: Days | None, credits: DataFrame | None = None) -> DataFrame:
     """One row for each day and each rep whose leads have an opportunity closing that day."""
-    return _per_assigned_rep(crm, _opportunities(crm, days)).drop("opps_lost")
+    return _per_assigned_rep(crm, _opportunities(crm, days, credits)).drop("opps_lost")
 
 
 def build_rep_metrics(crm: Crm, days: Days | None) -> DataFrame:
@@ -75,7 +75,7 @@ def build_rep_metrics(crm: Crm, days: Days | None) -> DataFrame:
 
 
 REP_ACTIVITY = Metric(REP_DAILY_ACTIVITY, build_rep_activity)
-REP_OPPORTUNITIES = Metric(REP_DAILY_OPPORTUNITIES, build_rep_opportunities)
+REP_OPPORTUNITIES = Metric(REP_DAILY_OPPORTUNITIES, build_rep_opportunities, basis=credits_by_source_and_rep)
 REP_METRICS = Metric(REP_DAILY_METRICS, build_rep_metrics)
 
 
@@ -111,8 +111,9 @@ def activity_per_rep_id(crm: Crm, days: Days | None) -> DataFrame:
     return crm.dated("activities", "rep_id", "activity_type", days=days).groupBy(*REP_DAY).agg(*activity_counts())
 
 
-def _opportunities(crm: Crm, days: Days | None) -> DataFrame:
-    return sum_by(REP_DAY, credited_opportunities(crm, days, to="rep_id"))
+def _opportunities(crm: Crm, days: Days | None, credits: DataFrame | None = None) -> DataFrame:
+    credits = credited_opportunities(crm, days, "rep_id") if credits is None else credits
+    return sum_by(REP_DAY, credits.drop("lead_source"))
 
 
 def _per_assigned_rep(crm: Crm, per_rep_and_day: DataFrame) -> DataFrame:

@@ -82,6 +82,7 @@ def rerun_stale_days(
     first_day: Day = HALF_YEAR_START,
     last_day: Day = YEAR_END,
     warehouse: Target = None,
+    metrics: Sequence[Metric] = DAILY_METRICS,
 ) -> DataFrame:
     """Run again those days of a range that received source rows after their last run, and return their totals."""
     days = Days.between(first_day, last_day)
@@ -89,7 +90,7 @@ def rerun_stale_days(
     _adopt_run_log(crm, warehouse)
     report = freshness(crm, warehouse.read(RUN_LOG), days)
     stale = Days.found_in(report.where(report.freshness == STALE))
-    run_days(crm, warehouse, stale)
+    run_days(crm, warehouse, stale, metrics)
     return run_totals(warehouse, stale)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from funnelmill.days import Day, Days
 from funnelmill.defaults import TODAY
 from funnelmill.functions.numbers import money
+from funnelmill.functions.sales import CONVERTED, ENGAGED, UNENGAGED
 from funnelmill.logs.run_log import RUN_LOG, log_run
 from funnelmill.logs.system_log import failures_logged
 from funnelmill.metrics.exec_funnel import EXEC_FUNNEL
 from funnelmill.metrics.lead_funnel import LEAD_FUNNEL
 from funnelmill.metrics.lead_stages import STAGE_SNAPSHOT
 from funnelmill.metrics.lead_status import STATUS_SNAPSHOT
-from funnelmill.metrics.metric import Metric
+from funnelmill.metrics.metric import Metric, sharing_bases
 from funnelmill.metrics.rep_efficiency import REP_EFFICIENCY
 from funnelmill.metrics.rep_work import REP_ACTIVITY, REP_OPPORTUNITIES
 from funnelmill.operators.combine import sum_by
@@ -41,6 +42,7 @@ def run_days(crm: Crm, warehouse: Warehouse, days: Days, metrics: Sequence[Metri
     if not days:
         return
     with failures_logged(warehouse, "run_daily_metrics", first_day=days.first, metric_date=days.last):
+        metrics = sharing_bases(metrics, crm, days)
         with warehouse.transaction() as transaction:
             side_by_side(crm.spark, [partial(metric.refresh, transaction, crm, days) for metric in metrics])
             log_run(transaction, days)
@@ -82,6 +84,33 @@ def run_daily_metrics(
     return run_totals(warehouse, days)
 
 
+def run_executive_metrics(
+    spark: SparkSession, source: Source, run_date: Day | None = None, warehouse: Target = None
+) -> DataFrame:
+    """Upsert the three executive tables for a day, by default yesterday, as one logged run; return its totals."""
+    days = Days.before(None, 1) if run_date is None else Days([run_date])
+    crm, warehouse = open_crm(spark, source), open_warehouse(spark, warehouse)
+    run_days(crm, warehouse, days, EXECUTIVE_METRICS)
+    return executive_totals(warehouse, days)
+
+
+def executive_totals(warehouse: Warehouse, days: Days) -> DataFrame:
+    """For each day, the headline figures of the three executive tables as stored, and how often the day was run."""
+    stored = warehouse.snapshot()
+    stages = {"unengaged": UNENGAGED, "engaged": ENGAGED, "converted": CONVERTED}
+    leads = F.col("leads_in_stage")
+    in_stages = [F.when(F.col("lead_stage") == stage, leads).alias(name) for name, stage in stages.items()]
+    of_reps = ("1 AS rep_rows", "touches AS rep_touches", "revenue_won AS rep_revenue")
+    totals = sum_by(
+        ["metric_date"],
+        stored.read(EXEC_FUNNEL.table, days).select("metric_date", "leads_engaged", "revenue_won"),
+        stored.read(STAGE_SNAPSHOT.table, days).select("metric_date", *in_stages),
+        stored.read(REP_EFFICIENCY.table, days).selectExpr("metric_date", *of_reps),
+        stored.read(RUN_LOG, days).select("metric_date", F.lit(1).alias("runs_logged")),
+    )
+    return totals.withColumns({name: money(name) for name in ("revenue_won", "rep_revenue")})
+
+
 def rehearse_daily_run(spark: SparkSession, source: Source, today: Day = TODAY) -> DataFrame:
     """Run the scheduled job and a retry of it against a new, empty warehouse, and return the day's totals.
 

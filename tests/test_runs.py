@@ -14,9 +14,17 @@ from funnelmill.plans.backfill import (
     backfill_date_range,
     backfill_last_n_days,
     catch_up_missed_runs,
+    rerun_stale_days,
     resumable_backfill,
 )
-from funnelmill.plans.daily_run import DAILY_METRICS, EXECUTIVE_METRICS, run_daily_metrics, run_days, run_totals
+from funnelmill.plans.daily_run import (
+    DAILY_METRICS,
+    EXECUTIVE_METRICS,
+    run_daily_metrics,
+    run_days,
+    run_executive_metrics,
+    run_totals,
+)
 from funnelmill.plans.restatement import REPORTED_FIGURES, late_rows_restatement
 from funnelmill.plans.setup import METRICS_SCHEMA, create_metrics_schema
 from funnelmill.sources import open_crm
@@ -95,6 +103,21 @@ def test_catching_up_runs_the_missed_days_once(spark, leads_per_day, warehouse):
     assert all(warehouse.read(metric.table, Days([NOV_1])).isEmpty() for metric in DAILY_METRICS)
 
 
+def test_an_executive_run_stores_what_the_three_single_jobs_store(spark, odd_crm, warehouse):
+    with pytest.raises(InvalidParameter):
+        run_executive_metrics(spark, odd_crm, "yesterday", warehouse)
+    run_executive_metrics(spark, odd_crm, "2025-12-11", warehouse)
+    for metric in EXECUTIVE_METRICS:
+        alone = metric.run(spark, odd_crm, Days(["2025-12-11"]), None)
+        assert rows_of(warehouse.read(metric.table), *alone.columns) == rows_of(alone)
+
+
+def test_stale_days_are_run_again_in_the_tables_asked_for(spark, leads_per_day, warehouse):
+    source = leads_per_day(1, run_log=[{"metric_date": NOV_1, "finished_at": "2024-01-01"}])
+    rerun_stale_days(spark, source, OCT_31, NOV_2, warehouse, EXECUTIVE_METRICS)
+    assert all(rows_of(warehouse.read(metric.table), "metric_date") == [(NOV_1,)] for metric in EXECUTIVE_METRICS)
+
+
 def test_a_late_earlier_touch_restates_two_days_and_no_other(spark, leads_per_day, warehouse):
     touches = [
         {"lead_id": 1, "activity_ts": str(NOV_2)},
