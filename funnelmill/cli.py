@@ -11,12 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.errors import FunnelmillError, InvalidParameter, MissingSetting
+from funnelmill.ingest.compaction import compact_table
 from funnelmill.ingest.mirror import load_crm_mirror, mirrored
 from funnelmill.plans.backfill import backfill_date_range, catch_up_missed_runs, resumable_backfill
 from funnelmill.plans.daily_run import run_daily_metrics, scheduled_metrics
-from funnelmill.plans.setup import create_metrics_schema
+from funnelmill.plans.setup import create_metrics_schema, publish_tables
 from funnelmill.session import build_session
 from funnelmill.sources import Crm, open_crm
+from funnelmill.sources.query import query_source
 from funnelmill.streaming.activity_dedup import ACTIVITY_DEDUP_STREAM
 from funnelmill.streaming.daily_totals import EXEC_FUNNEL_STREAM, rep_activity_stream
 from funnelmill.streaming.error_alerts import ERROR_ALERT_STREAM
@@ -26,6 +28,7 @@ from funnelmill.streaming.lead_stage import LEAD_STAGE_STREAM
 from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM
 from funnelmill.streaming.sessions import SESSION_STREAM
 from funnelmill.warehouse import Warehouse
+from funnelmill.warehouse.csv_export import current_export, export_names, replaced_exports
 from funnelmill.warehouse.views import run_sql
 
 # Each location is an option, and falls back on the environment variable FUNNELMILL_<NAME>.
@@ -130,19 +133,37 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(_store(spark, options), options.query, dict(options.parameters))
 
 
+def _source_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Query the source tables, binding name=value parameters to :name markers."""
+    return query_source(spark, _crm(spark, options), options.query, dict(options.parameters))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the stored tables readable by name in a namespace of the catalog, now and after every write."""
+    publish_tables(_store(spark, options), options.namespace)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table that many small writes have scattered, such as a log, into one folder."""
-    with _store(spark, options).transaction() as transaction:
-        tables = {table.name: table for table in transaction.tables()}
-        if options.table not in tables:
-            raise InvalidParameter(f"there is no table {options.table}")
-        transaction.compact(tables[options.table])
+    """Gather a table of the warehouse or mirror that many small writes have scattered, and list what that replaced."""
+    for store in _stores(spark, options):
+        if table := next((table for table in store.snapshot().tables() if table.name == options.table), None):
+            print(*compact_table(store, table), sep="\n")
+            return
+    raise InvalidParameter(f"there is no table {options.table}")
+
+
+def _exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Name the folder of the current edition of each CSV export."""
+    warehouse = _store(spark, options)
+    for name in export_names(warehouse):
+        print(name, current_export(warehouse, name))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the table folders that the current version no longer reads."""
-    for folder in _store(spark, options).snapshot().unused_folders():
-        print(folder)
+    """List the table folders that the current version no longer reads, and the old editions of CSV exports."""
+    for store in _stores(spark, options):
+        for folder in store.snapshot().unused_folders() + replaced_exports(store):
+            print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,7 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=["rep-activity", *STREAMS])
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     command("sql", _sql, "query").add_argument("parameters", nargs="*", type=_parameter)
+    command("source-sql", _source_sql, "query").add_argument("parameters", nargs="*", type=_parameter)
+    command("publish", _publish, "namespace")
     command("compact", _compact, "table")
+    command("exports", _exports)
     command("unused", _unused)
     return parser
 
@@ -198,6 +222,12 @@ def _store(spark: SparkSession, options: argparse.Namespace, name: str = "wareho
     return Warehouse(spark, _location(options, name))
 
 
+def _stores(spark: SparkSession, options: argparse.Namespace) -> list[Warehouse]:
+    """The warehouse and the mirror, as far as they are given."""
+    given = [name for name in ("warehouse", "mirror") if getattr(options, name)]
+    return [_store(spark, options, name) for name in given or ["warehouse"]]
+
+
 def _crm(spark: SparkSession, options: argparse.Namespace) -> Crm:
     crm = open_crm(spark, _location(options, "source"))
     if options.mirror:

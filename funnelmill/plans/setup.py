@@ -1,5 +1,6 @@
-"""Creating the warehouse and its tables ahead of the first run."""
+"""Creating the warehouse and its tables ahead of the first run, and publishing them by name."""
 
+from funnelmill.errors import InvalidParameter
 from funnelmill.logs.run_log import RUN_LOG
 from funnelmill.logs.system_log import SYSTEM_LOG
 from funnelmill.metrics.daily_leads import LEAD_METRICS
@@ -7,6 +8,7 @@ from funnelmill.metrics.lead_stages import STAGE_HISTORY
 from funnelmill.metrics.rep_work import REP_METRICS
 from funnelmill.plans.daily_run import DAILY_METRICS, EXECUTIVE_METRICS
 from funnelmill.warehouse import Warehouse
+from funnelmill.warehouse.catalog import NAMESPACE
 
 ALL_METRICS = (*DAILY_METRICS, *EXECUTIVE_METRICS, LEAD_METRICS, REP_METRICS, STAGE_HISTORY)
 METRICS_SCHEMA = (*[metric.table for metric in ALL_METRICS], RUN_LOG, SYSTEM_LOG)
@@ -20,3 +22,15 @@ def create_metrics_schema(warehouse: Warehouse) -> None:
     with warehouse.transaction() as transaction:
         for table in METRICS_SCHEMA:
             transaction.create(table)
+
+
+def publish_tables(warehouse: Warehouse, namespace: str = "metrics") -> None:
+    """Make every stored table readable as ``<namespace>.<table>`` by all sessions that share the catalog.
+
+    The warehouse remembers the namespace, and every successful write brings the names up to date. A failed
+    write changes nothing that they show, and publishing again changes no row.
+    """
+    if not namespace.isidentifier():
+        raise InvalidParameter(f"{namespace!r} cannot be the name of a namespace")
+    with warehouse.transaction() as transaction:
+        transaction.set_bookmark(NAMESPACE, namespace)

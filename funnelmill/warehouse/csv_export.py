@@ -36,3 +36,14 @@ def current_export(warehouse: Warehouse, name: str) -> str | None:
     editions = f"_exports/{name}"
     number = warehouse.root.highest_number(editions)
     return warehouse.root.path(numbered(editions, number)) if number else None
+
+
+def export_names(warehouse: Warehouse) -> list[str]:
+    return warehouse.root.names("_exports/*")
+
+
+def replaced_exports(warehouse: Warehouse) -> list[str]:
+    """The folders of all editions but the newest of each export, and of unfinished ones."""
+    root, names = warehouse.root, export_names(warehouse)
+    folders = {root.path(f"_exports/{name}/{folder}") for name in names for folder in root.names(f"_exports/{name}/*")}
+    return sorted(folders - {current_export(warehouse, name) for name in names})

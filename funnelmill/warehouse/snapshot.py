@@ -22,7 +22,8 @@ VERSIONS = "_versions"
 MANIFEST = "manifest.json"
 WRITE_FOLDER = "write"
 
-Sieve = Callable[[DataFrame], DataFrame]
+# What is done to every scan of a table before the scans are put together.
+ScanStep = Callable[[DataFrame], DataFrame]
 
 
 class Part(NamedTuple):
@@ -103,6 +104,12 @@ class Snapshot:
         rows = self._patched(table, self.parts(table))
         return rows.select(*table.columns, F.col(DAY_FOLDER).try_cast("date").alias(day_column))
 
+    def read_with_files(self, table: Table, file_column: str) -> DataFrame:
+        """A table, with the file that each row lies in."""
+        file = F.lit("") if self.is_empty(table) else F.col("_metadata.file_path")
+        rows = self._patched(table, self.parts(table), lambda scan: scan.withColumn(file_column, file))
+        return rows.select(*table.columns, file_column)
+
     def look_up(self, table: Table, batch: Checkpoint) -> DataFrame:
         """The rows with a key of the batch, and perhaps others. The rest is dropped where it is read."""
         return self._patched(table, self.parts(table), partial(batch.sieve, keys=table.key)).select(*table.columns)
@@ -121,23 +128,23 @@ class Snapshot:
     def _read(self, table: Table, parts: list[Part]) -> DataFrame:
         return self._patched(table, parts).select(*table.columns)
 
-    def _patched(self, table: Table, parts: list[Part], sieve: Sieve = lambda rows: rows) -> DataFrame:
-        rows = sieve(self._scan(table, [part for part in parts if not part.patch]))
+    def _patched(self, table: Table, parts: list[Part], step: ScanStep = lambda rows: rows) -> DataFrame:
+        rows = step(self._scan(table, [part for part in parts if not part.patch]))
         patches = [part for part in parts if part.patch]
         if not patches:
             return rows
-        kept = self._newest_changes(table, patches, sieve).where(~F.col(DELETED.name)).drop(DELETED.name)
+        kept = self._newest_changes(table, patches, step).where(~F.col(DELETED.name)).drop(DELETED.name)
         if table.day_folders:
             kept = kept.withColumn(DAY_FOLDER, day_name(table.day))
-        return stack(without_keys(rows, sieve(self._scan(table.of_changes(), patches)), table.key), kept)
+        return stack(without_keys(rows, step(self._scan(table.of_changes(), patches)), table.key), kept)
 
-    def _newest_changes(self, table: Table, patches: list[Part], sieve: Sieve = lambda rows: rows) -> DataFrame:
+    def _newest_changes(self, table: Table, patches: list[Part], step: ScanStep = lambda rows: rows) -> DataFrame:
         """For each key, its rows in the last patch that has any."""
         changes = self._scan(table.of_changes(), patches)
         if len(patches) == 1:
-            return sieve(changes)
+            return step(changes)
         numbers = [F.when(_read_from(part), number) for number, part in enumerate(patches)]
-        changes = sieve(changes.withColumn("_patch", F.coalesce(*numbers)))
+        changes = step(changes.withColumn("_patch", F.coalesce(*numbers)))
         outdated = (
             changes.groupBy(*table.key)
             .agg(F.min("_patch").alias("_first"), F.max("_patch").alias("_last"))

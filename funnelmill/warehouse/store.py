@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill.days import Days
 from funnelmill.files import Folder
 from funnelmill.session import scratch_path
+from funnelmill.warehouse.catalog import NAMESPACE, refresh_views
 from funnelmill.warehouse.snapshot import Snapshot
 from funnelmill.warehouse.table import Table
 from funnelmill.warehouse.transaction import Transaction
@@ -59,6 +60,8 @@ class Warehouse:
             transaction.roll_back()
             raise
         transaction.publish()
+        if transaction.bookmark(NAMESPACE):
+            refresh_views(self.snapshot())
 
 
 Target = Warehouse | str | None

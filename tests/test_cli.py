@@ -45,6 +45,8 @@ def test_a_range_can_include_the_executive_tables(warehouse, command):
         (["job", "analytics.teams.nothing"], "there is no job"),
         (["job", "analytics.teams.rep_leaderboard", "colour=red"], "has no parameter colour"),
         (["sql", "SELECT * FROM nothing"], "cannot be found"),
+        (["source-sql", "DROP TABLE leads"], "not one reading query"),
+        (["publish", "a; b"], "cannot be the name"),
         (["compact", "nothing"], "there is no table"),
     ],
 )
@@ -74,3 +76,13 @@ def test_a_delivered_load_reaches_a_stream(tmp_path, monkeypatch, warehouse):
     assert main(["deliver", "2025-01-02", "2025-01-03"]) == 0
     assert main(["stream", "activity-dedup"]) == 0
     assert rows_of(warehouse.read(UNIQUE_ACTIVITIES), "activity_id") == [(2,)]
+
+
+def test_the_current_export_is_named_and_older_editions_are_listed_as_unused(capsys):
+    for _ in range(2):
+        assert main(["job", "analytics.leads.lead_interaction_export"]) == 0
+    for command, edition in (("exports", 2), ("unused", 1)):
+        capsys.readouterr()
+        assert main([command]) == 0
+        (line,) = capsys.readouterr().out.splitlines()
+        assert int(line.rsplit("/", 1)[1]) == edition

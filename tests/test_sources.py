@@ -5,12 +5,13 @@ from decimal import Decimal
 import pytest
 
 from funnelmill.days import Days
-from funnelmill.errors import MissingSetting, SourceError
+from funnelmill.errors import InvalidParameter, MissingSetting, SourceError
 from funnelmill.session import settings_changed
 from funnelmill.sources import open_crm
 from funnelmill.sources.crm import SOURCE_SETTING
 from funnelmill.sources.export_files import read_export_files
 from funnelmill.sources.jdbc import range_options
+from funnelmill.sources.query import query_source
 from tests.comparison import rows_of
 from tests.scale import physical_plan
 from tests.tables import HOT_LEAD
@@ -111,6 +112,28 @@ def test_an_export_line_has_the_same_id_whichever_other_exports_are_read(spark,
     assert first + second == both and len(dict(both)) == 4
 
 
+def test_the_values_of_a_query_are_only_data(spark, crm_of):
+    source = crm_of(reps=[{"rep_name": "O'Neil"}, {"rep_name": "{Ada}"}])
+    query = "WITH r AS (SELECT * FROM Reps WHERE rep_name IN (:name, '{Ada}')) SELECT rep_id FROM r ORDER BY 1 DESC;"
+    answers = [query_source(spark, source, query, {"name": name}).collect() for name in ("O'Neil", "') OR true --")]
+    assert answers == [[(2,), (1,)], [(2,)]]
+
+
+@pytest.mark.parametrize(
+    "query, complaint",
+    [
+        ("SELECT * FROM leads WHERE status = :status", "status"),
+        ("SELECT * FROM prospects", "prospects"),
+        ("SELECT colour FROM leads", "colour"),
+        ("INSERT INTO leads SELECT * FROM leads", "not one reading query"),
+        ("SELECT 1); DELETE FROM leads WHERE (true", "not one reading query"),
+    ],
+)
+def test_a_query_that_writes_or_lacks_something_is_refused(spark, empty_crm, query, complaint):
+    with pytest.raises(InvalidParameter, match=complaint):
+        query_source(spark, empty_crm, query)
+
+
 def test_a_database_that_cannot_be_reached_is_a_source_error(spark):
     with pytest.raises(SourceError, match="source table reps"):
         open_crm(spark, "jdbc:nothing:here").read("reps")

@@ -13,6 +13,7 @@ from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder
 from funnelmill.operators.checkpoints import checkpoint
+from funnelmill.plans.setup import publish_tables
 from funnelmill.warehouse import Field, Table
 from funnelmill.warehouse.csv_export import current_export
 from funnelmill.warehouse.table import METRIC_DATE, fields
@@ -170,6 +171,27 @@ def test_overlapping_backfills_keep_the_newest_rows_of_each_day(warehouse, sales
     assert [amount for _, _, amount in rows_of(warehouse.read(SALES))] == [1, 2, 3, 4, 5, 5]
 
 
+def test_another_session_reads_the_current_rows_by_name(spark, stocked, sales, shops):
+    def assert_current() -> None:
+        for table in stocked.snapshot().tables():
+            by_name, stored = dashboard.table(f"published.{table.name}"), stocked.read(table)
+            assert (by_name.dtypes, rows_of(by_name)) == (stored.dtypes, rows_of(stored))
+
+    dashboard, by_day = spark.newSession(), replace(SALES, name="sales_by_day", day_folders=True)
+    publish_tables(stocked, "published")
+    assert_current()
+    for staff, days in enumerate([[], [FIRST, SECOND], [SECOND, THIRD], [THIRD]]):
+        with stocked.transaction() as transaction:
+            transaction.merge(SHOPS, shops(("a", staff), (None, staff % 3), (str(staff), staff)), F.col("staff") == 0)
+            for table in (SALES, by_day):
+                transaction.replace_days(table, sales(*[(day, "b", staff) for day in days]), Days(days))
+        assert_current()
+    with pytest.raises(WriteRefused):
+        stocked.rebuild(SALES, sales((None, "a", 1)))
+    publish_tables(stocked, "published")
+    assert_current()
+
+
 def test_sql_binds_its_parameters(stocked):
     total = "SELECT count(*) FROM sales WHERE shop = :shop"
     assert [run_sql(stocked, total, {"shop": shop}).first()[0] for shop in ("a", "' OR ''='")] == [2, 0]
