@@ -1,5 +1,6 @@
 """Erasing the people whom the CRM deleted, while activity and revenue totals stay as they are."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from funnelmill.ingest.mirror import MIRROR, TOUCH_CHANGES, mirrored
 from funnelmill.ingest.quarantine import ACCEPTED, LINE, QUARANTINE
 from funnelmill.operators.checkpoints import Checkpoint, checkpoint, follow
 from funnelmill.operators.combine import latest_by, sum_by, without_keys
-from funnelmill.operators.skew import skew_join
+from funnelmill.operators.skew import HotKeys, skew_join
 from funnelmill.session import side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.sources.schemas import SCHEMAS
@@ -66,12 +67,12 @@ def erase_deleted_leads(spark: SparkSession, source: Source, mirror: Target = No
 
 def _erase(transaction: Transaction, crm: Crm, lines: Checkpoint, erased: DataFrame) -> None:
     their_lines = written(follow(lines.rows, lines.size, erased, "lead_id", "left_semi").select(*LINE))
-    touches = transaction.read(TOUCH_CHANGES)
+    touches, hot = transaction.read(TOUCH_CHANGES), crm.hot_keys("activities", "lead_id")
     remaining = [
         *[(COPIES[name], _without_leads(transaction, crm, name, erased)) for name in COPIES if name != "crm_exports"],
         (COPIES["crm_exports"], without_keys(crm.read("crm_exports"), their_lines, LINE)),
         *[(table, without_keys(transaction.read(table), their_lines, LINE)) for table in (QUARANTINE, ACCEPTED)],
-        (TOUCH_CHANGES, skew_join(touches, erased, "lead_id", crm.hot_keys("activities", "lead_id"), "left_anti")),
+        (TOUCH_CHANGES, _cleared(touches, ["lead_id"], erased, hot)),
     ]
     counts = _rows_per_lead(crm, lines.rows, erased).join(transaction.read(RECEIPT), "lead_id", "left_anti")
     writes = [partial(transaction.overwrite, table, rows) for table, rows in remaining]
@@ -83,10 +84,14 @@ def _without_leads(transaction: Transaction, crm: Crm, name: str, erased: DataFr
     if name in MIRROR:
         table = MIRROR[name]
         rows = transaction.read(table) if transaction.has(table) else rows.withColumn("from_export", F.lit(False))
-    if name not in CLEARED:
-        return skew_join(rows, erased, "lead_id", hot, "left_anti")
+    if name in CLEARED:
+        return _cleared(rows, CLEARED[name], erased, hot)
+    return skew_join(rows, erased, "lead_id", hot, "left_anti")
+
+
+def _cleared(rows: DataFrame, columns: Sequence[str], erased: DataFrame, hot: HotKeys) -> DataFrame:
     marked = skew_join(rows, erased.withColumn("is_erased", F.lit(True)), "lead_id", hot)
-    cleared = {column: F.when(F.isnull("is_erased"), F.col(column)) for column in CLEARED[name]}
+    cleared = {column: F.when(F.isnull("is_erased"), F.col(column)) for column in columns}
     return marked.withColumns(cleared).drop("is_erased")
 
 

@@ -41,9 +41,9 @@ MIRROR = {
     for name in MIRROR_TABLES
 }
 
-# The touches that each load after the first added or removed, for jobs that keep something derived from them.
+# What each load after the first made of the activities that it named; a deleted one has no lead.
 TOUCH_CHANGES = Table(
-    "crm_touch_changes", fields(load_number="int", lead_id="bigint", activity_ts="timestamp_ntz", removed="boolean")
+    "crm_touch_changes", fields(load_number="int", activity_id="bigint", lead_id="bigint", activity_ts="timestamp_ntz")
 )
 _LAST_LOAD = "activity_load_number"
 
@@ -77,11 +77,8 @@ def replace_records(transaction: Transaction, name: str, changes: Checkpoint, de
     table = MIRROR[name]
     if name == "activities" and changes.size and transaction.has(table):
         number = transaction.bookmark(_LAST_LOAD, 0) + 1
-        removed = transaction.look_up(table, changes).join(changes.rows, list(table.key), "left_semi")
-        added = changes.rows.where(~deleted)
-        touches = stack(removed.withColumn("removed", F.lit(True)), added.withColumn("removed", F.lit(False)))
-        logged = touches.withColumn("load_number", F.lit(number)).select(*TOUCH_CHANGES.columns).dropna()
-        transaction.append(TOUCH_CHANGES, logged)
+        logged = changes.rows.withColumns({"load_number": F.lit(number), "lead_id": F.when(~deleted, F.col("lead_id"))})
+        transaction.append(TOUCH_CHANGES, logged.select(*TOUCH_CHANGES.columns))
         transaction.set_bookmark(_LAST_LOAD, number)
     transaction.merge(table, changes.rows, deleted)
 

@@ -10,7 +10,7 @@ from datetime import date
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.days import Day, Days
@@ -19,14 +19,13 @@ from funnelmill.metrics.exec_funnel import EXEC_FUNNEL, build_exec_funnel
 from funnelmill.metrics.lead_facts import first_touches, timed_touches
 from funnelmill.operators.checkpoints import checkpoint
 from funnelmill.operators.combine import stack
-from funnelmill.session import materialize
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Table, Target, Transaction, Warehouse, open_warehouse
 from funnelmill.warehouse.table import LEAD_ID, fields
 
 FIRST_TOUCH = Table(
     "lead_first_touch",
-    [LEAD_ID, *fields(first_touch_at="timestamp_ntz", first_batch="int", changed_batch="int")],
+    [LEAD_ID, *fields(first_touch_at="timestamp_ntz", first_batch="int", changed_batch="int", activity_id="bigint")],
     key=["lead_id"],
     check_key=False,
 )
@@ -44,8 +43,7 @@ def merge_first_touches(transaction: Transaction, batch: Crm, batch_number: int)
     Only leads that are new, or whose first touch moves earlier, are written. A batch that is
     applied again therefore writes nothing, and a stopped job can simply be restarted.
     """
-    touches = _beside_stored(transaction, first_touches(batch))
-    _store(transaction, touches.withColumn("first_touch_at", F.least("first_touch_at", "stored_at")), batch_number)
+    _store(transaction, _beside_stored(transaction, first_touches(batch)).where(_is_earlier()), batch_number)
 
 
 def merge_new_loads(crm: Crm, warehouse: Warehouse) -> None:
@@ -67,7 +65,7 @@ def first_touch_incremental(
     for number, (start, end) in enumerate(pairwise([None, *Days(batch_starts), None]), start=1):
         with warehouse.transaction() as transaction:
             merge_first_touches(transaction, crm.loaded_between(start, end), number)
-    return warehouse.read(FIRST_TOUCH)
+    return warehouse.read(FIRST_TOUCH).drop("activity_id")
 
 
 def exec_funnel_incremental(
@@ -94,40 +92,46 @@ def _merge_appended(transaction: Transaction, crm: Crm, batch_number: int) -> No
 
 
 def _merge_logged(transaction: Transaction, crm: Crm, batch_number: int) -> None:
-    """Follow the mirror's numbered loads. Old activities are read only for leads that lost their first touch."""
+    """Follow the mirror's numbered loads. Old activities are read only if one that was a first touch has changed."""
     seen = transaction.bookmark(_LAST_LOGGED_LOAD)
     news = crm.touch_changes.where(F.col("load_number") > (seen or 0))
     transaction.set_bookmark(_LAST_LOGGED_LOAD, news.agg(F.max("load_number")).first()[0] or seen or 0)
     if seen is None:
         batches = dict.fromkeys(("first_batch", "changed_batch"), F.lit(batch_number))
-        transaction.overwrite(FIRST_TOUCH, first_touches(crm).withColumns(batches))
+        transaction.overwrite(FIRST_TOUCH, _earliest(timed_touches(crm, "activity_id")).withColumns(batches))
         transaction.set_bookmark(_LAST_BATCH, batch_number)
         return
 
-    time, removed = F.col("activity_ts"), F.col("removed")
-    earliest = news.groupBy("lead_id").agg(
-        F.min(F.when(~removed, time)).alias("added_at"), F.min(F.when(removed, time)).alias("removed_at")
-    )
-    touches = materialize(_beside_stored(transaction, earliest))
-    touches = touches.withColumn("first_touch_at", F.least("added_at", "stored_at"))
-    has_lost = F.coalesce(F.col("removed_at") <= F.col("first_touch_at"), F.lit(False))
-    doubtful, touches = checkpoint(touches.where(has_lost).drop("first_touch_at")), touches.where(~has_lost)
+    changed = checkpoint(news.groupBy("activity_id").agg(F.max("load_number").alias("load_number")))
+    candidates = news.join(changed.rows, ["activity_id", "load_number"], "left_semi").dropna()
+    stored = transaction.read(FIRST_TOUCH).select("lead_id", "activity_id")
+    doubtful = checkpoint(changed.sieve(stored, ["activity_id"]).join(changed.rows, "activity_id", "left_semi"))
     if doubtful.size:
-        theirs = crm.with_tables(activities=doubtful.sieve(timed_touches(crm), ["lead_id"]))
-        touches = stack(touches, doubtful.rows.join(first_touches(theirs), "lead_id", "left"))
-    _store(transaction, touches, batch_number)
+        candidates = stack(candidates, doubtful.sieve(timed_touches(crm, "activity_id"), ["lead_id"]))
+    leads = _earliest(candidates).join(doubtful.rows.selectExpr("lead_id", "true AS doubtful"), "lead_id", "full")
+    _store(transaction, _beside_stored(transaction, leads).where(F.col("doubtful") | _is_earlier()), batch_number)
+
+
+def _earliest(touches: DataFrame) -> DataFrame:
+    """Each lead's ``first_touch_at``, and the ``activity_id`` of a touch at that time."""
+    first = F.min(F.struct(F.col("activity_ts").alias("first_touch_at"), "activity_id"))
+    return touches.groupBy("lead_id").agg(first.alias("first")).select("lead_id", "first.*")
+
+
+def _is_earlier() -> Column:
+    return F.col("stored_at").isNull() | (F.col("first_touch_at") < F.col("stored_at"))
 
 
 def _beside_stored(transaction: Transaction, leads: DataFrame) -> DataFrame:
     """Add to one row per lead its stored row, with the first touch as ``stored_at``."""
     batch = checkpoint(leads)
     stored = transaction.look_up(FIRST_TOUCH, batch).withColumnRenamed("first_touch_at", "stored_at")
-    return batch.rows.join(stored, "lead_id", "left")
+    return batch.rows.join(stored.drop("activity_id"), "lead_id", "left")
 
 
 def _store(transaction: Transaction, touches: DataFrame, batch_number: int) -> None:
-    """Write the leads whose ``first_touch_at`` is not the stored one. A lead that has none any more loses its row."""
-    changed = touches.where(~F.col("first_touch_at").eqNullSafe(F.col("stored_at"))).withColumns(
+    """Write the changed leads. One that has no ``first_touch_at`` any more loses its row."""
+    changed = touches.withColumns(
         {"first_batch": F.coalesce("first_batch", F.lit(batch_number)), "changed_batch": F.lit(batch_number)}
     )
     transaction.merge(FIRST_TOUCH, changed, deleted=F.col("first_touch_at").isNull())
