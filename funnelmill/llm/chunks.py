@@ -18,8 +18,8 @@ from funnelmill.files import Folder
 from funnelmill.llm.arrays import slices_of
 from funnelmill.session import shared_folder
 
-# The arrays made from a chunk take some twenty times its size.
-CHUNK_BYTES = 2 << 20
+# The arrays made from a chunk take some thirty times its size.
+CHUNK_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]

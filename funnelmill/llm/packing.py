@@ -33,7 +33,7 @@ def pack_documents(
     end_id: int,
     tokenizer_path: str | None = None,
     padding: float = 0.01,
-    pool_bytes: int = 4 << 20,
+    pool_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Encode each row, append ``end_id``, and lay all ids into sequences of at most ``capacity``.
 

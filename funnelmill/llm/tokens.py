@@ -22,7 +22,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids travel between Spark and Python, and are handed to users, as bytes of this type.
 TOKEN_TYPE = np.dtype("<u4")
 # A worker starts afresh when the words and ids that it remembers take more than this.
-MEMORY_BYTES = 40 << 20
+MEMORY_BYTES = 24 << 20
 SLOTS = 1 << 22
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -40,7 +40,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 def encode(tokenizer: Broadcast, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each followed by ``end_id``, and their bounds. No other special token is added."""
     ids, bounds = _encoder(tokenizer.value).encode(texts)
-    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    # Each call outgrows the encoder's last arrays, which Arrow's allocator would otherwise hold on to.
+    pa.default_memory_pool().release_unused()
+    return np.insert(ids.astype(TOKEN_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 class WordEncoder:
@@ -54,6 +56,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._by_word = _splits_at_words(json.loads(definition))
         self._forget()
 
@@ -86,10 +89,10 @@ class WordEncoder:
             answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
             ids += answer.ids
             counts += np.bincount(np.array(answer.word_ids, np.int64), minlength=len(asked)).tolist()
-        return as_lists(np.array(ids, TOKEN_TYPE), bounds_of(np.array(counts, np.int64)))
+        return as_lists(np.array(ids, self._id_type), bounds_of(np.array(counts, np.int64)))
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.array([b""]), self._ask(pa.array([b""]))
         self._places = np.zeros(SLOTS, np.int32)
 
 
