@@ -20,6 +20,7 @@ from funnelmill.llm.chunks import Columns, map_groups
 from funnelmill.llm.corpus import texts_of
 from funnelmill.llm.differencing import fill_windows
 from funnelmill.llm.tokens import TOKEN_TYPE, encode, share_tokenizer
+from funnelmill.session import shuffle_partitions
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 # What a document weighs in its pool besides its text, so that a pool of empty texts is bounded too.
@@ -48,10 +49,13 @@ def pack_documents(
     """
     if capacity < 1 or padding < 0 or pool_bytes < 1:
         raise InvalidParameter("capacity and pool size must be positive, and padding cannot be negative")
-    texts = texts_of(documents)
+    spark, texts = documents.sparkSession, texts_of(documents)
     (weight,) = texts.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).first()
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), math.ceil((weight or 1) / pool_bytes)))
-    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
+    pools = math.ceil((weight or 1) / pool_bytes)
+    pool = F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int")
+    # Pools go to the partitions in turn. By their hash, one partition would get several times its share.
+    pooled = texts.withColumn("pool", pool).repartitionById(min(pools, shuffle_partitions(spark)), "pool")
+    tokenizer = share_tokenizer(spark, tokenizer_path)
     return map_groups(pooled, ["pool"], partial(_pack_pool, tokenizer, end_id, capacity, padding), PIECE)
 
 
