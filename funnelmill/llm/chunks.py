@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ from funnelmill.session import shared_folder
 
 # The arrays made from a chunk take some thirty times its size.
 CHUNK_BYTES = 1 << 20
+TALLY_BYTES = 16 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
@@ -32,13 +34,33 @@ def map_chunks(rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Colu
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last in slices_of(pc.binary_length(batch[text]).to_numpy(), CHUNK_BYTES):
-                yield pa.RecordBatch.from_pydict(work(batch[first:last]), arrow_schema)
+        return (pa.RecordBatch.from_pydict(work(chunk), arrow_schema) for chunk in _chunks(batches, text))
 
     return rows.mapInArrow(task, schema)
 
 
+def count_in_chunks(rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Columns], key: str) -> DataFrame:
+    """Total the ``count`` that ``work`` gives for each string ``key`` of a chunk. Workers add up before they hand over."""
+
+    def summed(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        totals = pa.Table.from_batches(tallies, arrow_schema).group_by(key, use_threads=False)
+        return totals.aggregate([("count", "sum")]).rename_columns(arrow_schema.names).to_batches()
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies, held = [], 0
+        for chunk in _chunks(batches, text):
+            tallies.append(pa.RecordBatch.from_pydict(work(chunk), arrow_schema))
+            held += tallies[-1].nbytes
+            if held > TALLY_BYTES:
+                yield from summed(tallies)
+                tallies, held = [], 0
+        yield from summed(tallies)
+
+    schema = f"{key} string, count long"
+    arrow_schema = _prepare(rows.sparkSession, schema)
+    return rows.mapInArrow(task, schema).groupBy(key).agg(F.sum("count").alias("count"))
+
+
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller must have bounded the size of the groups."""
     arrow_schema = _prepare(rows.sparkSession, schema)
@@ -49,6 +71,12 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch]
     return rows.groupBy(*keys).applyInArrow(task, schema)
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last in slices_of(pc.binary_length(batch[text]).to_numpy(), CHUNK_BYTES):
+            yield batch[first:last]
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     # By default a batch of texts grows to 64 MB, which the JVM and the worker each hold outside the heap.
     if spark.conf.get(BATCH_SETTING, None) is None:

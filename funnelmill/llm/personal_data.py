@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from funnelmill.errors import InvalidParameter
 from funnelmill.llm.arrays import flat_bytes
 from funnelmill.llm.bloom import BloomFilter
-from funnelmill.llm.chunks import Columns, map_chunks
+from funnelmill.llm.chunks import Columns, count_in_chunks, map_chunks
 from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, stored, whole_text, with_findings
 from funnelmill.llm.identifiers import KINDS, Identifier, find_identifiers, may_hold_identifiers
 from funnelmill.llm.words import NOT_ALPHANUMERIC, hash_strings, split_words
@@ -122,8 +122,7 @@ def _disclosing_terms(texts: DataFrame, mentions: Checkpoint, policy: Policy) ->
         .where(F.col("contexts") >= policy.min_contexts)
     )
     count = partial(_count_terms, BloomFilter.of(pairs.rows, F.xxhash64("term")), policy.stem_chars)
-    by_chunk = map_chunks(texts.select("text"), "text", count, "term string, count long")
-    of_terms = by_chunk.groupBy("term").agg(F.sum("count").alias("with_term"))
+    of_terms = count_in_chunks(texts.select("text"), "text", count, "term").withColumnRenamed("count", "with_term")
     of_entities = mentions.rows.select(F.explode("entities").alias("entity")).groupBy("entity").count()
 
     information = F.log2(mentions.size / F.col("count"))
