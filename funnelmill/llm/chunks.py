@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 from weakref import WeakSet
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def map_chunks(rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Colu
 
 
 def count_in_chunks(rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Columns], key: str) -> DataFrame:
-    """Total the ``count`` that ``work`` gives for each string ``key`` of a chunk. Workers add up before they hand over."""
+    """Total the ``count`` that ``work`` gives for each string ``key`` of a chunk, first within each worker."""
 
     def summed(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         totals = pa.Table.from_batches(tallies, arrow_schema).group_by(key, use_threads=False)

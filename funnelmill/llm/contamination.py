@@ -19,7 +19,7 @@ from funnelmill.errors import InvalidParameter
 from funnelmill.llm.arrays import as_lists
 from funnelmill.llm.bloom import BloomFilter
 from funnelmill.llm.chunks import Columns, map_chunks
-from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, stored, whole_text, with_findings
+from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, whole_text, with_findings
 from funnelmill.llm.words import NOT_ALPHANUMERIC, Words, ngram_hashes, split_words
 from funnelmill.operators.checkpoints import follow
 from funnelmill.session import written

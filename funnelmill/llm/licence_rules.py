@@ -38,15 +38,22 @@ EQUIVALENT_PHRASES = (
 
 
 class Rule(NamedTuple):
-    """``sentences`` are identifiers in their order; ``a|b`` is either of two, and a trailing ``?`` makes one optional."""
+    """``sentences`` are identifiers in their order; ``a|b`` is either of two, and ``a?`` is optional."""
 
     licence: str
     category: str
     sentences: str
 
 
-_GNU = {"AGPL-3.0": COPYLEFT, "LGPL-3.0": WEAK_COPYLEFT, "LGPL-2.1": WEAK_COPYLEFT, "GPL-3.0": COPYLEFT, "GPL-2.0": COPYLEFT}
-_CC_TERMS = {"BY": PERMISSIVE, "BY-SA": COPYLEFT} | dict.fromkeys(("BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), RESTRICTED)
+_GNU = {
+    **dict.fromkeys(("GPL-2.0", "GPL-3.0", "AGPL-3.0"), COPYLEFT),
+    **dict.fromkeys(("LGPL-2.1", "LGPL-3.0"), WEAK_COPYLEFT),
+}
+_CC_TERMS = {
+    "BY": PERMISSIVE,
+    "BY-SA": COPYLEFT,
+    **dict.fromkeys(("BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"), RESTRICTED),
+}
 # The licences that one sentence can grant by name, as SPDX identifiers.
 _NAMED = {
     **dict.fromkeys(("CC0-1.0", "Unlicense"), PUBLIC_DOMAIN),
@@ -76,7 +83,7 @@ SENTENCES = {
     "apache_details": r"see the license for the specific language governing permissions",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": r"the above copyright notice and this permission notice .{0,40}shall be included in all copies",
-    "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
     "isc_notice": r"provided that the above copyright notice and this permission notice appear in all copies",
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
@@ -98,7 +105,11 @@ RULES = (
     Rule("ISC", PERMISSIVE, "isc_permission isc_notice as_is? not_liable?"),
     Rule("0BSD", PERMISSIVE, "isc_permission as_is not_liable?"),
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense_release public_domain"),
-    Rule("Apache-2.0", PERMISSIVE, "asf_grant|grant:Apache-2.0 apache_compliance apache_copy? apache_as_is? apache_details?"),
+    Rule(
+        "Apache-2.0",
+        PERMISSIVE,
+        "asf_grant|grant:Apache-2.0 apache_compliance apache_copy? apache_as_is? apache_details?",
+    ),
     *[
         Rule(f"{licence}-or-later", category, f"grant:{licence} or_later gnu_no_warranty? gnu_details? gnu_copy?")
         for licence, category in _GNU.items()

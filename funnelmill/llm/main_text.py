@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, elected: DataFrame | None = None) -> Dat
     """
     winners = written(elect_paths(pages) if elected is None else elected)
     advised = follow(_hosted(pages), pages.count(), winners, "host", "left")
-    return map_chunks(advised, "html", _extract, "page_id long, url string, text string, path string, by_consensus boolean")
+    schema = "page_id long, url string, text string, path string, by_consensus boolean"
+    return map_chunks(advised, "html", _extract, schema)
 
 
 def _hosted(pages: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def _with_slack(members: Checkpoint, shingles: DataFrame, similarity: Similarity
 
 
 def _gathered(members: Checkpoint) -> Checkpoint:
-    """Unite the buckets whose ``heaviest`` component is the same, so that a family is compared once, not in each band."""
+    """Unite the buckets with the same ``heaviest`` component, so that a family is not compared in each band."""
     components = members.rows.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = components.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"), F.count("*").alias("components")
@@ -202,7 +202,8 @@ def _tile(block: Column, partner: Column) -> Column:
 
 def _link_tile(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     """Links that join the components of a tile as far as its documents are alike: fewer than it has components."""
-    sizes, components = tile["shingles"].value_lengths().to_numpy().astype(np.int64), tile["component"].to_numpy().copy()
+    sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
+    components = tile["component"].to_numpy().copy()
     _, shingles, times = np.unique(tile["shingles"].flatten(), return_inverse=True, return_counts=True)
     recurring = times[shingles] > 1
     shingles, owners = shingles[recurring], owners_of(bounds_of(sizes))[recurring]

@@ -90,7 +90,7 @@ def plan_sequences(bounds: np.ndarray, capacity: int, padding: float) -> tuple[n
         if windows is not None:
             full = [[piece] for piece in np.flatnonzero(lengths == capacity)]
             return cuts, full + [sorted(short[window]) for window in windows]
-        longest //= 2
+        longest -= longest // 2
         cuts = np.union1d(cuts, cuts[short[lengths[short] > longest]] + longest)
 
 

@@ -66,7 +66,8 @@ class Layout(NamedTuple):
 def lay_out(html: str) -> Layout:
     """Read a page, however broken, and score each container by the text outside links that it holds."""
     reader = _Reader()
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser raises on a marked section that it does not know, and on a reference of thousands of digits.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     for inner in reversed(reader.layout.containers[1:]):

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from funnelmill.errors import InvalidParameter
-from funnelmill.llm.arrays import flat_bytes
 from funnelmill.llm.bloom import BloomFilter
 from funnelmill.llm.chunks import Columns, count_in_chunks, map_chunks
 from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, stored, whole_text, with_findings
@@ -40,6 +39,7 @@ SPAN_KINDS = (*KINDS, PROTECTED, TERM)
 REMOVED, STEM_MARK = "[REDACTED]", "*"
 MENTIONS = """doc_id long, text_hash long, spans array<struct<kind: string, start: long, end: long>>,
     entities array<long>, neighbours array<struct<entity: long, term: string, context: long>>"""
+OCCURRENCES = "doc_id long, text_hash long, term string, start long, end long"
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -67,7 +67,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     """Each row's ``doc_id``, ``text_hash`` and ``spans``: ``kind``, ``start``, ``end`` and ``replacement``.
 
     Places are code points with the end exclusive. Spans are ordered by start, then by kind as ``SPAN_KINDS``
-    lists them; those of different kinds may overlap, but no term lies inside an entity.
+    lists them; those of different kinds may overlap, but no term begins inside an entity.
 
     A null or empty text has no spans; texts of any length are read whole. An entity that every document names
     carries no information, so no term discloses it. Repeated rows and rows with a null id each count and get
@@ -77,17 +77,14 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     mentions = _mentions(texts, policy)
     terms = written(_disclosing_terms(texts, mentions, policy))
     locate = partial(_locate_terms, BloomFilter.of(terms, F.xxhash64("term")))
-    located = stored(map_chunks(texts, "text", locate, "doc_id long, text_hash long, term string, start long, end long"))
-    span = F.struct(F.lit(TERM).alias("kind"), "start", "end", "replacement")
-    of_terms = follow(located.rows, located.size, terms, "term").groupBy(*DOCUMENT).agg(F.collect_set(span).alias("terms"))
-
-    def is_free(term: Column) -> Column:
-        return ~F.exists("spans", lambda entity: (entity["start"] <= term["start"]) & (term["end"] <= entity["end"]))
+    located = stored(map_chunks(texts, "text", locate, OCCURRENCES))
+    spans_of_terms = F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end", "replacement"))
+    of_terms = follow(located.rows, located.size, terms, "term").groupBy(*DOCUMENT).agg(spans_of_terms.alias("terms"))
 
     def with_label(entity: Column) -> Column:
         return entity.withField("replacement", F.format_string("[%s]", F.upper(entity["kind"])))
 
-    spans = F.concat(F.transform("spans", with_label), F.coalesce(F.filter("terms", is_free), F.array()))
+    spans = F.concat(F.transform("spans", with_label), F.coalesce("terms", F.array()))
     found = with_findings(mentions.rows.select(*DOCUMENT, "spans"), of_terms)
     return found.select(*DOCUMENT, _in_order(spans).alias("spans"))
 
@@ -135,11 +132,13 @@ def _disclosing_terms(texts: DataFrame, mentions: Checkpoint, policy: Policy) ->
         .where(F.col("disclosure") >= policy.threshold)
     )
 
-    is_stem, stem = F.col("term").endswith(STEM_MARK), F.concat(F.left("term", F.lit(policy.stem_chars)), F.lit(STEM_MARK))
+    is_stem = F.col("term").endswith(STEM_MARK)
+    stem = F.concat(F.left("term", F.lit(policy.stem_chars)), F.lit(STEM_MARK))
     risky_stems = risky.rows.where(is_stem).select(F.col("term").alias("stem"), F.lit(True).alias("stem_discloses"))
     generalises = F.col("stem_discloses").isNull() & (F.length("term") > policy.stem_chars)
     words = follow(risky.rows.where(~is_stem).withColumn("stem", stem), risky.size, risky_stems, "stem", "left")
-    return words.select("term", "disclosure", F.when(generalises, F.col("stem")).otherwise(REMOVED).alias("replacement"))
+    replacement = F.when(generalises, F.col("stem")).otherwise(REMOVED)
+    return words.select("term", "disclosure", replacement.alias("replacement"))
 
 
 def _in_order(spans: Column) -> Column:
@@ -174,9 +173,7 @@ def _holds_any(texts: pa.Array, wanted: frozenset[str]) -> np.ndarray:
 
 def _neighbours(words: list[re.Match], entities: list[Identifier], policy: Policy) -> list[tuple[int, str, int]]:
     """Once for a document: each entity, each term or stem near it, and a hash of their surroundings."""
-    taken = {place for entity in entities for place in range(entity.start, entity.end)}
-    free = [word for word in words if word.start() not in taken]
-    contexts = {}
+    free, contexts = _outside(words, entities), {}
     for entity in entities:
         middle = bisect_left(free, entity.start, key=re.Match.start)
         near = [word[0] for word in free[max(middle - policy.reach, 0) : middle + policy.reach]]
@@ -186,6 +183,11 @@ def _neighbours(words: list[re.Match], entities: list[Identifier], policy: Polic
     return [(*pair, context) for pair, context in contexts.items()]
 
 
+def _outside(words: Iterable[re.Match], entities: Iterable[Identifier]) -> list[re.Match]:
+    taken = {place for entity in entities for place in range(entity.start, entity.end)}
+    return [word for word in words if word.start() not in taken]
+
+
 def _hash(words: Iterable[str]) -> int:
     return xxh3_64_intdigest(" ".join(words).encode()) >> 1
 
@@ -206,15 +208,22 @@ def _count_terms(wanted: BloomFilter, stem_chars: int, chunk: pa.RecordBatch) ->
 
 
 def _locate_terms(wanted: BloomFilter, chunk: pa.RecordBatch) -> Columns:
-    words = split_words(pc.ascii_lower(chunk["text"]), NOT_ALPHANUMERIC)
-    places = np.flatnonzero(wanted.may_hold(hash_strings(words.vocabulary))[words.ids])
-    owners, terms = words.owners[places], words.vocabulary.take(words.ids[places])
-    data, bounds = flat_bytes(chunk["text"])
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
-    of_word, of_text = (byte - np.searchsorted(continuations, byte) for byte in (words.starts[places], bounds[owners]))
-    starts = of_word - of_text
-    found = {"term": terms, "start": starts, "end": starts + pc.utf8_length(terms).to_numpy()}
-    return {name: chunk[name].take(owners) for name in DOCUMENT} | found
+    """Where the wanted words stand. Only the texts that hold one are gone through word by word."""
+    texts = pc.ascii_lower(chunk["text"])
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    is_wanted = wanted.may_hold(hash_strings(words.vocabulary))
+    terms, rows, found = set(words.vocabulary.filter(is_wanted).to_pylist()), [], []
+    for row in np.unique(words.owners[is_wanted[words.ids]]):
+        text = texts[row].as_py()
+        occurrences = _outside((word for word in _WORD.finditer(text) if word[0] in terms), find_identifiers(text))
+        rows += [row] * len(occurrences)
+        found += occurrences
+    return {
+        **{name: chunk[name].take(np.array(rows, np.int64)) for name in DOCUMENT},
+        "term": [word[0] for word in found],
+        "start": [word.start() for word in found],
+        "end": [word.end() for word in found],
+    }
 
 
 def _replace_spans(chunk: pa.RecordBatch) -> Columns:

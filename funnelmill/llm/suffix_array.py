@@ -168,12 +168,13 @@ def _deepest_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _search_blocks(entries: DataFrame, part: int) -> DataFrame:
-    """Turn ``match``, ``to_left`` and ``to_right`` from what holds for an entry's part into what holds for its block."""
+    """Widen what ``match``, ``to_left`` and ``to_right`` say about an entry's part to its whole block."""
     in_block = Window.partitionBy("symbol", "block").orderBy("rank")
     facing, previous_part = (F.lag("to_right").over(in_block), "to_left"), F.lag("part").over(in_block)
     # Two entries of one part have in common at least what either has with anything beyond the other.
     to_previous = F.when(previous_part == F.col("part"), F.greatest(*facing)).otherwise(F.least(*facing))
-    earlier, later = in_block.rowsBetween(Window.unboundedPreceding, -1), in_block.rowsBetween(1, Window.unboundedFollowing)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    later = in_block.rowsBetween(1, Window.unboundedFollowing)
     walks = {
         "leftward": _walk(F.reverse(F.collect_list(F.struct("first", "to_previous")).over(earlier)), "to_previous"),
         "rightward": _walk(F.collect_list(F.struct("first", "to_next")).over(later), "to_next"),

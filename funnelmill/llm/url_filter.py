@@ -69,8 +69,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     pattern or verdict not at all. Either table may be empty. Other columns are ignored.
     """
     url = F.col("url")
-    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"))
-    urls = written(parts.withColumn("row", F.monotonically_increasing_id()))
+    parts = url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query")
+    urls = written(pages.select("page_id", *parts, F.monotonically_increasing_id().alias("row")))
     addresses = urls.select("row", F.concat("host", "path", "query").alias("address"))
     tokens = addresses.withColumn("token", F.explode(_tokens(F.col("address"), TOKEN)))
 

@@ -66,9 +66,10 @@ def test_winnowing_keeps_two_in_seven_fingerprints():
 
 
 def test_a_document_goes_from_exactly_a_twentieth_of_its_words(spark, items):
-    rows = [(1, f"{prose(1, 13)} {prose(2, 247)}"), (2, f"{prose(1, 13)} {prose(2, 248)}"), (3, None), (None, prose(1, 13))]
+    item = prose(1, 13)
+    rows = [(1, f"{item} {prose(2, 247)}"), (2, f"{item} {prose(2, 248)}"), (3, None), (None, item)]
     table = with_clashing_columns(documents(spark, rows))
-    kept = drop_contaminated(table, items([(1, prose(1, 13))]))
+    kept = drop_contaminated(table, items([(1, item)]))
     assert kept.columns == table.columns and rows_of(kept, "doc_id") == [(2,), (3,)]
 
 

@@ -26,7 +26,8 @@ NO_ENDORSEMENT = """# 3. Neither the name of Acme nor others may be used to endo
 #    products derived from this software without permission.
 """
 GPL = """// This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
-// Public License as published by the Free Software Foundation, either version {} of the License, or any later version."""
+// Public License as published by the Free Software Foundation, either version {} of the License,
+// or (at your option) any later version."""
 
 NOTICES = {
     "/* Copyright 2021 Ada Quill. All rights reserved.\n *\n * " + "\n *\n * ".join(MIT): (["MIT"], "permissive"),
@@ -37,7 +38,7 @@ NOTICES = {
     GPL.format("", 3): (["GPL-3.0-or-later"], "copyleft"),
     GPL.format("Lesser ", 2.1): (["LGPL-2.1-or-later"], "weak_copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-only\nint main;": (["GPL-2.0"], "copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "This code is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "Available under a Creative Commons Attribution-ShareAlike 4.0 Licence.": (["CC-BY-SA-4.0"], "copyleft"),
     "Released under GPLv3. Released under the MIT licence. Released under MIT.": (["GPL-3.0", "MIT"], "copyleft"),
     "This is not licensed under the MIT License. We discussed the Apache License, Version 2.0.": ([], None),

@@ -25,7 +25,7 @@ def earlier_matches(sequences: list[list]) -> list[list[int]]:
 
 
 def symbol_table(spark, sequences: list[list[int]]):
-    rows = [(doc_id, position, value) for doc_id, values in enumerate(sequences) for position, value in enumerate(values)]
+    rows = [(doc_id, *placed) for doc_id, values in enumerate(sequences) for placed in enumerate(values)]
     table = frame(spark, {"doc_id": "bigint", "position": "int", "check": "int"}, rows)
     return table.withColumns({"hash": F.xxhash64("check"), "text_hash": F.lit(0)})
 
@@ -83,5 +83,10 @@ def test_runs_go_whole_while_first_copies_and_short_lines_stay(spark):
     assert kept.columns == table.columns and rows_of(kept, "doc_id", "text") == expected[1:] + expected[:1]
 
 
+def test_a_line_that_a_text_repeats_thousands_of_times_stays_once(spark):
+    result = delete_repeated_lines(documents(spark, [(1, "\n".join(["again"] * 5000))]))
+    assert rows_of(result) == [(1, "again", 4999)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert delete_repeated_lines(documents(spark, [])).isEmpty()

@@ -17,11 +17,15 @@ CLUTTERED = """<html><head><title>Title</title><style>p{}</style></head><body cl
 <p>First &amp; <b>bold</b>er,\n  with a <a href="x">link</a>.<br>Same block.<p>Second &#8364; &lt;p&gt;
 <div class="ad">Buy now</div><script>let p = "</p>";</script><!-- note --><p hidden>Unseen</p>
 <ul><li>One<li>Two</ul><form><label>Mail</label><input></form>Loose<br> <br>text <span class="share">Share</span>
-<section id="comments"><article><p>A reader's long, long, long, long, long, long, long, long remark.</p></article></section>
+<section id="comments"><article><p>A reader's long, long, long, long,
+long, long, long, long remark.</p></article></section>
 </article><aside>More</aside></main></div></form><footer>&copy; Site</footer>"""
 
 CASES = {
-    CLUTTERED: "Head\xadline\n\nFirst & bolder, with a link. Same block.\n\nSecond € <p>\n\nOne\n\nTwo\n\nLoose\n\ntext",
+    CLUTTERED: "\n\n".join(
+        ["Head\xadline", "First & bolder, with a link. Same block.", "Second € <p>", "One", "Two", "Loose", "text"]
+    ),
+    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     None: "",
     "": "",
     "only  text": "only text",
@@ -46,7 +50,8 @@ def test_the_query_finds_the_blocks_of_every_article(spark, corpus):
         plain = (" ".join(html.unescape(re.sub("<b>|<br>", "", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, plain))
 
-    expected = [(page_id, url, article(page)) for page_id, url, page in stored_rows(corpus, "pages", "page_id", "url", "html")]
+    rows = stored_rows(corpus, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, article(page)) for page_id, url, page in rows]
     found = rows_of(page_main_text(spark, corpus), "page_id", "url", "text", "n_chars")
     assert found == sorted((*row, len(row[2])) for row in expected)
 
@@ -62,7 +67,8 @@ def test_a_host_overrules_a_page_whose_unlabelled_thread_outscores_its_article(p
         return f'<div class="a{number} k">{prose(number, article)}</div><div class="z">{prose(-number, thread)}</div>'
 
     usual = [(number, f"https://Busy.example/{number}", page(number, 50, 5)) for number in range(1, 9)]
-    table = pages([*usual, (10, "http://busy.example/x", page(10, 5, 90)), (11, "http://lone.example/", page(11, 5, 90))])
+    outscored = [(10, "http://busy.example/x", page(10, 5, 90)), (11, "http://lone.example/", page(11, 5, 90))]
+    table = pages(usual + outscored)
     assert [tuple(row) for row in elect_paths(table).collect()] == [("busy.example", {"body>div.a.k": 8})]
     found = rows_of(extract_main_text(table), "page_id", "text", "by_consensus")
     assert found[-3:] == [(8, prose(8, 50), True), (10, prose(10, 5), True), (11, prose(-11, 90), False)]

@@ -62,7 +62,8 @@ def test_no_link_is_lost_among_families_chains_and_shared_passages(spark, monkey
 
 
 def test_a_similarity_at_the_threshold_links_and_one_row_of_each_group_stays(spark):
-    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d"), (3, "v w x y"), (4, "v w x"), (5, None), (None, "a b c d")]
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d"), (3, "v w x y"), (4, "v w x")]
+    rows += [(5, None), (None, "a b c d")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table, Similarity(shingle_words=1))
     assert kept.columns == table.columns and rows_of(kept, "doc_id") == [(1,), (3,), (4,), (5,), (None,)]

@@ -59,9 +59,9 @@ def test_an_outlier_is_escaped_and_does_not_widen_its_word():
 
 
 def test_the_query_equals_the_tokenizer(spark, corpus, token_ids):
-    rows = sorted(stored_rows(corpus, "documents", "doc_id", "text"))
-    ids = [np.array([*token_ids(text), 2], "<u4") for _, text in rows]
-    expected = zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    doc_ids, texts = zip(*sorted(stored_rows(corpus, "documents", "doc_id", "text")))
+    ids = [np.array([*token_ids(text), 2], "<u4") for text in texts]
+    expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert rows_of(token_file_index(spark, corpus)) == list(expected)
 
 

@@ -11,14 +11,12 @@ from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.scale import physical_plan
 from tests.tables import frame
 
-URLS = [
-    *[None, "", "example.org/es/", "://", "http://org", "http://org/", "http://notorg/", "http://example.org?/es/"],
-    *["HTTP://A.Example.ORG/es/x?y#z", "http://example.org/ES/", "http://myexample.org/es/", "http://example.org/en/17"],
-    *["http://example.org:80/es/", "http://x.net/example.org/es/", "a?u=http://É.com/de/://b", "http://a\n.com/fr/\n"],
-    *["http://casino.com/fr/", "http://my-casino.net/", "http://casinos1.net/", "http://a.net/b.exe", "http://a.net/b.exes"],
-    *["http://a.net/x/banner12/y.gif", "http://a.net/?q=(a+b)\\E", "http://a.net/tie", "http://a.net/#casino"],
-    "http://a.net/" + "long/" * 50_000 + "casino",
-]
+URLS = [None, "", "example.org/es/", "://", "http://org", "http://org/", "http://notorg/", "http://example.org?/es/"]
+URLS += ["HTTP://A.Example.ORG/es/x?y#z", "http://example.org/ES/", "http://myexample.org/es/"]
+URLS += ["http://example.org/en/17", "http://example.org:80/es/", "http://x.net/example.org/es/"]
+URLS += ["a?u=http://É.com/de/://b", "http://a\n.com/fr/\n", "http://a.net/" + "long/" * 50_000 + "casino"]
+URLS += ["http://casino.com/fr/", "http://my-casino.net/", "http://casinos1.net/", "http://a.net/#casino"]
+URLS += [f"http://a.net/{path}" for path in ("b.exe", "b.exes", "x/banner12/y.gif", "?q=(a+b)\\E", "tie")]
 PATTERNS = [(BLOCK, pattern) for pattern in ("^casino^", ".exe|", "/banner*/*.gif", "(a+b)\\E", "tie", "||a.net/x")]
 PATTERNS += [(ALLOW, "tie"), (ALLOW, "||my-casino.net^"), (BLOCK, "tie")]
 
