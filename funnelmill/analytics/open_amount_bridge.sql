@@ -2,7 +2,8 @@ WITH instants AS (
     SELECT unnest(generate_series(DATE '2025-06-30', DATE '2026-01-05', INTERVAL 7 DAY))::DATE AS monday
 ), states AS (
     SELECT DISTINCT ON (monday, opp_id) monday, opp_id, coalesce(amount, 0) AS worth,
-        CASE WHEN stage_name ILIKE '%won%' THEN 'won' WHEN stage_name ILIKE '%lost%' THEN 'lost' ELSE 'open' END AS state
+        CASE WHEN stage_name ILIKE '%won%' THEN 'won' WHEN stage_name ILIKE '%lost%' THEN 'lost'
+            ELSE 'open' END AS state
     FROM instants JOIN opportunities ON loaded_at < monday
     ORDER BY loaded_at DESC, amount DESC NULLS LAST, close_date DESC NULLS LAST, stage_name DESC NULLS LAST
 )

@@ -21,7 +21,7 @@ ACTIVITIES = MIRROR["activities"]
 
 @pytest.fixture
 def scattered(spark, crm_of, warehouse):
-    """Three loads of (id, day of January). Id 2 moves twice, id 3 leaves its day empty, and the first stays untouched."""
+    """Three loads of (id, day of January). Id 2 moves twice, id 3 leaves its day empty, and id 1 stays put."""
     for load in ([(1, 1), (2, 2), (3, 3), (5, 2)], [(2, 4), (3, 4), (4, None)], [(2, 2), (2, 2)]):
         rows = [{"activity_id": number, "activity_ts": day and f"2025-01-0{day}"} for number, day in load]
         load_rows(open_crm(spark, crm_of(activities=rows)), warehouse, "activities")
