@@ -5,9 +5,10 @@ word that the caller protects, is an entity c, and the corpus tells how much a t
 
     disclosure(t, c) = PMI(t, c) / IC(c) = log(p(t, c) / (p(t) p(c))) / -log p(c)
 
-Probabilities are shares of all documents, and t and c occur together if they stand near each other. At 1 the
-term tells all that the entity does. A term that reaches the threshold is sanitised wherever it occurs: it is
-generalised to its stem if that stays below the threshold, and otherwise removed.
+Probabilities are shares of all documents, and t and c occur together if they stand near each other. Documents
+in which they do so among the very same words are copies, and count as one. At 1 the term tells all that the
+entity does. A term that reaches the threshold is sanitised wherever it occurs: it is generalised to its stem if
+that stays below the threshold, and otherwise removed.
 
 The texts are read three times and never shuffled: for entities, to count their neighbours, and to find the terms.
 """
@@ -122,8 +123,9 @@ def _disclosing_terms(texts: DataFrame, mentions: Checkpoint, policy: Policy) ->
     of_terms = count_in_chunks(texts.select("text"), "text", count, "term").withColumnRenamed("count", "with_term")
     of_entities = mentions.rows.select(F.explode("entities").alias("entity")).groupBy("entity").count()
 
-    information = F.log2(mentions.size / F.col("count"))
-    mutual = information + F.log2(F.col("together") / F.col("with_term"))
+    copies = F.col("together") - F.col("contexts")
+    information = F.log2((mentions.size - copies) / (F.col("count") - copies))
+    mutual = information + F.log2(F.col("contexts") / (F.col("with_term") - copies))
     counted = stored(follow(pairs.rows, pairs.size, of_terms, "term"))
     risky = stored(
         follow(counted.rows, counted.size, of_entities, "entity")

@@ -63,8 +63,10 @@ def test_the_query_has_every_identifier_and_leaves_other_documents_alone(spark,
     assert not found
 
 
-def test_disclosure_is_mutual_information_over_information_content(spark):
-    assert rows_of(disclosing_terms(documents(spark, correspondence()))) == [
+@pytest.mark.parametrize("copies", [0, 50])
+def test_disclosure_is_mutual_information_over_information_content_whatever_is_copied(spark, copies):
+    rows = correspondence() + correspondence()[:1] * copies
+    assert rows_of(disclosing_terms(documents(spark, rows))) == [
         ("quillon", pytest.approx(math.log(4 * 100 / (5 * 4)) / math.log(100 / 4)), "qui*"),
         ("zoë", 1.0, "[REDACTED]"),
     ]
