@@ -11,7 +11,7 @@ from funnelmill.ingest.export_format import LEAD, VERSION_ORDER, checked_exports
 from funnelmill.ingest.mirror import MIRROR, TOUCH_CHANGES, mirrored
 from funnelmill.ingest.quarantine import ACCEPTED, LINE, QUARANTINE
 from funnelmill.operators.checkpoints import Checkpoint, checkpoint, follow
-from funnelmill.operators.combine import latest_by, sum_by, without_keys
+from funnelmill.operators.combine import latest_by, stack, sum_by, without_keys
 from funnelmill.operators.skew import HotKeys, skew_join
 from funnelmill.session import side_by_side, written
 from funnelmill.sources import Crm, Source, open_crm
@@ -69,21 +69,31 @@ def _erase(transaction: Transaction, crm: Crm, lines: Checkpoint, erased: DataFr
     their_lines = written(follow(lines.rows, lines.size, erased, "lead_id", "left_semi").select(*LINE))
     touches, hot = transaction.read(TOUCH_CHANGES), crm.hot_keys("activities", "lead_id")
     remaining = [
-        *[(COPIES[name], _without_leads(transaction, crm, name, erased)) for name in COPIES if name != "crm_exports"],
         (COPIES["crm_exports"], without_keys(crm.read("crm_exports"), their_lines, LINE)),
         *[(table, without_keys(transaction.read(table), their_lines, LINE)) for table in (QUARANTINE, ACCEPTED)],
         (TOUCH_CHANGES, _cleared(touches, ["lead_id"], erased, hot)),
     ]
     counts = _rows_per_lead(crm, lines.rows, erased).join(transaction.read(RECEIPT), "lead_id", "left_anti")
     writes = [partial(transaction.overwrite, table, rows) for table, rows in remaining]
+    writes += [partial(_erase_from, transaction, crm, name, erased) for name in COPIES if name != "crm_exports"]
     side_by_side(crm.spark, [*writes, partial(transaction.append, RECEIPT, counts)])
 
 
-def _without_leads(transaction: Transaction, crm: Crm, name: str, erased: DataFrame) -> DataFrame:
-    rows, hot = crm.read(name), crm.hot_keys(name, "lead_id")
-    if name in MIRROR:
-        table = MIRROR[name]
-        rows = transaction.read(table) if transaction.has(table) else rows.withColumn("from_export", F.lit(False))
+def _erase_from(transaction: Transaction, crm: Crm, name: str, erased: DataFrame) -> None:
+    """Of a table that the mirror keeps, only the days are rewritten that hold such rows or have pending changes."""
+    table, hot = COPIES[name], crm.hot_keys(name, "lead_id")
+    if name in RAW_COPIES or not transaction.has(table):
+        copy = crm.read(name).withColumn("from_export", F.lit(False)).select(*table.columns)
+        transaction.overwrite(table, _without_leads(copy, name, erased, hot))
+        return
+    theirs = checkpoint(skew_join(transaction.read(table), erased, "lead_id", hot, "left_semi").select(*table.key))
+    with_their_ids = transaction.look_up(table, theirs)
+    changes = stack(theirs.rows.withColumn("goes", F.lit(True)), _without_leads(with_their_ids, name, erased, hot))
+    transaction.merge(table, changes, deleted=F.col("goes").isNotNull())
+    transaction.compact(table)
+
+
+def _without_leads(rows: DataFrame, name: str, erased: DataFrame, hot: HotKeys) -> DataFrame:
     if name in CLEARED:
         return _cleared(rows, CLEARED[name], erased, hot)
     return skew_join(rows, erased, "lead_id", hot, "left_anti")

@@ -41,7 +41,11 @@ def with_deleted_lead(crm_of):
         leads=[{"email": "private"}, {}],
         interactions=[{"lead_id": 1, "channel": "private"}],
         lead_status_changes=[{"lead_id": 1, "new_status": "private"}],
-        activities=[{"lead_id": 1, "notes": "private"}, {"lead_id": 2, "notes": "kept"}],
+        activities=[
+            {"activity_id": 1, "lead_id": 1, "notes": "private"},
+            {"activity_id": 1, "lead_id": 3},
+            {"activity_id": 2, "lead_id": 2, "notes": "kept", "activity_ts": "2025-01-01"},
+        ],
         opportunities=[{"lead_id": 1, "amount": "5"}] * 2,
     )
 
@@ -76,10 +80,12 @@ def test_a_stopped_compaction_changes_nothing_and_another_runs_files_are_only_li
 def test_nothing_of_an_erased_lead_stays_in_any_file_but_its_totals_do(spark, with_deleted_lead, warehouse):
     merge_lead_exports(spark, with_deleted_lead, warehouse)
     load_rows(open_crm(spark, with_deleted_lead), warehouse, "activities")
+    untouched_day = warehouse.read(ACTIVITIES, Days(["2025-01-01"])).inputFiles()
     for _ in range(2):
         assert rows_of(erase_deleted_leads(spark, with_deleted_lead, warehouse)) == [(1, 3, 0, 1, 1, 1, 2)]
         assert warehouse.snapshot().version == 3
-    assert rows_of(warehouse.read(ACTIVITIES), "lead_id", "notes") == [(2, "kept"), (None, None)]
+    assert rows_of(warehouse.read(ACTIVITIES), "lead_id", "notes") == [(2, "kept"), (3, None), (None, None)]
+    assert warehouse.read(ACTIVITIES, Days(["2025-01-01"])).inputFiles() == untouched_day
     assert rows_of(warehouse.read(COPIES["opportunities"]), "lead_id", "amount") == [(None, 5)] * 2
     stored = [pq.ParquetFile(file).read().to_pylist() for file in Path(warehouse.root.location).rglob("*.parquet")]
     assert "private" not in str(stored) and "kept" in str(stored)
