@@ -34,3 +34,4 @@ def publish_tables(warehouse: Warehouse, namespace: str = "metrics") -> None:
         raise InvalidParameter(f"{namespace!r} cannot be the name of a namespace")
     with warehouse.transaction() as transaction:
         transaction.set_bookmark(NAMESPACE, namespace)
+        transaction.changed_tables.update(table.name for table in transaction.tables())

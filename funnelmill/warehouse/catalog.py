@@ -1,5 +1,7 @@
 """Views in Spark's catalog, through which any session reads the stored tables by name."""
 
+from collections.abc import Collection
+
 from funnelmill.warehouse.snapshot import Part, Snapshot, folders_of, lies_on, no_rows
 from funnelmill.warehouse.table import DELETED, Table
 
@@ -7,12 +9,13 @@ from funnelmill.warehouse.table import DELETED, Table
 NAMESPACE = "catalog_namespace"
 
 
-def refresh_views(snapshot: Snapshot) -> None:
-    """Point each table's view at the folders of this version, if the warehouse is published at all."""
-    if namespace := snapshot.bookmark(NAMESPACE):
-        snapshot.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        for table in snapshot.tables():
-            snapshot.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {_definition(snapshot, table)}")
+def refresh_views(snapshot: Snapshot, changed: Collection[str]) -> None:
+    """Point the views of the changed tables at the folders of this version, and make those that the catalog lacks."""
+    spark, namespace = snapshot.spark, snapshot.bookmark(NAMESPACE)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for table in snapshot.tables():
+        if table.name in changed or not spark.catalog.tableExists(f"{namespace}.{table.name}"):
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {_definition(snapshot, table)}")
 
 
 def _definition(snapshot: Snapshot, table: Table) -> str:

@@ -61,7 +61,7 @@ class Warehouse:
             raise
         transaction.publish()
         if transaction.bookmark(NAMESPACE):
-            refresh_views(self.snapshot())
+            refresh_views(self.snapshot(), transaction.changed_tables)
 
 
 Target = Warehouse | str | None

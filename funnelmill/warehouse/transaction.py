@@ -30,6 +30,7 @@ class Transaction(Snapshot):
         super().__init__(spark, root)
         self._at_start = dict(self.manifest)
         self._written: list[str] = []
+        self.changed_tables: set[str] = set()
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing one keeps its rows."""
@@ -176,6 +177,7 @@ class Transaction(Snapshot):
     def _set_parts(self, table: Table, parts: list[Part]) -> None:
         filled = [list(part) for part in parts if part.days]
         self.manifest[f"table:{table.name}"] = {"layout": table.layout, "parts": filled}
+        self.changed_tables.add(table.name)
 
 
 def _base_and_patches(parts: list[Part]) -> tuple[list[Part], list[Part]]:
