@@ -56,7 +56,7 @@ def _store(transaction: Transaction, arrivals: DataFrame) -> None:
     def is_past_deadline(created_at: str) -> Column:
         return F.col(created_at) < from_epoch_micros(F.lit(clock)) - interval(LOAD_DEADLINE)
 
-    alerts = _uncovered(cases.where(is_past_deadline("created_at")), _folded(spans))
+    alerts = uncovered_cases(cases.where(is_past_deadline("created_at")), _folded(spans))
     alerts = alerts.withColumn("due_at", F.col("created_at") + interval(RESPONSE_TARGET))
     side_by_side(
         transaction.spark,
@@ -94,7 +94,7 @@ def _folded(spans: DataFrame) -> DataFrame:
     )
 
 
-def _uncovered(cases: DataFrame, spans: DataFrame) -> DataFrame:
+def uncovered_cases(cases: DataFrame, spans: DataFrame) -> DataFrame:
     """Sweep each lead's hour in time order, remembering how far the spans that have begun reach.
 
     A span is copied to the hours that it covers, if any case was created in them. The calendar bounds those hours.

@@ -16,10 +16,11 @@ from funnelmill.streaming.error_alerts import ERROR_ALERT_STREAM, stream_error_a
 from funnelmill.streaming.export_records import EXPORT_RECORD_STREAM
 from funnelmill.streaming.inbox import Inbox
 from funnelmill.streaming.lead_stage import LEAD_STAGE_STREAM
-from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM, stream_response_alerts
+from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM, stream_response_alerts, uncovered_cases
 from funnelmill.streaming.sessions import SESSION_STREAM, stream_interaction_sessions
 from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
+from tests.scale import busiest_task_share
 from tests.tables import export_line
 
 
@@ -131,6 +132,13 @@ def test_an_alert_waits_until_no_answer_can_arrive(feed, inbox):
     assert alerts == [(3, datetime(2025, 12, 1), datetime(2025, 12, 2))]
 
 
+def test_the_cases_of_a_hot_lead_are_spread_over_the_tasks(spark):
+    minutes = spark.range(3000).selectExpr("1L AS lead_id", "TIMESTAMP_NTZ'2025-12-01' + id * INTERVAL 1 MINUTE AS at")
+    spans = minutes.limit(1).selectExpr("lead_id", "at AS earliest", "at + INTERVAL 1 DAY AS latest")
+    alerts = uncovered_cases(minutes.toDF("lead_id", "created_at"), spans)
+    assert alerts.count() == 3000 - 1441 and busiest_task_share(alerts) < 0.2
+
+
 def test_a_late_row_unites_two_visits_and_a_future_one_hurries_nothing(feed, inbox):
     def seen(at: str, loaded_at: str, channel: str | None = None) -> dict:
         return {"lead_id": 1, "interaction_ts": at, "loaded_at": loaded_at, "channel": channel}
