@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmill.errors import InvalidParameter
+from funnelmill.functions.numbers import or_zero
 from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, with_findings
 from funnelmill.llm.suffix_array import PLACE, longest_earlier_matches
 from funnelmill.session import written
@@ -18,12 +19,13 @@ WHITE_SPACE = " \t\n\v\f\r"
 LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+\S)"
 
 
-def find_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
-    """The ``doc_id``, ``text_hash`` and ``position`` (from 0) of each line inside a later copy of a run.
+def find_repeated_runs(documents: DataFrame, min_chars: int = 50) -> DataFrame:
+    """The maximal later copies of runs: ``doc_id``, ``text_hash``, and the lines from ``start`` (from 0) up to ``end``.
 
     A run is one or more consecutive lines with at least ``min_chars`` characters in all. Lines are
     compared and measured without the white space around them. A copy is later if the run also begins in
     a document with a smaller id, or further up in the same one; texts that share an id go by their hash.
+    It is maximal if it lies inside no other later copy. Two maximal copies may overlap.
     """
     if min_chars < 1:
         raise InvalidParameter("a run has at least one character")
@@ -37,21 +39,23 @@ def find_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
     matches = longest_earlier_matches(lines.where(F.col("chars") > 0))
 
     in_document = Window.partitionBy(*DOCUMENT)
-    so_far = in_document.orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    above = in_document.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     shortest_run = in_document.orderBy("chars_before").rangeBetween(0, min_chars - 1)
     long_enough = (F.col("run_chars") >= min_chars) & (F.col("run_lines") <= F.col("match"))
     return (
         matches.where(F.col("match") > 0)
-        .withColumn("chars_before", F.sum("chars").over(so_far) - F.col("chars"))
+        .withColumn("chars_before", or_zero(F.sum("chars").over(above)))
         .withColumns({"run_chars": F.sum("chars").over(shortest_run), "run_lines": F.count("*").over(shortest_run)})
-        .withColumn("copied_until", F.max(F.when(long_enough, F.col("position") + F.col("match"))).over(so_far))
-        .where(F.col("position") < F.col("copied_until"))
-        .select(*PLACE)
+        .where(long_enough)
+        .withColumn("end", (F.col("position") + F.col("match")).cast("int"))
+        .withColumn("is_maximal", F.col("end") > or_zero(F.max("end").over(above)))
+        .where("is_maximal")
+        .select(*DOCUMENT, F.col("position").alias("start"), "end")
     )
 
 
 def delete_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
-    """Each row's ``doc_id``, its ``text`` without the lines of ``find_repeated_lines``, and their number ``n_deleted``.
+    """Each row's ``doc_id``, its ``text`` without the lines of ``find_repeated_runs``, and their number ``n_deleted``.
 
     A text that loses no line is returned as it came, also if null or empty; one that loses all becomes
     empty. Texts of any length are read whole. Repeated rows are one document and get the same result.
@@ -69,7 +73,13 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
 
 
 def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
-    deleted = find_repeated_lines(documents, min_chars).groupBy(*DOCUMENT).agg(F.collect_list("position").alias("gone"))
+    beyond_the_last = F.greatest("start", F.lag("end").over(Window.partitionBy(*DOCUMENT).orderBy("start")))
+    deleted = (
+        find_repeated_runs(documents, min_chars)
+        .withColumn("positions", F.sequence(beyond_the_last, F.col("end") - 1))
+        .groupBy(*DOCUMENT)
+        .agg(F.flatten(F.collect_list("positions")).alias("gone"))
+    )
     # As an argument of the lambda the lines are split once, wherever the optimizer moves this expression.
     shortened = F.transform(F.array(F.split("row.text", LINE_BREAK)), _remaining_text)[0]
     return with_findings(boxed(documents), written(deleted)).withColumns(

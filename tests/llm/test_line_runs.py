@@ -3,7 +3,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from funnelmill.llm.line_runs import delete_repeated_lines, drop_repeated_lines
+from funnelmill.llm.line_runs import delete_repeated_lines, drop_repeated_lines, find_repeated_runs
 from funnelmill.llm.queries import deduplicated_lines
 from funnelmill.llm.suffix_array import longest_earlier_matches, rank_by_doubling, sorted_suffixes
 from tests.comparison import rows_of
@@ -61,6 +61,12 @@ def test_matches_equal_brute_force_across_many_blocks(spark, monkeypatch, at_sca
     assert [match for *_, match in found] == expected
 
 
+def test_only_maximal_copies_are_listed_and_they_may_overlap(spark):
+    texts = ["\n".join(lines) for lines in ("abcd", "cdef", "xabcdefyab")]
+    runs = find_repeated_runs(documents(spark, enumerate(texts)), min_chars=3)
+    assert rows_of(runs, "doc_id", "start", "end") == [(2, 1, 5), (2, 3, 7)]
+
+
 def test_runs_go_whole_while_first_copies_and_short_lines_stay(spark):
     menu, passage, long = "Home and garden\nNews of the day\nAbout this site\nLegal", prose(1, 60), prose(2, 220_000)
     short_lines = "\n".join(f"{first} {second}" for first, second in pairwise(prose(3, 20_000).split()))
