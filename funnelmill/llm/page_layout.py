@@ -24,6 +24,9 @@ FURNITURE_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Furniture that sites also wrap whole pages in. An article inside it is taken if the page has no other.
+WRAPPERS = frozenset(("form", "sidebar"))
+LAST_RESORT = 1e-6
 
 # A container's text counts this much for the next container outside, so the tightest fit wins.
 OUTWARD_SHARE = 0.75
@@ -32,13 +35,16 @@ PATH_STEPS = 8
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold the article. ``path`` has the last tags and classes that lead to it, without digits."""
+    """An element that may hold the article. ``path`` has the last tags and classes that lead to it, without digits.
+
+    ``standing`` is how far the furniture around it lets it compete: fully, as a last resort, or not at all.
+    """
 
     parent: "Container | None"
     path: tuple[str, ...]
     weight: float
     is_furniture: bool = False
-    in_furniture: bool = False
+    standing: float = 1.0
     prose: float = 0.0
 
     @property
@@ -71,11 +77,21 @@ def lay_out(html: str) -> Layout:
     reader.close()
     reader.end_block()
     for inner in reversed(reader.layout.containers[1:]):
+        # A box with nothing but links in it is a menu, whatever it is called.
+        inner.is_furniture |= not inner.prose and not inner.path[-1].startswith("td")
         if not inner.is_furniture:
             inner.parent.prose += inner.prose * (1 if inner.path[-1].startswith("section") else OUTWARD_SHARE)
     return reader.layout
 
 
+def _weight(tag: str, words: set[str], standing: float) -> float:
+    if tag == "article":
+        return 2.0 * standing
+    if tag == "main" or words & ARTICLE_WORDS:
+        return 1.5 * standing
+    return 1.0 if standing == 1.0 else 0.0
+
+
 class _Open(NamedTuple):
     tag: str
     container: Container
@@ -136,10 +152,12 @@ class _Reader(HTMLParser):
         if not unseen and (furniture or tag in CONTAINER_TAGS):
             classes = sorted(set(re.sub(r"\d+", "", attributes.get("class") or "").lower().split()))
             path = (*outer.path[1 - PATH_STEPS :], ".".join([tag, *classes]))
-            # A main element is the article's place even if a form or a mislabelled wrapper surrounds it.
-            in_furniture = bool(furniture) or outer.in_furniture and tag != "main"
-            weight = 2.0 if tag == "article" else 1.5 if tag == "main" or words & ARTICLE_WORDS else 1.0
-            inner = Container(outer, path, 0.0 if in_furniture else weight, bool(furniture), in_furniture)
+            if furniture:
+                standing = min(outer.standing, LAST_RESORT if furniture <= WRAPPERS else 0.0)
+                inner = Container(outer, path, 0.0, is_furniture=True, standing=standing)
+            else:
+                standing = 1.0 if tag == "main" else outer.standing
+                inner = Container(outer, path, _weight(tag, words, standing), standing=standing)
             self.layout.containers.append(inner)
         self._open.append(_Open(tag, inner, unseen))
         self._open_tags[tag] += 1

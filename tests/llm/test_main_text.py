@@ -28,6 +28,9 @@ CASES = {
     f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
     None: "",
     "": "",
+    '<div><a href="/">Home</a> <a href="/a">About</a></div><h1>Title</h1><p><a href="b">A link</a>': "Title\n\nA link",
+    '<form><div>Search</div><div class="content-sidebar-wrap"><article>Wrapped</article></div></form>': "Wrapped",
+    '<div>Short</div><div class="sidebar"><article>A far longer teaser</article></div>': "Short",
     "only  text": "only text",
     "<nav>Menu</nav><footer><div>Small print</div></footer>": "",
     "</div></p><![if x]><p>Broken<b><i></p></b><p>still here": "Broken\n\nstill here",
