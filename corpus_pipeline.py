@@ -5,6 +5,8 @@ the columns that they were given. Nulls, repeated rows, empty tables and other c
 docstring of the stage's operator says. This module belongs to ``funnelmill.llm``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from funnelmill.llm.contamination import drop_contaminated
 from funnelmill.llm.corpus import read_table
 from funnelmill.llm.line_runs import drop_repeated_lines
 from funnelmill.llm.near_duplicates import drop_near_duplicates
-from funnelmill.llm.queries import training_pieces
+from funnelmill.llm.packing import assemble_sequences
+from funnelmill.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, training_pieces
 from funnelmill.llm.repetition import drop_repetitive
-from funnelmill.session import written
+from funnelmill.session import build_session, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.folder)
+    assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=SEQUENCE_END_ID).write.parquet(options.output)
