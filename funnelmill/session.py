@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results do not depend on any of its settings."""
@@ -101,11 +104,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to write, and Spark learns the true size for its joins."""
-    path = scratch_path(rows.sparkSession, "rows")
+    path = f"{_transient_folder.get() or shared_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread has ``written`` within a block once it ends. The block must store its result elsewhere."""
+    with scratch_folder(spark, "transient") as folder:
+        outer = _transient_folder.set(folder)
+        try:
+            yield
+        finally:
+            _transient_folder.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed.

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from funnelmill.errors import MissingSetting
-from funnelmill.session import materialize, scratch_folder, shared_folder, side_by_side, written
+from funnelmill.session import materialize, scratch_folder, shared_folder, side_by_side, transient_tables, written
 
 
 @pytest.mark.parametrize("cut_lineage", [materialize, written])
@@ -32,6 +32,19 @@ def test_a_scratch_folder_is_gone_after_its_block(spark):
     assert not folder.exists()
 
 
+def test_only_the_tables_written_within_a_block_are_freed_at_its_end(spark):
+    def new_file() -> Path:
+        return Path(urlparse(written(spark.range(5)).inputFiles()[0]).path)
+
+    before = new_file()
+    with transient_tables(spark):
+        with transient_tables(spark):
+            inner = new_file()
+        outer = new_file()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and not outer.exists() and new_file().parents[1] == before.parents[1]
+
+
 def test_a_failure_is_raised_only_when_the_other_actions_have_ended(spark):
     ended = []
 
