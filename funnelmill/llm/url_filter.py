@@ -12,19 +12,20 @@ Patterns are matched against host, path and query, in the notation of advert blo
 - ``|`` at the end: the end. Anything else stands for itself, and hosts are in lower case.
 """
 
+import json
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.llm.corpus import stored
 from funnelmill.llm.urls import url_host, url_path, url_query
 from funnelmill.operators.skew import find_hot_keys, skew_join
-from funnelmill.session import written
+from funnelmill.session import one_row, written
 
 ALLOW, BLOCK = "allow", "block"
 RULE = ("pattern", "verdict", "site")
+RULE_TYPES = ", ".join(f"{name}: string" for name in RULE)
 TOKEN = "[A-Za-z0-9]+"
 # A token of a pattern that cannot be only a part of the URL's: something literal or an anchor is on both sides.
 WHOLE_TOKEN = "(?<=[^A-Za-z0-9*])[A-Za-z0-9]++(?=[^*])"
@@ -51,10 +52,11 @@ def rule_table(
     """Rules from pairs of a verdict and either a site or a pattern.
 
     A site, such as ``example.org/docs/``, fits that host and its subdomains where the path starts with its own.
+    These rules become part of the plan, so read a long list from a file instead.
     """
     rules = [(f"||{site}", verdict, site) for verdict, site in sites] + [(p, verdict, None) for verdict, p in patterns]
-    schema = pa.schema(dict.fromkeys(RULE, pa.string()))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(RULE, rule)) for rule in rules], schema))
+    listed = F.lit(json.dumps([dict(zip(RULE, rule)) for rule in rules]))
+    return one_row(spark).select(F.inline(F.from_json(listed, f"array<struct<{RULE_TYPES}>>")))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
