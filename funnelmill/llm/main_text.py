@@ -84,7 +84,10 @@ def _own_choice(layout: Layout) -> list[Container]:
 
 
 def _hosts_choice(layout: Layout, winners: Mapping[str, int]) -> list[Container]:
-    """All containers at the winning path that does best here, by its votes times its score."""
+    """The container that does best here, by its path's votes times its score, and those that continue it.
+
+    Classes that differ only in a number are the same from page to page, but within a page they mark different things.
+    """
     standing = [container for container in layout.containers if container.score and container.name in winners]
     best = max(standing, key=lambda container: winners[container.name] * container.score, default=None)
-    return [container for container in standing if container.path == best.path]
+    return [container for container in standing if (container.path, container.classes) == (best.path, best.classes)]

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from funnelmill.llm.page_labels import ARTICLE_WORDS, FURNITURE_WORDS, STORY_WORDS, read_labels
+
 # Kinds of HTML elements: those that can hold an article, that begin a block, and that have no end tag.
 CONTAINER_TAGS = frozenset("main article section div td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
@@ -17,13 +19,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SELF_CLOSED_TAGS = frozenset("p li dd dt td th tr".split())
 UNSEEN_TAGS = frozenset("title script style noscript template iframe object svg button select textarea".split())
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-# Words in a class, id or role that mark furniture, and those that mark an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+HIDING_STYLE = re.compile(r"(?<![-\w])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 # Furniture that sites also wrap whole pages in. An article inside it is taken if the page has no other.
 WRAPPERS = frozenset(("form", "sidebar"))
 LAST_RESORT = 1e-6
@@ -35,7 +31,7 @@ PATH_STEPS = 8
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold the article. ``path`` has the last tags and classes that lead to it, without digits.
+    """An element that may hold the article. ``path`` has the last generalised steps that lead to it.
 
     ``standing`` is how far the furniture around it lets it compete: fully, as a last resort, or not at all.
     """
@@ -45,6 +41,7 @@ class Container:
     weight: float
     is_furniture: bool = False
     standing: float = 1.0
+    classes: str = ""
     prose: float = 0.0
 
     @property
@@ -84,7 +81,7 @@ def lay_out(html: str) -> Layout:
     return reader.layout
 
 
-def _weight(tag: str, words: set[str], standing: float) -> float:
+def _weight(tag: str, words: frozenset[str], standing: float) -> float:
     if tag == "article":
         return 2.0 * standing
     if tag == "main" or words & ARTICLE_WORDS:
@@ -92,6 +89,10 @@ def _weight(tag: str, words: set[str], standing: float) -> float:
     return 1.0 if standing == 1.0 else 0.0
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "style" in attributes and bool(HIDING_STYLE.search(attributes["style"]))
+
+
 class _Open(NamedTuple):
     tag: str
     container: Container
@@ -117,7 +118,7 @@ class _Reader(HTMLParser):
         if tag == "a" or tag in SELF_CLOSED_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in VOID_TAGS and tag not in ("html", "head", "body"):
-            self._enter(tag, dict(attrs))
+            self._enter(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -137,31 +138,34 @@ class _Reader(HTMLParser):
             self.layout.blocks.append((container, text))
         self._pieces, self._link_chars = [], 0
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         _, outer, unseen = self._open[-1]
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        # A label such as has-sidebar tells what lies beside or within an element, not what it is.
-        words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", labels)))
-        furniture = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
-        if self._open_tags["article"]:
-            furniture.discard("header")
-        hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        unseen = unseen or hidden or tag in UNSEEN_TAGS or bool(furniture) and tag not in BLOCK_TAGS
+        classes = attributes.get("class", "")
+        words, step = read_labels(tag, classes, attributes.get("id", ""), attributes.get("role", ""))
+        furniture = self._furniture(tag, words)
+        unseen = unseen or tag in UNSEEN_TAGS or _is_hidden(attributes) or bool(furniture) and tag not in BLOCK_TAGS
 
         inner = outer
         if not unseen and (furniture or tag in CONTAINER_TAGS):
-            classes = sorted(set(re.sub(r"\d+", "", attributes.get("class") or "").lower().split()))
-            path = (*outer.path[1 - PATH_STEPS :], ".".join([tag, *classes]))
+            path = (*outer.path[1 - PATH_STEPS :], step)
             if furniture:
                 standing = min(outer.standing, LAST_RESORT if furniture <= WRAPPERS else 0.0)
                 inner = Container(outer, path, 0.0, is_furniture=True, standing=standing)
             else:
                 standing = 1.0 if tag == "main" else outer.standing
-                inner = Container(outer, path, _weight(tag, words, standing), standing=standing)
+                inner = Container(outer, path, _weight(tag, words, standing), standing=standing, classes=classes)
             self.layout.containers.append(inner)
         self._open.append(_Open(tag, inner, unseen))
         self._open_tags[tag] += 1
 
+    def _furniture(self, tag: str, words: frozenset[str]) -> frozenset[str]:
+        """The kinds of furniture that an element is where it stands. In a listing, a comment is part of the code."""
+        if tag == "main" or words and (self._open_tags["pre"] or self._open_tags["code"]) and tag not in BLOCK_TAGS:
+            return frozenset()
+        kinds = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+        heads_article = "header" in kinds and (self._open_tags["article"] or words & STORY_WORDS)
+        return kinds - {"header"} if heads_article else kinds
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of a kind, if there is one, and all that were left open inside it."""
         closed = None

@@ -31,6 +31,12 @@ CASES = {
     '<div><a href="/">Home</a> <a href="/a">About</a></div><h1>Title</h1><p><a href="b">A link</a>': "Title\n\nA link",
     '<form><div>Search</div><div class="content-sidebar-wrap"><article>Wrapped</article></div></form>': "Wrapped",
     '<div>Short</div><div class="sidebar"><article>A far longer teaser</article></div>': "Short",
+    '<p class="topnav">a<p id="cookieBanner">b<p>Text<div class="sideBar">c</div><ol class="commentlist"><li>d': "Text",
+    '<div class="post comments-open hasSidebar"><p class="entryHeader">Title<p class="shadow">Text': "Title\n\nText",
+    '<main class="sidebar-left"><h2 id="related-work">Related work</h2></main>': "Related work",
+    '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
+    '<p style="DISPLAY: none">a<p style="visibility:hidden">b<p style="backface-visibility:hidden" class>Seen': "Seen",
+    f'<p class="{"a-" * 200_000}">A long label': "A long label",
     "only  text": "only text",
     "<nav>Menu</nav><footer><div>Small print</div></footer>": "",
     "</div></p><![if x]><p>Broken<b><i></p></b><p>still here": "Broken\n\nstill here",
@@ -77,6 +83,25 @@ def test_a_host_overrules_a_page_whose_unlabelled_thread_outscores_its_article(p
     assert found[-3:] == [(8, prose(8, 50), True), (10, prose(10, 5), True), (11, prose(-11, 90), False)]
 
 
+@pytest.mark.parametrize(
+    "article, beside, shortest",
+    [('class="col-md-8"', 'class="col-md-4"', 5), ('id="left"', 'id="right"', 5), ('class="c1"', 'class="c2"', 60)],
+)
+def test_the_column_beside_the_winning_one_stays_out(pages, article, beside, shortest):
+    texts = [prose(number, words) for number, words in enumerate([90, 90, 90, shortest])]
+    rows = [
+        (number, "http://grid.example/", f"<div {article}>{text}</div><div {beside}>{prose(9, 12)}</div>")
+        for number, text in enumerate(texts)
+    ]
+    assert rows_of(extract_main_text(pages(rows)), "page_id", "text") == list(enumerate(texts))
+
+
+def test_an_article_in_several_like_containers_is_taken_whole(pages):
+    page = f'<div class="text">{prose(1, 90)}</div><div class="box">Offer</div><div class="text">The end.</div>'
+    found = extract_main_text(pages([(number, "http://parts.example/", page) for number in range(3)]))
+    assert rows_of(found, "text") == [(f"{prose(1, 90)}\n\nThe end.",)] * 3
+
+
 def test_two_templates_may_tie_and_each_serves_its_own_pages(pages):
     rows = [(n, "http://two.example/", f"<{tag}>text {n}</{tag}>") for n, tag in enumerate(["main", "article"] * 3)]
     assert rows_of(extract_main_text(pages(rows)), "text", "by_consensus") == [(f"text {n}", True) for n in range(6)]
