@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmill.files import Folder
 from funnelmill.llm.contamination import drop_contaminated
 from funnelmill.llm.corpus import read_table
 from funnelmill.llm.line_runs import drop_repeated_lines
@@ -17,7 +18,7 @@ from funnelmill.llm.near_duplicates import drop_near_duplicates
 from funnelmill.llm.packing import assemble_sequences
 from funnelmill.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, training_pieces
 from funnelmill.llm.repetition import drop_repetitive
-from funnelmill.session import build_session, written
+from funnelmill.session import build_session, scratch_path, transient_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, stage_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet under its stage's name and read again.
+
+    They go to ``stage_folder``, by default a new one in the shared folder. A result gets its name only once it is
+    complete, and a stage whose result is there is skipped. So a run that was stopped goes on where it was, and other
+    documents need another folder. The intermediate tables of a stage are freed before the next begins.
+    """
+    results = Folder(spark, stage_folder or scratch_path(spark, "stages"))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.exists(name):
+            draft = results.new_name(f"unfinished-{name}-")
+            with transient_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.path(draft))
+            results.publish(draft, name)
+        docs = spark.read.parquet(results.path(name))
     return docs
 
 
@@ -67,6 +79,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
     parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--stages", help="keeps the result of each stage; name it again to resume a stopped run")
     options = parser.parse_args()
-    pieces = run(build_session(), options.folder)
+    pieces = run(build_session(), options.folder, options.stages)
     assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=SEQUENCE_END_ID).write.parquet(options.output)

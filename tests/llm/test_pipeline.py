@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from funnelmill.session import written
+from funnelmill.files import Folder
+from funnelmill.session import shared_folder, written
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -41,3 +42,20 @@ def test_each_stage_removes_its_own_cases_and_passes_the_columns_on(spark, folde
 def test_a_corpus_that_the_first_stage_empties_passes_the_others(spark, folder):
     documents(spark, [(1, "too short")]).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage_and_leaves_no_tables_behind(spark, folder, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return written(docs).withColumn("text", F.raise_error("stopped").cast("string"))
+
+    rows = [(1, PASSAGE), (2, f"{PASSAGE} too"), (3, "too short"), (4, prose(3, 60))]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    shared, broken = Folder(spark, shared_folder(spark)), [(name, failing) for name, _ in STAGES]
+    tables = shared.names("{rows,transient}-*")
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", STAGES[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, folder, f"{folder}/stages")
+    monkeypatch.setattr("corpus_pipeline.STAGES", broken[:2] + STAGES[2:])
+    assert set(rows_of(run(spark, folder, f"{folder}/stages"), "doc_id")) == {(1,), (4,)}
+    assert shared.names("{rows,transient}-*") == tables
