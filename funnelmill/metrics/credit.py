@@ -10,6 +10,7 @@ from funnelmill.functions.numbers import total
 from funnelmill.functions.sales import UNASSIGNED_REP_ID, UNASSIGNED_REP_NAME, is_lost, is_won, won_amount
 from funnelmill.operators.combine import sum_by
 from funnelmill.operators.skew import colocated, skew_join, without_null
+from funnelmill.session import materialize
 from funnelmill.sources import Crm
 
 REP_DAY = ["metric_date", "rep_id"]
@@ -39,6 +40,7 @@ def credit_to(columns: Sequence[str], crm: Crm, deals: DataFrame, measures: Sequ
     A deal counts once for each leads row with its lead id, and once under null if there is none.
     Repeated leads rows multiply the measures and never pair up with deals. The result is still to be summed.
     """
+    deals = materialize(deals)
     leads = crm.read("leads", "lead_id", *columns).where(F.col("lead_id").isNotNull())
     hot = without_null(crm.hot_keys("leads", "lead_id"))
     holders = colocated(leads, "lead_id", hot).groupBy("lead_id", *columns).agg(F.count("*").alias("copies"))

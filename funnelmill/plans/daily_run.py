@@ -20,7 +20,7 @@ from funnelmill.metrics.metric import Metric, sharing_bases
 from funnelmill.metrics.rep_efficiency import REP_EFFICIENCY
 from funnelmill.metrics.rep_work import REP_ACTIVITY, REP_OPPORTUNITIES
 from funnelmill.operators.combine import sum_by
-from funnelmill.session import side_by_side
+from funnelmill.session import side_by_side, transient_tables
 from funnelmill.sources import Crm, Source, open_crm
 from funnelmill.warehouse import Target, Warehouse, open_warehouse
 
@@ -41,7 +41,10 @@ def run_days(crm: Crm, warehouse: Warehouse, days: Days, metrics: Sequence[Metri
     """
     if not days:
         return
-    with failures_logged(warehouse, "run_daily_metrics", first_day=days.first, metric_date=days.last):
+    with (
+        failures_logged(warehouse, "run_daily_metrics", first_day=days.first, metric_date=days.last),
+        transient_tables(crm.spark),
+    ):
         metrics = sharing_bases(metrics, crm, days)
         with warehouse.transaction() as transaction:
             side_by_side(crm.spark, [partial(metric.refresh, transaction, crm, days) for metric in metrics])

@@ -48,6 +48,11 @@ def test_leads_without_a_deal_are_dropped_at_their_scan_when_the_deals_are_few(c
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Filter .*\n.*FileScan parquet \[lead_id#\d+L,rep_id", plan)
 
 
+def test_the_deals_are_reduced_once_for_both_of_their_joins(crm, at_scale):
+    plan = physical_plan(build_rep_opportunities(crm, ONE_YEAR))
+    assert plan.count("Scan ExistingRDD") == 2 and "close_date" not in plan
+
+
 def test_the_stage_snapshot_needs_no_join(crm, at_scale):
     plan = physical_plan(build_stage_snapshot(crm, ONE_DAY))
     assert scans_and_shuffles(plan) == (3, 2) and "Join" not in plan
