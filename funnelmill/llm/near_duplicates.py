@@ -6,10 +6,13 @@ The groups are those that confirming every pair of every bucket would give, but
 2. Each member of a bucket is compared with the bucket's pivot. That joins nearly all copies.
 3. Where a bucket still holds several groups, members that have too few shingles in common with any other
    group are ruled out. That disposes of documents that merely share a passage.
-4. What remains is compared in tiles of bounded size, which return only links that join two groups.
+4. The others are compared with their bucket's core, the member with the least text of its own. That joins
+   copies that are like their original but not like each other.
+5. What remains is compared in tiles of bounded size, which return only links that join two groups.
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from funnelmill.session import written
 # A tile compares two blocks. A block holds about this many shingles, and a document counts for some more than its own.
 BLOCK_SHINGLES = 1 << 17
 DOCUMENT_SHINGLES = 128
+# The kinds of members in a family, in the order of their blocks.
+ROOMY, CRAMPED, HEAVY = range(3)
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,9 +63,12 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     groups = written(connected_components(stack(copies, _links_to_pivots(members, shingles, similarity))))
     undecided = _members_of_mixed_buckets(members, groups)
     if undecided.size:
-        tiled = _tiled(_gathered(_with_slack(undecided, shingles, similarity)), shingles)
+        candidates = _with_room(undecided, shingles, similarity)
+        merges = written(connected_components(_links_to_cores(candidates, shingles, similarity)))
+        remaining = _gathered(stored(_relabelled(candidates.rows, candidates.size, merges)))
+        tiled = _tiled(_within_reach(remaining), shingles)
         links = map_groups(tiled, ["heaviest", "tile"], partial(_link_tile, similarity), "node long, component long")
-        groups = _merged(groups, connected_components(links))
+        groups = _merged(groups, connected_components(stack(merges, links)))
 
     component = F.coalesce("component", "doc_id")
     return signed.rows.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
@@ -114,12 +122,19 @@ def _shingle_wanted(ids: BloomFilter, shingle_words: int, chunk: pa.RecordBatch)
 
 
 def _links_to_pivots(members: Checkpoint, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = stored(members.rows.select("doc_id", "pivot").distinct())
+    pairs = members.rows.select("doc_id", "pivot").distinct()
+    return _confirmed(pairs, shingles, similarity).withColumnRenamed("pivot", "other_id")
+
+
+def _confirmed(candidates: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``doc_id`` and ``pivot`` whose full sets are alike, with their other columns."""
+    pairs = stored(candidates)
     of_pivots = shingles.toDF("pivot", "n_pivot_shingles", "pivot_shingles")
+    of_pivots = of_pivots.join(pairs.rows.select("pivot").distinct(), "pivot", "left_semi")
     compared = skew_join(pairs.rows.join(shingles, "doc_id"), of_pivots, "pivot", pairs.hot_keys("pivot"), "inner")
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     alike = similarity.is_reached(common, F.col("n_shingles"), F.col("n_pivot_shingles"))
-    return compared.where(alike).select("doc_id", F.col("pivot").alias("other_id"))
+    return compared.where(alike).select(*candidates.columns)
 
 
 def _members_of_mixed_buckets(members: Checkpoint, groups: DataFrame) -> Checkpoint:
@@ -137,25 +152,42 @@ def _where_components_meet(rows: DataFrame, count: int, key: str) -> DataFrame:
     return follow(rows, count, mixed.select(key), key, "left_semi")
 
 
-def _with_slack(members: Checkpoint, shingles: DataFrame, similarity: Similarity) -> Checkpoint:
-    """The members that could still be like one of another component, with their ``weight`` and ``slack``.
+def _with_room(members: Checkpoint, shingles: DataFrame, similarity: Similarity) -> Checkpoint:
+    """The members that could still be like one of another component, with their ``weight``, ``need`` and ``room``.
 
-    Two such documents have no more in common than the shingles of either that occur in another component.
-    The slack is what those exceed the need by, so two documents whose slacks sum below zero are not alike.
+    Two such documents have no more in common than the shingles of either that occur in another component. The
+    threshold asks of those a part for the size of each document, its need. Room is what they leave after the
+    document's own need, so two documents are alike only if each has room for the need of the other.
     """
     sets = written(members.rows.select("doc_id", "component").distinct().join(shingles, "doc_id"))
     (count,) = sets.agg(F.sum("n_shingles")).first()
     occurrences = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = _where_components_meet(occurrences, count, "shingle").groupBy("doc_id", "n_shingles").count()
-    slack = F.col("count") * (100 + similarity.percent) - 2 * similarity.percent * F.col("n_shingles")
+    need = similarity.percent * F.col("n_shingles")
     possible = (
         shared.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
         .groupBy("doc_id")
-        .agg(F.max(slack).alias("slack"), F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
+        .agg(
+            F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"),
+            F.min(need).alias("need"),
+            F.max((100 + similarity.percent) * F.col("count") - need).alias("room"),
+        )
     )
     return stored(members.rows.join(possible, "doc_id"))
 
 
+def _links_to_cores(members: Checkpoint, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of components, of which one has a member that is like the one with most room to spare in its bucket."""
+    core = F.struct(F.col("room") - F.col("need"), "doc_id", "component", "need", "room")
+    cores = members.rows.groupBy("bucket").agg(F.max(core).alias("core"))
+    pairs = (
+        follow(members.rows, members.size, cores, "bucket")
+        .where("component != core.component AND room >= core.need AND core.room >= need")
+        .selectExpr("doc_id", "component", "core.doc_id AS pivot", "core.component AS other")
+    )
+    return _confirmed(pairs.distinct(), shingles, similarity).select("component", "other")
+
+
 def _gathered(members: Checkpoint) -> Checkpoint:
     """Unite the buckets with the same ``heaviest`` component, so that a family is not compared in each band."""
     components = members.rows.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
@@ -166,33 +198,50 @@ def _gathered(members: Checkpoint) -> Checkpoint:
     return stored(mixed.drop("bucket", "components").distinct())
 
 
+def _within_reach(members: Checkpoint) -> Checkpoint:
+    """The members that would fit the best partner which their family could offer. Only a stray can meet anyone."""
+    is_stray = F.col("component") != F.col("heaviest")
+
+    def best(among: Column) -> Column:
+        need, room = F.when(among, F.col("need")), F.when(among, F.col("room"))
+        return F.struct(F.min(need).alias("need"), F.max(room).alias("room"))
+
+    offers = members.rows.groupBy("heaviest").agg(best(F.lit(True)).alias("of_all"), best(is_stray).alias("of_strays"))
+    return stored(
+        follow(members.rows, members.size, offers, "heaviest")
+        .withColumn("offer", F.when(is_stray, F.col("of_all")).otherwise(F.col("of_strays")))
+        .where("room >= offer.need AND offer.room >= need")
+        .select(*members.rows.columns)
+    )
+
+
 def _tiled(members: Checkpoint, shingles: DataFrame) -> DataFrame:
     """Deal the members into blocks, and copy each one's set to every ``tile`` that its block is part of.
 
-    The heaviest component has blocks of its own, which need not meet each other. So a huge group of copies
-    with a few strays costs only as much as the group.
+    Two kinds of members have blocks that need not meet others of their kind: those of the heaviest component,
+    and the strays without room for their own need, of which no two can be alike. So a huge group of copies
+    with a few strays costs only as much as the group, and so do many near misses with a few members to reach.
     """
-    is_stray = F.col("component") != F.col("heaviest")
-    totals = members.rows.groupBy("heaviest").agg(
-        F.ceil(total("weight", where=is_stray) / BLOCK_SHINGLES).alias("stray_blocks"),
-        F.ceil(total("weight", where=~is_stray) / BLOCK_SHINGLES).alias("heavy_blocks"),
-        F.max(F.when(is_stray, F.col("slack"))).alias("stray_slack"),
-        F.max("slack").alias("most_slack"),
-    )
-    dealt, strays = F.hash("doc_id"), F.col("stray_blocks")
+    kind = F.when(F.col("component") == F.col("heaviest"), HEAVY).when(F.col("room") < F.col("need"), CRAMPED)
+    rows = members.rows.withColumn("kind", kind.otherwise(ROOMY))
+    blocks = [F.ceil(total("weight", where=F.col("kind") == one) / BLOCK_SHINGLES) for one in (ROOMY, CRAMPED, HEAVY)]
+    bounds = rows.groupBy("heaviest").agg(F.array(*accumulate(blocks, initial=F.lit(0))).alias("bounds"))
+    first, end = F.get("bounds", "kind"), F.get("bounds", F.col("kind") + 1)
     places = (
-        follow(members.rows, members.size, totals, "heaviest")
-        .where(F.col("slack") + F.when(is_stray, F.col("most_slack")).otherwise(F.col("stray_slack")) >= 0)
-        .withColumn("block", F.when(is_stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, "heavy_blocks")))
-        .withColumn("partners", strays + F.when(is_stray, F.col("heavy_blocks")).otherwise(0))
+        follow(rows, members.size, bounds, "heaviest")
+        .withColumns({"first": first, "block": first + F.pmod(F.hash("doc_id"), end - first)})
+        .withColumn("skipped", F.when(F.col("kind") == ROOMY, 0).otherwise(end - first))
+        .withColumn("partners", F.array_max("bounds") - F.col("skipped"))
+        .where(F.col("partners") > 0)
         .groupBy("doc_id", "component")
-        .agg(F.collect_list(F.struct("heaviest", "block", "partners")).alias("places"))
+        .agg(F.collect_list(F.struct("heaviest", "block", "partners", "first", "skipped")).alias("places"))
     )
+    partner = F.col("number") + F.when(F.col("number") >= F.col("first"), F.col("skipped")).otherwise(0)
     return (
         places.join(shingles, "doc_id")
         .select("component", "shingles", F.inline("places"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .select("heaviest", _tile(F.col("block"), F.col("partner")).alias("tile"), "component", "shingles")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .select("heaviest", _tile(F.col("block"), partner).alias("tile"), "component", "shingles")
     )
 
 
@@ -226,5 +275,9 @@ def _link_tile(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
 def _merged(groups: DataFrame, of_components: DataFrame) -> DataFrame:
     """The groups after some of their components, and some lone documents, have been grouped in turn."""
     merges = written(of_components)
-    moved = follow(groups, groups.count(), merges.toDF("component", "merged"), "component", "left")
-    return stack(moved.select("node", F.coalesce("merged", "component").alias("component")), merges).distinct()
+    return stack(_relabelled(groups, groups.count(), merges), merges).distinct()
+
+
+def _relabelled(rows: DataFrame, count: int, merges: DataFrame) -> DataFrame:
+    moved = follow(rows, count, merges.toDF("component", "merged"), "component", "left")
+    return moved.withColumn("component", F.coalesce("merged", "component")).select(*rows.columns)

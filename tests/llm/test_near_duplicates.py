@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from funnelmill.errors import InvalidParameter
+from funnelmill.llm.chunks import map_groups
 from funnelmill.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from funnelmill.llm.queries import near_duplicate_groups
 from funnelmill.llm.shingles import Similarity, min_max_signatures, shingle_sets
@@ -61,6 +62,21 @@ def test_no_link_is_lost_among_families_chains_and_shared_passages(spark, monkey
     assert_same_rows(group_near_duplicates(with_clashing_columns(documents(spark, rows + longest))).collect(), expected)
 
 
+@pytest.mark.parametrize("shortened_copies", [0, 1])
+def test_copies_and_near_misses_of_one_original_are_not_all_compared(spark, monkeypatch, shortened_copies):
+    def counting(tiled, *arguments):
+        tiled_rows.append(tiled.count())
+        return map_groups(tiled, *arguments)
+
+    monkeypatch.setattr("funnelmill.llm.near_duplicates.map_groups", counting)
+    monkeypatch.setattr("funnelmill.llm.near_duplicates.BLOCK_SHINGLES", 4000)
+    random, original, tiled_rows = Random(1), prose(1, 100), []
+    texts = [*[edited(original, 2 + n % 2, random) for n in range(600)], original, *[prose(1, 84)] * shortened_copies]
+    rows = list(enumerate(texts))
+    assert_same_rows(group_near_duplicates(documents(spark, rows)).collect(), brute_force(rows, 5))
+    assert sum(tiled_rows) < len(rows)
+
+
 def test_a_similarity_at_the_threshold_links_and_one_row_of_each_group_stays(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d"), (3, "v w x y"), (4, "v w x")]
     rows += [(5, None), (None, "a b c d")]
