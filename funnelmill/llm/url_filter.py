@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.llm.corpus import stored
-from funnelmill.llm.urls import url_host, url_path, url_query
+from funnelmill.llm.urls import ascii_lower, url_host, url_path, url_query
 from funnelmill.operators.skew import find_hot_keys, skew_join
 from funnelmill.session import one_row, written
 
@@ -31,6 +31,8 @@ TOKEN = "[A-Za-z0-9]+"
 WHOLE_TOKEN = "(?<=[^A-Za-z0-9*])[A-Za-z0-9]++(?=[^*])"
 # Every URL has this token, and rules without a whole token are filed under it.
 ANY_URL = ""
+# As few leading labels of the host as will do.
+SUBDOMAINS = r"(?:[^/?]*?\.)??"
 
 # Words and shapes that mark gambling, pill selling, adult content, advertising, piracy and pages without prose.
 UNWANTED_WORDS = (
@@ -52,6 +54,7 @@ def rule_table(
     """Rules from pairs of a verdict and either a site or a pattern.
 
     A site, such as ``example.org/docs/``, fits that host and its subdomains where the path starts with its own.
+    One without a path fits them at any path. Its host may be in any case, and none of its characters is special.
     These rules become part of the plan, so read a long list from a file instead.
     """
     rules = [(f"||{site}", verdict, site) for verdict, site in sites] + [(p, verdict, None) for verdict, p in patterns]
@@ -87,13 +90,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     """Each rule with its ``regex`` and its rarest ``token`` by the given counts; among equals, the longest."""
     usable = rules.select(*RULE).where((F.col("pattern") != "") & F.col("verdict").isNotNull())
-    choices = stored(usable.withColumn("token", F.explode(_tokens(F.col("pattern"), WHOLE_TOKEN))))
+    host, path = ascii_lower(F.substring_index("site", "/", 1)), F.regexp_extract("site", "(?s)/.*", 0)
+    spelled = F.coalesce(F.concat(F.lit("^"), host, F.lit("^"), path), "pattern")
+    choices = stored(usable.withColumn("token", F.explode(_tokens(spelled, WHOLE_TOKEN))))
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return written(
         skew_join(choices.rows, token_counts, "token", choices.hot_keys("token"))
         .groupBy(*RULE)
         .agg(F.min(rarity)["token"].alias("token"))
-        .withColumn("regex", _regex(F.col("pattern")))
+        .withColumn("regex", F.coalesce(_site_regex(host, path), _pattern_regex(F.col("pattern"))))
     )
 
 
@@ -101,8 +106,14 @@ def _tokens(text: Column, token: str) -> Column:
     return F.array_union(F.regexp_extract_all(text, F.lit(token), 0), F.array(F.lit(ANY_URL)))
 
 
-def _regex(pattern: Column) -> Column:
+def _site_regex(host: Column, path: Column) -> Column:
+    host, path = (F.regexp_replace(part, r"\p{Punct}", r"\\$0") for part in (host, path))
+    return F.concat(F.lit(rf"\A{SUBDOMAINS}"), host, F.lit("(?![^/?])"), path)
+
+
+def _pattern_regex(pattern: Column) -> Column:
+    """Each stretch between wildcards takes the first place where it fits and keeps it, so matching stays linear."""
     literal = F.regexp_replace(F.regexp_replace(pattern, r"\A\|\||\|\z", ""), r"[\p{Punct}&&[^*^]]", r"\\$0")
-    body = F.replace(F.regexp_replace(literal, r"\*+", ".*"), F.lit("^"), F.lit(r"(?:\A|[^A-Za-z0-9]|\z)"))
-    start, end = F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?"), F.when(pattern.endswith("|"), r"\z")
-    return F.concat_ws("", F.lit("(?s)"), start, body, end)
+    body = F.replace(F.regexp_replace(literal, r"\*+", ")(?>.*?"), F.lit("^"), F.lit(r"(?:\A|[^A-Za-z0-9]|\z)"))
+    start = F.when(pattern.startswith("||"), SUBDOMAINS).otherwise(".*?")
+    return F.concat_ws("", F.lit(r"(?s)\A(?>"), start, body, F.when(pattern.endswith("|"), r"\z"), F.lit(")"))

@@ -1,5 +1,6 @@
 """The addresses in here are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -60,6 +61,37 @@ def test_odd_long_and_repeated_urls_equal_trying_every_rule(spark, pages, at_sca
     assert_same_rows(actual, [brute_force(*row, PATTERNS) for row in rows])
 
 
+def test_random_patterns_equal_trying_every_rule(spark, pages):
+    dice = random.Random(1)
+
+    def spell(signs: str, shortest: int, longest: int) -> str:
+        return "".join(dice.choices(signs, k=dice.randint(shortest, longest)))
+
+    shapes = [dice.choice(["", "||"]) + spell("aabb./**^", 3, 8) + dice.choice(["", "|"]) for _ in range(60)]
+    patterns = [(dice.choice([ALLOW, BLOCK]), shape) for shape in shapes]
+    rows = [(number, "http://" + spell("aabb./?", 0, 12)) for number in range(600)]
+    judged = judge_urls(pages(rows), rule_table(spark, SITE_RULES, patterns))
+    expected = [brute_force(*row, patterns) for row in rows]
+    assert_same_rows(judged.select("page_id", "host", "path", "site", "verdict").collect(), expected)
+    assert {row[-1] for row in expected} == {ALLOW, BLOCK}
+
+
+def test_wildcards_do_not_backtrack_through_a_long_address(spark, pages):
+    looping = "http://a.net" + "/ad" * 100_000
+    rules = rule_table(spark, patterns=[(BLOCK, "/ad*/*/*.gif")])
+    judged = judge_urls(pages([(1, looping), (2, f"{looping}.gif")]), rules)
+    assert rows_of(judged, "page_id", "verdict") == [(1, ALLOW), (2, BLOCK)]
+
+
+def test_a_site_is_taken_literally_and_fits_whole_labels_in_any_case(spark, pages):
+    fits = {"example.org": "example.org", "a.example.org?q": "example.org", "example.org/x": "example.org"}
+    fits |= {"b.net/X1": "B.net/X", "c.net/a*b^|c": "c.net/a*b^|"}
+    fits |= dict.fromkeys(["example.organic.net/", "example.org.net/", "b.net/x", "c.net/a-b", "c.net/a*b"])
+    rules = rule_table(spark, [(BLOCK, site) for site in fits.values() if site])
+    judged = judge_urls(pages([(number, f"http://{address}") for number, address in enumerate(fits)]), rules)
+    assert rows_of(judged, "page_id", "site") == list(enumerate(fits.values()))
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     counts = frame(spark, {"token": "string", "count": "bigint"}, [("", 99), ("org", 50), ("en", 9), ("shop", 20)])
     filed = {"||shop.org/en/1": "en", "||shop.org/en": "shop", "/new/org/": "new", "*en*org^": ""}
