@@ -13,7 +13,7 @@ PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, PROPRIETARY = CA
 # Every known sentence holds one of these, so no other sentence needs a closer look.
 LEGAL_WORDS = (
     *("licen", "copyright", "rights", "permi", "warrant", "redistribut", "liab", "endorse"),
-    *("domain", "commons", "gpl", "cc by", "cc-by", "cc0"),
+    *("domain", "commons", "gpl", "cc by", "cc-by", "cc0", "advertising materials"),
 )
 
 # Spellings that mean the same, each with the one that is kept.
@@ -62,6 +62,20 @@ _NAMED = {
     **_GNU,
     **{f"CC-{terms}-{version}": kind for terms, kind in _CC_TERMS.items() for version in ("2.0", "3.0", "4.0")},
 }
+# The headings that the full texts of licences begin with.
+_TITLES = (
+    ("CC0-1.0", PUBLIC_DOMAIN, "cc0 1 universal$"),
+    ("Apache-2.0", PERMISSIVE, "apache license 2 january 2004"),
+    ("LGPL-2.0", WEAK_COPYLEFT, "lgpl 2 june 1991"),
+    ("LGPL-2.1", WEAK_COPYLEFT, r"lgpl 2\.1 february 1999"),
+    ("LGPL-3.0", WEAK_COPYLEFT, "lgpl 3 29 june 2007"),
+    ("GPL-1.0", COPYLEFT, "gpl 1 february 1989"),
+    ("GPL-2.0", COPYLEFT, "gpl 2 june 1991"),
+    ("GPL-3.0", COPYLEFT, "gpl 3 29 june 2007"),
+    ("AGPL-3.0", COPYLEFT, "agpl 3 19 november 2007"),
+    ("GFDL-1.2", COPYLEFT, r"free documentation license 1\.2 november 2002"),
+    ("GFDL-1.3", COPYLEFT, r"free documentation license 1\.3 3 november 2008"),
+)
 
 
 def _granted(licence: str) -> str:
@@ -72,6 +86,8 @@ def _granted(licence: str) -> str:
 
 SENTENCES = {
     **{f"grant:{licence}": _granted(licence) for licence in _NAMED},
+    **{f"title:{licence}": f"^{title}" for licence, _, title in _TITLES},
+    "sample_holder": r"copyright c (?:year|yyyy|19yy) name of author",
     "or_later": r"\b(?:any later version|gpl [\d.]+ or later)\b",
     "gnu_no_warranty": r"distributed in the hope that it will be useful but without any warranty",
     "gnu_details": r"see the [al]?gpl for more details",
@@ -88,33 +104,53 @@ SENTENCES = {
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib_permission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "boost_permission": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": r"the copyright notices in the software and this entire statement",
+    "psf_notice": r"provided however that psf s license agreement and psf s notice of copyright",
     "unlicense_release": r"this is free and unencumbered software released into the public domain",
     "public_domain": r"\b(?:dedicated to|placed in|released into|work is in) the public domain",
     "as_is": r"\bsoftware is provided (?:by .{1,120} )?as is\b",
-    "not_liable": r"\bin no event shall .{1,120} be liable",
+    "not_liable": r"\bin no event (?:shall|will) .{1,120} be (?:held )?liable",
     "rights_reserved": r"\ball rights reserved\b",
-    "copyright": r"\bcopyright (?:c )?\d{4}\b",
+    "copyright": r"\bcopyright (?:c|\d{4})\b",
 }
 
 # Earlier rules take their sentences first, so a longer notice comes before any that is a part of it.
 RULES = (
+    Rule(
+        "BSD-4-Clause",
+        PERMISSIVE,
+        "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement as_is? not_liable?",
+    ),
     Rule("BSD-3-Clause", PERMISSIVE, "bsd_permission bsd_source bsd_binary bsd_endorsement as_is? not_liable?"),
     Rule("BSD-2-Clause", PERMISSIVE, "bsd_permission bsd_source bsd_binary as_is not_liable?"),
     Rule("MIT", PERMISSIVE, "mit_permission mit_notice as_is? not_liable?"),
     Rule("ISC", PERMISSIVE, "isc_permission isc_notice as_is? not_liable?"),
     Rule("0BSD", PERMISSIVE, "isc_permission as_is not_liable?"),
+    Rule("Zlib", PERMISSIVE, "as_is not_liable zlib_permission"),
+    Rule("BSL-1.0", PERMISSIVE, "boost_permission boost_notice as_is? not_liable?"),
+    # This one quotes the holder's notice within its grant.
+    Rule("PSF-2.0", PERMISSIVE, "psf_notice rights_reserved? copyright?"),
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense_release public_domain"),
     Rule(
         "Apache-2.0",
         PERMISSIVE,
         "asf_grant|grant:Apache-2.0 apache_compliance apache_copy? apache_as_is? apache_details?",
     ),
+    # The sample notice at the end of a full text names no holder, and so grants no later version.
+    *[
+        Rule(licence, category, f"sample_holder copyright grant:{licence} or_later")
+        for licence, category in _GNU.items()
+    ],
     *[
         Rule(f"{licence}-or-later", category, f"grant:{licence} or_later gnu_no_warranty? gnu_details? gnu_copy?")
         for licence, category in _GNU.items()
     ],
     *[Rule(licence, category, f"grant:{licence}") for licence, category in _NAMED.items()],
+    *[Rule(licence, category, f"title:{licence}") for licence, category, _ in _TITLES],
     Rule("Public-Domain", PUBLIC_DOMAIN, "public_domain"),
     Rule("All-Rights-Reserved", PROPRIETARY, "rights_reserved"),
 )

@@ -28,6 +28,16 @@ NO_ENDORSEMENT = """# 3. Neither the name of Acme nor others may be used to endo
 GPL = """// This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
 // Public License as published by the Free Software Foundation, either version {} of the License,
 // or (at your option) any later version."""
+ADVERTISING = "# 3. All advertising materials mentioning features or use of this software must display our name.\n"
+GPL_TITLE = "      GNU GENERAL PUBLIC LICENSE\n         Version 3, 29 June 2007\n\n"
+SAMPLE_HOLDER = "    Copyright (C) <year>  <name of author>\n\n"
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages. Permission is granted to anyone to use this software for any purpose, including commercial
+applications."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+to use it. The copyright notices in the Software and this entire statement must be included in all copies."""
+PSF = """PSF hereby grants a license, provided, however, that PSF's License Agreement and PSF's notice of copyright,
+i.e., "Copyright (c) 2001 Acme; All Rights Reserved" are retained."""
 
 NOTICES = {
     "/* Copyright 2021 Ada Quill. All rights reserved.\n *\n * " + "\n *\n * ".join(MIT): (["MIT"], "permissive"),
@@ -35,6 +45,15 @@ NOTICES = {
     f"{MIT[0]} The weather was fine. {MIT[1]}": ([], None),
     BSD.format(""): (["BSD-2-Clause"], "permissive"),
     BSD.format(NO_ENDORSEMENT): (["BSD-3-Clause"], "permissive"),
+    BSD.format(ADVERTISING + NO_ENDORSEMENT): (["BSD-4-Clause"], "permissive"),
+    BSD.format("").replace("2020, ", ""): (["BSD-2-Clause"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    BOOST: (["BSL-1.0"], "permissive"),
+    PSF: (["PSF-2.0"], "permissive"),
+    "   Apache License\n Version 2.0, January 2004\n\n TERMS AND CONDITIONS": (["Apache-2.0"], "permissive"),
+    "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": (["CC0-1.0"], "public_domain"),
+    "CC0 1.0 Universal is popular. So is the GNU General Public License, version 2, June 1991.": ([], None),
+    GPL_TITLE + SAMPLE_HOLDER + GPL.format("", 3): (["GPL-3.0"], "copyleft"),
     GPL.format("", 3): (["GPL-3.0-or-later"], "copyleft"),
     GPL.format("Lesser ", 2.1): (["LGPL-2.1-or-later"], "weak_copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-only\nint main;": (["GPL-2.0"], "copyleft"),
