@@ -67,11 +67,15 @@ class Layout(NamedTuple):
 
 
 def lay_out(html: str) -> Layout:
-    """Read a page, however broken, and score each container by the text outside links that it holds."""
+    """Read a page, however broken, and score each container by the text outside links that it holds.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     reader = _Reader()
     # The parser raises on a marked section that it does not know, and on a reference of thousands of digits.
-    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<! [")))
-    reader.close()
+    html = re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<! ["))
+    # The blank flushes the last text. Closing the parser would retry unfinished markup, in quadratic time.
+    reader.feed(re.sub("<!---?>", "<!---->", html).replace("--!>", "-->") + " ")
     reader.end_block()
     for inner in reversed(reader.layout.containers[1:]):
         # A box with nothing but links in it is a menu, whatever it is called.

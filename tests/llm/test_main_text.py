@@ -40,6 +40,8 @@ CASES = {
     "only  text": "only text",
     "<nav>Menu</nav><footer><div>Small print</div></footer>": "",
     "</div></p><![if x]><p>Broken<b><i></p></b><p>still here": "Broken\n\nstill here",
+    **{"<p>Cut off" + markup * 200_000: "Cut off" for markup in ("<a ", "<!--", "</", "<?")},
+    "<p>Odd <!-->ends <!--->of <!-- a --!>comments &amp": "Odd ends of comments &",
     "<div>" * 5000 + "deep": "deep",
     "<div><section>One part</section><section>And a much longer other part</section></div>": (
         "One part\n\nAnd a much longer other part"
