@@ -6,18 +6,20 @@ from typing import NamedTuple
 
 # Words that mark a page's furniture, and those that mark an article or the area around it.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navigation
-    newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal
+    nav navigation newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 STORY_WORDS = frozenset("article entry post story".split())
 ARTICLE_WORDS = STORY_WORDS | {"content", "main"}
+# A label such as sticky-header is given to headers, but also to the wrapper of a page that has one.
+PINNING_WORDS = frozenset(("fixed", "sticky"))
 
 # A word may be run together with where its element lies and what shape it has, as in topnav and commentlist.
 _COMPOUND = re.compile(
     "(?:top|bottom|left|right|side|main|sub|site|page|global|user|reader)?"
-    f"({'|'.join(sorted(FURNITURE_WORDS | ARTICLE_WORDS))})"
+    f"({'|'.join(sorted(FURNITURE_WORDS | ARTICLE_WORDS | PINNING_WORDS))})"
     "(?:area|bar|block|body|box|container|links|list|section|slot|unit|wrap|wrapper)?"
 )
 # A label such as has-sidebar or comments-open tells what lies beside or within an element, not what it is.

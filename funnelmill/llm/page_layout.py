@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-from funnelmill.llm.page_labels import ARTICLE_WORDS, FURNITURE_WORDS, STORY_WORDS, read_labels
+from funnelmill.llm.page_labels import ARTICLE_WORDS, FURNITURE_WORDS, PINNING_WORDS, STORY_WORDS, read_labels
 
 # Kinds of HTML elements: those that can hold an article, that begin a block, and that have no end tag.
 CONTAINER_TAGS = frozenset("main article section div td".split())
@@ -17,7 +17,10 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that the next of their kind closes, elements whose text no reader sees, and a page's furniture.
 SELF_CLOSED_TAGS = frozenset("p li dd dt td th tr".split())
-UNSEEN_TAGS = frozenset("title script style noscript template iframe object svg button select textarea".split())
+UNSEEN_TAGS = frozenset(
+    """title script style noscript noframes template iframe object svg audio video canvas
+    button select datalist textarea""".split()
+)
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 HIDING_STYLE = re.compile(r"(?<![-\w])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 # Furniture that sites also wrap whole pages in. An article inside it is taken if the page has no other.
@@ -121,8 +124,10 @@ class _Reader(HTMLParser):
             self._close("p")
         if tag == "a" or tag in SELF_CLOSED_TAGS and self._open[-1].tag == tag:
             self._close(tag)
-        if tag not in VOID_TAGS and tag not in ("html", "head", "body"):
-            self._enter(tag, {name: value or "" for name, value in attrs})
+        attributes = {name: value or "" for name, value in attrs}
+        is_link_target = tag == "a" and "name" in attributes and "href" not in attributes
+        if tag not in VOID_TAGS and tag not in ("html", "head", "body") and not is_link_target:
+            self._enter(tag, attributes)
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -132,7 +137,9 @@ class _Reader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += len(data) if self._open_tags["a"] else 0
+            # An article's headline often links to the article itself.
+            if self._open_tags["a"] and not (self._open_tags["h1"] and self._open_tags["article"]):
+                self._link_chars += len(data)
             self._after_break &= data.isspace()
 
     def end_block(self) -> None:
@@ -153,7 +160,7 @@ class _Reader(HTMLParser):
         if not unseen and (furniture or tag in CONTAINER_TAGS):
             path = (*outer.path[1 - PATH_STEPS :], step)
             if furniture:
-                standing = min(outer.standing, LAST_RESORT if furniture <= WRAPPERS else 0.0)
+                standing = min(outer.standing, LAST_RESORT if furniture <= WRAPPERS or words & PINNING_WORDS else 0.0)
                 inner = Container(outer, path, 0.0, is_furniture=True, standing=standing)
             else:
                 standing = 1.0 if tag == "main" else outer.standing

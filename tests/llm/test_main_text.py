@@ -37,6 +37,10 @@ CASES = {
     '<pre>x = 1 <span class="comment"># one</span></pre>': "x = 1 # one",
     '<p style="DISPLAY: none">a<p style="visibility:hidden">b<p style="backface-visibility:hidden" class>Seen': "Seen",
     f'<p class="{"a-" * 200_000}">A long label': "A long label",
+    '<div class="site sticky-header"><div class="header-fixed">Site</div><article>Pinned</article></div>': "Pinned",
+    '<article><div><h1><a href="/self">Title</a></h1></div><p>Text</article>': "Title\n\nText",
+    '<article><a name="top"><p>After a target that is never closed': "After a target that is never closed",
+    '<p>Text<video>No video</video><ins class="adsbygoogle">Buy</ins><div id="disqus_thread">A remark</div>': "Text",
     "only  text": "only text",
     "<nav>Menu</nav><footer><div>Small print</div></footer>": "",
     "</div></p><![if x]><p>Broken<b><i></p></b><p>still here": "Broken\n\nstill here",
