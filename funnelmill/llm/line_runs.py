@@ -1,8 +1,9 @@
 """Line deduplication: later copies of repeated runs of lines are found in a suffix array and deleted.
 
-A run counts as a whole, so a menu or a signature goes although each of its lines is short, while a
-short line that merely occurs elsewhere stays. Only DataFrame functions are used. Texts are read twice
-and shuffled at most once; all steps between see only hashes, places and ranks.
+A run counts as a whole, so a menu or a signature goes although each of its lines is short. A short
+line that a few documents share may do so by chance and stays; one that many share is boilerplate and goes.
+Only DataFrame functions are used. Texts are read twice and shuffled at most once; all steps between see
+only hashes, places and ranks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.errors import InvalidParameter
 from funnelmill.functions.numbers import or_zero
-from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, with_findings
+from funnelmill.llm.corpus import DOCUMENT, boxed, keyed_texts, stored, with_findings
 from funnelmill.llm.suffix_array import PLACE, longest_earlier_matches
+from funnelmill.operators.checkpoints import follow
 from funnelmill.session import written
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -19,16 +21,19 @@ WHITE_SPACE = " \t\n\v\f\r"
 LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+\S)"
 
 
-def find_repeated_runs(documents: DataFrame, min_chars: int = 50) -> DataFrame:
+def find_repeated_runs(documents: DataFrame, min_chars: int = 50, min_documents: int = 5) -> DataFrame:
     """The maximal later copies of runs: ``doc_id``, ``text_hash``, and the lines from ``start`` (from 0) up to ``end``.
 
     A run is one or more consecutive lines with at least ``min_chars`` characters in all. Lines are
     compared and measured without the white space around them. A copy is later if the run also begins in
     a document with a smaller id, or further up in the same one; texts that share an id go by their hash.
     It is maximal if it lies inside no other later copy. Two maximal copies may overlap.
+
+    A line that ``min_documents`` documents hold is a run however short it is. So the later copies of any
+    shorter stretch that so many documents share are found too, line by line.
     """
-    if min_chars < 1:
-        raise InvalidParameter("a run has at least one character")
+    if min(min_chars, min_documents) < 1:
+        raise InvalidParameter("a run has at least one character and lies in at least one document")
     line = F.btrim("line", F.lit(WHITE_SPACE))
     lines = (
         keyed_texts(documents.where(F.col("doc_id").isNotNull()))
@@ -36,25 +41,31 @@ def find_repeated_runs(documents: DataFrame, min_chars: int = 50) -> DataFrame:
         .select(*PLACE, F.xxhash64(line).alias("hash"), F.hash(line).alias("check"), F.length(line).alias("chars"))
         .distinct()
     )
-    matches = longest_earlier_matches(lines.where(F.col("chars") > 0))
+    matches = stored(longest_earlier_matches(lines.where(F.col("chars") > 0)))
+    common = written(
+        matches.rows.where(F.col("chars") < min_chars)
+        .groupBy("symbol")
+        .agg((F.count_distinct(*DOCUMENT) >= min_documents).alias("is_common"))
+        .where("is_common")
+    )
 
     in_document = Window.partitionBy(*DOCUMENT)
     above = in_document.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     shortest_run = in_document.orderBy("chars_before").rangeBetween(0, min_chars - 1)
     long_enough = (F.col("run_chars") >= min_chars) & (F.col("run_lines") <= F.col("match"))
     return (
-        matches.where(F.col("match") > 0)
+        follow(matches.rows.where(F.col("match") > 0), matches.size, common, "symbol", "left")
         .withColumn("chars_before", or_zero(F.sum("chars").over(above)))
         .withColumns({"run_chars": F.sum("chars").over(shortest_run), "run_lines": F.count("*").over(shortest_run)})
-        .where(long_enough)
-        .withColumn("end", (F.col("position") + F.col("match")).cast("int"))
+        .where(long_enough | F.col("is_common"))
+        .withColumn("end", (F.col("position") + F.when(long_enough, F.col("match")).otherwise(1)).cast("int"))
         .withColumn("is_maximal", F.col("end") > or_zero(F.max("end").over(above)))
         .where("is_maximal")
         .select(*DOCUMENT, F.col("position").alias("start"), "end")
     )
 
 
-def delete_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
+def delete_repeated_lines(documents: DataFrame, min_chars: int = 50, min_documents: int = 5) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without the lines of ``find_repeated_runs``, and their number ``n_deleted``.
 
     A text that loses no line is returned as it came, also if null or empty; one that loses all becomes
@@ -62,20 +73,20 @@ def delete_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFram
     A row with a null id has no place in the order: it neither loses lines nor causes any to go. An
     empty table gives no rows. Other columns are ignored.
     """
-    return _rewritten(documents, min_chars).select("doc_id", "text", "n_deleted")
+    return _rewritten(documents, min_chars, min_documents).select("doc_id", "text", "n_deleted")
 
 
-def drop_repeated_lines(documents: DataFrame, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_chars: int = 50, min_documents: int = 5) -> DataFrame:
     """The rows with all their columns and the texts of ``delete_repeated_lines``. Those that it empties go."""
     emptied = (F.col("n_deleted") > 0) & ~F.col("text").rlike(r"\S")
-    rows = _rewritten(documents, min_chars).where(~emptied)
+    rows = _rewritten(documents, min_chars, min_documents).where(~emptied)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
+def _rewritten(documents: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     beyond_the_last = F.greatest("start", F.lag("end").over(Window.partitionBy(*DOCUMENT).orderBy("start")))
     deleted = (
-        find_repeated_runs(documents, min_chars)
+        find_repeated_runs(documents, min_chars, min_documents)
         .withColumn("positions", F.sequence(beyond_the_last, F.col("end") - 1))
         .groupBy(*DOCUMENT)
         .agg(F.flatten(F.collect_list("positions")).alias("gone"))

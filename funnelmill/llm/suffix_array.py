@@ -30,7 +30,7 @@ def longest_earlier_matches(symbols: DataFrame) -> DataFrame:
 
     ``symbols`` has a row for each ``PLACE``, with consecutive positions in a document, and tells its symbol
     by an evenly spread 64-bit ``hash`` and a ``check``. Earlier is meant in the order of ``PLACE``.
-    Further columns are passed on.
+    Further columns are passed on, and ``symbol`` is a number that the places of one symbol share.
     """
     passed_on = [name for name in symbols.columns if name not in ("hash", "check")]
     levels = rank_by_doubling(symbols)
@@ -39,7 +39,7 @@ def longest_earlier_matches(symbols: DataFrame) -> DataFrame:
     entries = written(suffixes.groupBy("rank", "size", "symbol", "shared").agg(F.min(F.struct(*PLACE)).alias("first")))
     of_firsts = _deepest_intervals(_with_common_prefixes(entries, levels)).select("first.*", "match")
     match = F.coalesce("match", F.col("end") - F.col("position"))
-    return suffixes.join(of_firsts, list(PLACE), "left").select(*passed_on, match.alias("match"))
+    return suffixes.join(of_firsts, list(PLACE), "left").select(*passed_on, "symbol", match.alias("match"))
 
 
 def rank_by_doubling(symbols: DataFrame) -> dict[int, DataFrame]:

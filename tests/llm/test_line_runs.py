@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import chain, pairwise
 from random import Random
 
@@ -34,9 +35,11 @@ def test_the_query_equals_brute_force_without_python(spark, corpus):
     rows = sorted(stored_rows(corpus, "documents", "doc_id", "text"))
     texts, expected = [text.split("\n") for _, text in rows], []
     stripped = [[line.strip() for line in lines] for lines in texts]
+    holders = Counter(line for bare in stripped for line in set(bare))
     for (doc_id, _), lines, bare, matches in zip(rows, texts, stripped, earlier_matches(stripped)):
         runs = [range(start, start + match) for start, match in enumerate(matches)]
         gone = {place for run in runs if sum(len(bare[place]) for place in run) >= 50 for place in run}
+        gone |= {place for place, match in enumerate(matches) if match and holders[bare[place]] >= 5}
         expected.append((doc_id, "\n".join(line for place, line in enumerate(lines) if place not in gone), len(gone)))
     result = deduplicated_lines(spark, corpus)
     assert rows_of(result, "doc_id", "text", "n_deleted") == expected and "Python" not in physical_plan(result)
@@ -89,6 +92,19 @@ def test_runs_go_whole_while_first_copies_and_short_lines_stay(spark):
     assert kept.columns == table.columns and rows_of(kept, "doc_id", "text") == expected[1:] + expected[:1]
 
 
+def test_short_runs_that_many_documents_share_stay_once(spark, at_scale):
+    rows = [(n, f"Log in\nMenu\n{prose(n, 9)}\nShare this") for n in range(60)]
+    expected = [(*rows[0], 0), *[(n, prose(n, 9), 3) for n in range(1, 60)]]
+    assert rows_of(delete_repeated_lines(documents(spark, rows))) == expected
+
+
+def test_a_short_line_is_common_by_its_documents_and_not_by_its_copies(spark):
+    rare = [(n, f"Yes.\n{prose(n, 9)}\nYes.") for n in range(4)]
+    common = [(n, f"{prose(n, 9)}\nTop") for n in range(4, 9)]
+    found = delete_repeated_lines(documents(spark, [*rare, *rare, *common, (None, "Yes.")]))
+    assert rows_of(found.where("n_deleted > 0")) == [(n, prose(n, 9), 1) for n in range(5, 9)]
+
+
 def test_a_line_that_a_text_repeats_thousands_of_times_stays_once(spark):
     result = delete_repeated_lines(documents(spark, [(1, "\n".join(["again"] * 5000))]))
     assert rows_of(result) == [(1, "again", 4999)]
