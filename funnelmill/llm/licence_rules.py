@@ -10,13 +10,19 @@ from typing import NamedTuple
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 PUBLIC_DOMAIN, PERMISSIVE, WEAK_COPYLEFT, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
 
-# Every known sentence holds one of these, so no other sentence needs a closer look.
+# A sentence with one of these speaks of legal matters, and is worth a review if no pattern knows it.
 LEGAL_WORDS = (
     *("licen", "copyright", "rights", "permi", "warrant", "redistribut", "liab", "endorse"),
     *("domain", "commons", "gpl", "cc by", "cc-by", "cc0", "advertising materials"),
 )
 
-# Spellings that mean the same, each with the one that is kept.
+# The ways to say that a work comes under a licence.
+GRANT_PHRASES = (
+    r"\b(?:licensed|released|distributed|published|available|provided|modify it) under|\bgoverned by",
+    r"\bsubject to(?= the terms of)|\bspdx license identifier|^license(?= )",
+)
+
+# Spellings that mean the same, each with the one that is kept. Dropping a phrase must not join two words into one.
 EQUIVALENT_PHRASES = (
     (r"\blicenc", "licens"),
     (r"\b(?:gnu )?affero (?:general public license|gpl)", "agpl"),
@@ -28,12 +34,11 @@ EQUIVALENT_PHRASES = (
     (r"\bnon ?commercial\b", "nc"),
     (r"\bshare ?alike\b", "sa"),
     (r"\bno ?deriv(?:ative)?s\b", "nd"),
-    (r" as published by the free software foundation(?: either)?", ""),
+    (r" as published by the free software foundation(?: either)?\b", ""),
     (r"\bgnu |\b(?:version |v ?)(?=\d)", ""),
     (r"(?<=gpl)v(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
-    (r"\b(?:licensed|released|distributed|published|available|provided|modify it) under|\bgoverned by", "grant"),
-    (r"\bsubject to(?= the terms of)|\bspdx license identifier|^license(?= )", "grant"),
+    *[(phrase, "grant") for phrase in GRANT_PHRASES],
 )
 
 

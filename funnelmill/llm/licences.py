@@ -6,7 +6,7 @@ text that merely mentions a licence has none. Only DataFrame functions are used,
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.llm.corpus import texts_of
-from funnelmill.llm.licence_rules import CATEGORIES, EQUIVALENT_PHRASES, HOLDER, LEGAL_WORDS, RULES, SENTENCES, Rule
+from funnelmill.llm.licence_rules import (
+    CATEGORIES,
+    EQUIVALENT_PHRASES,
+    GRANT_PHRASES,
+    HOLDER,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
+from funnelmill.llm.pattern_cues import cues_of
 
 # A sentence ends at a stop that closes no abbreviation or list number, or at a line with only comment marks.
 SENTENCE_END = r"[.!?](?<!\binc\.|\bltd\.|\bv\.|[\n#*/] {0,8}\d\.)\s|\n[ \t\r#*/;-]*+\n"
@@ -33,9 +43,10 @@ def scan_licences(
     listed once. Repeated rows and rows with a null id each get their result. An empty table gives no rows.
     Other columns are ignored.
     """
-    text = F.col("text")
-    split = F.when(_is_legal(text), F.split(text, SENTENCE_END)).otherwise(F.array())
-    normalised = F.transform(F.filter(split, lambda sentence: sentence.rlike(r"\p{L}")), _normalised)
+    text, cues = F.col("text"), _cues(sentences)
+    split = F.when(_holds_any(text, cues), F.split(text, SENTENCE_END)).otherwise(F.array())
+    worded = F.filter(split, lambda sentence: sentence.rlike(r"\p{L}"))
+    normalised = F.transform(worded, lambda sentence: F.when(_holds_any(sentence, cues), _normalised(sentence)))
     identifiers = F.flatten(F.transform(normalised, lambda sentence: _identifiers(sentence, sentences)))
     legal = F.array_remove("identifiers", PROSE)
     return (
@@ -53,21 +64,47 @@ def scan_licences(
     )
 
 
-def _is_legal(text: Column) -> Column:
-    return reduce(or_, [text.contains(word) for word in LEGAL_WORDS])
+def _cues(sentences: Mapping[str, str]) -> list[str]:
+    """A sentence without any of these is not legal and fits no pattern, so it needs no closer look.
+
+    The letters that a pattern needs either stand in the sentence, or come from a phrase that was respelled.
+    """
+    respelled = [phrase for phrase, kept in EQUIVALENT_PHRASES if kept.strip()]
+    cues = set(LEGAL_WORDS).union(*map(cues_of, [*sentences.values(), *respelled]))
+    return sorted(cue for cue in cues if not any(other in cue for other in cues - {cue}))
+
+
+def _holds_any(text: Column, words: Iterable[str]) -> Column:
+    tests = [text.contains(word) for word in words]
+    # Joined in pairs, the expression stays shallow however large a table of sentences is.
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[start : start + 2]) for start in range(0, len(tests), 2)]
+    return tests[0]
 
 
 def _normalised(sentence: Column) -> Column:
-    """A legal sentence in its normal form; null for any other."""
+    """A sentence's normal ``form``, whether it ``is_legal``, and whether it ``may_grant`` a licence by name.
+
+    Outside a legal sentence the bare word grants none, as in "a grant from MIT".
+    """
     words = F.trim(F.regexp_replace(F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\d.]+", " "))
     spelled = reduce(lambda text, phrase: F.regexp_replace(text, *phrase), EQUIVALENT_PHRASES, words)
-    return F.when(_is_legal(sentence), spelled)
+    is_legal = _holds_any(sentence, LEGAL_WORDS)
+    may_grant = is_legal | words.rlike("|".join(GRANT_PHRASES))
+    return F.struct(spelled.alias("form"), is_legal.alias("is_legal"), may_grant.alias("may_grant"))
 
 
 def _identifiers(normalised: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences that a sentence holds, in the order of their table."""
-    known = F.concat_ws(" ", *[F.when(normalised.rlike(pattern), name) for name, pattern in sentences.items()])
-    return F.split(F.when(normalised.isNull(), PROSE).otherwise(F.regexp_replace(known, "^$", UNKNOWN)), " ")
+
+    def fits(name: str) -> Column:
+        matches = normalised["form"].rlike(sentences[name])
+        grants_by_name = name.startswith("grant:") and sentences[name] == SENTENCES.get(name)
+        return normalised["may_grant"] & matches if grants_by_name else matches
+
+    known = F.concat_ws(" ", *[F.when(fits(name), name) for name in sentences])
+    other = F.when(normalised["is_legal"], UNKNOWN).otherwise(PROSE)
+    return F.split(F.when(normalised.isNull(), PROSE).otherwise(F.regexp_replace(known, F.lit("^$"), other)), " ")
 
 
 def _licences(identifiers: Column, rules: Sequence[Rule]) -> Column:

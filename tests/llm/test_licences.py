@@ -2,7 +2,11 @@
 
 import re
 
+import pytest
+
+from funnelmill.llm.licence_rules import PERMISSIVE, SENTENCES, Rule
 from funnelmill.llm.licences import scan_licences
+from funnelmill.llm.pattern_cues import cues_of
 from funnelmill.llm.queries import document_licences
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
@@ -90,6 +94,41 @@ def test_notices_are_known_by_their_sentences_and_their_order(spark):
     assert [row[1:] for row in found] == [*NOTICES.values(), *[(["ISC"], "permissive")] * 2]
 
 
+def test_every_grant_phrase_grants_every_named_licence_on_its_own(spark):
+    verbs = ("Released", "Distributed", "Published", "Available", "Provided", "You may modify it")
+    phrases = [*[f"{verb} under" for verb in verbs], "Governed\n * by", "Subject to the terms of"]
+    names = [name.removeprefix("grant:") for name in SENTENCES if name.startswith("grant:")]
+    grants = {f"{phrase} {name}.": [name] for phrase in phrases for name in names}
+    grants["Available under MPL 2.0."] = ["MPL-2.0"]
+    found = scan_licences(documents(spark, enumerate(grants)))
+    assert rows_of(found, "doc_id", "licences") == list(enumerate(grants.values()))
+
+
+def test_known_sentences_need_no_legal_word_and_prose_stays_prose(spark):
+    texts = ['The software is provided "as is".', "They won a grant from MIT.", "The software is under the desk."]
+    found = scan_licences(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "sentences") == [(0, ["as_is"]), (1, []), (2, [])]
+
+
+@pytest.mark.parametrize("pattern", ["buy me a (?:beer|coffee)", r"(?i)BUY \p{L}+ A BEER"])
+def test_own_sentences_need_no_legal_word(spark, pattern):
+    table = documents(spark, [(1, "Buy me a beer."), (2, "Buy me a hat.")])
+    found = scan_licences(table, {"beer": pattern}, [Rule("Beerware", PERMISSIVE, "beer")])
+    assert rows_of(found, "doc_id", "licences", "n_unknown") == [(1, ["Beerware"], 0), (2, [], 0)]
+
+
+def test_cues_are_letters_that_no_match_can_do_without():
+    expected = {
+        r"\bcolou?r|hues*": {"colo", "hue"},
+        "(?:entirely )?free(?! of anything)": {"free"},
+        "a (?:lesser|(?:public|private) use) b": {"lesser", "public", "private"},
+        "[abcdef]{0,2}x(?:long|)": {"x"},
+        r"word|\d+": {"word", ""},
+        **dict.fromkeys([r"\x61bc", "(?x)a b", "[a[b]cde]"], {""}),
+    }
+    assert {pattern: cues_of(pattern) for pattern in expected} == expected
+
+
 def test_legal_sentences_that_are_not_known_are_counted(spark):
     found = scan_licences(documents(spark, [(1, f"Hello. {MIT[0]} You need a licence for this. Bye.")]))
     assert rows_of(found, "sentences", "n_unknown") == [(["mit_permission", "unknown"], 1)]
