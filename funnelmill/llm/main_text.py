@@ -2,7 +2,8 @@
 
 On one page, a long comment thread or teaser can outscore a short article; over a host it cannot. So each page
 votes for the generalised path of its best container, the votes are counted per host, and the pages are read
-again with their host's winning paths. Only votes are grouped, and they are summed before they are shuffled.
+again with their host's winning paths. Votes are summed before they are shuffled. A host may have any number of
+winners, so its pages all get the few major ones, and of the others each gets those at which it has text.
 """
 
 from collections.abc import Mapping
@@ -11,31 +12,28 @@ from operator import attrgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from funnelmill.errors import InvalidParameter
 from funnelmill.llm.chunks import Columns, map_chunks
-from funnelmill.llm.corpus import whole_text
+from funnelmill.llm.corpus import stored, whole_text
 from funnelmill.llm.page_layout import Container, Layout, lay_out
 from funnelmill.llm.urls import url_host
-from funnelmill.operators.checkpoints import follow, with_group_totals
+from funnelmill.operators.checkpoints import with_group_totals
+from funnelmill.operators.skew import skew_join
 from funnelmill.session import written
 
+MIN_VOTES = 3
+# From this share of the votes a winner is sent to all pages of its host. It steers the joins, never the result.
+MAJOR_SHARE = 0.25
 
-def elect_paths(pages: DataFrame, min_votes: int = 3, min_share: float = 0.25) -> DataFrame:
-    """For each ``host``, its ``winners``: a map from path to votes, with at most ``1 / min_share`` entries.
 
-    A path wins with ``min_votes`` and ``min_share`` of its host's votes. Pages without a host or text do not vote.
+def elect_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """For each ``host``, its ``winners``: a map from path to votes.
+
+    A path wins with ``min_votes``, however many others its host has. Pages without a host or text do not vote.
     """
-    if not 0 < min_share <= 1:
-        raise InvalidParameter("a winning share lies above 0 and at most at 1")
-    ballots = map_chunks(_hosted(pages).select("host", "html"), "html", _vote, "host string, path string")
-    votes = ballots.where((F.col("host") != "") & F.col("path").isNotNull()).groupBy("host", "path").count()
-    return (
-        with_group_totals(votes, "host", F.sum("count").alias("turnout"))
-        .where((F.col("count") >= min_votes) & (F.col("count") >= min_share * F.col("turnout")))
-        .groupBy("host")
-        .agg(F.map_from_entries(F.collect_list(F.struct("path", "count"))).alias("winners"))
-    )
+    winners = _listed(_count_votes(_ballots(pages), min_votes), "winners", "host")
+    return winners.withColumn("winners", F.map_from_entries("winners"))
 
 
 def extract_main_text(pages: DataFrame, elected: DataFrame | None = None) -> DataFrame:
@@ -50,27 +48,66 @@ def extract_main_text(pages: DataFrame, elected: DataFrame | None = None) -> Dat
     has no host. Repeated rows and rows with a null id each vote and get their result. An empty table gives no
     rows. Other columns are ignored.
     """
-    winners = written(elect_paths(pages) if elected is None else elected)
-    advised = follow(_hosted(pages), pages.count(), winners, "host", "left")
+    ballots = stored(_ballots(pages))
+    hot = ballots.hot_keys("host")
+    if elected is None:
+        votes = _count_votes(ballots.rows, MIN_VOTES)
+    else:
+        votes = elected.select("host", F.explode("winners").alias("path", "count"))
+    votes = written(with_group_totals(votes, "host", F.sum("count").alias("turnout")))
+    is_major = F.col("count") >= MAJOR_SHARE * F.col("turnout")
+    of_hosts = written(_listed(votes.where(is_major), "major", "host"))
+
+    filled = ballots.rows.select("host", "page", F.explode("filled").alias("path_hash"))
+    minor = votes.where(~is_major).withColumn("path_hash", F.shiftrightunsigned(F.xxhash64("path"), 1))
+    of_pages = written(_listed(skew_join(filled, minor, ["host", "path_hash"], hot, "inner"), "minor", "host", "page"))
+
+    advised = skew_join(skew_join(_hosted(pages), of_hosts, "host", hot), of_pages, ["host", "page"], hot)
+    advised = advised.withColumns({name: F.map_from_entries(name) for name in ("major", "minor")})
     schema = "page_id long, url string, text string, path string, by_consensus boolean"
     return map_chunks(advised, "html", _extract, schema)
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
-    return pages.select(F.col("page_id").cast("long"), url, url_host(url).alias("host"), whole_text("html"))
+    hosted = pages.select(F.col("page_id").cast("long"), url, url_host(url).alias("host"), whole_text("html"))
+    return hosted.withColumn("page", F.xxhash64("html"))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each page that votes: its best ``path``, and the hashes of all paths that it has ``filled`` with text."""
+    schema = "host string, page long, path string, filled array<long>"
+    ballots = map_chunks(_hosted(pages).select("host", "page", "html"), "html", _vote, schema)
+    return ballots.where((F.col("host") != "") & F.col("path").isNotNull())
+
+
+def _count_votes(ballots: DataFrame, min_votes: int) -> DataFrame:
+    return ballots.groupBy("host", "path").count().where(F.col("count") >= min_votes)
+
+
+def _listed(votes: DataFrame, name: str, *keys: str) -> DataFrame:
+    return votes.groupBy(*keys).agg(F.collect_set(F.struct("path", "count")).alias(name))
 
 
 def _vote(chunk: pa.RecordBatch) -> Columns:
-    choices = (_own_choice(lay_out(html)) for html in chunk["html"].to_pylist())
-    return {"host": chunk["host"], "path": [choice[0].name if choice else None for choice in choices]}
+    found = {"path": [], "filled": []}
+    for layout in map(lay_out, chunk["html"].to_pylist()):
+        choice = _own_choice(layout)
+        found["path"].append(choice[0].name if choice else None)
+        found["filled"].append(list({_hash(container.name) for container in layout.containers if container.score}))
+    return {"host": chunk["host"], "page": chunk["page"], **found}
+
+
+def _hash(path: str) -> int:
+    """The upper 63 bits of Spark's ``xxhash64``."""
+    return xxh64_intdigest(path.encode(), seed=42) >> 1
 
 
 def _extract(chunk: pa.RecordBatch) -> Columns:
     found = {"text": [], "path": [], "by_consensus": []}
-    for html, winners in zip(chunk["html"].to_pylist(), chunk["winners"].to_pylist()):
+    for html, major, minor in zip(*(chunk[name].to_pylist() for name in ("html", "major", "minor"))):
         layout = lay_out(html)
-        agreed = _hosts_choice(layout, dict(winners or ()))
+        agreed = _hosts_choice(layout, dict(major or ()) | dict(minor or ()))
         chosen = agreed or _own_choice(layout)
         found["text"].append(layout.text_of(chosen))
         found["path"].append(chosen[0].name if chosen else None)

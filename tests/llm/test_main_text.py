@@ -113,5 +113,22 @@ def test_two_templates_may_tie_and_each_serves_its_own_pages(pages):
     assert rows_of(extract_main_text(pages(rows)), "text", "by_consensus") == [(f"text {n}", True) for n in range(6)]
 
 
+def test_a_rare_template_keeps_its_articles_against_a_teaser_at_the_usual_path(pages, at_scale):
+    usual = [f'<div class="k">{prose(n, 90)}</div>' for n in range(20)]
+    rare = [f'<div class="k">Read on.</div><div class="z">{prose(n, 90)}</div>' for n in range(20, 23)]
+    table = pages([(n, "http://mixed.example/", page) for n, page in enumerate(usual + rare)])
+    for elected in None, elect_paths(table):
+        assert rows_of(extract_main_text(table, elected), "page_id", "text") == [(n, prose(n, 90)) for n in range(23)]
+
+
+def test_each_of_many_templates_overrules_a_long_thread(pages):
+    def page(number: int, template: str) -> str:
+        thread = prose(99, 5 if number < 18 else 90)
+        return f'<div class="{template}">{prose(number, 30)}</div><div class="z{template}">{thread}</div>'
+
+    table = pages([(n, "http://many.example/", page(n, template)) for n, template in enumerate("jklmno" * 4)])
+    assert rows_of(extract_main_text(table), "page_id", "text") == [(n, prose(n, 30)) for n in range(24)]
+
+
 def test_an_empty_table_gives_no_rows(pages):
     assert extract_main_text(pages([])).isEmpty()
