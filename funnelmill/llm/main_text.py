@@ -93,8 +93,8 @@ def _vote(chunk: pa.RecordBatch) -> Columns:
     found = {"path": [], "filled": []}
     for layout in map(lay_out, chunk["html"].to_pylist()):
         choice = _own_choice(layout)
-        found["path"].append(choice[0].name if choice else None)
-        found["filled"].append(list({_hash(container.name) for container in layout.containers if container.score}))
+        found["path"].append(choice[0].key if choice else None)
+        found["filled"].append(list({_hash(container.key) for container in layout.containers if container.score}))
     return {"host": chunk["host"], "page": chunk["page"], **found}
 
 
@@ -125,6 +125,6 @@ def _hosts_choice(layout: Layout, winners: Mapping[str, int]) -> list[Container]
 
     Classes that differ only in a number are the same from page to page, but within a page they mark different things.
     """
-    standing = [container for container in layout.containers if container.score and container.name in winners]
-    best = max(standing, key=lambda container: winners[container.name] * container.score, default=None)
-    return [container for container in standing if (container.path, container.classes) == (best.path, best.classes)]
+    standing = [container for container in layout.containers if container.score and container.key in winners]
+    best = max(standing, key=lambda container: winners[container.key] * container.score, default=None)
+    return [container for container in standing if (container.key, container.classes) == (best.key, best.classes)]

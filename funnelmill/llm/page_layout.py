@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 from funnelmill.llm.page_labels import ARTICLE_WORDS, FURNITURE_WORDS, PINNING_WORDS, STORY_WORDS, read_labels
 
 # Kinds of HTML elements: those that can hold an article, that begin a block, and that have no end tag.
@@ -29,6 +31,7 @@ LAST_RESORT = 1e-6
 
 # A container's text counts this much for the next container outside, so the tightest fit wins.
 OUTWARD_SHARE = 0.75
+# How many steps of a path are spelled out. All of them tell it from other paths.
 PATH_STEPS = 8
 
 
@@ -37,6 +40,7 @@ class Container:
     """An element that may hold the article. ``path`` has the last generalised steps that lead to it.
 
     ``standing`` is how far the furniture around it lets it compete: fully, as a last resort, or not at all.
+    ``trail`` is a running hash of all ``depth`` steps.
     """
 
     parent: "Container | None"
@@ -47,6 +51,10 @@ class Container:
     classes: str = ""
     prose: float = 0.0
 
+    def __post_init__(self):
+        self.depth = self.parent.depth + 1 if self.parent else 1
+        self.trail = xxh64_intdigest(self.path[-1].encode(), seed=self.parent.trail if self.parent else 0)
+
     @property
     def score(self) -> float:
         return self.weight * self.prose
@@ -55,6 +63,11 @@ class Container:
     def name(self) -> str:
         return ">".join(self.path)
 
+    @property
+    def key(self) -> str:
+        """What identifies the whole path: its name, with the trail if the name leaves steps out."""
+        return self.name if self.depth <= PATH_STEPS else f"{self.trail:016x}>{self.name}"
+
 
 class Layout(NamedTuple):
     """A page's containers, outer before inner, and its blocks in page order, each with its innermost container."""

@@ -102,6 +102,15 @@ def test_the_column_beside_the_winning_one_stays_out(pages, article, beside, sho
     assert rows_of(extract_main_text(pages(rows)), "page_id", "text") == list(enumerate(texts))
 
 
+def test_columns_that_differ_only_far_above_their_text_are_told_apart(pages):
+    def column(width: int, text: str) -> str:
+        return f'<div class="col-md-{width}">{"<div>" * 8}{text}{"</div>" * 9}'
+
+    rows = [(n, "http://deep.example/", column(8, prose(n, 90)) + column(4, prose(9, 12))) for n in range(3)]
+    found = rows_of(extract_main_text(pages(rows)), "page_id", "text", "path", "by_consensus")
+    assert found == [(n, prose(n, 90), ">".join(["div"] * 8), True) for n in range(3)]
+
+
 def test_an_article_in_several_like_containers_is_taken_whole(pages):
     page = f'<div class="text">{prose(1, 90)}</div><div class="box">Offer</div><div class="text">The end.</div>'
     found = extract_main_text(pages([(number, "http://parts.example/", page) for number in range(3)]))
