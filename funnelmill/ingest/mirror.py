@@ -104,7 +104,7 @@ def load_crm_mirror(spark: SparkSession, source: Source, mirror: Target = None)
     """
     crm, mirror = open_crm(spark, source), open_warehouse(spark, mirror)
     before, checked = mirrored(crm, mirror), parsed_once(checked_exports(crm))
-    applied = _merge_lines(crm, mirror, EXPORT_OBJECTS, checked)
+    applied = _merge_lines(before, mirror, EXPORT_OBJECTS, checked)
     return _load_report(checked, applied, before, mirrored(crm, mirror))
 
 
@@ -137,15 +137,15 @@ def merge_opportunity_exports(spark: SparkSession, source: Source, mirror: Targe
     )
 
 
-def _merge_lines(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject], checked: DataFrame) -> DataFrame:
-    """Returns the ``object_name``, ``record_id`` and ``is_deleted`` of each line that was applied."""
+def _merge_lines(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject], checked: DataFrame) -> list[Checkpoint]:
+    """Returns, for each of the objects, the lines that were applied."""
     with mirror.transaction() as transaction:
         merges = [partial(_merge_object, transaction, crm, kind, checked) for kind in objects]
         *applied, _ = side_by_side(crm.spark, [*merges, partial(set_aside, transaction, checked)])
-    return stack(*applied)
+    return applied
 
 
-def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checked: DataFrame) -> DataFrame:
+def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checked: DataFrame) -> Checkpoint:
     applied = APPLIED_LINES[kind.table]
     versions = valid_lines(checked.where(is_one_of(kind))).select(
         *applied.columns, *kind.values(), F.coalesce("exported_at", "modified_at").alias("loaded_at"), "is_deleted"
@@ -154,7 +154,7 @@ def _merge_object(transaction: Transaction, crm: Crm, kind: ExportObject, checke
     changes = checkpoint(newer_versions(versions, transaction, applied).withColumns(as_stored))
     remember = partial(transaction.upsert, applied, changes.rows.select(*applied.columns))
     side_by_side(crm.spark, [partial(_apply_changes, transaction, crm, kind.table, changes), remember])
-    return changes.rows.select(F.lit(kind.name).alias("object_name"), "record_id", "is_deleted")
+    return changes
 
 
 def _apply_changes(transaction: Transaction, crm: Crm, name: str, changes: Checkpoint) -> None:
@@ -163,12 +163,12 @@ def _apply_changes(transaction: Transaction, crm: Crm, name: str, changes: Check
     if transaction.has(table):
         replace_records(transaction, name, changes, deleted=F.col("is_deleted"))
         return
-    untouched = skew_join(crm.read(name), changes.rows.select(key), key, crm.hot_keys(name, key), "left_anti")
+    untouched = skew_join(crm.read(name), changes.as_lookup(key), key, crm.hot_keys(name, key), "left_anti")
     added = changes.rows.where(~F.col("is_deleted"))
     transaction.overwrite(table, stack(untouched.withColumn("from_export", F.lit(False)), added).select(*table.columns))
 
 
-def _load_report(checked: DataFrame, applied: DataFrame, before: Crm, after: Crm) -> DataFrame:
+def _load_report(checked: DataFrame, applied: Sequence[Checkpoint], before: Crm, after: Crm) -> DataFrame:
     every_object = F.explode(F.lit([kind.name for kind in EXPORT_OBJECTS])).alias("object_name")
     report = sum_by(
         ["object_name"],
@@ -176,32 +176,32 @@ def _load_report(checked: DataFrame, applied: DataFrame, before: Crm, after: Crm
         checked.where(is_one_of(*EXPORT_OBJECTS))
         .groupBy("object_name")
         .agg(F.count("*").alias("lines"), F.count("reason").alias("rejected")),
-        _outcomes(applied, before),
+        *[_outcomes(kind, changes, before) for kind, changes in zip(EXPORT_OBJECTS, applied, strict=True)],
         _stored_ids(after).groupBy("object_name").agg(F.count("*").alias("rows_after")),
     )
-    superseded = (F.col("lines") - F.col("rejected") - F.col("records")).alias("superseded")
-    return report.select(
-        "object_name", "lines", "rejected", superseded, "inserted", "updated", "deleted", "ignored", "rows_after"
+    return report.selectExpr(
+        "object_name",
+        "lines",
+        "rejected",
+        "lines - rejected - upserts - deletes AS superseded",
+        "upserts - updated AS inserted",
+        "updated",
+        "deleted",
+        "deletes - deleted AS ignored",
+        "rows_after",
     )
 
 
-def _outcomes(applied: DataFrame, before: Crm) -> DataFrame:
-    """Per object: the ``records`` to which a line was applied, and what that did to the mirror."""
-    record, newest = ["record_id", "object_name"], written(applied)
-    # If the exported ids fit a broadcast, Spark applies them before the grouping, and few ids are shuffled.
-    stored = _stored_ids(before).distinct().join(newest, record, "left_semi")
-    known, deleted = F.col("known").isNotNull(), F.col("is_deleted")
-    return (
-        newest.join(stored.withColumn("known", F.lit(True)), record, "left")
-        .groupBy("object_name")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(~deleted & ~known).alias("inserted"),
-            F.count_if(~deleted & known).alias("updated"),
-            F.count_if(deleted & known).alias("deleted"),
-            F.count_if(deleted & ~known).alias("ignored"),
-        )
-    )
+def _outcomes(kind: ExportObject, changes: Checkpoint, before: Crm) -> DataFrame:
+    """An object's applied ``upserts`` and ``deletes``, and how many stored records they ``updated`` and ``deleted``."""
+    key, deleted = id_column(kind.table), F.col("is_deleted")
+    stored, hot = before.read(kind.table, key), before.hot_keys(kind.table, key)
+    # Repeats are dropped after the join, so that tasks hold only ids of the load and never those of the whole table.
+    known = skew_join(stored, changes.as_lookup(key, "is_deleted"), key, hot, "inner").distinct()
+    return stack(
+        changes.rows.agg(F.count_if(~deleted).alias("upserts"), F.count_if(deleted).alias("deletes")),
+        known.agg(F.count_if(~deleted).alias("updated"), F.count_if(deleted).alias("deleted")),
+    ).withColumn("object_name", F.lit(kind.name))
 
 
 def _stored_ids(crm: Crm) -> DataFrame:

@@ -12,6 +12,8 @@ from funnelmill.session import materialize
 
 # The hashes of this many keys take some 30 MB on each executor.
 MOST_BROADCAST_KEYS = 1_000_000
+# Narrow rows take about twice the room of hashes.
+MOST_BROADCAST_ROWS = MOST_BROADCAST_KEYS // 2
 
 
 class Checkpoint(NamedTuple):
@@ -24,6 +26,13 @@ class Checkpoint(NamedTuple):
     def hot_keys(self, key: ColumnOrName) -> HotKeys:
         return find_hot_keys(self.rows, key, self.size)
 
+    def as_lookup(self, *columns: str) -> DataFrame:
+        """A few narrow columns as the hashed side of a join: the other side streams past, neither sorted nor held.
+
+        Rows that are too many to broadcast are shuffled, and each task hashes its own share of them.
+        """
+        return self.rows.select(*columns).hint("broadcast" if self.size <= MOST_BROADCAST_ROWS else "shuffle_hash")
+
     def sieve(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Thin out a large table to the rows whose key may be among these, before any shuffle moves it.
 

@@ -30,3 +30,16 @@ def busiest_task_share(rows: DataFrame) -> float:
         tasks = rows.select(F.spark_partition_id().alias("task"))
         sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def plan_total(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute the rows, and sum a metric over the steps of their plan that use one operator."""
+
+    def total(step) -> int:
+        own = step.metrics().apply(metric).value() if step.nodeName() == operator else 0
+        return own + sum(total(step.children().apply(number)) for number in range(step.children().size()))
+
+    with settings_changed(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = rows.select("*")
+        computed.collect()
+        return total(computed._jdf.queryExecution().executedPlan())

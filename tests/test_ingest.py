@@ -28,7 +28,7 @@ from funnelmill.metrics.first_touch import exec_funnel_incremental
 from funnelmill.sources import open_crm
 from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.scale import physical_plan
+from tests.scale import physical_plan, plan_total
 from tests.tables import export_line
 
 
@@ -190,3 +190,17 @@ def test_the_incremental_funnel_follows_late_redated_and_deleted_activities(spar
     assert re.search(r"PartitionFilters: \[[^]]*day#[^]]*2025-12-12", physical_plan(one_day, "formatted"))
     assert rows_of(one_day, "activity_id") == [(2,)]
     assert mirror.read(MIRROR["activities"], Days(["2025-12-10"])).isEmpty()
+
+
+@pytest.mark.parametrize("fits_a_broadcast", [True, False])
+def test_the_report_neither_groups_nor_sorts_ids_that_the_load_does_not_name(
+    spark, crm_of, warehouse, at_scale, monkeypatch, fits_a_broadcast
+):
+    if not fits_a_broadcast:
+        monkeypatch.setattr("funnelmill.operators.checkpoints.MOST_BROADCAST_ROWS", 0)
+    stored = [{"interaction_id": number} for number in [*range(1, 2001), *[1] * 500, 2, *[None] * 500]]
+    lines = [export_line("Interaction", number, IsDeleted=number % 2 == 0) for number in (1, 2, 3, 9001, 9002)]
+    report = load_crm_mirror(spark, crm_of(interactions=stored, crm_exports=lines), warehouse)
+    assert ("Interaction", 5, 0, 0, 1, 2, 1, 1, 2500) in rows_of(report)
+    assert plan_total(report, "HashAggregate", "numOutputRows") < 500
+    assert "Sort" not in physical_plan(report)
