@@ -21,6 +21,7 @@ from funnelmill.warehouse import Table, Target, Transaction
 from funnelmill.warehouse.table import LEAD_ID, fields
 
 HOUR = timedelta(hours=1)
+WEEK = timedelta(weeks=1)
 RESPONSE_TARGET = timedelta(hours=24)
 # A case and its answer count only if they are loaded this soon after the lead's creation.
 LOAD_DEADLINE = timedelta(hours=72)
@@ -97,14 +98,22 @@ def _folded(spans: DataFrame) -> DataFrame:
 def uncovered_cases(cases: DataFrame, spans: DataFrame) -> DataFrame:
     """Sweep each lead's hour in time order, remembering how far the spans that have begun reach.
 
-    A span is copied to the hours that it covers, if any case was created in them. The calendar bounds those hours.
+    A span is copied only to those of its hours in which its own lead has a case. It finds them in a list
+    per lead and week, whose length the calendar bounds. Most spans cover no case and never reach the sweep.
     """
     first_hour, last_hour, own_hour = (slot_of(time, HOUR) for time in ("earliest", "latest", "created_at"))
+    first_week, last_week, own_week = (slot_of(time, WEEK) for time in ("earliest", "latest", "created_at"))
     cases = cases.withColumn("hour", own_hour)
-    spans = spans.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+    case_hours = cases.groupBy("lead_id", own_week.alias("week")).agg(F.collect_set("hour").alias("hours"))
+    covered_hours = F.filter("hours", lambda hour: (hour >= first_hour) & (hour <= last_hour))
+    spans = (
+        spans.withColumn("week", F.explode(F.sequence(first_week, last_week)))
+        .join(case_hours, ["lead_id", "week"])
+        .select(*ANSWER_SPANS.columns, F.explode(covered_hours).alias("hour"))
+    )
     sweep = Window.partitionBy("lead_id", "hour").orderBy(F.coalesce("created_at", "earliest"))
     return (
-        stack(cases, spans.join(F.broadcast(cases.select("hour").distinct()), "hour", "left_semi"))
+        stack(cases, spans)
         .withColumn("reach", F.max("latest").over(sweep))
         .where(F.col("created_at").isNotNull() & (F.col("reach").isNull() | (F.col("reach") < F.col("created_at"))))
         .select(*_CASE)

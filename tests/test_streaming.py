@@ -20,7 +20,7 @@ from funnelmill.streaming.response_alerts import RESPONSE_ALERT_STREAM, stream_r
 from funnelmill.streaming.sessions import SESSION_STREAM, stream_interaction_sessions
 from funnelmill.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.scale import busiest_task_share
+from tests.scale import busiest_task_share, plan_total
 from tests.tables import export_line
 
 
@@ -139,6 +139,15 @@ def test_the_cases_of_a_hot_lead_are_spread_over_the_tasks(spark):
     assert alerts.count() == 3000 - 1441 and busiest_task_share(alerts) < 0.2
 
 
+def test_a_span_is_not_copied_to_hours_in_which_only_other_leads_have_cases(spark, at_scale):
+    cases = spark.range(1000).selectExpr("id AS lead_id", "TIMESTAMP_NTZ'2025-12-01' + id * INTERVAL 1 HOUR created_at")
+    latest = "created_at + element_at(array(-1, 0, 12, 24, 25), int(lead_id % 5) + 1) * INTERVAL 1 HOUR"
+    spans = cases.selectExpr("lead_id", f"{latest} - INTERVAL 24 HOURS AS earliest", f"{latest} AS latest")
+    alerts = uncovered_cases(cases, spans)
+    assert sorted(rows_of(alerts, "lead_id")) == [(lead_id,) for lead_id in range(1000) if lead_id % 5 in (0, 4)]
+    assert plan_total(alerts, "Exchange", "shuffleRecordsWritten") < 4000
+
+
 def test_a_late_row_unites_two_visits_and_a_future_one_hurries_nothing(feed, inbox):
     def seen(at: str, loaded_at: str, channel: str | None = None) -> dict:
         return {"lead_id": 1, "interaction_ts": at, "loaded_at": loaded_at, "channel": channel}
