@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.times import day_of
 from funnelmill.ingest.mirror import MIRROR
+from funnelmill.operators.combine import stack
 from funnelmill.warehouse import Table, Warehouse
 
 
@@ -21,15 +22,21 @@ def compact_table(warehouse: Warehouse, table: Table) -> list[str]:
 
 def activity_layout(mirror: Warehouse) -> DataFrame:
     """For each day of the mirror's activities: its rows, and the ``data_files`` that hold them."""
+    rows = mirror.snapshot().read_with_files(MIRROR["activities"], "file")
+    day = day_of("activity_ts").alias("activity_date")
+    # Two distinct counts in one grouping would triple the rows and keep all totals for every id.
+    ids = rows.groupBy(day).agg(F.count_distinct("activity_id").alias("ids"))
+    files = rows.groupBy(day, "file").agg(
+        F.count("*").alias("rows"), F.count("notes").alias("noted"), F.max("loaded_at").alias("loaded_at")
+    )
     return (
-        mirror.snapshot()
-        .read_with_files(MIRROR["activities"], "file")
-        .groupBy(day_of("activity_ts").alias("activity_date"))
+        stack(ids, files)
+        .groupBy("activity_date")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("activity_id").alias("distinct_ids"),
-            F.count("notes").alias("noted_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum("ids").alias("distinct_ids"),
+            F.sum("noted").alias("noted_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.count_distinct("file").cast("int").alias("data_files"),
+            F.count("file").cast("int").alias("data_files"),
         )
     )

@@ -85,9 +85,13 @@ def replace_records(transaction: Transaction, name: str, changes: Checkpoint, de
 
 def load_rows(crm: Crm, mirror: Warehouse, name: str) -> None:
     """Store a load of typed rows. Each id keeps exactly the rows, repeats included, of the last load that held it."""
-    rows = checkpoint(crm.read(name).withColumn("from_export", F.lit(False)))
+    rows = crm.read(name).withColumn("from_export", F.lit(False))
     with mirror.transaction() as transaction:
-        replace_records(transaction, name, rows, deleted=F.lit(False))
+        if transaction.has(MIRROR[name]):
+            replace_records(transaction, name, checkpoint(rows), deleted=F.lit(False))
+        else:
+            # The first load, usually the whole history, is read only once and needs no copy of its own.
+            transaction.overwrite(MIRROR[name], rows)
 
 
 def load_exports(crm: Crm, mirror: Warehouse, objects: Sequence[ExportObject]) -> None:

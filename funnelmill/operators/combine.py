@@ -33,7 +33,17 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Nulls are equal to each other.
+    """The rows whose key does not occur in ``others``. Nulls are equal to each other."""
+    return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Nulls are equal to each other."""
+    return _filter_by_keys(rows, others, keys, "left_semi")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys match.
 
     Any share of a table may have no key at all. Such rows are dealt over all tasks, and each task is
     told if ``others`` has one too.
@@ -43,4 +53,4 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     told = others.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.when(keyless, pieces - 1).otherwise(0))))
     taken = told.select(*[F.col(key).alias(f"_taken_{key}") for key in (*keys, "_piece")])
     same = [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in (*keys, "_piece")]
-    return dealt.join(taken, same, "left_anti").drop("_piece")
+    return dealt.join(taken, same, how).drop("_piece")

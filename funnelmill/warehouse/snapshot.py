@@ -128,7 +128,10 @@ class Snapshot:
     def _read(self, table: Table, parts: list[Part]) -> DataFrame:
         return self._patched(table, parts).select(*table.columns)
 
-    def _patched(self, table: Table, parts: list[Part], step: ScanStep = lambda rows: rows) -> DataFrame:
+    def _patched(
+        self, table: Table, parts: list[Part], step: ScanStep = lambda rows: rows, replaced: DataFrame | None = None
+    ) -> DataFrame:
+        """The parts' rows with the patches applied. ``replaced`` are the patched keys of the base, where known."""
         rows = step(self._scan(table, [part for part in parts if not part.patch]))
         patches = [part for part in parts if part.patch]
         if not patches:
@@ -136,7 +139,9 @@ class Snapshot:
         kept = self._newest_changes(table, patches, step).where(~F.col(DELETED.name)).drop(DELETED.name)
         if table.day_folders:
             kept = kept.withColumn(DAY_FOLDER, day_name(table.day))
-        return stack(without_keys(rows, step(self._scan(table.of_changes(), patches)), table.key), kept)
+        if replaced is None:
+            replaced = step(self._scan(table.of_changes(), patches))
+        return stack(without_keys(rows, replaced, table.key), kept)
 
     def _newest_changes(self, table: Table, patches: list[Part], step: ScanStep = lambda rows: rows) -> DataFrame:
         """For each key, its rows in the last patch that has any."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from funnelmill.days import Days
 from funnelmill.errors import TableMismatch, WriteConflict, WriteRefused
 from funnelmill.files import Folder, numbered
-from funnelmill.operators.combine import stack, without_keys
+from funnelmill.operators.checkpoints import Checkpoint, checkpoint
+from funnelmill.operators.combine import stack, with_keys, without_keys
 from funnelmill.warehouse.audit import DAY_FOLDER, Audit, day_name, write_audited
 from funnelmill.warehouse.snapshot import MANIFEST, VERSIONS, WRITE_FOLDER, Part, Snapshot, narrowed
 from funnelmill.warehouse.table import DELETED, Table
@@ -108,10 +109,12 @@ class Transaction(Snapshot):
                 self._set_parts(table, [self._rewrite(table, self.read(table))])
             return
         base, patches = _base_and_patches(parts)
-        files = self._untidy_days(table, base, patches) if base else {}
+        replaced = self._replaced_keys(table, base, patches) if base and patches else None
+        files = self._untidy_days(table, base, patches, replaced) if base else {}
         self._set_parts(table, base)
         if files:
-            rows = self._patched(table, narrowed(parts, files)).where(F.col(DAY_FOLDER).isin(*files))
+            keys = replaced.as_lookup(*table.key) if patches else None
+            rows = self._patched(table, narrowed(parts, files), replaced=keys).where(F.col(DAY_FOLDER).isin(*files))
             files_of_day = F.from_json(F.lit(json.dumps(files)), "map<string, int>")[day_name(table.day)]
             file_of_day = F.pmod(F.hash(*table.columns), files_of_day)
             part, _ = self._write(table.unchecked(), rows.select(*table.columns), file_of_day)
@@ -151,16 +154,24 @@ class Transaction(Snapshot):
             raise TableMismatch(f"changes were merged into {table.name}; compact it before writing it in another way")
         return self.parts(table)
 
-    def _untidy_days(self, table: Table, base: list[Part], patches: list[Part]) -> dict[str, int]:
+    def _replaced_keys(self, table: Table, base: list[Part], patches: list[Part]) -> Checkpoint:
+        """The keys of the base that a patch replaces or deletes, each with the days on which it lies.
+
+        Only keys pass through this join. Whole rows then have to meet just these, however many the patches add.
+        """
+        stored = self._scan(table, base).select(*table.key, DAY_FOLDER)
+        return checkpoint(with_keys(stored, self._scan(table.of_changes(), patches), table.key).distinct())
+
+    def _untidy_days(
+        self, table: Table, base: list[Part], patches: list[Part], replaced: Checkpoint | None
+    ) -> dict[str, int]:
         """The days that a patch concerns or that have too many files, each with the files that it should have."""
-        stored = self._scan(table, base).select(*table.key, DAY_FOLDER, F.col("_metadata.file_path").alias("file"))
+        stored = self._scan(table, base).select(DAY_FOLDER, F.col("_metadata.file_path").alias("file"))
         sizes = stored.groupBy(DAY_FOLDER, "file").count().withColumn("patched", F.lit(False))
         if patches:
             changes = self._scan(table.of_changes(), patches)
             added = changes.where(~F.col(DELETED.name)).groupBy(day_name(table.day).alias(DAY_FOLDER)).count()
-            untouched = without_keys(stored, changes, table.key).groupBy("file").agg(F.count("*").alias("untouched"))
-            sizes = sizes.join(untouched, "file", "left").withColumn("patched", F.expr("NOT untouched <=> count"))
-            sizes = stack(sizes, added.withColumn("patched", F.lit(True)))
+            sizes = stack(sizes, stack(added, replaced.rows.select(DAY_FOLDER)).withColumn("patched", F.lit(True)))
         needed = F.ceil(F.sum("count") / ROWS_PER_FILE)
         untidy = F.bool_or("patched") | (F.count("file") > needed)
         days = sizes.groupBy(DAY_FOLDER).agg(needed.alias("needed"), untidy.alias("untidy"))

@@ -5,15 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from funnelmill.days import Days
 from funnelmill.errors import ErasureIncomplete
+from funnelmill.files import Folder
 from funnelmill.ingest.compaction import activity_layout, compact_table
 from funnelmill.ingest.erasure import COPIES, erase_deleted_leads
 from funnelmill.ingest.mirror import MIRROR, load_rows, merge_lead_exports
+from funnelmill.session import shared_folder
 from funnelmill.sources import open_crm
 from funnelmill.warehouse import Warehouse
+from funnelmill.warehouse.audit import write_audited
 from tests.comparison import rows_of
+from tests.scale import plan_total
 from tests.tables import export_line
 
 ACTIVITIES = MIRROR["activities"]
@@ -67,6 +72,43 @@ def test_compaction_changes_no_row_and_only_the_days_that_need_it(scattered):
     assert scattered.snapshot().version == version
 
 
+def test_a_first_load_is_stored_without_a_further_copy(spark, crm_of, warehouse):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
+    load_rows(open_crm(spark, crm_of(activities=[{"activity_id": 1}] * 2)), warehouse, "activities")
+    assert set(shared.names("*")) <= before
+    assert rows_of(warehouse.read(ACTIVITIES), "activity_id", "from_export") == [(1, False)] * 2
+
+
+def test_compaction_moves_stored_rows_only_to_write_them(spark, crm_of, warehouse, at_scale, monkeypatch):
+    def write_and_count(rows, *arguments):
+        shuffled.append(plan_total(rows, "Exchange", "shuffleRecordsWritten"))
+        return write_audited(rows, *arguments)
+
+    shuffled = []
+    for ids in (range(1000), range(990, 1500)):
+        load_rows(open_crm(spark, crm_of(activities=[{"activity_id": key} for key in ids])), warehouse, "activities")
+    monkeypatch.setattr("funnelmill.warehouse.transaction.write_audited", write_and_count)
+    compact_table(warehouse, ACTIVITIES)
+    assert rows_of(activity_layout(warehouse), "row_count", "distinct_ids", "data_files") == [(1500, 1500, 1)]
+    assert shuffled == [0]
+
+
+@pytest.mark.parametrize("fits_a_broadcast", [True, False])
+def test_compaction_applies_deletes_to_days_that_gain_no_row(spark, crm_of, warehouse, monkeypatch, fits_a_broadcast):
+    def leads(*rows: tuple):
+        days = [{"lead_id": lead_id, "created_at": f"2025-01-0{day}"} for lead_id, day in rows]
+        return open_crm(spark, crm_of(leads=days)).read("leads")
+
+    if not fits_a_broadcast:
+        monkeypatch.setattr("funnelmill.operators.checkpoints.MOST_BROADCAST_ROWS", 0)
+    warehouse.rebuild(MIRROR["leads"], leads((1, 1), (2, 1), (1, 2), (None, 3), (3, 3), (4, 4)))
+    with warehouse.transaction() as transaction:
+        transaction.merge(MIRROR["leads"], leads((1, 5), (None, 5), (9, 5)), deleted=F.lit(True))
+    compact_table(warehouse, MIRROR["leads"])
+    assert rows_of(warehouse.read(MIRROR["leads"]), "lead_id") == [(2,), (3,), (4,)]
+
+
 def test_a_stopped_compaction_changes_nothing_and_another_runs_files_are_only_listed(spark, scattered):
     before = scattered.read(ACTIVITIES)
     with pytest.raises(OSError), scattered.transaction() as transaction:
